@@ -67,9 +67,10 @@ def resume_build(spark: SparkSession, source_dir: str, *, output_dir: str, as_of
 def publish_staging_views(spark: SparkSession, source_dir: str) -> DataFrame:
     """Make the five staging views available to SQL by name, and profile every column of them."""
     models = open_models(spark, source_dir)
-    for spec in STAGING_MODELS:
-        models.get(spec.name).createOrReplaceTempView(spec.name)
-    return profile_columns({spec.name: spark.table(spec.name) for spec in STAGING_MODELS})
+    views = {spec.name: models.get(spec.name) for spec in STAGING_MODELS}
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
+    return profile_columns(views)
 
 
 def stg_accounts(spark: SparkSession, source_dir: str) -> DataFrame:

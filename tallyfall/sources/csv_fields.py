@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from tallyfall.sources.schemas import Columns
 
 # Inner quotes are doubled, backslashes are ordinary characters and blanks belong to the value.
-DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIMESTAMP = _DATE + " [0-9]{2}:[0-9]{2}:[0-9]{2}"
