@@ -1,4 +1,4 @@
-"""A join that stays balanced when a few keys hold most of the rows."""
+"""Joins for sides too large to broadcast: balanced under hot keys, and screened before they shuffle."""
 
 import math
 from collections.abc import Sequence
@@ -12,6 +12,10 @@ from tallyfall.functions.frames import literal_frame
 _PROBE_FRACTION = 0.02
 _SLICES_PER_PARTITION = 8
 
+# A key filter has at most this many 64-bit words, which is room for some 50 million keys.
+_MAX_FILTER_WORDS = 2**22
+_BYTES_SCREENED_PER_WORD = 256
+
 
 def lookup(
     rows: DataFrame,
@@ -33,7 +37,7 @@ def lookup(
     """
     on = list(on)
     probe = rows if probe is None else probe
-    if _is_small(probe) or _is_small(table):
+    if fits_broadcast(probe) or fits_broadcast(table):
         return rows.join(table, on, how)
     hot = hot_keys(probe, on)
     if not hot:
@@ -68,7 +72,26 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     return {key: math.ceil(share * _SLICES_PER_PARTITION) for key, share in filled.items() if share >= 0.5}
 
 
-def _is_small(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate, as shown by ``explain("cost")``, is within the broadcast threshold."""
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+def screen(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without shuffling them, into those that may have one of ``keys`` and those that do not.
+
+    The keys are condensed into a Bloom filter of bounded size, which is broadcast: each key sets three
+    bits of one word. More keys than the filter has room for only make the first part larger.
+    """
+    words = min(_estimated_bytes(rows) // _BYTES_SCREENED_PER_WORD + 1, _MAX_FILTER_WORDS)
+    digest = f"xxhash64({', '.join(on)})"
+    word = F.expr(f"pmod({digest}, {words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (40, 46, 52)))
+    key_filter = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(key_filter, passes, "left_semi"), rows.join(key_filter, passes, "left_anti")
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark would broadcast the frame of its own accord."""
+    return _estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(frame: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

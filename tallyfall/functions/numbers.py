@@ -10,13 +10,13 @@ from decimal import Decimal
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
 
-# An estimate closer than this to a half, in units of the last reported digit, is recomputed exactly.
-_DOUBT = 1e-4
+# A double holds about 16 digits. Up to this size, the errors of a few additions stay far below 1/4.
+_SAFE_IN_DOUBLES = 1e14
 
 
 class Ratio(NamedTuple):
@@ -52,27 +52,34 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column
     return F.round(_shifted(digits, places + 1), places).cast(f"decimal(18,{places})")
 
 
-def rounded_mean(value: str, places: int) -> Column:
-    """Aggregate: the mean of a decimal column to ``places``; null if there are no values."""
-    return rounded_ratio(F.sum(value), F.count(value), places)
+def rounded_mean(total: Column, count: Column, places: int) -> Column:
+    """The mean of values with up to two decimals, to ``places``; null if there are no values."""
+    # Dividing integers is many times faster than dividing decimals.
+    return rounded_ratio((total * 100).cast("bigint"), count * 100, places)
 
 
-def rounded_hundredths(parts: Sequence[Ratio]) -> Column:
-    """A sum of ratios, each given in hundredths, as a decimal with two places.
+def with_rounded_sum(frame: DataFrame, name: str, hundredths: Sequence[Ratio]) -> DataFrame:
+    """Add a sum of ratios, each given in hundredths, as a decimal column with two places.
 
-    Doubles settle nearly every row. Only a sum within a hair of a half pays for 38-digit arithmetic.
+    With common denominator d, a sum is either exactly a half or at least 1/2d away from one. Pushing its
+    estimate outwards by 1/4d therefore rounds it correctly, as long as doubles can resolve that much.
+    Only rows with very large numbers pay for 38-digit arithmetic.
     """
-    estimate = reduce(operator.add, (part.estimate() for part in parts))
-    numerator, denominator = (side.cast("decimal(38,0)") for side in parts[0])
-    for part in parts[1:]:
-        numerator = F.try_add(
-            F.try_multiply(numerator, part.denominator), F.try_multiply(denominator, part.numerator)
-        )
-        denominator = F.try_multiply(denominator, part.denominator)
-    thousandths = whole_quotient(F.try_multiply(numerator, F.lit(10)), denominator)
-    in_doubt = F.abs(F.abs(estimate) % 1 - 0.5) < _DOUBT
-    exact = F.when(in_doubt, whole_quotient(F.round(thousandths, -1), 10))
-    return _shifted(F.coalesce(exact, F.floor(estimate + 0.5)), 2).cast("decimal(18,2)")
+    sides = {f"_{side}{n}": value for n, part in enumerate(hundredths) for side, value in part._asdict().items()}
+    parts = [Ratio(F.col(f"_numerator{n}"), F.col(f"_denominator{n}")) for n in range(len(hundredths))]
+    estimates = [part.estimate() for part in parts]
+    in_doubles = {
+        "_sum": reduce(operator.add, estimates),
+        "_size": reduce(operator.add, map(F.abs, estimates)),
+        "_common": F.abs(reduce(operator.mul, (part.denominator.cast("double") for part in parts))),
+    }
+    pushed = F.expr("bigint(_sum + signum(_sum) * (0.5D + 0.25D / greatest(_common, 1)))")
+    exact = F.when(F.col("_size") * F.col("_common") > _SAFE_IN_DOUBLES, _rounded_in_decimals(parts))
+    result = _shifted(F.coalesce(exact, pushed), 2).cast("decimal(18,2)")
+    # Behind a generator, the expression is not copied into every later filter on the result. The copies
+    # would make the generated method too long for the JIT compiler.
+    prepared = frame.withColumns(sides).withColumns(in_doubles)
+    return prepared.withColumn(name, F.explode(F.array(result))).drop(*sides, *in_doubles)
 
 
 def minutes(seconds: Column) -> Column:
@@ -81,5 +88,15 @@ def minutes(seconds: Column) -> Column:
     return _shifted(half_hundredths - whole_quotient(half_hundredths, 2), 2).cast("decimal(18,2)")
 
 
+def _rounded_in_decimals(parts: Sequence[Ratio]) -> Column:
+    numerator, denominator = (side.cast("decimal(38,0)") for side in parts[0])
+    for part in parts[1:]:
+        numerator = F.try_add(
+            F.try_multiply(numerator, part.denominator), F.try_multiply(denominator, part.numerator)
+        )
+        denominator = F.try_multiply(denominator, part.denominator)
+    return whole_quotient(F.round(whole_quotient(F.try_multiply(numerator, F.lit(10)), denominator), -1), 10)
+
+
 def _shifted(digits: Column, places: int) -> Column:
     return digits * F.lit(Decimal(1).scaleb(-places))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfall.functions.joins import lookup
+from tallyfall.functions.joins import fits_broadcast, lookup, screen
 from tallyfall.operators.history import TRACKED_COLUMNS, all_states, version_history
 from tallyfall.sources.tables import ACTION, DELETE, Table, upsert_action
 
@@ -19,7 +19,7 @@ class SubscriptionHistory:
 
     def __init__(self, spark: SparkSession, root: str, tracked: Sequence[str] = TRACKED_COLUMNS) -> None:
         self.tracked = tracked
-        self.states = Table(spark, f"{root}/states")
+        self.states = Table(spark, f"{root}/states", key=["subscription_id"])
         self.versions = Table(spark, f"{root}/versions", key=["subscription_id", "version_no"])
 
     def initialize(self, subscriptions: DataFrame, updates: DataFrame) -> None:
@@ -31,7 +31,8 @@ class SubscriptionHistory:
 
     def apply(self, updates: DataFrame) -> None:
         """Log the updates not seen before and rework the subscriptions they concern."""
-        self._record(self._distinct(updates).join(self.states.read(), "update_id", "left_anti"))
+        logged = self.states.read(for_keys=updates).where("update_id is not null")
+        self._record(self._distinct(updates).join(logged, "update_id", "left_anti"))
 
     def read(self) -> DataFrame:
         """The history."""
@@ -50,9 +51,13 @@ class SubscriptionHistory:
         # Going by revisions also picks up states that were logged just before a stop.
         unseen = states.where(F.col("revision") > self.versions.notes()["revision"])
         touched = unseen.select("subscription_id").distinct()
-        their_states = lookup(states, touched, ["subscription_id"], "left_semi", spread_by="update_id")
-        stored = lookup(self.read(), touched, ["subscription_id"], "left_semi", spread_by="version_no")
-        wanted = version_history(their_states, self.tracked)
+
+        def of_touched(rows: DataFrame, spread_by: str) -> DataFrame:
+            nearby = rows if fits_broadcast(touched) else screen(rows, unseen, ["subscription_id"])[0]
+            return lookup(nearby, touched, ["subscription_id"], "left_semi", spread_by=spread_by)
+
+        stored = of_touched(self.read(), "version_no")
+        wanted = version_history(of_touched(states, "update_id"), self.tracked)
         self.versions.merge(_differences(stored, wanted, self.versions.key), revision=revision)
 
 

@@ -24,7 +24,8 @@ class SubscriptionState:
 
     def newer_states(self, updates: DataFrame) -> DataFrame:
         """Each subscription's last update of the batch, if later than the stored state that it ``replaces``."""
-        stored = self.table.read().select("subscription_id", F.struct(*STATE_COLUMNS).alias("replaces"))
+        stored = self.table.read(for_keys=updates)
+        stored = stored.select("subscription_id", F.struct(*STATE_COLUMNS).alias("replaces"))
         is_later = F.struct("updated_at", "update_id") > F.struct("replaces.updated_at", "replaces.update_id")
         latest = latest_states(updates.selectExpr(*STATE_COLUMNS))
         return latest.join(stored, "subscription_id", "left").where(F.isnull("replaces.update_id") | is_later)

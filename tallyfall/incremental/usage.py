@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfall.operators.facts import usage_fact
-from tallyfall.operators.staging import stage_feature_usage, supersedes
+from tallyfall.operators.staging import stage_feature_usage, usage_precedence
 from tallyfall.sources.tables import ACTION, Table, upsert_action
 
 
@@ -24,22 +24,23 @@ class IncrementalUsageFact:
             raw_usage = raw_usage.where(F.col("loaded_at") > F.lit(loaded_through).cast("timestamp_ntz"))
         newest = raw_usage.agg(F.max("loaded_at").cast("string")).head()[0]
         batch_no = progress.get("batch_no", -1) + 1
-        winners = self.winners(raw_usage, subscriptions)
-        self.store(winners, batch_no=batch_no, loaded_through=newest or loaded_through)
+        self.merge(raw_usage, subscriptions, batch_no, loaded_through=newest or loaded_through)
 
-    def winners(self, raw_usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
-        """The fact rows of a batch that are new or beat the stored row, which they name in ``replaces``."""
+    def merge(self, raw_usage: DataFrame, subscriptions: DataFrame, batch_no: int, **notes: str | None) -> None:
+        """Store the records of a batch that are new or strictly beat the stored ones."""
         staged = stage_feature_usage(raw_usage)
-        stored = self.table.read() if self.table.exists() else usage_fact(staged.limit(0), subscriptions)
-        earlier = stored.select("usage_id", F.struct(*stored.columns).alias("replaces"))
-        winning = staged.join(earlier, "usage_id", "left").where(F.isnull("replaces") | supersedes("replaces"))
-        return usage_fact(winning, subscriptions, raw_usage)
-
-    def store(self, winners: DataFrame, batch_no: int, **progress: str | None) -> None:
-        """Commit the result of ``winners``."""
+        fact = usage_fact(staged.limit(0), subscriptions.limit(0))
+        stored = self.table.read(for_keys=raw_usage) if self.table.exists() else fact
+        earlier = stored.select("usage_id", F.struct(*fact.columns).alias("replaces"))
+        wins = F.isnull("replaces") | (usage_precedence() < usage_precedence("replaces."))
+        winners = usage_fact(staged.join(earlier, "usage_id", "left").where(wins), subscriptions, raw_usage)
         stamps = {"batch_no": F.lit(batch_no), ACTION: upsert_action(F.isnotnull("replaces"))}
-        self.table.merge(winners.withColumns(stamps).drop("replaces"), batch_no=batch_no, **progress)
+        self.table.merge(winners.withColumns(stamps), batch_no=batch_no, **notes)
+
+    def last_batch(self) -> DataFrame:
+        """The rows that the last batch stored, each with the row that it ``replaces``, if any."""
+        return self.table.read().where(F.col("batch_no") == self.table.notes()["batch_no"])
 
     def read(self) -> DataFrame:
         """The fact."""
-        return self.table.read()
+        return self.table.read().drop("replaces")

@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyfall.functions.dates import month_of
 from tallyfall.functions.medians import histogram, histogram_median
-from tallyfall.functions.numbers import (
-    Ratio,
-    minutes,
-    or_zero,
-    rounded_hundredths,
-    rounded_mean,
-    rounded_ratio,
-)
+from tallyfall.functions.numbers import Ratio, minutes, or_zero, rounded_mean, rounded_ratio, with_rounded_sum
 from tallyfall.operators.facts import speed_tier
 from tallyfall.operators.revenue import ACCOUNT_MONTH
 
@@ -73,14 +66,13 @@ class ScoreRule:
             "calm": Ratio(F.lit(1), F.col("escalation_count") + 1),
         }
 
-    def score(self) -> Column:
-        """The weighted sum of the terms, to two places. Terms of a silent source pass their weight on."""
+    def weighted_terms(self) -> list[Ratio]:
+        """What each term adds to the score, in hundredths. Terms of a silent source pass their weight on."""
         used, asked = F.col("feature_events") > 0, F.col("support_tickets_count") > 0
-        usage = F.when(~used, 0).when(asked, USAGE_TERM_WEIGHT).otherwise(SOLE_TERM_WEIGHT)
-        support = F.when(~asked, 0).when(used, SUPPORT_TERM_WEIGHT).otherwise(SOLE_TERM_WEIGHT)
+        usage = F.when(used & asked, USAGE_TERM_WEIGHT).when(used, SOLE_TERM_WEIGHT).when(asked, 0)
+        support = F.when(used & asked, SUPPORT_TERM_WEIGHT).when(asked, SOLE_TERM_WEIGHT).when(used, 0)
         weights = {"engagement": usage, "reliability": usage, "satisfaction": support, "calm": support}
-        parts = [Ratio(weights[name] * top, bottom) for name, (top, bottom) in self.terms().items()]
-        return F.when(used | asked, rounded_hundredths(parts))
+        return [Ratio(weights[name] * top, bottom) for name, (top, bottom) in self.terms().items()]
 
 
 # The established score reads five-point ratings against 100, so that any rating counts for less than none.
@@ -126,17 +118,17 @@ def usage_signals(usage_fact: DataFrame) -> DataFrame:
 
 def support_signals(ticket_fact: DataFrame) -> DataFrame:
     """Tickets per account and month. A repeated row counts once as a ticket, but each time elsewhere."""
-    hours = "resolution_time_hours"
+    hours, rating = "resolution_time_hours", "satisfaction_score"
     longest_wait = F.when(F.count(hours) == F.count("*"), F.max(hours))
     return (
         ticket_fact.where("account_id is not null")
         .groupBy("account_id", F.col("ticket_month").alias("report_month"))
         .agg(
             F.count_distinct("ticket_id").alias("support_tickets_count"),
-            rounded_mean("satisfaction_score", 2).alias("avg_satisfaction_score"),
+            rounded_mean(F.sum(rating), F.count(rating), 2).alias("avg_satisfaction_score"),
             F.count_if("escalation_flag").alias("escalation_count"),
-            F.count_if(is_low_rating("satisfaction_score")).alias("low_satisfaction_tickets"),
-            rounded_mean(hours, 1).alias("avg_resolution_hours"),
+            F.count_if(is_low_rating(rating)).alias("low_satisfaction_tickets"),
+            rounded_mean(F.sum(hours), F.count(hours), 1).alias("avg_resolution_hours"),
             speed_tier(longest_wait).alias("slowest_resolution_tier"),
         )
     )
@@ -145,7 +137,8 @@ def support_signals(ticket_fact: DataFrame) -> DataFrame:
 def score_health(signals: DataFrame, rule: ScoreRule = STANDARD_SCORE, prefix: str = "health") -> DataFrame:
     """Add ``<prefix>_score`` and ``<prefix>_tier`` to monthly signals."""
     score = f"{prefix}_score"
-    return signals.withColumn(score, rule.score()).withColumn(f"{prefix}_tier", health_tier(score))
+    scored = with_rounded_sum(signals, score, rule.weighted_terms())
+    return scored.withColumn(f"{prefix}_tier", health_tier(score))
 
 
 def health_scorecard(usage_fact: DataFrame, ticket_fact: DataFrame, rule: ScoreRule = STANDARD_SCORE) -> DataFrame:

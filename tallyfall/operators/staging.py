@@ -38,15 +38,11 @@ def stage_feature_usage(usage: DataFrame) -> DataFrame:
     return usage.selectExpr(*USAGE_COLUMNS).withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
-def supersedes(other: str) -> Column:
-    """Whether ``stage_feature_usage`` would strictly prefer a usage row to the one in the struct ``other``."""
-
-    def precedence(prefix: str) -> Column:
-        values = [f"-unix_date({prefix}usage_date)", *(prefix + name for name in _USAGE_TIE_BREAKERS)]
-        parts = (part for value in values for part in (f"{value} is null", value))
-        return F.struct(*(F.expr(f"{part} as part_{position}") for position, part in enumerate(parts)))
-
-    return precedence("") < precedence(f"{other}.")
+def usage_precedence(prefix: str = "") -> Column:
+    """The order of ``stage_feature_usage`` as one comparable value: the smallest delivery is the valid one."""
+    values = [f"-unix_date({prefix}usage_date)", *(prefix + name for name in _USAGE_TIE_BREAKERS)]
+    parts = (f"{value} is null as missing_{n}, {value} as value_{n}" for n, value in enumerate(values))
+    return F.expr(f"struct({', '.join(parts)})")
 
 
 def stage_support_tickets(tickets: DataFrame) -> DataFrame:

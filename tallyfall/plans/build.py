@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from tallyfall.operators.checks import Check
 from tallyfall.plans.catalog import BUILD_STAGES, MODELS, STAGING, ModelSpec, with_ancestors
@@ -11,7 +11,7 @@ from tallyfall.plans.quality import CheckResult, QualityReport, check_model
 from tallyfall.plans.warehouse import Warehouse
 from tallyfall.session import in_parallel
 
-PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
+UNCHECKED, PASSED, FAILED, SKIPPED = "published", "passed", "failed", "skipped"
 
 log = logging.getLogger(__name__)
 
@@ -75,26 +75,35 @@ def build(
     """
     inputs = {"sources": models.sources.fingerprint(), "as_of": models.as_of.isoformat()}
     run = warehouse.start_run(**inputs)
+    wanted, is_gated = with_ancestors(targets), max_failure_pct is not None
     outcomes: dict[str, ModelOutcome] = {}
 
-    def build_model(spec: ModelSpec) -> ModelOutcome:
-        if any(outcomes[parent].status != PASSED for parent in spec.parents):
+    def publish(spec: ModelSpec) -> ModelOutcome:
+        if any(outcomes[parent].status in (FAILED, SKIPPED) for parent in spec.parents):
             return ModelOutcome(spec, SKIPPED)
         earlier = warehouse.table(spec.name).notes() if resume and spec.layer != STAGING else {}
         if earlier.get("inputs") == inputs:
-            published, written_in = warehouse.table(spec.name).read(), earlier["run"]
+            written_in, rows = earlier["run"], warehouse.table(spec.name).read()
         else:
-            published, written_in = warehouse.publish(spec.name, models.get(spec.name), inputs=inputs, run=run), run
-        models.pin(spec.name, published)
-        checks = check_model(models, spec, check_kinds)
-        blocking = () if max_failure_pct is None else tuple(c for c in checks if c.exceeds(max_failure_pct))
-        return ModelOutcome(spec, FAILED if blocking else PASSED, written_in, len(published.columns), checks, blocking)
+            written_in, rows = run, warehouse.publish(spec.name, models.get(spec.name), inputs=inputs, run=run)
+        models.pin(spec.name, rows)
+        return ModelOutcome(spec, UNCHECKED, written_in, len(rows.columns))
+
+    def check(outcome: ModelOutcome) -> ModelOutcome:
+        results = check_model(models, outcome.spec, check_kinds)
+        blocking = tuple(result for result in results if is_gated and result.exceeds(max_failure_pct))
+        return replace(outcome, status=FAILED if blocking else PASSED, checks=results, blocking=blocking)
+
+    def note(finished: list[ModelOutcome]) -> None:
+        for outcome in finished:
+            log.info("%s: %s", outcome.spec.name, outcome.status)
+            outcomes[outcome.spec.name] = outcome
 
-    wanted = with_ancestors(targets)
     for stage in BUILD_STAGES:
-        for outcome in in_parallel(warehouse.spark, build_model, [s for s in stage if s.name in wanted]):
-            log.info("%s: %s, %s rows", outcome.spec.name, outcome.status, outcome.row_count)
-            outcomes[outcome.spec.name] = outcome
+        note(in_parallel(warehouse.spark, publish, [spec for spec in stage if spec.name in wanted]))
+        # Checks that can block nothing need not hold up the next stage, and all run together at the end.
+        if is_gated or stage is BUILD_STAGES[-1]:
+            note(in_parallel(warehouse.spark, check, [o for o in outcomes.values() if o.status == UNCHECKED]))
 
     report = BuildReport(run, outcomes)
     warehouse.check_results().replace(report.quality.to_frame(warehouse.spark).coalesce(1), run=run)

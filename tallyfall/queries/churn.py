@@ -11,7 +11,9 @@ from tallyfall.queries.defaults import AS_OF, open_models
 
 def churn_root_cause(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each churn event beside its account's health in that month, by month and from the lowest score up."""
-    return _root_causes(spark, source_dir).orderBy(*map(F.asc_nulls_last, ("report_month", "health_score")))
+    # Breaking ties by the partition that a row comes from lets the sort split a large group of equal rows.
+    causes = _root_causes(spark, source_dir).withColumn("origin", F.spark_partition_id())
+    return causes.orderBy(*map(F.asc_nulls_last, ("report_month", "health_score", "origin"))).drop("origin")
 
 
 def churn_drivers(spark: SparkSession, source_dir: str) -> DataFrame:

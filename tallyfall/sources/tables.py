@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyfall.functions.joins import fits_broadcast, screen
 from tallyfall.sources.folders import Folder, Journal
 
 ACTION = "row_action"
@@ -80,8 +81,12 @@ class Table:
         """The notes that go with the current rows."""
         return self._current().notes
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not change the returned frame."""
+    def read(self, for_keys: DataFrame | None = None) -> DataFrame:
+        """The current rows. Later writes do not change the returned frame.
+
+        With ``for_keys``, rows with other keys may be left out, so that a join to a batch shuffles about
+        as much as the batch instead of the whole table.
+        """
         version = self._current()
         if not version.number:
             raise TableNotFoundError(f"No finished table at {self.path}")
@@ -89,6 +94,8 @@ class Table:
         for segment, value in version.rewritten_partitions.items():
             outdated = (F.col("segment") < segment) & self._in_partition(value)
             rows = rows.where(~outdated)
+        if for_keys is not None and not fits_broadcast(rows):
+            rows, _ = screen(rows, for_keys, self.key)
         if any(action != INSERT for actions in version.segments.values() for action in actions):
             rows = self._without_superseded(rows, self._scan(version, (UPDATE, DELETE)))
         return rows.selectExpr(*(f"`{column['name']}`" for column in version.schema["fields"]))
@@ -99,12 +106,6 @@ class Table:
         self._write(version, rows.withColumn(ACTION, F.lit(INSERT)))
         self._commit(version, notes)
 
-    def create_if_missing(self, ddl: str) -> "Table":
-        """Start the table without rows unless it exists."""
-        if not self.exists():
-            self._commit(_Version(schema=StructType.fromDDL(ddl).jsonValue()), {})
-        return self
-
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows."""
         self.merge(rows.withColumn(ACTION, F.lit(INSERT)), **notes)
@@ -170,9 +171,13 @@ class Table:
     def _without_superseded(self, rows: DataFrame, withdrawals: DataFrame) -> DataFrame:
         if not self.key:
             raise ValueError(f"{self.path} holds merged changes; open it with its key")
-        latest = withdrawals.select(*self.key, "segment")
-        same_key = [rows[column].eqNullSafe(latest[column]) for column in self.key]
-        return rows.join(latest, [*same_key, rows["segment"] < latest["segment"]], "left_anti")
+        withdrawn = withdrawals.selectExpr(*(f"{name} as _withdrawn_{name}" for name in (*self.key, "segment")))
+        same_key = (f"{name} <=> _withdrawn_{name}" for name in self.key)
+        is_superseded = F.expr(" and ".join([*same_key, "segment < _withdrawn_segment"]))
+        if fits_broadcast(withdrawn):
+            return rows.join(withdrawn, is_superseded, "left_anti")
+        suspect, untouched = screen(rows, withdrawals, self.key)
+        return untouched.union(suspect.join(withdrawn, is_superseded, "left_anti"))
 
     def _write(self, version: _Version, changes: DataFrame) -> str:
         segment = f"v{version.number + 1:010d}-{uuid4().hex[:8]}"

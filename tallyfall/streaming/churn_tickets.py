@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfall.functions.frames import cached, union_all
+from tallyfall.functions.frames import union_all
 from tallyfall.functions.joins import lookup
 from tallyfall.operators.revenue import dated_cancellations
 from tallyfall.operators.support import tickets_before
@@ -14,6 +14,7 @@ from tallyfall.streaming.jobs import MergingJob
 from tallyfall.streaming.stores import TicketLog, has_batch
 
 _CHURN_DAY = ["account_id", "churn_date"]
+_TICKET_COLUMNS = ("ticket_id", "account_id", "submitted_at", "satisfaction_score", "escalation_flag")
 
 
 class TicketsBeforeChurn(MergingJob):
@@ -28,15 +29,14 @@ class TicketsBeforeChurn(MergingJob):
     def __init__(self, spark: SparkSession, landing_dir: str, root: str, lookback_days: int = 30) -> None:
         super().__init__(spark, landing_dir, root)
         self.lookback_days = lookback_days
-        self.tickets = TicketLog(spark, f"{root}/tickets", ["account_id", "satisfaction_score", "escalation_flag"])
+        self.tickets = TicketLog(spark, f"{root}/tickets")
         self.events = Table(spark, f"{root}/events", key=["churn_event_id"])
 
     def apply(self, batch: dict[str, DataFrame], batch_id: int) -> None:
         events = dated_cancellations(batch["churn_events"]).select("churn_event_id", *_CHURN_DAY).distinct()
-        with cached(self.tickets.unseen(batch["support_tickets"].select(*self.tickets.columns))) as unseen:
-            if not has_batch(self.events, batch_id):
-                self.events.merge(self._changes(events, unseen), batch_id=batch_id)
-            self.tickets.append(unseen)
+        new_tickets = self.tickets.record(batch["support_tickets"].select(*_TICKET_COLUMNS), batch_id)
+        if not has_batch(self.events, batch_id):
+            self.events.merge(self._changes(events, new_tickets), batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """The enriched events."""
@@ -50,9 +50,7 @@ class TicketsBeforeChurn(MergingJob):
         stored = self.events.read().where(F.col("churn_date") >= oldest)
         logged = self.tickets.since(oldest - min(timedelta(days=self.lookback_days), oldest - date.min))
         new_events = events.join(stored, "churn_event_id", "left_anti")
-        return union_all(
-            [self._enriched(new_events, union_all([logged, new_tickets])), self._revised(stored, new_tickets)]
-        )
+        return union_all([self._enriched(new_events, logged), self._revised(stored, new_tickets)])
 
     def _enriched(self, new_events: DataFrame, all_tickets: DataFrame) -> DataFrame:
         totals = tickets_before(new_events, all_tickets, self.lookback_days)

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfall.functions.frames import cached, or_unknown
+from tallyfall.functions.frames import or_unknown
 from tallyfall.operators.health import is_low_rating
 from tallyfall.sources.tables import Table
 from tallyfall.streaming.jobs import MergingJob
@@ -31,25 +31,23 @@ class DailyTickets(MergingJob):
         self.days = RunningTotals(spark, f"{root}/days", ["ticket_date", "priority"])
 
     def apply(self, batch: dict[str, DataFrame], batch_id: int) -> None:
-        is_late = F.col("loaded_at") - F.col("submitted_at") > F.make_dt_interval(
-            secs=F.lit(self.late_after.total_seconds())
-        )
+        allowance = F.make_dt_interval(secs=F.lit(self.late_after.total_seconds()))
+        is_late = F.col("loaded_at") > F.col("submitted_at") + allowance
         counted = {
             "ticket_count": ~is_late,
             "escalation_count": ~is_late & F.col("escalation_flag"),
             "low_satisfaction_tickets": ~is_late & is_low_rating("satisfaction_score"),
             "late_tickets": is_late,
         }
-        with cached(self.tickets.unseen(batch["support_tickets"])) as unseen:
-            changes = unseen.select(
-                F.col("submitted_at").cast("date").alias("ticket_date"),
-                or_unknown("priority"),
-                *(condition.cast("int").alias(name) for name, condition in counted.items()),
-            )
-            self.days.add(changes, batch_id)
-            if not has_batch(self.late_tickets, batch_id):
-                self.late_tickets.append(unseen.where(is_late), batch_id=batch_id)
-            self.tickets.append(unseen)
+        new_tickets = self.tickets.record(batch["support_tickets"], batch_id)
+        changes = new_tickets.select(
+            F.col("submitted_at").cast("date").alias("ticket_date"),
+            or_unknown("priority"),
+            *(condition.cast("int").alias(name) for name, condition in counted.items()),
+        )
+        self.days.add(changes, batch_id)
+        if not has_batch(self.late_tickets, batch_id):
+            self.late_tickets.append(new_tickets.where(is_late), batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """One row per day and priority with any ticket."""

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfall.functions.dates import month_of
-from tallyfall.functions.frames import cached, union_all
-from tallyfall.functions.numbers import rounded_ratio
+from tallyfall.functions.frames import union_all
+from tallyfall.functions.numbers import rounded_mean
 from tallyfall.incremental.usage import IncrementalUsageFact
 from tallyfall.operators.health import score_health
 from tallyfall.operators.revenue import ACCOUNT_MONTH
@@ -29,29 +29,22 @@ class LiveScorecard(MergingJob):
         self.scorecard = RunningTotals(spark, f"{root}/scorecard", ACCOUNT_MONTH, derive=_scored)
 
     def apply(self, batch: dict[str, DataFrame], batch_id: int) -> None:
-        ticket_rows = batch["support_tickets"]
-        with (
-            cached(self.usage.winners(batch["feature_usage"], self.subscriptions)) as winners,
-            cached(self.tickets.unseen(ticket_rows.select("ticket_id", "account_id", "submitted_at"))) as unseen,
-        ):
-            changes = union_all(
-                [
-                    _usage_changes(winners, 1),
-                    _usage_changes(winners.select("replaces.*"), -1),
-                    _ticket_changes(unseen, "1 as support_tickets_count"),
-                    _ticket_changes(
-                        ticket_rows,
-                        "int(escalation_flag) as escalation_count",
-                        "satisfaction_score as rating_total",
-                        "int(satisfaction_score is not null) as rating_count",
-                    ),
-                ]
-            )
-            is_idle = F.expr("feature_events = 0 and support_tickets_count = 0")
-            # The scorecard goes first: its changes depend on what the other two tables held before the batch.
-            self.scorecard.add(changes.where("account_id is not null"), batch_id, drop_if=is_idle)
-            self.usage.store(winners, batch_id)
-            self.tickets.append(unseen)
+        self.usage.merge(batch["feature_usage"], self.subscriptions, batch_id)
+        usage, ticket_rows = self.usage.last_batch(), batch["support_tickets"]
+        new_tickets = self.tickets.record(ticket_rows.select("ticket_id", "account_id", "submitted_at"), batch_id)
+        changes = [
+            _usage_changes(usage, 1),
+            _usage_changes(usage.select("replaces.*"), -1),
+            _ticket_changes(new_tickets, "1 as support_tickets_count"),
+            _ticket_changes(
+                ticket_rows,
+                "int(escalation_flag) as escalation_count",
+                "satisfaction_score as rating_total",
+                "int(satisfaction_score is not null) as rating_count",
+            ),
+        ]
+        is_idle = F.expr("feature_events = 0 and support_tickets_count = 0")
+        self.scorecard.add(union_all(changes).where("account_id is not null"), batch_id, drop_if=is_idle)
 
     def read(self) -> DataFrame:
         """One row per account and month with any usage or ticket."""
@@ -73,5 +66,5 @@ def _ticket_changes(tickets: DataFrame, *measures: str) -> DataFrame:
 
 
 def _scored(totals: DataFrame) -> DataFrame:
-    average = rounded_ratio(F.col("rating_total"), F.col("rating_count"), 2)
+    average = rounded_mean(F.col("rating_total"), F.col("rating_count"), 2)
     return score_health(totals.withColumn("avg_satisfaction_score", average))

@@ -40,7 +40,7 @@ class RunningTotals:
         key = self.table.key
         measures = [column for column in changes.columns if column not in key]
         net = changes.groupBy(*key).agg(*(or_zero(F.sum(name)).alias(name) for name in measures))
-        before = self.table.read() if self.table.exists() else net.limit(0)
+        before = self.table.read(for_keys=changes) if self.table.exists() else net.limit(0)
         stored = before.select(F.struct(*key, *measures).alias("stored"))
         action = upsert_action(F.isnotnull("stored"))
         totals = (
@@ -57,28 +57,21 @@ class RunningTotals:
 
 
 class TicketLog:
-    """Every ticket seen so far, once, with the columns that a job wants to keep.
+    """Every ticket seen so far, once, with the micro-batch that first brought it."""
 
-    Append a batch's tickets last: until then, a repeated batch finds the same tickets to be new.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keep: Sequence[str] = ()) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = Table(spark, path)
-        self.columns = ["ticket_id", "submitted_at", *keep]
 
-    def unseen(self, tickets: DataFrame) -> DataFrame:
-        """One row for each ticket of a batch that the log lacks."""
-        distinct = tickets.dropDuplicates(["ticket_id"])
-        if not self.table.exists():
-            return distinct
-        # A repeat has the submission time of its original, so older files of the log are skipped.
-        oldest = tickets.agg(F.min("submitted_at")).head()[0] or datetime.max
-        return distinct.join(self.since(oldest), "ticket_id", "left_anti")
+    def record(self, tickets: DataFrame, batch_id: int) -> DataFrame:
+        """Log the tickets of a batch that are new, and return them; the same ones if the batch is repeated."""
+        unseen = tickets.dropDuplicates(["ticket_id"])
+        if self.table.exists():
+            # A repeat has the submission time of its original, so older files of the log are skipped.
+            oldest = tickets.agg(F.min("submitted_at")).head()[0] or datetime.max
+            unseen = unseen.join(self.since(oldest), "ticket_id", "left_anti")
+        self.table.append(unseen.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        return self.table.read().where(F.col("batch_id") == batch_id).drop("batch_id")
 
     def since(self, moment: date | datetime) -> DataFrame:
         """The logged tickets submitted at or after a moment."""
         return self.table.read().where(F.col("submitted_at") >= wall_clock(moment))
-
-    def append(self, unseen: DataFrame) -> None:
-        """Remember the result of ``unseen``."""
-        self.table.append(unseen.select(*self.columns))

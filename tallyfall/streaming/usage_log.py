@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyfall.operators.facts import usage_fact
-from tallyfall.operators.staging import stage_feature_usage
+from tallyfall.operators.staging import USAGE_COLUMNS, usage_precedence
 from tallyfall.sources.schemas import STORED_COLUMNS, ddl
 from tallyfall.streaming.jobs import StreamJob
 
@@ -32,6 +32,6 @@ class UsageLog(StreamJob):
     def read(self) -> DataFrame:
         """The usage fact, with the number of ``log_rows`` behind each record."""
         log = self.log()
-        repeats = log.groupBy("usage_id").agg(F.count("*").alias("log_rows")).where("log_rows > 1")
-        counted = stage_feature_usage(log).join(repeats, "usage_id", "left").fillna({"log_rows": 1})
-        return usage_fact(counted, self.subscriptions, log)
+        valid = F.min_by(F.struct(*USAGE_COLUMNS[1:]), usage_precedence())
+        records = log.groupBy("usage_id").agg(valid.alias("valid"), F.count("*").alias("log_rows"))
+        return usage_fact(records.select("usage_id", "valid.*", "log_rows"), self.subscriptions, log)

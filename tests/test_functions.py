@@ -13,7 +13,7 @@ from tallyfall.functions.frames import literal_frame, repeat_rows
 from tallyfall.functions.intervals import cut_into_blocks, each_day, step_levels
 from tallyfall.functions.joins import lookup
 from tallyfall.functions.medians import histogram, histogram_median
-from tallyfall.functions.numbers import Ratio, minutes, rounded_hundredths, rounded_ratio
+from tallyfall.functions.numbers import Ratio, minutes, rounded_ratio, with_rounded_sum
 from tests.builders import assert_same_rows, values
 
 
@@ -38,9 +38,9 @@ def test_sums_of_ratios_are_exact_at_and_beside_a_half(spark):
     numbers = random.Random(1)
     cases = [[numbers.randint(-60, 60) or 1 for _ in range(4)] for _ in range(3000)]
     cases += [[sign, 2, nudge, 10**18] for sign in (149, -149) for nudge in (-1, 0, 1)] + [[1, 3, 1, 6]]
-    total = rounded_hundredths([Ratio(F.col("a"), F.col("b")), Ratio(F.col("c"), F.col("d"))])
+    parts = [Ratio(F.col("a"), F.col("b")), Ratio(F.col("c"), F.col("d"))]
     rows = literal_frame(spark, cases, "a bigint, b bigint, c bigint, d bigint")
-    for a, b, c, d, found in rows.select("*", total).collect():
+    for a, b, c, d, found in with_rounded_sum(rows, "total", parts).collect():
         assert found == rounded((Fraction(a, b) + Fraction(c, d)) / 100, 2)
 
 
