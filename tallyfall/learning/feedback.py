@@ -16,7 +16,8 @@ REASONS = ("pricing", "budget", "features", "reliability", "support", "competito
 # Scripts that are written without spaces. Each of their characters counts as a word.
 UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}ー"
 
-_WORD = rf"[{UNSPACED}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+"
+_LETTERS = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]++"
+_WORD = rf"[{UNSPACED}]|{_LETTERS}(?:['’/]{_LETTERS})?"
 
 
 def words_of(text: Column) -> Column:

@@ -60,4 +60,5 @@ def health_weight_fit(
             objective = loss + ridge * sum(weight**2 for weight in model.weights.values())
             weights = {"intercept": model.intercept, **model.weights}
             rows = [(term, weight, model.observations, objective) for term, weight in weights.items()]
-    return literal_frame(rescaled.sparkSession, rows, "term string, weight double, observations bigint, objective double")
+    schema = "term string, weight double, observations bigint, objective double"
+    return literal_frame(rescaled.sparkSession, rows, schema)

@@ -75,7 +75,8 @@ def phrases(events: DataFrame, cohesion: float = 0.7) -> DataFrame:
     )
     bound = lookup(tokens, _bound_pairs(tokens, cohesion), ["before", "word"], spread_by="churn_event_id")
     so_far = Window.partitionBy("churn_event_id").orderBy("sentence", "place")
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], " ")
+    spaced = F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], " ")
+    text = F.regexp_replace(spaced, f"(?<=[{UNSPACED}]) (?=[{UNSPACED}])", "")
     return (
         bound.withColumns(
             {
@@ -84,7 +85,7 @@ def phrases(events: DataFrame, cohesion: float = 0.7) -> DataFrame:
             }
         )
         .groupBy("churn_event_id", "phrase_no", "opens")
-        .agg(F.regexp_replace(text, f"(?<=[{UNSPACED}]) (?=[{UNSPACED}])", "").alias("phrase"), F.count("*").alias("size"))
+        .agg(text.alias("phrase"), F.count("*").alias("size"))
         .where("size > 1")
         .groupBy("churn_event_id", "phrase")
         .agg(F.bool_or("opens").alias("opens"))

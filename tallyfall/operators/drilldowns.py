@@ -1,12 +1,15 @@
-"""Looking inside the waterfall: by segment, by account and by subscription."""
+"""Looking inside the waterfall: by segment, by account, by subscription, and by seats and price."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfall.functions.frames import UNKNOWN
+from tallyfall.functions.intervals import step_levels
 from tallyfall.functions.joins import lookup
+from tallyfall.functions.numbers import money_sum, rounded_ratio
 from tallyfall.operators.revenue import ACCOUNT_MONTH, in_reported_months, mrr_waterfall
 
 SEGMENT_DIMENSIONS = ("industry", "country", "referral_source", "initial_plan_tier")
@@ -66,3 +69,36 @@ def subscription_movements(terms: DataFrame, movements: DataFrame) -> DataFrame:
         "mrr_change",
         F.coalesce("movement_type", F.lit("retained")).alias("account_movement_type"),
     )
+
+
+def seat_price_split(terms: DataFrame, as_of: date) -> DataFrame:
+    """Split the monthly MRR change of accounts that keep paying into the effects of seats and of price.
+
+    Added or dropped seats are valued at the account's previous price per seat, to the cent. The rest of its
+    change is due to price. If a seat count is missing or not positive, the change stays unattributed.
+    """
+    has_seats = F.col("seats") > 0
+    steps = step_levels(
+        terms.where("account_id is not null"),
+        ["account_id"],
+        mrr=F.col("mrr_amount"),
+        seats=F.when(has_seats, F.col("seats")).otherwise(0),
+        unsized=F.when(has_seats, 0).otherwise(1),
+    )
+    mrr_before, seats_before = F.expr("mrr - mrr_change"), F.expr("seats - seats_change")
+    seat_effect = F.when(
+        F.expr("unsized = 0 and unsized_change = 0"), rounded_ratio(mrr_before * F.col("seats_change"), seats_before, 2)
+    )
+    return (
+        steps.where("mrr > 0 and mrr > mrr_change and (mrr_change != 0 or seats_change != 0)")
+        .where(F.col("starts") <= as_of)
+        .withColumn("seat_effect", seat_effect)
+        .groupBy(F.col("starts").alias("report_month"))
+        .agg(
+            F.count("*").alias("account_count"),
+            money_sum("mrr_change").alias("mrr_change"),
+            money_sum("seat_effect").alias("seat_effect"),
+            money_sum(F.expr("mrr_change - seat_effect")).alias("price_effect"),
+            money_sum(F.when(F.isnull("seat_effect"), F.col("mrr_change"))).alias("unattributed"),
+        )
+    )

@@ -1,4 +1,4 @@
-"""How data that arrives later rewrites months that were already reported."""
+"""How late, missing or changed data alters what the waterfall says about a month."""
 
 from datetime import date
 
@@ -32,6 +32,27 @@ def late_churn_restatement(movements: DataFrame, raw_churn_events: DataFrame) ->
     )
 
 
+def unlogged_churn(movements: DataFrame, churn_events: DataFrame, as_of: date) -> DataFrame:
+    """Accounts that stopped paying altogether but are reported as contraction, and why no event made it churn.
+
+    The month's events may all be flagged as belonging to a returning account, an event may be dated in the
+    month before or after, or there may be none nearby. The first of these that applies is given.
+    """
+    # Months from the event to the loss, in order of precedence.
+    explanations = {0: "flagged_as_reactivation", 1: "logged_month_before", -1: "logged_month_after"}
+    nearby = (
+        churn_events.select("account_id", "churn_date", F.posexplode(F.lit(list(explanations))))
+        .groupBy("account_id", F.add_months(month_of("churn_date"), "col").alias("report_month"))
+        .agg(F.get(F.lit(list(explanations.values())), F.min("pos")).alias("explanation"))
+    )
+    return (
+        movements.where("movement_type = 'contraction' and current_mrr = 0")
+        .where(F.col("report_month") <= as_of)
+        .join(nearby, ACCOUNT_MONTH, "left")
+        .selectExpr(*ACCOUNT_MONTH, "previous_mrr as lost_mrr", "coalesce(explanation, 'no_event') as explanation")
+    )
+
+
 def compare_waterfalls(old: DataFrame, new: DataFrame, as_of: date) -> DataFrame:
     """Two versions of the waterfall side by side, for the months up to ``as_of``."""
     bucket, measures = ["report_month", "movement_type"], ("account_count", "mrr_change")

@@ -16,7 +16,7 @@ from tallyfall.operators.facts import SPEED_TIERS, SUBSCRIPTION_STATUSES
 from tallyfall.operators.health import HEALTH_TIERS
 from tallyfall.operators.revenue import MOVEMENT_TYPES
 
-STAGING, TRANSFORM, REPORTING = LAYERS = ("staging", "transform", "reporting")
+STAGING, TRANSFORM, REPORTING = "staging", "transform", "reporting"
 
 # The category values that the sources may hold.
 INDUSTRIES = ("DevTools", "EdTech", "FinTech", "HealthTech", "Cybersecurity")

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfall.operators import accounts, chains, daily, drilldowns, restatements, retention, revenue, spine
+from tallyfall.operators import accounts, chains, daily, drilldowns, growth, restatements, retention, revenue, spine
 from tallyfall.queries.defaults import AS_OF, open_models
 
 
@@ -87,6 +87,29 @@ def restate_after_late_churn(spark: SparkSession, source_dir: str, *, as_of: dat
     return restatements.late_churn_restatement(models.mrr_movements, models.raw("churn_events"))
 
 
+def unlogged_churn(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Accounts that left but count as contraction, because their churn event is missing, misdated or flagged."""
+    models = open_models(spark, source_dir, as_of)
+    return restatements.unlogged_churn(models.mrr_movements, models.stg_churn_events, as_of)
+
+
+def seat_price_split(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """How much of each month's change among continuing accounts comes from seats, and how much from price."""
+    return drilldowns.seat_price_split(open_models(spark, source_dir, as_of).paid_terms, as_of)
+
+
+def unit_economics(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """MRR per account, lapse rate, quick ratio and lifetime value for every month."""
+    models = open_models(spark, source_dir, as_of)
+    return growth.unit_economics(models.mrr_movements, models.monthly_ending_mrr, as_of)
+
+
+def trial_conversion(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """How many trial accounts start paying within 60 days, by month and referral source."""
+    models = open_models(spark, source_dir)
+    return growth.trial_conversion(models.stg_subscriptions, models.stg_accounts, as_of)
+
+
 def daily_mrr(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """MRR, paying accounts, and started and ended MRR for every day."""
     return daily.daily_mrr(open_models(spark, source_dir).stg_subscriptions, as_of)

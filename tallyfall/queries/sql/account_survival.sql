@@ -7,8 +7,10 @@ WITH lives AS (
     GROUP BY accounts.account_id, accounts.industry, signup_date
 ), periods AS (
     SELECT industry, tenure_period,
-        (SELECT count(*) FROM lives other WHERE other.industry = own.industry AND other.tenure_period >= own.tenure_period)
-            AS at_risk,
+        (
+            SELECT count(*) FROM lives other
+            WHERE other.industry = own.industry AND other.tenure_period >= own.tenure_period
+        ) AS at_risk,
         count(first_churn) AS churned, count(*) - count(first_churn) AS censored
     FROM lives own
     GROUP BY 1, 2

@@ -1,6 +1,9 @@
 -- uses: subscription_states
 WITH known AS (
-    FROM (SELECT *, unnest(generate_series($as_of, $feed_end, INTERVAL 1 DAY))::DATE AS state_date FROM subscription_states)
+    FROM (
+        SELECT *, unnest(generate_series($as_of, $feed_end, INTERVAL 1 DAY))::DATE AS state_date
+        FROM subscription_states
+    )
     WHERE updated_at IS NULL OR updated_at::DATE <= state_date
     QUALIFY row_number() OVER (
         PARTITION BY subscription_id, state_date ORDER BY updated_at DESC NULLS LAST, update_id DESC

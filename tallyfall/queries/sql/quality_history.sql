@@ -2,9 +2,11 @@ WITH loads AS (
     SELECT 'feature_usage' AS source_name, usage_id AS id, loaded_at, subscription_id AS parent,
         subscription_id IN (SELECT subscription_id FROM subscriptions) AS known
     FROM feature_usage
-    UNION ALL SELECT 'support_tickets', ticket_id, loaded_at, account_id, account_id IN (SELECT account_id FROM accounts)
+    UNION ALL
+    SELECT 'support_tickets', ticket_id, loaded_at, account_id, account_id IN (SELECT account_id FROM accounts)
     FROM support_tickets
-    UNION ALL SELECT 'churn_events', churn_event_id, loaded_at, account_id, account_id IN (SELECT account_id FROM accounts)
+    UNION ALL
+    SELECT 'churn_events', churn_event_id, loaded_at, account_id, account_id IN (SELECT account_id FROM accounts)
     FROM churn_events
 )
 SELECT source_name, loaded_at::DATE AS load_date, count(*) AS rows_loaded,

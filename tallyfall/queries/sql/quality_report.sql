@@ -27,7 +27,8 @@ WITH keyed(model_name, column_name) AS (
     UNION ALL BY NAME SELECT model_name, unnest(column_names) AS column_name, 'not_null' AS check_name FROM required
     UNION ALL BY NAME SELECT *, 'accepted_values' AS check_name FROM listed
     UNION ALL BY NAME FROM (
-        VALUES ('stg_subscriptions', 'account_id', 'relationships'), ('stg_churn_events', 'account_id', 'relationships'),
+        VALUES ('stg_subscriptions', 'account_id', 'relationships'),
+            ('stg_churn_events', 'account_id', 'relationships'),
             ('monthly_subscription_spine', 'mrr_amount', 'no_negative_mrr'),
             ('reporting_mrr_summary', 'ending_mrr', 'waterfall_balances')
     ) remaining(model_name, column_name, check_name)

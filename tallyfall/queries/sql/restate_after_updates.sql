@@ -20,7 +20,8 @@ WITH levels AS (
     WHERE change <> 0 AND report_month IN (SELECT report_month FROM levels)
     GROUP BY ALL
 )
-SELECT report_month, movement_type, ifnull(account_count, 0) AS old_account_count, ifnull(movers, 0) AS new_account_count,
+SELECT report_month, movement_type,
+    ifnull(account_count, 0) AS old_account_count, ifnull(movers, 0) AS new_account_count,
     ifnull(mrr_change, 0) AS old_mrr_change, ifnull(amount, 0)::DECIMAL(18, 2) AS new_mrr_change,
     (new_mrr_change - old_mrr_change)::DECIMAL(18, 2) AS mrr_difference
 FROM reporting_mrr_waterfall FULL JOIN restated USING (report_month, movement_type)

@@ -1,7 +1,7 @@
-"""Setting up the streaming jobs.
+"""Running the streaming jobs over the raw tables.
 
-Each query backfills a new job from the raw tables and returns its result. The job's files stay under
-``output_dir``, where the job can be started again to follow ``<output_dir>/landing``.
+Each query delivers what its job has not seen yet to ``<output_dir>/landing``, lets the job catch up, and returns
+the result. Run again on the same ``output_dir``, it carries on where it left off.
 """
 
 from pyspark.sql import DataFrame, SparkSession

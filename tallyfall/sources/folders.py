@@ -2,13 +2,15 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another writer added the same journal entry first."""
+    """Another writer published the same name first."""
 
 
 class Folder:
@@ -41,14 +43,20 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Create a file that appears complete or not at all. An existing file is never replaced."""
-        draft = self._child(f".{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self.has(name) or not self._files.rename(draft, self._child(name)):
+        """Create a small file that appears complete or not at all."""
+        with self.publishing(name) as draft:
+            stream = self._files.create(self._hadoop_path(draft), False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+
+    @contextmanager
+    def publishing(self, name: str) -> Iterator[str]:
+        """Offer a hidden path to write to, which gets its real name afterwards. Nothing is ever replaced."""
+        draft = f".{uuid.uuid4().hex}.draft"
+        yield f"{self.path}/{draft}"
+        if self.has(name) or not self._files.rename(self._child(draft), self._child(name)):
             raise ConcurrentWriteError(f"{self.path}/{name} was written by someone else")
 
     def _child(self, name: str) -> Any:

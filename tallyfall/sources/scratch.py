@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,15 +12,15 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a fresh folder under ``spark.checkpoint.dir``.
 
-    Only a session that runs on a single machine may do without the setting and use that machine's
-    temporary folder.
+    Only a session that runs on a single machine may do without the setting. It gets a temporary folder
+    that goes away with the process.
     """
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        shared = tempfile.gettempdir()
+        shared = _folder_of_this_process().name
     return f"{shared.rstrip('/')}/tallyfall-{context.applicationId}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
@@ -28,3 +29,8 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     path = scratch_folder(frame.sparkSession, purpose)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@cache
+def _folder_of_this_process() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="tallyfall-", ignore_cleanup_errors=True)

@@ -1,28 +1,54 @@
-"""Bringing a new streaming job up to date with the history that the raw tables already hold."""
+"""Bringing a streaming job up to date with what the raw tables hold."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfall.functions.dates import wall_clock
 from tallyfall.functions.frames import union_all
-from tallyfall.sources.raw import Sources, split_by_arrival
+from tallyfall.sources.folders import Folder
+from tallyfall.sources.raw import Sources
 from tallyfall.streaming.jobs import StreamJob
 
+# A delivery's folder is named for the last load that it covers.
+_DELIVERY_NAME = "through-%Y%m%d-%H%M%S-%f"
+_BEFORE_ANY_LOAD = datetime(1900, 1, 1)
+
 
 def backfill(job: StreamJob, sources: Sources, batches: int = 3) -> DataFrame:
-    """Deliver the job's feeds to its empty landing folder in order of arrival, and return its result.
+    """Deliver the rows that the job's landing folder lacks, in order of arrival, and return the job's result.
 
-    The history is cut into ``batches`` equal spans of ``loaded_at``. The job starts from its checkpoint for
-    each span and stops again, just as it would on a schedule.
+    The rows are cut into ``batches`` equal spans of ``loaded_at``. The job starts from its checkpoint for each
+    span and stops again, just as it would on a schedule. A stopped backfill can simply be run again.
     """
-    history = {feed: sources.read(feed) for feed in job.feeds}
-    arrivals = union_all(rows.select("loaded_at") for rows in history.values())
-    first, last = (moment or datetime.max for moment in arrivals.agg(F.min("loaded_at"), F.max("loaded_at")).head())
-    cutoffs = [first + (last - first) * number / batches for number in range(1, batches)]
-    deliveries = {feed: split_by_arrival(rows, cutoffs) for feed, rows in history.items()}
-    for number in range(batches):
-        for feed, spans in deliveries.items():
-            spans[number].write.mode("append" if number else "error").parquet(f"{job.landing_dir}/{feed}")
+    feeds = [_Feed(sources.read(name), Folder(job.spark, f"{job.landing_dir}/{name}")) for name in job.feeds]
+    arrivals = union_all(feed.undelivered().select("loaded_at") for feed in feeds)
+    first, last = arrivals.agg(F.min("loaded_at"), F.max("loaded_at")).head()
+    marks = {first + (last - first) * (n + 1) / batches for n in range(batches)} if last else {_BEFORE_ANY_LOAD}
+    for mark in sorted(marks):
+        for feed in feeds:
+            feed.deliver_through(mark)
         job.catch_up()
     return job.read()
+
+
+class _Feed:
+    """A raw table and the landing folder that it is copied to."""
+
+    def __init__(self, rows: DataFrame, landing: Folder) -> None:
+        self.rows = rows
+        self.landing = landing
+
+    def undelivered(self) -> DataFrame:
+        mark = self._last_mark()
+        return self.rows.where(F.col("loaded_at") > wall_clock(mark)) if mark else self.rows
+
+    def deliver_through(self, mark: datetime) -> None:
+        if mark > (self._last_mark() or datetime.min):
+            with self.landing.publishing(mark.strftime(_DELIVERY_NAME)) as draft:
+                self.undelivered().where(F.col("loaded_at") <= wall_clock(mark)).write.parquet(draft)
+
+    def _last_mark(self) -> datetime | None:
+        name = self.landing.last_name("through-*")
+        return datetime.strptime(name, _DELIVERY_NAME) if name else None

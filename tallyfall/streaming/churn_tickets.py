@@ -47,7 +47,7 @@ class TicketsBeforeChurn(MergingJob):
             return self._enriched(events, new_tickets)
         days = union_all([events, new_tickets.selectExpr("date(submitted_at) as churn_date")])
         oldest = days.agg(F.min("churn_date")).head()[0] or date.max
-        stored = self.events.read().where(F.col("churn_date") >= oldest)
+        stored = self.events.read().where(F.col("churn_date") >= oldest.isoformat())
         logged = self.tickets.since(oldest - min(timedelta(days=self.lookback_days), oldest - date.min))
         new_events = events.join(stored, "churn_event_id", "left_anti")
         return union_all([self._enriched(new_events, logged), self._revised(stored, new_tickets)])

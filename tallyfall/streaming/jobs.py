@@ -43,7 +43,7 @@ class StreamJob(ABC):
     def _checkpointed(self, files_per_batch: int) -> DataStreamWriter:
         streams = {
             feed: self.spark.readStream.schema(ddl(STORED_COLUMNS[feed]))
-            .option("maxFilesPerTrigger", files_per_batch)
+            .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
             .parquet(f"{self.landing_dir}/{feed}")
             for feed in self.feeds
         }

@@ -136,5 +136,7 @@ def test_of_conflicting_rows_with_one_id_exactly_one_is_kept(spark):
 
 def test_one_month_of_usage_is_rewritten_alone(spark, sources, empty_dir, tmp_path):
     warehouse_queries.cluster_usage_by_date(spark, sources, output_dir=str(tmp_path))
-    months = warehouse_queries.cluster_usage_by_date(spark, empty_dir, output_dir=str(tmp_path), only_month=date(2024, 2, 9))
+    months = warehouse_queries.cluster_usage_by_date(
+        spark, empty_dir, output_dir=str(tmp_path), only_month=date(2024, 2, 9)
+    )
     assert values(months, "usage_month", "total_usage_count") == [("2024-01-01", 49), ("2024-03-01", 20)]

@@ -76,8 +76,8 @@ def test_step_levels_equal_daily_sums(spark, spans):
 
 def test_blocks_cover_each_day_once(spark, spans):
     intervals = literal_frame(spark, spans, "key int, starts date, stops date, amount bigint")
-    pieces = cut_into_blocks(intervals, 16)
-    assert_same_rows(each_day(pieces, "day").select("amount", "day"), each_day(intervals, "day").select("amount", "day"))
+    in_pieces, whole = each_day(cut_into_blocks(intervals, 16), "day"), each_day(intervals, "day")
+    assert_same_rows(in_pieces.select("amount", "day"), whole.select("amount", "day"))
 
 
 def test_repeat_rows_spreads_a_large_count(spark):

@@ -64,9 +64,9 @@ def test_scores_equal_exact_fractions_for_small_and_enormous_accounts(spark):
     signals = []
     for _ in range(5000):
         events, tickets = pick([0, 1, 2, 3, 6, 10**10]), pick([0, 1, 10**9])
-        product = (events * pick(range(130)) + pick(range(6)), pick([-2, -1, 0, 1, 3, 5, 10**12])) if events else (0, 0)
-        service = (pick([None, Decimal("2.5"), Decimal("4.33"), Decimal(5)]), pick([0, 1, 2, 7, 10**8])) if tickets else (None, 0)
-        signals.append((events, *product, tickets, *service))
+        product = (events * pick(range(130)) + pick(range(6)), pick([-2, -1, 0, 1, 3, 5, 10**12]))
+        service = (pick([None, Decimal("2.5"), Decimal("4.33"), Decimal(5)]), pick([0, 1, 2, 7, 10**8]))
+        signals.append((events, *(product if events else (0, 0)), tickets, *(service if tickets else (None, 0))))
     schema = (
         "feature_events bigint, total_usage_count bigint, total_error_count bigint, "
         "support_tickets_count bigint, avg_satisfaction_score decimal(18,2), escalation_count bigint"

@@ -99,7 +99,10 @@ def test_a_stopped_usage_load_resumes_where_the_table_says(spark, tmp_path):
     assert fact.table.notes()["loaded_through"] == "2024-02-01 06:00:00"
 
     fact.advance(frame(spark, "feature_usage", deliveries), plans)
-    assert values(fact.read(), "usage_id", "usage_date", "batch_no") == [("kept", "2024-01-31", 0), ("moved", "2024-02-01", 1)]
+    assert values(fact.read(), "usage_id", "usage_date", "batch_no") == [
+        ("kept", "2024-01-31", 0),
+        ("moved", "2024-02-01", 1),
+    ]
 
 
 def test_quality_history_grows_and_replaces_days_that_run_again(spark, messy_dir, tmp_path):

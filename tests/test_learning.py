@@ -116,7 +116,8 @@ def test_health_weights_are_those_of_newtons_method(spark, request, source):
     source_dir = request.getfixturevalue(source)
     statement = f"""
         SELECT 1, {", ".join(TERMS)}, (next_movement = 'churn') IS TRUE
-        FROM ({definition("score_health_rescaled")}) JOIN ({definition("paying_months")}) USING (account_id, report_month)
+        FROM ({definition("score_health_rescaled")})
+        JOIN ({definition("paying_months")}) USING (account_id, report_month)
         WHERE report_month < '2025-11-01'
     """
     rows = np.array(connect(source_dir).sql(statement).fetchall(), dtype=float)
@@ -170,12 +171,22 @@ def test_reasons_are_recovered_from_unseen_feedback(spark, request, size, min_ac
 
 
 def test_reasons_depend_on_the_whole_text_in_any_script_and_case(spark):
-    taught = {"far too expensive": " Pricing ", "料金が高すぎます": "pricing", "nobody ever answers": "support", "返事が来ない": "support"}
-    asked = {"TOO EXPENSIVE": "pricing", "高すぎ": "pricing", "返事なし": "support", "well " * 9000 + "nobody answers": "support"}
+    taught = {
+        "far too expensive": " Pricing ",
+        "料金が高すぎます": "pricing",
+        "nobody ever answers": "support",
+        "返事が来ない": "support",
+    }
+    asked = {
+        "TOO EXPENSIVE": "pricing",
+        "高すぎ": "pricing",
+        "返事なし": "support",
+        "well " * 9000 + "nobody answers": "support",
+    }
     events = [churn(text, "a", None, reason_code=code, feedback_text=text) for text, code in taught.items()]
     events += [
         churn(text, "a", None, reason_code="budget", feedback_text=text, loaded_at="2025-01-01 00:00")
-        for text in (*asked, "👎", " \n　", "", None)
+        for text in (*asked, "👎", " \n\u3000", "", None)
     ]
     result = reasons_from_feedback(frame(spark, "churn_events", events * 2), date(2025, 1, 1))
     predicted = dict(values(result.where("not is_training"), "churn_event_id", "predicted_reason"))
@@ -187,13 +198,14 @@ def test_themes_are_the_recurring_phrases_and_share_out_the_loss(spark):
     subjects = ["night sync", "mobile app", "help desk", "audit trail"]
     complaints = ["kept crashing", "costs too much", "felt dated", "never worked"]
     texts = [f"In short: {s} {c}. Sent by phone" for s in subjects for c in complaints] + ["nothing to add"]
+    events = [churn(text, text, "2024-03-05", feedback_text=text, reason_code="Features") for text in texts]
     models = models_of(
         spark,
         subscriptions=[
             subscription("stays", "stays", "2024-01-01"),
             *(subscription(text, text, "2024-01-01", "2024-03-05") for text in texts),
         ],
-        churn_events=[churn(text, text, "2024-03-05", feedback_text=text, reason_code="Features") for text in texts] * 2,
+        churn_events=events * 2,
     )
     themes = feedback_themes(models.stg_churn_events, models.mrr_movements)
     expected = [(NO_THEME, 1, 100, "features"), *((phrase, 4, 200, "features") for phrase in subjects + complaints)]
@@ -223,4 +235,7 @@ def test_a_steady_trend_is_continued_whatever_comes_later(spark):
     series = [("steady", month_start(origin, -back), 1000 - 10 * back) for back in range(30)]
     series += [("steady", date(2025, 6, 1), 5), ("newcomer", date(2025, 6, 1), 9999)]
     forecast = backtest(literal_frame(spark, series, "industry string, report_month date, mrr int"), origin, 2)
-    assert values(forecast) == [("steady", "2025-06-01", 5, pytest.approx(1010)), ("steady", "2025-07-01", 0, pytest.approx(1020))]
+    assert values(forecast) == [
+        ("steady", "2025-06-01", 5, pytest.approx(1010)),
+        ("steady", "2025-07-01", 0, pytest.approx(1020)),
+    ]

@@ -52,8 +52,9 @@ TICKET_LINES = {
 
 
 def lines_of(spark, file_name, texts, first_id=0):
+    origin = {"source_name": "support_tickets", "file_name": file_name}
     records = [
-        {"line_id": first_id + no, "source_name": "support_tickets", "file_name": file_name, "line_no": no, "line_text": text}
+        {"line_id": first_id + no, **origin, "line_no": no, "line_text": text}
         for no, text in enumerate([TICKET_HEADER, *texts], start=1)
     ]
     return frame(spark, "csv_lines", records)
@@ -109,8 +110,10 @@ def test_each_line_gets_the_first_status_that_applies(spark):
 def test_receipts_agree_with_a_plain_csv_reader(spark, data_dir, sample_lines):
     expected = []
     for line, status, record in sample_lines:
-        fields = list(record.values()) if record else []
-        figures = (fields[0], fields.count(None), sum(len(f) for f in fields if isinstance(f, str))) if record else (None,) * 3
+        figures = (None, None, None)
+        if record:
+            fields = list(record.values())
+            figures = (fields[0], fields.count(None), sum(len(field) for field in fields if isinstance(field, str)))
         expected.append((line["line_id"], line["source_name"], status, *figures))
     assert values(loading.load_csv_sources(spark, str(data_dir / "sf0.01"))) == sorted(expected)
 
@@ -152,7 +155,7 @@ def test_all_five_sources_survive_export_and_load(spark, messy_dir, tmp_path):
 
 def test_any_text_survives_export_and_load(spark, tmp_path):
     letters = random.Random(4)
-    alphabet = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "a", "\0", "﻿", "😀", "NULL"]
+    alphabet = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "a", "\0", "\ufeff", "😀", "NULL"]
     texts = ["".join(letters.choices(alphabet, k=letters.randrange(6))) for _ in range(6000)]
     texts += [None, 'long "text", ' * 20_000]
     events = [churn(text, text, "0001-01-01", refund_amount_usd="-0.10", feedback_text=text) for text in texts]

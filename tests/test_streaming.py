@@ -4,13 +4,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyfall.queries.definitions import definition
+from tallyfall.queries.streams import stream_daily_tickets
 from tallyfall.sources.raw import ParquetSources
 from tallyfall.streaming.account_mrr import LiveAccountMrr
 from tallyfall.streaming.churn_tickets import TicketsBeforeChurn
 from tallyfall.streaming.daily_tickets import DailyTickets
 from tallyfall.streaming.scorecard import LiveScorecard
 from tallyfall.streaming.usage_log import UsageLog
-from tests.builders import assert_same_rows
+from tests.builders import assert_same_rows, ticket, values, write_sources
 from tests.duck import assert_matches_sql
 from tests.faults import stop_before_commit_of
 
@@ -94,3 +95,18 @@ def test_daily_tickets(spark, messy_dir, folders, run_with_stops):
 def test_tickets_before_churn(spark, messy_dir, folders, run_with_stops):
     job = run_with_stops(lambda: TicketsBeforeChurn(spark, *folders), "events", "tickets")
     assert_matches_sql(job.read(), definition("stream_tickets_before_churn"), messy_dir)
+
+
+def test_a_backfill_resumes_after_a_stop_and_later_takes_only_new_loads(spark, tmp_path):
+    def counts():
+        days = stream_daily_tickets(spark, sources, output_dir=str(tmp_path / "out"))
+        return values(days, "ticket_date", "ticket_count", "late_tickets")
+
+    tickets = [ticket(f"t{day}", "a", "2024-01-01 09:00", loaded_at=f"2024-01-0{day} 09:00") for day in (1, 8, 9)]
+    sources = write_sources(tmp_path / "in", support_tickets=tickets[:2])
+    with stop_before_commit_of("days"):
+        counts()
+    assert counts() == [("2024-01-01", 2, 0)]
+    write_sources(tmp_path / "in", support_tickets=tickets)
+    assert counts() == counts() == [("2024-01-01", 2, 1)]
+    assert spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "out" / "landing")).count() == 3
