@@ -61,7 +61,7 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
 
     There can be no more than two such keys per shuffle partition, however many rows there are.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = rows.sparkSession._jconf.numShufflePartitions()
     keys = rows.select(F.xxhash64(*on).alias("key")).sample(_PROBE_FRACTION, seed=0)
     counts = keys.groupBy("key").count()
     # The total rides along under a null key, and is the largest count.

@@ -14,8 +14,8 @@ class IncrementalUsageFact:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = Table(spark, path, key=["usage_id"])
 
-    def advance(self, raw_usage: DataFrame, subscriptions: DataFrame) -> None:
-        """Merge, as the next batch, the raw rows that were loaded after everything merged so far.
+    def advance(self, raw_usage: DataFrame, subscriptions: DataFrame, batch_no: int | None = None) -> None:
+        """Merge the raw rows that were loaded after everything merged so far, by default as the next batch.
 
         A load must be complete before it shows in ``raw_usage``, since its time is not looked at again.
         """
@@ -23,8 +23,10 @@ class IncrementalUsageFact:
         if loaded_through := progress.get("loaded_through"):
             raw_usage = raw_usage.where(F.col("loaded_at") > F.lit(loaded_through).cast("timestamp_ntz"))
         newest = raw_usage.agg(F.max("loaded_at").cast("string")).head()[0]
-        batch_no = progress.get("batch_no", -1) + 1
-        self.merge(raw_usage, subscriptions, batch_no, loaded_through=newest or loaded_through)
+        if batch_no is None:
+            batch_no = progress.get("batch_no", -1) + 1
+        if newest or not progress:
+            self.merge(raw_usage, subscriptions, batch_no, loaded_through=newest)
 
     def merge(self, raw_usage: DataFrame, subscriptions: DataFrame, batch_no: int, **notes: str | None) -> None:
         """Store the records of a batch that are new or strictly beat the stored ones."""

@@ -46,11 +46,6 @@ def feature_adoption(usage_fact: DataFrame) -> DataFrame:
     )
 
 
-def with_usage_month(usage_fact: DataFrame) -> DataFrame:
-    """The usage fact with the month by which it is laid out."""
-    return usage_fact.withColumn("usage_month", month_of("usage_date"))
-
-
 def usage_by_month(usage_fact: DataFrame) -> DataFrame:
     """Rows, accounts, date range and uses per ``usage_month``."""
     return usage_fact.groupBy("usage_month").agg(

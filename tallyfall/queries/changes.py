@@ -81,8 +81,8 @@ def incremental_usage_fact(
     """Maintain the stored usage fact load by load, letting corrected records replace earlier versions."""
     models = open_models(spark, source_dir)
     fact = IncrementalUsageFact(spark, f"{output_folder(spark, output_dir)}/incremental_usage")
-    for batch in split_by_arrival(models.raw("feature_usage"), cutoffs):
-        fact.advance(batch, models.raw("subscriptions"))
+    for number, batch in enumerate(split_by_arrival(models.raw("feature_usage"), cutoffs)):
+        fact.advance(batch, models.raw("subscriptions"), number)
     return fact.read()
 
 

@@ -25,7 +25,7 @@ def health_vs_downside(spark: SparkSession, source_dir: str, *, as_of: date = AS
     """Monthly population health beside the MRR lost to churn and contraction."""
     models = open_models(spark, source_dir, as_of)
     population, waterfall = models.reporting_account_health_summary, models.reporting_mrr_waterfall
-    return churn_analysis.health_vs_downside(population, waterfall).orderBy("report_month")
+    return churn_analysis.health_vs_downside(population, waterfall).orderBy(F.asc_nulls_last("report_month"))
 
 
 def churn_anomalies(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:

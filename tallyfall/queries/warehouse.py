@@ -4,16 +4,17 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyfall.functions.frames import literal_frame
+from tallyfall.incremental.usage_by_date import UsageByDate
 from tallyfall.operators.monitoring import profile_columns
-from tallyfall.operators.product import usage_by_month, with_usage_month
+from tallyfall.operators.product import usage_by_month
 from tallyfall.plans.build import BuildReport, build
 from tallyfall.plans.catalog import STAGING_MODELS
 from tallyfall.plans.warehouse import Warehouse
 from tallyfall.queries.defaults import AS_OF, open_models, output_folder
 from tallyfall.session import in_parallel
-from tallyfall.sources.tables import Table
 
 
 def build_all_models(
@@ -160,20 +161,21 @@ def reporting_account_health_summary(
     spark: SparkSession, source_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Store each month's spread of accounts over health tiers, with mean, median and range of the score."""
-    return _store("reporting_account_health_summary", spark, source_dir, output_dir).orderBy("report_month")
+    summary = _store("reporting_account_health_summary", spark, source_dir, output_dir)
+    return summary.orderBy(F.asc_nulls_last("report_month"))
 
 
 def cluster_usage_by_date(
     spark: SparkSession, source_dir: str, *, output_dir: str | None = None, only_month: date | None = None
 ) -> DataFrame:
     """Store the usage fact by month, or rewrite ``only_month`` of it, and describe each stored month."""
-    usage = with_usage_month(open_models(spark, source_dir).fct_feature_usage)
-    table = Table(spark, f"{output_folder(spark, output_dir)}/usage_by_date", partition_by="usage_month")
+    usage = open_models(spark, source_dir).fct_feature_usage
+    stored = UsageByDate(spark, f"{output_folder(spark, output_dir)}/usage_by_date")
     if only_month:
-        table.replace_partition(only_month.replace(day=1), usage)
+        stored.replace_month(only_month, usage)
     else:
-        table.replace(usage)
-    return usage_by_month(table.read())
+        stored.replace(usage)
+    return usage_by_month(stored.read())
 
 
 def _store(

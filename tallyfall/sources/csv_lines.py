@@ -1,11 +1,13 @@
 """A forgiving loader for CSV exports that arrive as a table of lines: bad lines are set aside."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfall.functions.frames import cached, union_all
+from tallyfall.functions.joins import lookup
 from tallyfall.session import in_parallel
 from tallyfall.sources.csv_fields import DIALECT, has_misfit, typed_record
 from tallyfall.sources.schemas import RECORD_COLUMNS, SOURCE_NAMES, ddl, id_column
@@ -13,7 +15,11 @@ from tallyfall.sources.tables import Table
 
 LOADED = "loaded"
 
-_ORIGIN = ("line_id", "file_name", "line_no")
+_FILE = ["source_name", "file_name"]
+_ORIGIN = ("line_id", *_FILE, "line_no")
+
+# Spark's parser fails the whole job, even in permissive mode, on a line with more fields than this.
+_MAX_FIELDS = 20_480
 
 
 def parse_lines(lines: DataFrame, source: str) -> DataFrame:
@@ -24,10 +30,14 @@ def parse_lines(lines: DataFrame, source: str) -> DataFrame:
     columns = RECORD_COLUMNS[source]
     # With every field read as text, the only thing that can make a line corrupt is its number of fields.
     as_text = ddl(dict.fromkeys([*columns, "miscounted"], "string"))
-    fields = F.from_csv("line_text", as_text, {**DIALECT, "columnNameOfCorruptRecord": "miscounted"})
+    separators = F.regexp_count(F.regexp_replace("line_text", '"[^"]*"', ""), F.lit(","))
+    fields = F.when(
+        (F.octet_length("line_text") < _MAX_FIELDS) | (separators < _MAX_FIELDS),
+        F.from_csv("line_text", as_text, {**DIALECT, "columnNameOfCorruptRecord": "miscounted"}),
+    )
     status = (
         F.when(F.expr("line_text is null or line_text = ''"), "blank")
-        .when(F.col("fields.miscounted").isNotNull(), "field_count")
+        .when(F.expr("fields is null or fields.miscounted is not null"), "field_count")
         .when(has_misfit("fields", "record", columns), "bad_value")
         .otherwise(LOADED)
     )
@@ -40,17 +50,27 @@ def parse_lines(lines: DataFrame, source: str) -> DataFrame:
 
 
 class CsvLineLoader:
-    """Keeps a typed raw table and a table of rejected lines for each source under one folder."""
+    """Keeps a typed raw table for each source, and one table of rejected lines, under ``<root>/raw``."""
 
     def __init__(self, spark: SparkSession, root: str, sources: Sequence[str] = SOURCE_NAMES) -> None:
         self.spark = spark
         self.sources = sources
         self._raw = {source: Table(spark, f"{root}/raw/{source}") for source in sources}
-        self._rejected = {source: Table(spark, f"{root}/rejected/{source}") for source in sources}
+        self._rejected = Table(spark, f"{root}/raw/rejected_lines")
 
     def load(self, lines: DataFrame) -> None:
         """Load the files that are new. Each table skips the files it holds, so a stopped load can be rerun."""
-        in_parallel(self.spark, lambda source: self._load_source(lines, source), self.sources)
+        strays = lines.where(~F.col("source_name").isin(*SOURCE_NAMES) & (F.col("line_no") != 1))
+        with ExitStack() as caches:
+            parsed = {
+                source: caches.enter_context(cached(parse_lines(_of_new_files(lines, table), source)))
+                for source, table in self._raw.items()
+            }
+            judged = union_all([strays.withColumn("status", F.lit("unknown_source")), *map(_verdicts, parsed.values())])
+            misfits = judged.where(F.col("status") != LOADED).withColumnRenamed("status", "reason")
+            self._rejected.append(_of_new_files(misfits, self._rejected))
+            # The raw tables are written last: a file that they hold is done and need not be parsed again.
+            in_parallel(self.spark, lambda source: self._raw[source].append(_records(parsed[source])), parsed)
 
     def read(self, name: str) -> DataFrame:
         """A source's loaded records in its declared schema."""
@@ -62,32 +82,20 @@ class CsvLineLoader:
 
     def rejected_lines(self) -> DataFrame:
         """Every line that was set aside, with its source, file, number, text and reason."""
-        return union_all(
-            table.read().withColumn("source_name", F.lit(source)) for source, table in self._rejected.items()
-        )
+        return self._rejected.read()
 
     def receipts(self) -> DataFrame:
         """What became of each line, with a few control figures of the stored record."""
         rejected = self.rejected_lines().selectExpr("line_id", "source_name", "reason as status")
         return union_all([*map(self._receipts_of_loaded, self.sources), rejected])
 
-    def _load_source(self, lines: DataFrame, source: str) -> None:
-        raw, rejected = self._raw[source], self._rejected[source]
-        # The raw table is written last: a file that it holds is done and need not be parsed again.
-        with cached(parse_lines(_of_new_files(lines, raw), source)) as parsed:
-            misfits = parsed.where(F.col("status") != LOADED)
-            rejected.append(
-                _of_new_files(misfits, rejected).selectExpr(*_ORIGIN, "line_text", "status as reason")
-            )
-            raw.append(parsed.where(F.col("status") == LOADED).select("record.*", *_ORIGIN))
-
     def _receipts_of_loaded(self, source: str) -> DataFrame:
         columns = RECORD_COLUMNS[source]
         texts = [name for name, kind in columns.items() if kind == "string"]
         nulls = " + ".join(f"int({name} is null)" for name in columns)
         return self._raw[source].read().select(
             "line_id",
-            F.lit(source).alias("source_name"),
+            "source_name",
             F.lit(LOADED).alias("status"),
             F.col(id_column(source)).alias("record_id"),
             F.expr(nulls).alias("null_fields"),
@@ -95,7 +103,15 @@ class CsvLineLoader:
         )
 
 
+def _verdicts(parsed: DataFrame) -> DataFrame:
+    return parsed.drop("record")
+
+
+def _records(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("status") == LOADED).select("record.*", *_ORIGIN)
+
+
 def _of_new_files(lines: DataFrame, table: Table) -> DataFrame:
     if not table.exists():
         return lines
-    return lines.join(table.read().select("file_name").distinct(), "file_name", "left_anti")
+    return lookup(lines, table.read().select(*_FILE).distinct(), _FILE, "left_anti", spread_by="line_id")

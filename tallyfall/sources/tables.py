@@ -23,7 +23,7 @@ from tallyfall.functions.joins import fits_broadcast, screen
 from tallyfall.sources.folders import Folder, Journal
 
 ACTION = "row_action"
-INSERT, UPDATE, DELETE = "insert", "update", "delete"
+INSERT, UPDATE, DELETE = _ACTIONS = ("insert", "update", "delete")
 
 
 class TableNotFoundError(LookupError):
@@ -47,7 +47,7 @@ def upsert_action(is_stored: Column) -> Column:
 
 
 class Table:
-    """A stored table, optionally laid out by a date column and merged by a key.
+    """A stored table, optionally partitioned by a date column, sorted within its files and merged by a key.
 
     Every write takes ``notes``: JSON values, such as how far a load got, that are committed with the rows.
     """
@@ -58,12 +58,14 @@ class Table:
         path: str,
         *,
         partition_by: str | None = None,
+        sort_by: Sequence[str] = (),
         key: Sequence[str] = (),
         max_segments: int = 64,
     ) -> None:
         self.spark = spark
         self.path = str(path)
         self.partition_by = partition_by
+        self.sort_by = list(sort_by)
         self.key = list(key)
         self.max_segments = max_segments
         self._data = Folder(spark, f"{path}/data")
@@ -103,7 +105,7 @@ class Table:
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make these rows and notes the whole table."""
         version = _Version(self.version(), rows.schema.jsonValue())
-        self._write(version, rows.withColumn(ACTION, F.lit(INSERT)))
+        self._write(version, rows)
         self._commit(version, notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
@@ -117,16 +119,18 @@ class Table:
         ``update`` add the row itself.
         """
         version = self._current()
-        version.schema = version.schema or changes.drop(ACTION).schema.jsonValue()
-        self._write(version, changes)
-        self._commit(version, notes)
+        if version.number:
+            self._write(version, changes)
+            self._commit(version, notes)
+        else:
+            self.replace(changes.where(F.col(ACTION) != DELETE).drop(ACTION), **notes)
 
     def replace_partition(self, value: date | None, rows: DataFrame, **notes: Any) -> None:
         """Replace one partition by those of ``rows`` that belong in it, leaving the others untouched."""
         version = self._current()
         version.schema = version.schema or rows.schema.jsonValue()
         text = value and value.isoformat()
-        segment = self._write(version, rows.where(self._in_partition(text)).withColumn(ACTION, F.lit(INSERT)))
+        segment = self._write(version, rows.where(self._in_partition(text)))
         version.rewritten_partitions[segment] = text
         self._commit(version, notes)
 
@@ -179,17 +183,23 @@ class Table:
         suspect, untouched = screen(rows, withdrawals, self.key)
         return untouched.union(suspect.join(withdrawn, is_superseded, "left_anti"))
 
-    def _write(self, version: _Version, changes: DataFrame) -> str:
+    def _write(self, version: _Version, rows: DataFrame) -> str:
+        """Add a segment to a version. Rows without a ``row_action`` are inserts and need no sorting by it."""
         segment = f"v{version.number + 1:010d}-{uuid4().hex[:8]}"
-        changes = changes.to(StructType.fromJson(version.schema).toNullable().add(ACTION, "string"))
-        layout = [ACTION]
+        schema = StructType.fromJson(version.schema).toNullable()
+        if ACTION in rows.columns:
+            rows, folder, layout = rows.to(schema.add(ACTION, "string")), f"segment={segment}", [ACTION]
+        else:
+            rows, folder, layout = rows.to(schema), f"segment={segment}/{ACTION}={INSERT}", []
         if self.partition_by:
             # Rebalancing gathers each partition into few files and still splits an oversized one.
-            changes = changes.hint("rebalance", self.partition_by)
+            rows = rows.hint("rebalance", self.partition_by)
             layout.append(self.partition_by)
-        changes.write.partitionBy(*layout).parquet(f"{self._data.path}/segment={segment}")
-        if written := self._data.names(f"segment={segment}/{ACTION}=*"):
-            version.segments[segment] = [name.removeprefix(f"{ACTION}=") for name in written]
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*layout, *self.sort_by)
+        rows.write.parquet(f"{self._data.path}/{folder}", partitionBy=layout)
+        if actions := [a for a in _ACTIONS if self._data.last_name(f"segment={segment}/{ACTION}={a}/[^_]*")]:
+            version.segments[segment] = actions
         return segment
 
     def _commit(self, version: _Version, notes: dict[str, Any]) -> None:

@@ -2,15 +2,19 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyfall.incremental.snapshots import SubscriptionHistory
 from tallyfall.incremental.spine import IncrementalSpine
 from tallyfall.incremental.subscriptions import SubscriptionState
 from tallyfall.incremental.usage import IncrementalUsageFact
+from tallyfall.incremental.usage_by_date import UsageByDate
 from tallyfall.queries import changes, quality
+from tallyfall.queries.defaults import open_models
 from tallyfall.queries.definitions import definition
-from tests.builders import frame, subscription, update, usage, values
+from tallyfall.sources.raw import ParquetSources
+from tests.builders import assert_same_rows, frame, subscription, update, usage, values
 from tests.duck import assert_matches_sql
 from tests.faults import stop_before_commit_of
 
@@ -105,6 +109,27 @@ def test_a_stopped_usage_load_resumes_where_the_table_says(spark, tmp_path):
     ]
 
 
+def test_usage_batches_keep_their_numbers_when_a_run_starts_over(spark, messy_dir, tmp_path):
+    sources = ParquetSources(spark, messy_dir)
+    first_batch = sources.read("feature_usage").where("loaded_at < '2025-10-01'")
+    IncrementalUsageFact(spark, f"{tmp_path}/incremental_usage").advance(first_batch, sources.read("subscriptions"))
+    fact = changes.incremental_usage_fact(spark, messy_dir, output_dir=str(tmp_path))
+    assert_matches_sql(fact, definition("incremental_usage_fact"), messy_dir)
+
+
+def test_a_range_of_days_is_read_without_the_other_months(spark, messy_dir, tmp_path):
+    fact, stored = open_models(spark, messy_dir).fct_feature_usage, UsageByDate(spark, str(tmp_path))
+    stored.replace(fact)
+    for path in tmp_path.rglob("*.parquet"):
+        if path.parent.name in ("usage_month=2025-02-01", "usage_month=2025-03-01"):
+            assert pq.read_table(path).to_pandas()["usage_date"].is_monotonic_increasing
+        else:
+            # Corrupted on purpose for this test: opening the file would now fail.
+            path.write_bytes(b"not parquet")
+    first, last = date(2025, 2, 16), date(2025, 3, 15)
+    assert_same_rows(stored.read_days(first, last), fact.where(fact["usage_date"].between(first, last)))
+
+
 def test_quality_history_grows_and_replaces_days_that_run_again(spark, messy_dir, tmp_path):
     early = quality.quality_history(spark, messy_dir, output_dir=str(tmp_path), last_day=date(2025, 6, 30))
     assert max(values(early, "load_date")) == "2025-06-30"

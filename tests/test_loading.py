@@ -34,6 +34,7 @@ TICKET_LINES = {
     " ": "field_count",
     ",,,,,,,": "field_count",
     ",,,,,,,,,": "field_count",
+    "," * 50_000: "field_count",
     "t1,a1,not a time": "field_count",
     TICKET_HEADER: "bad_value",
     ",,2023-02-29 00:00:00,,,,,,": "bad_value",
@@ -146,6 +147,12 @@ def test_a_file_is_loaded_once_even_across_a_stop(spark, tmp_path):
     ]
 
 
+def test_lines_of_an_unknown_source_are_set_aside_too(spark, tmp_path):
+    loader = CsvLineLoader(spark, str(tmp_path), ["accounts"])
+    loader.load(lines_of(spark, "a.csv", [GOOD_TICKET]).replace("support_tickets", "invoices"))
+    assert values(loader.receipts()) == [(2, "invoices", "unknown_source", None, None, None)]
+
+
 def test_all_five_sources_survive_export_and_load(spark, messy_dir, tmp_path):
     loading.csv_round_trip(spark, messy_dir, output_dir=str(tmp_path))
     for name in SOURCE_NAMES:
