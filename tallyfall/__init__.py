@@ -1,3 +1 @@
 """Recurring-revenue and account-health analytics on Apache Spark."""
-
-__version__ = "0.1.0"

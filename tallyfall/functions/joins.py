@@ -87,6 +87,11 @@ def screen(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFra
     return rows.join(key_filter, passes, "left_semi"), rows.join(key_filter, passes, "left_anti")
 
 
+def never_broadcast(expanded: DataFrame) -> DataFrame:
+    """Have the next join shuffle a frame of generated rows. Spark judges it by its size before it grew."""
+    return expanded.hint("merge")
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark would broadcast the frame of its own accord."""
     return _estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -31,9 +31,9 @@ class IncrementalUsageFact:
     def merge(self, raw_usage: DataFrame, subscriptions: DataFrame, batch_no: int, **notes: str | None) -> None:
         """Store the records of a batch that are new or strictly beat the stored ones."""
         staged = stage_feature_usage(raw_usage)
-        fact = usage_fact(staged.limit(0), subscriptions.limit(0))
-        stored = self.table.read(for_keys=raw_usage) if self.table.exists() else fact
-        earlier = stored.select("usage_id", F.struct(*fact.columns).alias("replaces"))
+        nothing_yet = staged.limit(0).withColumn("account_id", F.lit(""))
+        stored = self.table.read(for_keys=raw_usage) if self.table.exists() else nothing_yet
+        earlier = stored.select("usage_id", F.struct(*staged.columns[1:], "account_id").alias("replaces"))
         wins = F.isnull("replaces") | (usage_precedence() < usage_precedence("replaces."))
         winners = usage_fact(staged.join(earlier, "usage_id", "left").where(wins), subscriptions, raw_usage)
         stamps = {"batch_no": F.lit(batch_no), ACTION: upsert_action(F.isnotnull("replaces"))}

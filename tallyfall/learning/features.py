@@ -1,5 +1,7 @@
 """What is known about a paying account at the end of a month, as input for predicting the next one."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ _BEHAVIOUR = {
     "errors": ("errors_per_event",),
     "poor_support": ("tickets", "escalations", "rating"),
 }
+
+# Averages are measured from these middling values, so that 0 can stand in where there is nothing to average.
+_NEUTRAL_USES = 50
 _NEUTRAL_RATING = 3.5
 
 CAUSES = {
@@ -67,10 +72,11 @@ def _behaviour(horizon: WindowSpec) -> dict[str, Column]:
         return F.sum(signal).over(horizon)
 
     events = or_zero(total("feature_events"))
+    uses = _damped(F.try_divide(total("total_usage_count"), events))
     return {
         "idle": (events == 0).cast("double"),
         "events": _damped(events),
-        "uses_per_event": _damped(F.try_divide(total("total_usage_count"), events)),
+        "uses_per_event": F.when(events > 0, uses - math.log1p(_NEUTRAL_USES)).otherwise(0.0),
         "errors_per_event": _damped(F.try_divide(total("total_error_count"), events)),
         "tickets": _damped(total("support_tickets_count")),
         "escalations": _damped(total("escalation_count")),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfall.functions.frames import cached, literal_frame
+from tallyfall.functions.joins import never_broadcast
 from tallyfall.functions.numbers import or_zero
 from tallyfall.learning.features import CAUSES, FEATURES, LABEL, with_label
 from tallyfall.learning.logistic import LogisticModel
@@ -50,7 +51,8 @@ def health_weight_fit(
 
     One row per term and one for the intercept; no rows unless some accounts churned and some did not.
     """
-    paying = rescaled.where(F.col("report_month") < before).join(account_mrr, ACCOUNT_MONTH, "left_semi")
+    observed = rescaled.where(F.col("report_month") < before)
+    paying = observed.join(never_broadcast(account_mrr), ACCOUNT_MONTH)
     rows = []
     with cached(with_label(paying, movements, "churn").select(*TERMS, LABEL)) as examples:
         model = LogisticModel.fit(examples, TERMS, LABEL, ridge, tolerance=1e-10)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfall.functions.dates import month_number, month_start
+from tallyfall.functions.joins import never_broadcast
 from tallyfall.functions.numbers import money_sum
 from tallyfall.operators.health import AT_RISK_FROM, tier_or_idle
 from tallyfall.operators.revenue import ACCOUNT_MONTH
@@ -30,9 +31,8 @@ def early_warning(account_mrr: DataFrame, scorecard: DataFrame) -> DataFrame:
     continues = F.lag("report_month").over(in_order) == F.add_months("report_month", -1)
     marked = _after_critical_months(scorecard).withColumn("run_start", F.when(continues, None).otherwise(month))
     runs = marked.withColumn("critical_months", month - F.max("run_start").over(in_order) + 1)
-    return account_mrr.join(runs, ACCOUNT_MONTH).select(
-        *ACCOUNT_MONTH, "mrr", "prior_health_score", "critical_months"
-    )
+    warned = runs.join(never_broadcast(account_mrr), ACCOUNT_MONTH)
+    return warned.select(*ACCOUNT_MONTH, "mrr", "prior_health_score", "critical_months")
 
 
 def contraction_insights(movements: DataFrame, scorecard: DataFrame) -> DataFrame:

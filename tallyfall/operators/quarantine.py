@@ -1,55 +1,48 @@
-"""Separating the rows of a model that pass its checks from those that do not."""
+"""Separating the rows of a model that pass its checks from those that do not.
+
+The model's first column is its id and must be checked as ``Unique`` and ``NotNull``. Of the rows whose only
+fault is a repeated id, one per id is kept.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfall.functions.frames import repeat_rows
+from tallyfall.functions.frames import repeat_rows, union_all
 from tallyfall.functions.joins import lookup
-from tallyfall.operators.checks import Check, ModelLookup, Relationship, Unique
-
+from tallyfall.operators.checks import Check, ModelLookup, Relationship, RowCheck, Unique
 
-def judge_rows(model: DataFrame, checks: Sequence[Check], parents: ModelLookup) -> DataFrame:
-    """Each different row with its ``failed_checks``, whether one copy ``is_kept``, and ``rejected_copies``.
 
-    A row whose only fault is a repeated id is kept once. Copies are counted before anything else, so a
-    row delivered any number of times is judged as one.
-    """
-    rows = model.groupBy(*model.columns).agg(F.count("*").alias("_copies"))
-    broken, is_kept = {}, F.lit(True)
+def offending_rows(
+    model: DataFrame, checks: Sequence[Check], parents: ModelLookup, probe: DataFrame | None = None
+) -> DataFrame:
+    """The rows that fail any check, with their ``failed_checks``. For ``probe``, see ``lookup``."""
+    rows, broken = model, {}
     for check in checks:
-        if isinstance(check, Unique):
-            same_id = Window.partitionBy(check.column).orderBy(*model.columns)
-            copies = F.sum("_copies").over(same_id.rowsBetween(-1, 1))
-            rows = rows.withColumns({"_nearby_copies": copies, "_version": F.row_number().over(same_id)})
-            broken[check.label] = F.col(check.column).isNotNull() & (F.col("_nearby_copies") > 1)
-            is_kept &= F.col(check.column).isNull() | (F.col("_version") == 1)
-            continue
-        if isinstance(check, Relationship):
-            missing = check.missing_values(model, parents(check.parent))
-            flags = missing.select(check.column, F.lit(True).alias(check.label))
-            rows = lookup(rows, flags, [check.column], spread_by=model.columns[0], probe=model)
-            broken[check.label] = F.col(check.label)
-        else:
+        if isinstance(check, RowCheck):
             broken[check.label] = check.is_broken()
-        is_kept &= ~broken[check.label].eqNullSafe(True)
-    return rows.select(
-        *model.columns,
-        F.concat_ws(",", *(F.when(broken[label], label) for label in sorted(broken))).alias("failed_checks"),
-        is_kept.alias("is_kept"),
-        (F.col("_copies") - is_kept.cast("int")).alias("rejected_copies"),
-    )
+        else:
+            flags = _bad_values(check, model, parents).select(check.column, F.lit(True).alias(check.label))
+            rows = lookup(rows, flags, [check.column], spread_by=model.columns[0], probe=probe or model)
+            broken[check.label] = F.col(check.label)
+    labels = F.concat_ws(",", *(F.when(broken[label], label) for label in sorted(broken)))
+    return rows.select(*model.columns, labels.alias("failed_checks")).where("failed_checks != ''")
 
 
-def clean_rows(judged: DataFrame) -> DataFrame:
+def clean_rows(model: DataFrame, offenders: DataFrame, probe: DataFrame | None = None) -> DataFrame:
     """The rows that may go on, in the model's own columns."""
-    return judged.where("is_kept").drop("failed_checks", "is_kept", "rejected_copies")
+    key = model.columns[0]
+    suspect_ids = offenders.select(key).distinct()
+    faultless = lookup(model.dropna(subset=[key]), suspect_ids, [key], "left_anti", spread_by=key, probe=probe)
+    return faultless.union(_kept_copies(offenders).drop("failed_checks"))
 
 
-def quarantined_rows(judged: DataFrame) -> DataFrame:
+def quarantined_rows(offenders: DataFrame) -> DataFrame:
     """All other rows, copy by copy, with their original values and ``failed_checks``."""
-    return repeat_rows(judged.drop("is_kept"), "rejected_copies")
+    # Unlike exceptAll, this does not leave all the copies of one row to a single task.
+    signed = union_all([offenders.selectExpr("*", "1 as sign"), _kept_copies(offenders).selectExpr("*", "-1 as sign")])
+    return repeat_rows(signed.groupBy(*offenders.columns).agg(F.sum("sign").alias("copies")), "copies")
 
 
 def quarantine_summary(quarantined: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -62,3 +55,19 @@ def quarantine_summary(quarantined: DataFrame, checks: Sequence[Check]) -> DataF
     return quarantined.groupBy(F.col(quarantined.columns[0]).alias("record_id")).agg(
         F.concat_ws(",", *labels).alias("failed_checks"), F.count("*").alias("quarantined_rows")
     )
+
+
+def _bad_values(check: Check, model: DataFrame, parents: ModelLookup) -> DataFrame:
+    if isinstance(check, Relationship):
+        return check.missing_values(model, parents(check.parent))
+    # As an aggregate, the value gets no null filter pushed below it, so both join sides share the model's shuffle.
+    counted = model.groupBy(F.col(check.column).alias("value")).agg(
+        F.count(check.column).alias("rows"), F.max(check.column).alias(check.column)
+    )
+    return counted.where("rows > 1")
+
+
+def _kept_copies(offenders: DataFrame) -> DataFrame:
+    key, *others = offenders.columns
+    merely_repeated = offenders.where(F.col("failed_checks") == Unique(key).label)
+    return merely_repeated.groupBy(key).agg(F.min(F.struct(*others)).alias("first")).select(key, "first.*")

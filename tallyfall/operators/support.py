@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyfall.functions.frames import or_unknown
 from tallyfall.functions.intervals import cut_into_blocks, day_block
-from tallyfall.functions.joins import lookup
+from tallyfall.functions.joins import lookup, never_broadcast
 from tallyfall.functions.medians import histogram, histogram_median
 from tallyfall.operators.daily import paid_days
 
@@ -103,4 +103,4 @@ def tickets_before(churn_days: DataFrame, tickets: DataFrame, lookback_days: int
 
 def _days_within(days: DataFrame, pieces: DataFrame) -> DataFrame:
     placed = days.withColumn("block", day_block("day", _BLOCK_DAYS))
-    return placed.join(pieces, ["account_id", "block"]).where("starts <= day and day < stops")
+    return placed.join(never_broadcast(pieces), ["account_id", "block"]).where("starts <= day and day < stops")

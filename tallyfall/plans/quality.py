@@ -5,12 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfall.functions.frames import cached, literal_frame
+from tallyfall.functions.frames import literal_frame
 from tallyfall.operators import quarantine
 from tallyfall.operators.checks import Check, count_failures, pass_or_fail
 from tallyfall.plans.catalog import MODELS, ModelSpec
 from tallyfall.plans.models import Models
 from tallyfall.session import in_parallel
+from tallyfall.sources.scratch import materialize
 from tallyfall.sources.tables import Table
 
 
@@ -72,10 +73,10 @@ def check_models(spark: SparkSession, models: Models, names: Iterable[str] = MOD
 
 
 def quarantine_model(models: Models, spec: ModelSpec, root: str) -> DataFrame:
-    """Replace ``<root>/clean/<model>`` and ``<root>/quarantine/<model>``, and return the latter's rows."""
-    with cached(quarantine.judge_rows(models.get(spec.name), spec.checks, models.get)) as judged:
-        spark = judged.sparkSession
-        set_aside = Table(spark, f"{root}/quarantine/{spec.name}")
-        set_aside.replace(quarantine.quarantined_rows(judged))
-        Table(spark, f"{root}/clean/{spec.name}").replace(quarantine.clean_rows(judged))
+    """Split a staging view into ``<root>/clean/<name>`` and ``<root>/quarantine/<name>``; return the latter."""
+    view, raw = models.get(spec.name), models.raw(spec.name.removeprefix("stg_"))
+    clean, set_aside = (Table(view.sparkSession, f"{root}/{part}/{spec.name}") for part in ("clean", "quarantine"))
+    offenders = materialize(quarantine.offending_rows(view, spec.checks, models.get, raw), "offenders")
+    set_aside.replace(quarantine.quarantined_rows(offenders))
+    clean.replace(quarantine.clean_rows(view, offenders, raw))
     return set_aside.read()

@@ -1,6 +1,10 @@
 -- uses: fct_account_health_scorecard, churn_months
 WITH signals AS (
-    FROM (SELECT *, unnest([0, 1, 2, 3]) AS lead_months FROM fct_account_health_scorecard)
+    FROM (
+        -- The blank row keeps every signal and lead in the result, even without observations.
+        SELECT *, unnest([0, 1, 2, 3]) AS lead_months
+        FROM (FROM fct_account_health_scorecard UNION ALL BY NAME SELECT NULL AS account_id)
+    )
     UNPIVOT INCLUDE NULLS (signal FOR signal_name IN (
         health_score, total_usage_count, total_error_count, support_tickets_count, avg_satisfaction_score,
         escalation_count

@@ -12,6 +12,7 @@ Result = TypeVar("Result")
 
 # These only affect speed. Every job gives the same rows in a session without them.
 SETTINGS = {
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -1,7 +1,5 @@
 """Churn events enriched with the tickets that preceded them, whichever of the two arrives first."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from tallyfall.operators.revenue import dated_cancellations
 from tallyfall.operators.support import tickets_before
 from tallyfall.sources.tables import ACTION, INSERT, UPDATE, Table
 from tallyfall.streaming.jobs import MergingJob
-from tallyfall.streaming.stores import TicketLog, has_batch
+from tallyfall.streaming.stores import TicketLog, earliest_day, has_batch
 
 _CHURN_DAY = ["account_id", "churn_date"]
 _TICKET_COLUMNS = ("ticket_id", "account_id", "submitted_at", "satisfaction_score", "escalation_flag")
@@ -46,9 +44,9 @@ class TicketsBeforeChurn(MergingJob):
         if not self.events.exists():
             return self._enriched(events, new_tickets)
         days = union_all([events, new_tickets.selectExpr("date(submitted_at) as churn_date")])
-        oldest = days.agg(F.min("churn_date")).head()[0] or date.max
-        stored = self.events.read().where(F.col("churn_date") >= oldest.isoformat())
-        logged = self.tickets.since(oldest - min(timedelta(days=self.lookback_days), oldest - date.min))
+        oldest = earliest_day(days, "churn_date")
+        stored = self.events.read().where(F.col("churn_date") >= oldest)
+        logged = self.tickets.since(F.date_sub(oldest, self.lookback_days))
         new_events = events.join(stored, "churn_event_id", "left_anti")
         return union_all([self._enriched(new_events, logged), self._revised(stored, new_tickets)])
 

@@ -1,12 +1,10 @@
 """Tables in which streaming jobs keep their memory."""
 
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfall.functions.dates import wall_clock
 from tallyfall.functions.numbers import or_zero
 from tallyfall.sources.tables import ACTION, DELETE, Table, upsert_action
 
@@ -17,6 +15,11 @@ def has_batch(table: Table, batch_id: int) -> bool:
     return last is not None and last >= batch_id
 
 
+def earliest_day(rows: DataFrame, column: str) -> Column:
+    """The first day in a column, null without rows. Being a literal, it lets a scan skip older files."""
+    return F.lit(rows.agg(F.min(column).cast("date").cast("string")).head()[0]).cast("date")
+
+
 class RunningTotals:
     """Sums per key that take signed changes, each micro-batch exactly once.
 
@@ -66,12 +69,11 @@ class TicketLog:
         """Log the tickets of a batch that are new, and return them; the same ones if the batch is repeated."""
         unseen = tickets.dropDuplicates(["ticket_id"])
         if self.table.exists():
-            # A repeat has the submission time of its original, so older files of the log are skipped.
-            oldest = tickets.agg(F.min("submitted_at")).head()[0] or datetime.max
-            unseen = unseen.join(self.since(oldest), "ticket_id", "left_anti")
+            # A repeat has the submission time of its original.
+            unseen = unseen.join(self.since(earliest_day(tickets, "submitted_at")), "ticket_id", "left_anti")
         self.table.append(unseen.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         return self.table.read().where(F.col("batch_id") == batch_id).drop("batch_id")
 
-    def since(self, moment: date | datetime) -> DataFrame:
-        """The logged tickets submitted at or after a moment."""
-        return self.table.read().where(F.col("submitted_at") >= wall_clock(moment))
+    def since(self, day: Column) -> DataFrame:
+        """The logged tickets submitted on or after a day."""
+        return self.table.read().where(F.col("submitted_at") >= day.cast("timestamp_ntz"))

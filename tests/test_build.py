@@ -1,5 +1,6 @@
 """Building, checking and resuming the warehouse, mostly through the command line."""
 
+import shutil
 from datetime import date
 
 import pytest
@@ -56,6 +57,13 @@ def test_stored_tables_are_tested_without_being_rebuilt(built, sources, flawed_s
     assert [built.table(name).version() for name in TABLES] == [1] * 10
 
 
+def test_the_quality_report_finds_damage_in_a_stored_table(spark, sources, built, tmp_path):
+    copy = Warehouse(spark, str(shutil.copytree(built.root, tmp_path / "copy")))
+    copy.table("dim_accounts").append(copy.table("dim_accounts").read())
+    report = quality.quality_report(spark, sources, warehouse_dir=copy.root)
+    assert values(report.where("status = 'fail'")) == [("dim_accounts", "unique", "account_id", 5, "fail")]
+
+
 def test_views_and_tables_can_be_joined_in_sql(built, sources, tmp_path, spark):
     statement = f"""
         select industry, health_score, ending_mrr
@@ -129,9 +137,10 @@ def test_clean_and_quarantined_rows_make_up_each_view(spark, messy_dir, sources,
 
 def test_of_conflicting_rows_with_one_id_exactly_one_is_kept(spark):
     models = models_of(spark, support_tickets=[ticket("t", "a", "2024-01-01 09:00", hours) for hours in (1, 2, 2, 3)])
-    judged = quarantine.judge_rows(models.stg_support_tickets, MODELS["stg_support_tickets"].checks, models.get)
-    assert values(quarantine.clean_rows(judged), "resolution_time_hours") == [1]
-    assert values(quarantine.quarantined_rows(judged), "resolution_time_hours") == [2, 2, 3]
+    view = models.stg_support_tickets
+    offenders = quarantine.offending_rows(view, MODELS["stg_support_tickets"].checks, models.get)
+    assert values(quarantine.clean_rows(view, offenders), "resolution_time_hours") == [1]
+    assert values(quarantine.quarantined_rows(offenders), "resolution_time_hours") == [2, 2, 3]
 
 
 def test_one_month_of_usage_is_rewritten_alone(spark, sources, empty_dir, tmp_path):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyfall.functions.dates import month_start
 from tallyfall.functions.frames import literal_frame, repeat_rows
 from tallyfall.functions.intervals import cut_into_blocks, each_day, step_levels
-from tallyfall.functions.joins import lookup
+from tallyfall.functions.joins import lookup, screen
 from tallyfall.functions.medians import histogram, histogram_median
 from tallyfall.functions.numbers import Ratio, minutes, rounded_ratio, with_rounded_sum
 from tests.builders import assert_same_rows, values
@@ -106,3 +106,11 @@ def test_lookup_spreads_a_key_that_holds_a_third_of_the_rows(spark, hot_key, hot
     joined = lookup(rows, session.range(5000).selectExpr("id as key", "id as detail"), ["key"], spread_by="row_id")
     per_task = joined.select(F.spark_partition_id().alias("task"), "detail").groupBy("task").count()
     assert max(values(per_task, "count")) < 0.1 * 90_000
+
+
+@pytest.mark.parametrize("wanted, most_passing", [(2_000, 2_400), (300_000, 400_000)])
+def test_screening_loses_no_match_even_when_the_filter_is_full(spark, wanted, most_passing):
+    rows = spark.range(400_000).selectExpr("nullif(id, 0) as key")
+    passing, rest = screen(rows, rows.where(f"key is null or key < {wanted}"), ["key"])
+    assert passing.where(f"key is null or key < {wanted}").count() == wanted
+    assert 400_000 - rest.count() == passing.count() <= most_passing
