@@ -15,6 +15,7 @@ from tallyfall.plans.warehouse import Warehouse
 from tallyfall.queries.defaults import open_models
 from tallyfall.queries.listing import all_queries
 from tallyfall.session import create_session
+from tallyfall.sources.raw import ParquetSources
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -34,8 +35,9 @@ def _list(options: argparse.Namespace) -> int:
 def _build(options: argparse.Namespace) -> int:
     spark = _session()
     report = build(
-        open_models(spark, options.source_dir, options.as_of),
+        ParquetSources(spark, options.source_dir),
         Warehouse(spark, options.warehouse_dir),
+        options.as_of,
         targets=options.select,
         max_failure_pct=options.max_failure_pct,
         resume=options.resume,

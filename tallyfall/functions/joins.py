@@ -87,6 +87,11 @@ def screen(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFra
     return rows.join(key_filter, passes, "left_semi"), rows.join(key_filter, passes, "left_anti")
 
 
+def narrow(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Ahead of a join to ``keys``, shed most rows of a large frame that cannot match. No match is lost."""
+    return rows if fits_broadcast(rows) else screen(rows, keys, on)[0]
+
+
 def never_broadcast(expanded: DataFrame) -> DataFrame:
     """Have the next join shuffle a frame of generated rows. Spark judges it by its size before it grew."""
     return expanded.hint("merge")

@@ -63,7 +63,7 @@ def with_rounded_sum(frame: DataFrame, name: str, hundredths: Sequence[Ratio]) -
 
     With common denominator d, a sum is either exactly a half or at least 1/2d away from one. Pushing its
     estimate outwards by 1/4d therefore rounds it correctly, as long as doubles can resolve that much.
-    Only rows with very large numbers pay for 38-digit arithmetic.
+    Only rows with very large numbers pay for decimal arithmetic. Beyond its 38 digits, the estimate stands.
     """
     sides = {f"_{side}{n}": value for n, part in enumerate(hundredths) for side, value in part._asdict().items()}
     parts = [Ratio(F.col(f"_numerator{n}"), F.col(f"_denominator{n}")) for n in range(len(hundredths))]

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfall.functions.joins import fits_broadcast, lookup, screen
+from tallyfall.functions.joins import lookup, narrow
 from tallyfall.operators.history import TRACKED_COLUMNS, all_states, version_history
 from tallyfall.sources.tables import ACTION, DELETE, Table, upsert_action
 
@@ -53,7 +53,7 @@ class SubscriptionHistory:
         touched = unseen.select("subscription_id").distinct()
 
         def of_touched(rows: DataFrame, spread_by: str) -> DataFrame:
-            nearby = rows if fits_broadcast(touched) else screen(rows, unseen, ["subscription_id"])[0]
+            nearby = narrow(rows, unseen, ["subscription_id"])
             return lookup(nearby, touched, ["subscription_id"], "left_semi", spread_by=spread_by)
 
         stored = of_touched(self.read(), "version_no")

@@ -1,7 +1,7 @@
 """Recurring themes in churn feedback, found without the reason codes, and the lost MRR behind each.
 
-A theme is a phrase that many customers use, such as "took weeks to reply". Sentences are cut into phrases
-wherever two neighbouring words do not usually go together, which needs no dictionary and works in any language.
+A theme is a phrase that many customers use, such as "took weeks to reply". Clauses are cut into phrases
+wherever two neighbouring words do not usually go together, which works in any language.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -16,8 +16,11 @@ from tallyfall.sources.scratch import materialize
 
 NO_THEME = "(no recurring theme)"
 
-_SENTENCE_END = r"[.!?。！？\r\n]+"
-_LEAD_IN = r"^\s*[^,:]{1,15}[,:]"
+# A run of text up to punctuation. It keeps a closing comma or colon, which shows that the sentence goes on.
+_CLAUSE = r"[^.!?。！？\r\n,:、]+[,:、]?"
+
+# English words that are dropped from the front of a phrase, so that "the export" and "but our export" meet.
+_FILLERS = ("a", "an", "and", "but", "is", "my", "our", "the", "was", "your")
 
 
 def feedback_themes(
@@ -30,7 +33,7 @@ def feedback_themes(
     """One row per theme: its events and accounts, the MRR lost, and the reason code mostly given with it.
 
     A phrase is a theme if at least ``min_events`` and ``min_share`` of the events use it, and at least
-    ``min_opening_share`` of those in their first sentence, which rules out sign-offs and footers.
+    ``min_opening_share`` of those in their opening statement, which rules out lead-ins, sign-offs and footers.
 
     An account's loss in a month is shared equally among its events with feedback, and an event's part
     among its themes. Events without a theme have a row too, so ``lost_mrr`` adds up to the whole loss.
@@ -59,29 +62,32 @@ def phrases(events: DataFrame, cohesion: float = 0.7) -> DataFrame:
     """Each phrase of two or more words in each event's feedback, and whether it ``opens`` the feedback.
 
     Two neighbours belong to one phrase if, in all the feedback, one of them stands beside the other in at
-    least ``cohesion`` of its uses. Short lead-ins such as "In short:" are skipped.
+    least ``cohesion`` of its uses. The opening statement is the first clause that ends a sentence.
     """
-    sentences = events.select("churn_event_id", F.posexplode(F.split("feedback_text", _SENTENCE_END)))
-    # Each different sentence of a text counts once, so that one endless text cannot outvote the others.
+    clauses = F.posexplode(F.regexp_extract_all("feedback_text", F.lit(_CLAUSE), 0)).alias("clause_no", "clause")
+    # Each different clause of a text counts once, so that one endless text cannot outvote the others.
     distinct = (
-        sentences.withColumn("words", words_of(F.regexp_replace("col", _LEAD_IN, "")))
-        .groupBy("churn_event_id", "words")
-        .agg(F.min("pos").alias("sentence"))
+        events.select("churn_event_id", clauses)
+        .withColumns({"words": words_of(F.col("clause")), "goes_on": F.col("clause").rlike("[,:、]$")})
+        .groupBy("churn_event_id", "words", "goes_on")
+        .agg(F.min("clause_no").alias("clause_no"))
     )
     tokens = distinct.selectExpr(
         "churn_event_id",
-        "sentence",
+        "clause_no",
+        "goes_on",
         "inline(transform(words, (word, i) -> struct(i as place, coalesce(get(words, i - 1), '') as before, word)))",
     )
     bound = lookup(tokens, _bound_pairs(tokens, cohesion), ["before", "word"], spread_by="churn_event_id")
-    so_far = Window.partitionBy("churn_event_id").orderBy("sentence", "place")
+    so_far = Window.partitionBy("churn_event_id").orderBy("clause_no", "place")
+    opening = F.min(F.when(~F.col("goes_on"), F.col("clause_no"))).over(so_far)
     spaced = F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], " ")
-    text = F.regexp_replace(spaced, f"(?<=[{UNSPACED}]) (?=[{UNSPACED}])", "")
+    text = F.regexp_replace(spaced, f"^(?:(?:{'|'.join(_FILLERS)}) )++|(?<=[{UNSPACED}]) (?=[{UNSPACED}])", "")
     return (
         bound.withColumns(
             {
                 "phrase_no": F.count_if(F.isnull("is_bound")).over(so_far),
-                "opens": F.col("sentence") == F.first("sentence").over(so_far),
+                "opens": F.col("clause_no").eqNullSafe(opening),
             }
         )
         .groupBy("churn_event_id", "phrase_no", "opens")
@@ -93,13 +99,14 @@ def phrases(events: DataFrame, cohesion: float = 0.7) -> DataFrame:
 
 
 def _bound_pairs(tokens: DataFrame, cohesion: float) -> DataFrame:
+    """Each word with its most frequent neighbour on either side, where that one is frequent enough."""
     pairs = tokens.groupBy("before", "word").count()
-    each_side = F.expr("inline(array(struct(before as of, 1 as side), struct(word as of, 2 as side)))")
+    each_side = F.expr("inline(array(struct(before as anchor, 1 as side), struct(word as anchor, 2 as side)))")
     return (
         pairs.select("*", each_side)
-        .groupBy("of", "side")
+        .groupBy("anchor", "side")
         .agg(F.max(F.struct("count", "before", "word")).alias("favourite"), F.sum("count").alias("uses"))
-        .withColumn("uses", F.max("uses").over(Window.partitionBy("of")))
+        .withColumn("uses", F.max("uses").over(Window.partitionBy("anchor")))
         .where((F.col("favourite.count") >= cohesion * F.col("uses")) & (F.col("favourite.before") != ""))
         .selectExpr("favourite.before", "favourite.word", "true as is_bound")
         .distinct()

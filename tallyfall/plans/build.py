@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from datetime import date
 
 from tallyfall.operators.checks import Check
 from tallyfall.plans.catalog import BUILD_STAGES, MODELS, STAGING, ModelSpec, with_ancestors
@@ -10,6 +11,7 @@ from tallyfall.plans.models import Models
 from tallyfall.plans.quality import CheckResult, QualityReport, check_model
 from tallyfall.plans.warehouse import Warehouse
 from tallyfall.session import in_parallel
+from tallyfall.sources.raw import Sources
 
 UNCHECKED, PASSED, FAILED, SKIPPED = "published", "passed", "failed", "skipped"
 
@@ -57,8 +59,9 @@ class BuildReport:
 
 
 def build(
-    models: Models,
+    sources: Sources,
     warehouse: Warehouse,
+    as_of: date,
     *,
     targets: Iterable[str] = MODELS,
     check_kinds: tuple[type[Check], ...] = (Check,),
@@ -72,8 +75,10 @@ def build(
     Without it, failed checks are only recorded.
 
     With ``resume``, a table that an earlier run finished from the same inputs and ``as_of`` is kept.
+    After a change to the models themselves, build without it.
     """
-    inputs = {"sources": models.sources.fingerprint(), "as_of": models.as_of.isoformat()}
+    models = Models(sources, as_of)
+    inputs = {"sources": sources.fingerprint(), "as_of": as_of.isoformat()}
     run = warehouse.start_run(**inputs)
     wanted, is_gated = with_ancestors(targets), max_failure_pct is not None
     outcomes: dict[str, ModelOutcome] = {}

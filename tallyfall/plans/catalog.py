@@ -125,6 +125,7 @@ _SCORECARD = ModelSpec(
     partition_by="report_month",
 )
 
+# The waterfall waits for the checks on the spine, but works from the spine's terms, which are far fewer rows.
 _WATERFALL = ModelSpec(
     "reporting_mrr_waterfall",
     REPORTING,

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 
 from tallyfall.operators.checks import NoNegativeMrr, WaterfallBalances
 from tallyfall.plans.build import build
-from tallyfall.plans.models import Models
 from tallyfall.plans.quality import QualityReport
 from tallyfall.plans.warehouse import Warehouse
 from tallyfall.sources.csv_lines import CsvLineLoader
@@ -22,12 +21,8 @@ def run_revenue_job(csv_lines: DataFrame, warehouse: Warehouse, as_of: date) ->
     """
     loader = CsvLineLoader(warehouse.spark, warehouse.root, ["accounts", "subscriptions", "churn_events"])
     loader.load(csv_lines)
-    report = build(
-        Models(loader, as_of),
-        warehouse,
-        targets=["reporting_mrr_summary"],
-        check_kinds=(WaterfallBalances, NoNegativeMrr),
-    )
+    checks = (WaterfallBalances, NoNegativeMrr)
+    report = build(loader, warehouse, as_of, targets=["reporting_mrr_summary"], check_kinds=checks)
     for result in report.quality.results:
         log.log(logging.WARNING if result.failures else logging.INFO, "%s", result)
     return report.quality

@@ -34,12 +34,7 @@ def churn_prediction(
     The fitted model is stored under ``output_dir``. With ``refit=False`` the stored one is used.
     """
     examples = _examples(open_models(spark, source_dir, as_of), "churn")
-    stored = Table(spark, f"{output_folder(spark, output_dir)}/models/churn")
-    if refit:
-        model = propensity.fit_propensity(examples, _new_year(as_of))
-        model.save(stored)
-    else:
-        model = LogisticModel.load(stored)
+    model = _churn_model(examples, output_dir, as_of, refit)
     return _held_out(examples, as_of).select(
         *ACCOUNT_MONTH, F.col(LABEL).alias("churned_next_month"), model.probability().alias("churn_probability")
     )
@@ -57,10 +52,20 @@ def expansion_propensity(spark: SparkSession, source_dir: str, *, as_of: date =
     )
 
 
-def churn_risk_explanations(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """For each account paying in the last complete month: its churn risk and the share of each cause in it."""
+def churn_risk_explanations(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    output_dir: str | None = None,
+    as_of: date = AS_OF,
+    refit: bool = True,
+) -> DataFrame:
+    """For each account paying in the last complete month: its churn risk and the share of each cause in it.
+
+    The model is that of ``churn_prediction``, and is stored and reused in the same way.
+    """
     examples = _examples(open_models(spark, source_dir, as_of), "churn")
-    model = propensity.fit_propensity(examples, _new_year(as_of))
+    model = _churn_model(examples, output_dir, as_of, refit)
     return propensity.explain_risk(examples.where(F.col("report_month") == _last_complete_month(as_of)), model)
 
 
@@ -113,6 +118,14 @@ def _examples(models: Models, movement_type: str) -> DataFrame:
     return materialize(with_label(features, models.mrr_movements, movement_type), "examples")
 
 
+def _churn_model(examples: DataFrame, output_dir: str | None, as_of: date, refit: bool) -> LogisticModel:
+    spark = examples.sparkSession
+    stored = Table(spark, f"{output_folder(spark, output_dir)}/models/churn")
+    if refit:
+        propensity.fit_propensity(examples, _new_year(as_of)).save(stored)
+    return LogisticModel.load(stored)
+
+
 def _held_out(examples: DataFrame, as_of: date) -> DataFrame:
     """The months of this year whose following month is complete."""
     month = F.col("report_month")

@@ -46,7 +46,10 @@ def quality_report(
     """The failures of all 49 checks, on the tables in ``warehouse_dir`` as they are or else on a fresh build."""
     models = open_models(spark, source_dir, as_of)
     warehouse = Warehouse(spark, output_folder(spark, warehouse_dir))
-    report = check_models(spark, warehouse.attach(models)) if warehouse_dir else build(models, warehouse).quality
+    if warehouse_dir:
+        report = check_models(spark, warehouse.attach(models))
+    else:
+        report = build(models.sources, warehouse, as_of).quality
     log.info("%d of %d checks failed", len(report.failed), len(report.results))
     return report.to_frame(spark)
 

@@ -15,13 +15,14 @@ from tallyfall.plans.catalog import STAGING_MODELS
 from tallyfall.plans.warehouse import Warehouse
 from tallyfall.queries.defaults import AS_OF, open_models, output_folder
 from tallyfall.session import in_parallel
+from tallyfall.sources.raw import ParquetSources
 
 
 def build_all_models(
     spark: SparkSession, source_dir: str, *, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Rebuild and check all fifteen models, and describe each as published. Failed checks stop nothing."""
-    report = build(open_models(spark, source_dir, as_of), Warehouse(spark, output_folder(spark, output_dir)))
+    report = build(ParquetSources(spark, source_dir), Warehouse(spark, output_folder(spark, output_dir)), as_of)
     rows = [
         (name, model.spec.layer, model.spec.materialization, model.row_count, model.column_count)
         for name, model in report.outcomes.items()
@@ -43,7 +44,7 @@ def build_gated_by_checks(
 
     def build_with(percent: int) -> BuildReport:
         warehouse = Warehouse(spark, f"{root}/max_failure_pct_{percent}")
-        return build(open_models(spark, source_dir, as_of), warehouse, max_failure_pct=percent)
+        return build(ParquetSources(spark, source_dir), warehouse, as_of, max_failure_pct=percent)
 
     rows = [
         (percent, name, model.status, len(model.blocking) if model.checks else None, model.row_count)
@@ -56,7 +57,7 @@ def build_gated_by_checks(
 
 def resume_build(spark: SparkSession, source_dir: str, *, output_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Finish the build in ``output_dir``, wherever it stopped, and say which run wrote each table."""
-    report = build(open_models(spark, source_dir, as_of), Warehouse(spark, output_dir), resume=True)
+    report = build(ParquetSources(spark, source_dir), Warehouse(spark, output_dir), as_of, resume=True)
     rows = [
         (name, model.written_in_run, model.row_count)
         for name, model in report.outcomes.items()

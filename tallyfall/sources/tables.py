@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyfall.functions.joins import fits_broadcast, screen
+from tallyfall.functions.joins import fits_broadcast, narrow, screen
 from tallyfall.sources.folders import Folder, Journal
 
 ACTION = "row_action"
@@ -96,8 +96,8 @@ class Table:
         for segment, value in version.rewritten_partitions.items():
             outdated = (F.col("segment") < segment) & self._in_partition(value)
             rows = rows.where(~outdated)
-        if for_keys is not None and not fits_broadcast(rows):
-            rows, _ = screen(rows, for_keys, self.key)
+        if for_keys is not None:
+            rows = narrow(rows, for_keys, self.key)
         if any(action != INSERT for actions in version.segments.values() for action in actions):
             rows = self._without_superseded(rows, self._scan(version, (UPDATE, DELETE)))
         return rows.selectExpr(*(f"`{column['name']}`" for column in version.schema["fields"]))

@@ -1,12 +1,14 @@
 """Bringing a streaming job up to date with what the raw tables hold."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfall.functions.dates import wall_clock
 from tallyfall.functions.frames import union_all
+from tallyfall.session import in_parallel
 from tallyfall.sources.folders import Folder
 from tallyfall.sources.raw import Sources
 from tallyfall.streaming.jobs import StreamJob
@@ -27,8 +29,7 @@ def backfill(job: StreamJob, sources: Sources, batches: int = 3) -> DataFrame:
     first, last = arrivals.agg(F.min("loaded_at"), F.max("loaded_at")).head()
     marks = {first + (last - first) * (n + 1) / batches for n in range(batches)} if last else {_BEFORE_ANY_LOAD}
     for mark in sorted(marks):
-        for feed in feeds:
-            feed.deliver_through(mark)
+        in_parallel(job.spark, partial(_Feed.deliver_through, mark=mark), feeds)
         job.catch_up()
     return job.read()
 

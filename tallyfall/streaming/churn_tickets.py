@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfall.functions.frames import union_all
-from tallyfall.functions.joins import lookup
+from tallyfall.functions.joins import lookup, narrow
 from tallyfall.operators.revenue import dated_cancellations
 from tallyfall.operators.support import tickets_before
 from tallyfall.sources.tables import ACTION, INSERT, UPDATE, Table
@@ -46,7 +46,7 @@ class TicketsBeforeChurn(MergingJob):
         days = union_all([events, new_tickets.selectExpr("date(submitted_at) as churn_date")])
         oldest = earliest_day(days, "churn_date")
         stored = self.events.read().where(F.col("churn_date") >= oldest)
-        logged = self.tickets.since(F.date_sub(oldest, self.lookback_days))
+        logged = narrow(self.tickets.since(F.date_sub(oldest, self.lookback_days)), events, ["account_id"])
         new_events = events.join(stored, "churn_event_id", "left_anti")
         return union_all([self._enriched(new_events, logged), self._revised(stored, new_tickets)])
 

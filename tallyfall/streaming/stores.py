@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfall.functions.joins import narrow
 from tallyfall.functions.numbers import or_zero
 from tallyfall.sources.tables import ACTION, DELETE, Table, upsert_action
 
@@ -70,7 +71,8 @@ class TicketLog:
         unseen = tickets.dropDuplicates(["ticket_id"])
         if self.table.exists():
             # A repeat has the submission time of its original.
-            unseen = unseen.join(self.since(earliest_day(tickets, "submitted_at")), "ticket_id", "left_anti")
+            recent = self.since(earliest_day(tickets, "submitted_at"))
+            unseen = unseen.join(narrow(recent, tickets, ["ticket_id"]), "ticket_id", "left_anti")
         self.table.append(unseen.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         return self.table.read().where(F.col("batch_id") == batch_id).drop("batch_id")
 

@@ -13,6 +13,7 @@ from tallyfall.plans.warehouse import Warehouse
 from tallyfall.queries import quality
 from tallyfall.queries import warehouse as warehouse_queries
 from tallyfall.queries.defaults import open_models
+from tallyfall.sources.raw import ParquetSources
 from tallyfall.sources.tables import Table
 from tests import example
 from tests.builders import assert_same_rows, models_of, ticket, values, write_sources
@@ -84,9 +85,9 @@ def test_a_query_runs_from_the_command_line(spark, sources, capsys):
 
 
 def test_a_failed_check_keeps_bad_rows_out_of_everything_downstream(spark, sources, flawed_sources, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path))
-    build(open_models(spark, sources), warehouse, targets=["fct_support_tickets"])
-    report = build(open_models(spark, flawed_sources), warehouse, targets=[SCORECARD], max_failure_pct=19.9)
+    warehouse, flawed = Warehouse(spark, str(tmp_path)), ParquetSources(spark, flawed_sources)
+    build(ParquetSources(spark, sources), warehouse, example.AS_OF, targets=["fct_support_tickets"])
+    report = build(flawed, warehouse, example.AS_OF, targets=[SCORECARD], max_failure_pct=19.9)
 
     watched = ("stg_support_tickets", "fct_support_tickets", "fct_feature_usage", SCORECARD)
     assert [report.outcomes[name].status for name in watched] == [FAILED, SKIPPED, PASSED, SKIPPED]
@@ -95,7 +96,7 @@ def test_a_failed_check_keeps_bad_rows_out_of_everything_downstream(spark, sourc
     assert spark.table("stg_support_tickets").count() == 5
     assert warehouse.table("fct_support_tickets").read().count() == 4
 
-    lenient = build(open_models(spark, flawed_sources), warehouse, targets=["fct_support_tickets"], max_failure_pct=20)
+    lenient = build(flawed, warehouse, example.AS_OF, targets=["fct_support_tickets"], max_failure_pct=20)
     assert lenient.succeeded
     assert not lenient.quality.passed
 
@@ -116,8 +117,8 @@ def test_a_stopped_build_is_finished_without_redoing_finished_tables(spark, sour
 
 def test_tables_from_other_inputs_or_another_date_are_not_reused(spark, tmp_path):
     def run_that_wrote(as_of):
-        models, warehouse = open_models(spark, sources, as_of), Warehouse(spark, str(tmp_path / "out"))
-        report = build(models, warehouse, targets=["fct_support_tickets"], resume=True)
+        warehouse = Warehouse(spark, str(tmp_path / "out"))
+        report = build(ParquetSources(spark, sources), warehouse, as_of, targets=["fct_support_tickets"], resume=True)
         return report.outcomes["fct_support_tickets"].written_in_run
 
     sources = write_sources(tmp_path / "in", **example.TABLES)
