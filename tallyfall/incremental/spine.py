@@ -53,4 +53,4 @@ class IncrementalSpine:
         return self.table.read()
 
     def _progress(self, as_of: date) -> dict[str, int | str]:
-        return {"revision": self.state.table.version(), "as_of": as_of.isoformat()}
+        return {"revision": self.state.revision(), "as_of": as_of.isoformat()}

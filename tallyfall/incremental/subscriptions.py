@@ -16,25 +16,29 @@ class SubscriptionState:
     def initialize(self, subscriptions: DataFrame) -> None:
         """Start from the extract, unless the table exists."""
         if not self.table.exists():
-            self.table.replace(initial_states(subscriptions).withColumn("revision", F.lit(1)))
+            stamps = {"replaces": F.when(F.lit(False), F.struct(*STATE_COLUMNS)), "revision": F.lit(1)}
+            self.table.replace(initial_states(subscriptions).withColumns(stamps))
 
     def apply(self, updates: DataFrame) -> None:
-        """Upsert a batch of updates."""
-        self.store(self.newer_states(updates))
-
-    def newer_states(self, updates: DataFrame) -> DataFrame:
-        """Each subscription's last update of the batch, if later than the stored state that it ``replaces``."""
-        stored = self.table.read(for_keys=updates)
-        stored = stored.select("subscription_id", F.struct(*STATE_COLUMNS).alias("replaces"))
+        """Store each subscription's last update of a batch, if it is later than the stored state."""
+        stored = self.table.read(for_keys=updates).select("subscription_id", F.struct(*STATE_COLUMNS).alias("replaces"))
         is_later = F.struct("updated_at", "update_id") > F.struct("replaces.updated_at", "replaces.update_id")
-        latest = latest_states(updates.selectExpr(*STATE_COLUMNS))
-        return latest.join(stored, "subscription_id", "left").where(F.isnull("replaces.update_id") | is_later)
-
-    def store(self, newer_states: DataFrame) -> None:
-        """Commit the result of ``newer_states``."""
-        stamps = {"revision": F.lit(self.table.version() + 1), ACTION: upsert_action(F.isnotnull("replaces"))}
-        self.table.merge(newer_states.withColumns(stamps).drop("replaces"))
+        stamps = {"revision": F.lit(self.revision() + 1), ACTION: upsert_action(F.isnotnull("replaces"))}
+        self.table.merge(
+            latest_states(updates.selectExpr(*STATE_COLUMNS))
+            .join(stored, "subscription_id", "left")
+            .where(F.isnull("replaces.update_id") | is_later)
+            .withColumns(stamps)
+        )
+
+    def revision(self) -> int:
+        """A number that grows with every batch."""
+        return self.table.version()
+
+    def changed_after(self, revision: int) -> DataFrame:
+        """The current states that were stored after a revision, each with the one that it ``replaces``, if any."""
+        return self.table.read().where(F.col("revision") > revision)
 
     def read(self) -> DataFrame:
         """The current states."""
-        return self.table.read()
+        return self.table.read().drop("replaces")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfall.functions.dates import wall_clock
-from tallyfall.functions.frames import cached
+from tallyfall.sources.scratch import materialize
 
 # The reason codes in use.
 REASONS = ("pricing", "budget", "features", "reliability", "support", "competitor")
@@ -45,16 +45,20 @@ def reasons_from_feedback(raw_churn_events: DataFrame, loaded_before: date, voca
     )
     # The last word pairs with nothing, and the empty term keeps a text without words from being empty.
     terms = F.expr("concat(words, transform(words, (word, i) -> concat_ws(' ', word, get(words, i + 1))), array(''))")
-    texts = events.distinct().withColumn("words", words_of(F.col("feedback_text"))).withColumn("terms", terms)
-    with cached(texts.where("is_training").select("stated_reason", "terms")) as training:
-        seen = sorted(row[0] for row in training.select("stated_reason").distinct().take(len(REASONS)))
-        if len(seen) < 2:
-            predicted = texts.withColumn("predicted_reason", F.lit((seen or REASONS)[0]))
-        else:
-            counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocabulary, binary=True)
-            vectorizer = counter.fit(training)
-            label = F.array_position(F.lit(seen), F.col("stated_reason")) - 1
-            classifier = NaiveBayes().fit(vectorizer.transform(training).withColumn("label", label))
-            reason = F.get(F.lit(seen), F.col("prediction").cast("int"))
-            predicted = classifier.transform(vectorizer.transform(texts)).withColumn("predicted_reason", reason)
-    return predicted.select("churn_event_id", "stated_reason", "is_training", "predicted_reason")
+    worded = events.distinct().withColumn("words", words_of(F.col("feedback_text")))
+    texts = materialize(worded.withColumn("terms", terms).drop("feedback_text", "words"), "feedback-terms")
+    return _with_predicted_reason(texts, vocabulary).select(
+        "churn_event_id", "stated_reason", "is_training", "predicted_reason"
+    )
+
+
+def _with_predicted_reason(texts: DataFrame, vocabulary: int) -> DataFrame:
+    training = texts.where("is_training")
+    seen = sorted(row[0] for row in training.select("stated_reason").distinct().collect())
+    if len(seen) < 2:
+        return texts.withColumn("predicted_reason", F.lit((seen or REASONS)[0]))
+    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocabulary, binary=True).fit(training)
+    label = F.array_position(F.lit(seen), F.col("stated_reason")) - 1
+    classifier = NaiveBayes().fit(counter.transform(training).withColumn("label", label))
+    reason = F.get(F.lit(seen), F.col("prediction").cast("int"))
+    return classifier.transform(counter.transform(texts)).withColumn("predicted_reason", reason)

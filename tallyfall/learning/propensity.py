@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfall.functions.frames import cached, literal_frame
+from tallyfall.functions.frames import literal_frame
 from tallyfall.functions.joins import never_broadcast
 from tallyfall.functions.numbers import or_zero
 from tallyfall.learning.features import CAUSES, FEATURES, LABEL, with_label
 from tallyfall.learning.logistic import LogisticModel
 from tallyfall.operators.health import TERMS
 from tallyfall.operators.revenue import ACCOUNT_MONTH
+from tallyfall.sources.scratch import materialize
 
 
 def fit_propensity(examples: DataFrame, before: date, ridge: float = 1e-4) -> LogisticModel:
@@ -53,14 +54,14 @@ def health_weight_fit(
     """
     observed = rescaled.where(F.col("report_month") < before)
     paying = observed.join(never_broadcast(account_mrr), ACCOUNT_MONTH)
+    examples = materialize(with_label(paying, movements, "churn").select(*TERMS, LABEL), "health-terms")
+    model = LogisticModel.fit(examples, TERMS, LABEL, ridge, tolerance=1e-10)
     rows = []
-    with cached(with_label(paying, movements, "churn").select(*TERMS, LABEL)) as examples:
-        model = LogisticModel.fit(examples, TERMS, LABEL, ridge, tolerance=1e-10)
-        if 0 < model.positives < model.observations:
-            margin = F.when(F.col(LABEL), 1).otherwise(-1) * model.log_odds()
-            loss = examples.agg(F.avg(F.log1p(F.exp(-margin)))).head()[0]
-            objective = loss + ridge * sum(weight**2 for weight in model.weights.values())
-            weights = {"intercept": model.intercept, **model.weights}
-            rows = [(term, weight, model.observations, objective) for term, weight in weights.items()]
+    if 0 < model.positives < model.observations:
+        margin = F.when(F.col(LABEL), 1).otherwise(-1) * model.log_odds()
+        loss = examples.agg(F.avg(F.log1p(F.exp(-margin)))).head()[0]
+        objective = loss + ridge * sum(weight**2 for weight in model.weights.values())
+        weights = {"intercept": model.intercept, **model.weights}
+        rows = [(term, weight, model.observations, objective) for term, weight in weights.items()]
     schema = "term string, weight double, observations bigint, objective double"
     return literal_frame(rescaled.sparkSession, rows, schema)

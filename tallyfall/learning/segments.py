@@ -7,7 +7,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfall.functions.frames import cached
 from tallyfall.operators.health import TERMS
 from tallyfall.session import in_parallel
 from tallyfall.sources.scratch import materialize
@@ -26,8 +25,8 @@ def risk_segments(rescaled: DataFrame, segments: int = 5, seeds: Sequence[int] =
     profiles = materialize(rescaled.groupBy("account_id").agg(*(F.avg(t).alias(t) for t in TERMS)), "profiles")
     # Rounding gives equal profiles the same point, whatever order their months were summed in.
     located = profiles.withColumn("point", F.array(*(F.round(term, 12) for term in TERMS)))
-    with cached(located.groupBy("point").count()) as points:
-        centres = _by_risk(points, _best_centres(points, segments, seeds), segments)
+    points = materialize(located.groupBy("point").count(), "points")
+    centres = _by_risk(points, _best_centres(points, segments, seeds), segments)
     return located.select("account_id", *TERMS, (_nearest(centres)["segment"] + 1).alias("segment_no"))
 
 

@@ -51,7 +51,8 @@ def describe_changes(current: DataFrame, original: DataFrame) -> DataFrame:
         .when(F.col("original").eqNullSafe(values), "unchanged")
         .otherwise("updated")
     )
-    return current.join(original.select("subscription_id", values.alias("original")), "subscription_id", "left").select(
+    originals = original.select("subscription_id", values.alias("original"))
+    return current.join(originals, "subscription_id", "left").select(
         *SUBSCRIPTION_COLUMNS, F.col("update_id").alias("last_update_id"), kind.alias("change_kind")
     )
 

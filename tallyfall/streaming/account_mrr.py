@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyfall.functions.frames import cached, union_all
+from tallyfall.functions.frames import union_all
 from tallyfall.functions.numbers import MONEY
 from tallyfall.incremental.subscriptions import SubscriptionState
 from tallyfall.operators.staging import is_active
 from tallyfall.streaming.jobs import MergingJob
 from tallyfall.streaming.stores import RunningTotals
 
-_EXTRACT_BATCH_ID = -1
-
 
 class LiveAccountMrr(MergingJob):
     """Active subscriptions, MRR and seats per account, starting from an extract of ``subscriptions``.
@@ -31,20 +29,23 @@ class LiveAccountMrr(MergingJob):
 
     def writer(self, streams: dict[str, DataFrame]) -> DataStreamWriter:
         self.state.initialize(self.subscriptions)
-        self.accounts.add(_contributions(self.state.read(), 1), _EXTRACT_BATCH_ID)
+        self._update_totals()
         return super().writer(streams)
 
     def apply(self, batch: dict[str, DataFrame], batch_id: int) -> None:
-        with cached(self.state.newer_states(batch["subscription_updates"])) as newer:
-            changes = union_all([_contributions(newer, 1), _contributions(newer.select("replaces.*"), -1)])
-            # The totals go first: they need the old states, which the second commit replaces.
-            self.accounts.add(changes, batch_id, drop_if=F.col("active_subscriptions") == 0)
-            self.state.store(newer)
+        self.state.apply(batch["subscription_updates"])
+        self._update_totals()
 
     def read(self) -> DataFrame:
         """One row per account with an active subscription."""
         return self.accounts.read()
 
+    def _update_totals(self) -> None:
+        """Add the state's last revision, unless done. Running at each start too keeps it at most one behind."""
+        changed = self.state.changed_after(self.accounts.table.notes().get("batch_id", 0))
+        changes = union_all([_contributions(changed, 1), _contributions(changed.select("replaces.*"), -1)])
+        self.accounts.add(changes, self.state.revision(), drop_if=F.col("active_subscriptions") == 0)
+
 
 def _contributions(states: DataFrame, sign: int) -> DataFrame:
     return states.where(is_active() & F.isnotnull("account_id")).select(

@@ -1,10 +1,11 @@
 """Every query against its SQL definition, on the sample data, on messy rows and on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyfall.queries.definitions import definition, has_definition
 from tallyfall.queries.listing import all_queries
-from tallyfall.session import in_parallel
 from tests.duck import assert_matches_sql
 
 # Resuming needs a warehouse to resume, and is tested with the build.
@@ -24,10 +25,11 @@ ROWS_WITHOUT_DATA = {
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query(name, spark, shuffling_spark, data_dir, messy_dir, empty_dir, capsys):
-    def run(case):
-        session, source_dir = case
+@pytest.fixture(scope="module")
+def runs(request, spark, shuffling_spark, data_dir, messy_dir, empty_dir):
+    """Starts the selected queries side by side, since on such small tables one alone leaves most cores idle."""
+
+    def run(name, session, source_dir):
         result = QUERIES[name](session, source_dir)
         if source_dir == empty_dir:
             assert len(result.collect()) == ROWS_WITHOUT_DATA.get(name, 0)
@@ -37,8 +39,16 @@ def test_query(name, spark, shuffling_spark, data_dir, messy_dir, empty_dir, cap
             result.collect()
         return result
 
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
     cases = [(spark, str(data_dir / "sf0.001")), (shuffling_spark, messy_dir), (spark, empty_dir)]
-    on_sample, on_messy, on_empty = in_parallel(spark, run, cases)
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        yield {name: [pool.submit(run, name, *case) for case in cases] for name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query(name, runs, capsys):
+    on_sample, on_messy, on_empty = (run.result() for run in runs[name])
     assert on_sample.dtypes == on_messy.dtypes == on_empty.dtypes
 
     on_messy.explain()
