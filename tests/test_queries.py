@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tallyfall.queries.definitions import definition, has_definition
+from tallyfall.queries.definitions import definition
 from tallyfall.queries.listing import all_queries
 from tests.duck import assert_matches_sql
 
@@ -22,6 +22,23 @@ ROWS_WITHOUT_DATA = {
     "source_freshness": 5,
 }
 
+# Queries whose result SQL does not state. They are judged in test_loading, test_sketches and test_learning.
+WITHOUT_DEFINITION = {
+    "load_csv_sources",
+    "csv_to_mrr_summary",
+    "approx_active_accounts",
+    "approx_health_percentiles",
+    "approx_heavy_subscriptions",
+    "churn_prediction",
+    "churn_reason_from_feedback",
+    "churn_risk_explanations",
+    "expansion_propensity",
+    "feedback_themes",
+    "health_weight_fit",
+    "mrr_forecast",
+    "risk_segments",
+}
+
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
@@ -33,7 +50,7 @@ def runs(request, spark, shuffling_spark, data_dir, messy_dir, empty_dir):
         result = QUERIES[name](session, source_dir)
         if source_dir == empty_dir:
             assert len(result.collect()) == ROWS_WITHOUT_DATA.get(name, 0)
-        elif has_definition(name):
+        elif name not in WITHOUT_DEFINITION:
             assert_matches_sql(result, definition(name), source_dir)
         else:
             result.collect()
