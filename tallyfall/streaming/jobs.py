@@ -10,6 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallyfall.functions.frames import cached, union_all
 from tallyfall.sources.schemas import STORED_COLUMNS, ddl
 
+# By default, Spark passes over a file that is dated a week before the newest one, as a restored file may be.
+_ANY_AGE = "36500d"
+
 
 class StreamJob(ABC):
     """Reads its ``feeds`` from ``<landing_dir>/<feed>`` and keeps its tables and checkpoint under ``root``.
@@ -43,7 +46,7 @@ class StreamJob(ABC):
     def _checkpointed(self, files_per_batch: int) -> DataStreamWriter:
         streams = {
             feed: self.spark.readStream.schema(ddl(STORED_COLUMNS[feed]))
-            .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+            .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, maxFileAge=_ANY_AGE)
             .parquet(f"{self.landing_dir}/{feed}")
             for feed in self.feeds
         }

@@ -77,6 +77,12 @@ def test_views_and_tables_can_be_joined_in_sql(built, sources, tmp_path, spark):
     assert values(spark.read.parquet(str(tmp_path / "result"))) == [("FinTech", 0.31, 150)]
 
 
+def test_a_table_without_rows_is_offered_to_sql_with_its_columns(spark, empty_dir, tmp_path):
+    spine = warehouse_queries.monthly_subscription_spine(spark, empty_dir, output_dir=str(tmp_path))
+    Warehouse(spark, str(tmp_path)).register("blank")
+    assert_same_rows(spark.table("blank_transform.monthly_subscription_spine"), spine)
+
+
 def test_a_query_runs_from_the_command_line(spark, sources, capsys):
     assert main(["run", "monthly_ending_mrr", sources, "--as-of", "2024-06-15"]) == 0
     assert "350.00" in capsys.readouterr().out

@@ -171,6 +171,13 @@ def test_any_text_survives_export_and_load(spark, tmp_path):
     assert_same_rows(read_csv(spark, "churn_events", str(tmp_path / "csv")), original)
 
 
+def test_a_file_with_a_byte_order_mark_and_windows_line_endings_loads(spark, tmp_path):
+    export = tmp_path / "tickets.csv"
+    export.write_bytes(f"{TICKET_HEADER}\r\n{GOOD_TICKET}\r\n".encode("utf-8-sig"))
+    tickets = read_csv(spark, "support_tickets", str(export), line_ending="\r\n")
+    assert values(tickets, "ticket_id", "escalation_flag") == [("t1", True)]
+
+
 @pytest.mark.parametrize(
     "content",
     [

@@ -1,5 +1,7 @@
 """Streaming jobs must agree with their batch definitions, in any order of arrival and across stops."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -67,6 +69,8 @@ def test_the_usage_log_takes_each_file_once(spark, messy_dir, folders, subscript
         running.stop()
     logged = set(job.log().inputFiles())
     deliver(job, 2, 3)
+    # A file that is moved in from an archive keeps its old modification time.
+    os.utime(f"{job.landing_dir}/feature_usage/2.parquet", (1e9, 1e9))
     job.catch_up()
     job.catch_up()
 
