@@ -3,8 +3,12 @@
 -- b = 1 + escalations and c, the mean rating in hundredths.
 WITH signals AS (
     SELECT account_id, report_month,
-        ifnull(COLUMNS('^(.*_events|total_.*)$'), 0) AS '\0', ifnull(support_tickets_count, 0) AS support_tickets_count,
-        avg_satisfaction_score, ifnull(COLUMNS('^(escalation_count|low_satisfaction_tickets)$'), 0) AS '\0',
+        ifnull(feature_events, 0) AS feature_events, ifnull(total_usage_count, 0) AS total_usage_count,
+        ifnull(total_error_count, 0) AS total_error_count, ifnull(beta_feature_events, 0) AS beta_feature_events,
+        ifnull(total_usage_duration_mins, 0) AS total_usage_duration_mins,
+        ifnull(support_tickets_count, 0) AS support_tickets_count, avg_satisfaction_score,
+        ifnull(escalation_count, 0) AS escalation_count,
+        ifnull(low_satisfaction_tickets, 0) AS low_satisfaction_tickets,
         avg_resolution_hours, slowest_resolution_tier
     FROM monthly_usage_signals FULL JOIN monthly_support_signals USING (account_id, report_month)
 ), fractions AS (
@@ -21,8 +25,10 @@ WITH signals AS (
 SELECT * EXCLUDE (f, u, a, b, c, n, d),
     ((sign(n) * sign(d) * ((2 * abs(n) + abs(d)) // nullif(2 * abs(d), 0)))::BIGINT * 0.01)::DECIMAL(18, 2)
         AS health_score,
-    ifnull(
-        ['critical', 'at_risk', 'healthy'][1 + (health_score >= 0.50)::INT + (health_score >= 0.75)::INT],
-        'no_activity'
-    ) AS health_tier
+    CASE
+        WHEN health_score IS NULL THEN 'no_activity'
+        WHEN health_score < 0.50 THEN 'critical'
+        WHEN health_score < 0.75 THEN 'at_risk'
+        ELSE 'healthy'
+    END AS health_tier
 FROM fractions

@@ -7,9 +7,11 @@ WITH by_type AS (
     )
 ), balanced AS (
     SELECT report_month, active_accounts, lag(ending_mrr) OVER (ORDER BY report_month) AS beginning_mrr,
-        ifnull(COLUMNS('^(new|.*ion|churn)_mrr$'), 0)::DECIMAL(18, 2) AS '\0',
-        list_sum([*COLUMNS('^(new|.*ion|churn)_mrr$')])::DECIMAL(18, 2) AS net_mrr_change,
-        ending_mrr, COLUMNS('^(new|.*ion|churn)_accounts$')
+        ifnull(COLUMNS(['new_mrr', 'expansion_mrr', 'reactivation_mrr', 'contraction_mrr', 'churn_mrr']), 0)
+            ::DECIMAL(18, 2) AS '\0',
+        list_sum([new_mrr, expansion_mrr, reactivation_mrr, contraction_mrr, churn_mrr])::DECIMAL(18, 2)
+            AS net_mrr_change,
+        ending_mrr, new_accounts, expansion_accounts, reactivation_accounts, contraction_accounts, churn_accounts
     FROM by_type JOIN monthly_ending_mrr USING (report_month)
 )
 SELECT balanced.*,

@@ -1,4 +1,7 @@
-SELECT DISTINCT ON (usage_id) * EXCLUDE (loaded_at)
+SELECT * EXCLUDE (loaded_at)
 FROM feature_usage
-ORDER BY usage_id, usage_date DESC NULLS LAST, subscription_id NULLS LAST, feature_name NULLS LAST,
-    usage_count NULLS LAST, usage_duration_secs NULLS LAST, error_count NULLS LAST, is_beta_feature NULLS LAST
+QUALIFY row_number() OVER (
+    PARTITION BY usage_id
+    ORDER BY usage_date DESC NULLS LAST, subscription_id NULLS LAST, feature_name NULLS LAST,
+        usage_count NULLS LAST, usage_duration_secs NULLS LAST, error_count NULLS LAST, is_beta_feature NULLS LAST
+) = 1

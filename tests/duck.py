@@ -8,7 +8,7 @@ from tallyfall.sources.schemas import STORED_COLUMNS
 
 
 def connect(source_dir: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 1})
     for name in STORED_COLUMNS:
         connection.execute(f"CREATE VIEW {name} AS FROM '{source_dir}/{name}.parquet'")
     return connection
