@@ -1,13 +1,14 @@
 """Reading churn feedback: its words, and the reason code that they point to."""
 
+import math
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfall.functions.dates import wall_clock
+from tallyfall.functions.joins import lookup
+from tallyfall.functions.numbers import or_zero
 from tallyfall.sources.scratch import materialize
 
 # The reason codes in use.
@@ -17,7 +18,11 @@ REASONS = ("pricing", "budget", "features", "reliability", "support", "competito
 UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}ー"
 
 _LETTERS = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]++"
-_WORD = rf"[{UNSPACED}]|{_LETTERS}(?:['’/]{_LETTERS})?"
+SPACED_WORD = rf"{_LETTERS}(?:['’/]{_LETTERS})?"
+_WORD = rf"[{UNSPACED}]|{SPACED_WORD}"
+
+# Log probabilities are added as whole multiples of this, so that equal texts get equal sums in any order.
+_LOG_UNIT = 1e-9
 
 
 def words_of(text: Column) -> Column:
@@ -30,10 +35,11 @@ def with_feedback(churn_events: DataFrame) -> DataFrame:
     return churn_events.where(F.col("feedback_text").rlike(r"(?U)\S"))
 
 
-def reasons_from_feedback(raw_churn_events: DataFrame, loaded_before: date, vocabulary: int = 100_000) -> DataFrame:
+def reasons_from_feedback(raw_churn_events: DataFrame, loaded_before: date) -> DataFrame:
     """Predict the reason of every event with feedback, by naive Bayes over its words and word pairs.
 
-    Only events with a valid reason code that were loaded before the given day are learned from.
+    Only events with a valid reason code that were loaded before the given day are learned from. The counts
+    of the terms stay in a table that is joined, so every term takes part however many there are.
     """
     code = F.lower(F.trim("reason_code"))
     stated = F.when(code.isin(*REASONS), code)
@@ -46,19 +52,28 @@ def reasons_from_feedback(raw_churn_events: DataFrame, loaded_before: date, voca
     # The last word pairs with nothing, and the empty term keeps a text without words from being empty.
     terms = F.expr("concat(words, transform(words, (word, i) -> concat_ws(' ', word, get(words, i + 1))), array(''))")
     worded = events.distinct().withColumn("words", words_of(F.col("feedback_text")))
-    texts = materialize(worded.withColumn("terms", terms).drop("feedback_text", "words"), "feedback-terms")
-    return _with_predicted_reason(texts, vocabulary).select(
-        "churn_event_id", "stated_reason", "is_training", "predicted_reason"
-    )
+    mentions = worded.withColumn("term", F.explode(F.array_distinct(terms))).drop("feedback_text", "words")
+    return _predicted_reasons(materialize(mentions, "feedback-terms"))
+
 
+def _predicted_reasons(mentions: DataFrame) -> DataFrame:
+    """Classify events from one row per distinct term. Every event has the empty term, which thus counts them."""
+    per_reason = (F.count_if(F.col("stated_reason") == reason).alias(reason) for reason in REASONS)
+    counts = materialize(mentions.where("is_training").groupBy("term").agg(*per_reason), "term-counts")
+    totals = counts.agg(
+        F.count("*").alias("vocabulary"),
+        *(F.expr(f"array(max(if(term = '', {reason}, 0)), sum({reason})) as {reason}") for reason in REASONS),
+    ).head()
 
-def _with_predicted_reason(texts: DataFrame, vocabulary: int) -> DataFrame:
-    training = texts.where("is_training")
-    seen = sorted(row[0] for row in training.select("stated_reason").distinct().collect())
-    if len(seen) < 2:
-        return texts.withColumn("predicted_reason", F.lit((seen or REASONS)[0]))
-    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocabulary, binary=True).fit(training)
-    label = F.array_position(F.lit(seen), F.col("stated_reason")) - 1
-    classifier = NaiveBayes().fit(counter.transform(training).withColumn("label", label))
-    reason = F.get(F.lit(seen), F.col("prediction").cast("int"))
-    return classifier.transform(counter.transform(texts)).withColumn("predicted_reason", reason)
+    def surprise(reason: str) -> Column:
+        events, terms = totals[reason]
+        of_terms = F.sum((F.log((F.col(reason) + 1) / (terms + totals["vocabulary"])) / _LOG_UNIT).cast("bigint"))
+        return -(or_zero(of_terms) + round(math.log(events + 1) / _LOG_UNIT))
+
+    options = [F.struct(surprise(name).alias("by"), F.lit(name).alias("name")) for name in REASONS if totals[name][0]]
+    best = F.array_min(F.array(*options))["name"] if options else F.lit(REASONS[0])
+    return (
+        lookup(mentions, counts, ["term"], spread_by="churn_event_id")
+        .groupBy("churn_event_id", "stated_reason", "is_training")
+        .agg(best.alias("predicted_reason"))
+    )

@@ -1,115 +1,137 @@
 """Recurring themes in churn feedback, found without the reason codes, and the lost MRR behind each.
 
-A theme is a phrase that many customers use, such as "took weeks to reply". Clauses are cut into phrases
-wherever two neighbouring words do not usually go together, which works in any language.
+Each event's feedback is a TF-IDF vector of its content words, and k-means groups whole events by these vectors.
+A theme is named by the words that weigh most in it. Vectors and centres are rows of tables, one per term, so
+the vocabulary has no limit.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfall.functions.dates import month_of
 from tallyfall.functions.joins import lookup
 from tallyfall.functions.numbers import MONEY, or_zero
-from tallyfall.learning.feedback import UNSPACED, with_feedback, words_of
+from tallyfall.learning.feedback import SPACED_WORD, with_feedback
 from tallyfall.operators.revenue import ACCOUNT_MONTH
 from tallyfall.sources.scratch import materialize
 
 NO_THEME = "(no recurring theme)"
 
-# A run of text up to punctuation. It keeps a closing comma or colon, which shows that the sentence goes on.
-_CLAUSE = r"[^.!?。！？\r\n,:、]+[,:、]?"
+# In scripts without spaces, a run of ideographs or of katakana is a word. Hiragana mostly spells endings.
+_CONTENT_WORD = rf"\p{{IsHan}}{{2,}}+|[\p{{IsKatakana}}ー]{{2,}}+|\p{{IsThai}}++|{SPACED_WORD}"
 
-# English words that are dropped from the front of a phrase, so that "the export" and "but our export" meet.
-_FILLERS = ("a", "an", "and", "but", "is", "my", "our", "the", "was", "your")
+# The first sentence, less a lead-in of one or two words that ends in a comma or colon.
+_OPENING = r"^\s*+(?:\p{L}++(?: \p{L}++)?[,:](?= \S++ \S++ \S))?([^.!?。！？\r\n]*+)"
 
+# English endings, so that "price", "prices" and "pricing" are one term.
+_ENDING = "(?<=[a-z]{3})(?:ing|ed|es|e|(?<!s)s)$"
 
-def feedback_themes(
-    churn_events: DataFrame,
-    movements: DataFrame,
-    min_events: int = 3,
-    min_share: float = 0.005,
-    min_opening_share: float = 0.2,
-) -> DataFrame:
-    """One row per theme: its events and accounts, the MRR lost, and the reason code mostly given with it.
+_STOP_WORD_LANGUAGES = ("english", "french", "german", "spanish")
+
+# English words that Spark's list lacks and that say nothing about a subject.
+_FILLERS = (
+    "also always anyway could even ever every far fyi get got honestly kept many may much never one please quite "
+    "really simply sorry still thanks us way went"
+)
 
-    A phrase is a theme if at least ``min_events`` and ``min_share`` of the events use it, and at least
-    ``min_opening_share`` of those in their opening statement, which rules out lead-ins, sign-offs and footers.
+_EVENTS_PER_SQUARED_THEME = 5
+_PASSES = 3
+_LABEL_WORDS = 3
+
+
+def feedback_themes(churn_events: DataFrame, movements: DataFrame, max_themes: int = 24) -> DataFrame:
+    """One row per theme: its events and accounts, the MRR lost, and the reason code mostly given with it.
 
-    An account's loss in a month is shared equally among its events with feedback, and an event's part
-    among its themes. Events without a theme have a row too, so ``lost_mrr`` adds up to the whole loss.
+    The number of themes grows with the square root of the events, from two to ``max_themes``. An account's loss
+    in a month is shared equally among its events with feedback. Events that have no word in common with any
+    other get a row too, so ``lost_mrr`` adds up to the whole loss.
     """
     events = materialize(_events_with_loss(churn_events, movements), "feedback")
-    mentions = materialize(phrases(events), "phrases")
-    themes = (
-        mentions.groupBy("phrase")
-        .agg(F.count("*").alias("events"), F.count_if("opens").alias("openings"))
-        .where(F.col("events") >= max(min_events, min_share * events.count()))
-        .where(F.col("openings") >= min_opening_share * F.col("events"))
-    )
-    per_event = (
-        lookup(mentions, themes, ["phrase"], "left_semi", spread_by="churn_event_id")
-        .groupBy("churn_event_id")
-        .agg(F.collect_list("phrase").alias("themes"))
-    )
-    named = F.coalesce("themes", F.array(F.lit(NO_THEME)))
-    shares = events.join(per_event, "churn_event_id", "left").select(
-        F.explode(named).alias("theme"), "account_id", "reason", (F.col("loss") / F.size(named)).alias("loss")
-    )
-    return _summarise(shares)
+    count = events.count()
+    vectors = materialize(_term_weights(events, count), "feedback-terms")
+    members = _seeded(vectors, min(max_themes, max(2, round(math.sqrt(count / _EVENTS_PER_SQUARED_THEME)))))
+    for _ in range(_PASSES):
+        members = _regrouped(vectors, members)
+    named = members.join(F.broadcast(_labels(vectors, members)), "theme_no")
+    return _summarise(events.join(named, "churn_event_id", "left").fillna(NO_THEME, ["theme"]))
 
 
-def phrases(events: DataFrame, cohesion: float = 0.7) -> DataFrame:
-    """Each phrase of two or more words in each event's feedback, and whether it ``opens`` the feedback.
+def _term_weights(events: DataFrame, count: int) -> DataFrame:
+    """Each event's terms that another event uses too, with a ``word`` for each and weights of unit length.
 
-    Two neighbours belong to one phrase if, in all the feedback, one of them stands beside the other in at
-    least ``cohesion`` of its uses. The opening statement is the first clause that ends a sentence.
+    Besides its rarity, a term weighs by how often it stands in an opening sentence. That leaves little to
+    greetings, sign-offs and footers.
     """
-    clauses = F.posexplode(F.regexp_extract_all("feedback_text", F.lit(_CLAUSE), 0)).alias("clause_no", "clause")
-    # Each different clause of a text counts once, so that one endless text cannot outvote the others.
-    distinct = (
-        events.select("churn_event_id", clauses)
-        .withColumns({"words": words_of(F.col("clause")), "goes_on": F.col("clause").rlike("[,:、]$")})
-        .groupBy("churn_event_id", "words", "goes_on")
-        .agg(F.min("clause_no").alias("clause_no"))
+    languages = map(StopWordsRemover.loadDefaultStopWords, _STOP_WORD_LANGUAGES)
+    stop_words = " ".join(sorted(set(_FILLERS.split()).union(*languages)))
+
+    def content_words(text: Column) -> Column:
+        return F.array_distinct(F.regexp_extract_all(F.lower(F.translate(text, "’", "'")), F.lit(_CONTENT_WORD), 0))
+
+    text = F.col("feedback_text")
+    parts = F.array(content_words(F.regexp_extract(text, _OPENING, 1)), content_words(text))
+    words = events.select("churn_event_id", F.posexplode(parts)).withColumn("word", F.explode("col"))
+    is_content = F.col("word").rlike(r"\p{L}{2}") & ~F.array_contains(F.split(F.lit(stop_words), " "), F.col("word"))
+    uses = materialize(
+        words.where(is_content)
+        .groupBy("churn_event_id", F.regexp_replace("word", _ENDING, "").alias("term"))
+        .agg(F.min("word").alias("word"), F.bool_or(F.col("pos") == 0).alias("opens")),
+        "feedback-words",
     )
-    tokens = distinct.selectExpr(
-        "churn_event_id",
-        "clause_no",
-        "goes_on",
-        "inline(transform(words, (word, i) -> struct(i as place, coalesce(get(words, i - 1), '') as before, word)))",
+    terms = uses.groupBy("term").agg(F.count("*").alias("events"), F.count_if("opens").alias("openings"))
+    weight = F.log1p(count / F.col("events")) * (F.col("openings") + 1) / (F.col("events") + 1)
+    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("churn_event_id")))
+    shared = lookup(uses, terms.where("events > 1"), ["term"], "inner", spread_by="churn_event_id")
+    return shared.select("churn_event_id", "term", "word", "openings", (weight / length).alias("weight"))
+
+
+def _seeded(vectors: DataFrame, themes: int) -> DataFrame:
+    """A first ``theme_no`` per event: by its most used term if many events share that, or else the rest's, 0."""
+    leading = vectors.groupBy("churn_event_id").agg(F.max(F.struct("openings", "term"))["term"].alias("term"))
+    popular = leading.groupBy("term").count().orderBy(F.desc("count"), "term").take(themes - 1)
+    seeds = F.lit([row["term"] for row in popular]).cast("array<string>")
+    numbered = leading.select("churn_event_id", F.array_position(seeds, F.col("term")).alias("theme_no"))
+    return materialize(numbered, "theme-members")
+
+
+def _regrouped(vectors: DataFrame, members: DataFrame) -> DataFrame:
+    """One pass of k-means: each event goes to the theme whose mean vector is nearest."""
+    sizes = dict(members.groupBy("theme_no").count().collect())
+    if len(sizes) < 2:
+        return members
+    means = (
+        (or_zero(F.sum(F.when(F.col("theme_no") == theme, F.col("weight")))) / size).alias(f"centre_{theme}")
+        for theme, size in sizes.items()
     )
-    bound = lookup(tokens, _bound_pairs(tokens, cohesion), ["before", "word"], spread_by="churn_event_id")
-    so_far = Window.partitionBy("churn_event_id").orderBy("clause_no", "place")
-    opening = F.min(F.when(~F.col("goes_on"), F.col("clause_no"))).over(so_far)
-    spaced = F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], " ")
-    text = F.regexp_replace(spaced, f"^(?:(?:{'|'.join(_FILLERS)}) )++|(?<=[{UNSPACED}]) (?=[{UNSPACED}])", "")
-    return (
-        bound.withColumns(
-            {
-                "phrase_no": F.count_if(F.isnull("is_bound")).over(so_far),
-                "opens": F.col("clause_no").eqNullSafe(opening),
-            }
-        )
-        .groupBy("churn_event_id", "phrase_no", "opens")
-        .agg(text.alias("phrase"), F.count("*").alias("size"))
-        .where("size > 1")
-        .groupBy("churn_event_id", "phrase")
-        .agg(F.bool_or("opens").alias("opens"))
+    centres = materialize(vectors.join(members, "churn_event_id").groupBy("term").agg(*means), "theme-centres")
+    squares = centres.agg(*(F.expr(f"sum(centre_{theme} * centre_{theme})") for theme in sizes)).head()
+    # Rounding keeps the order in which Spark adds from deciding a tie.
+    distances = (
+        F.expr(f"struct(round({square!r}D - 2 * sum(weight * centre_{theme}), 9) as distance, {theme} as theme_no)")
+        for theme, square in zip(sizes, squares, strict=True)
     )
+    compared = lookup(vectors, centres, ["term"], "inner", spread_by="churn_event_id").groupBy("churn_event_id")
+    return materialize(compared.agg(F.least(*distances)["theme_no"].alias("theme_no")), "theme-members")
 
 
-def _bound_pairs(tokens: DataFrame, cohesion: float) -> DataFrame:
-    """Each word with its most frequent neighbour on either side, where that one is frequent enough."""
-    pairs = tokens.groupBy("before", "word").count()
-    each_side = F.expr("inline(array(struct(before as anchor, 1 as side), struct(word as anchor, 2 as side)))")
+def _labels(vectors: DataFrame, members: DataFrame) -> DataFrame:
+    """Each theme's heaviest terms, in their commonest spelling. Terms far lighter than the first are left out."""
+    heaviest_first = Window.partitionBy("theme_no").orderBy(F.desc("weight"), "term")
     return (
-        pairs.select("*", each_side)
-        .groupBy("anchor", "side")
-        .agg(F.max(F.struct("count", "before", "word")).alias("favourite"), F.sum("count").alias("uses"))
-        .withColumn("uses", F.max("uses").over(Window.partitionBy("anchor")))
-        .where((F.col("favourite.count") >= cohesion * F.col("uses")) & (F.col("favourite.before") != ""))
-        .selectExpr("favourite.before", "favourite.word", "true as is_bound")
-        .distinct()
+        vectors.join(members, "churn_event_id")
+        .groupBy("theme_no", "term", "word")
+        .agg(F.sum("weight").alias("weight"), F.count("*").alias("uses"))
+        .groupBy("theme_no", "term")
+        .agg(F.round(F.sum("weight"), 6).alias("weight"), F.expr("min_by(word, struct(-uses, word)) as word"))
+        .withColumn("place", F.row_number().over(heaviest_first))
+        .where(F.col("place") <= _LABEL_WORDS)
+        .withColumn("share", F.col("weight") / F.first("weight").over(heaviest_first))
+        .where("share >= 1 / 3")
+        .groupBy("theme_no")
+        .agg(F.expr("array_join(sort_array(collect_list(struct(place, word))).word, ', ') as theme"))
     )
 
 
