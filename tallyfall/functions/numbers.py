@@ -63,7 +63,8 @@ def with_rounded_sum(frame: DataFrame, name: str, hundredths: Sequence[Ratio]) -
 
     With common denominator d, a sum is either exactly a half or at least 1/2d away from one. Pushing its
     estimate outwards by 1/4d therefore rounds it correctly, as long as doubles can resolve that much.
-    Only rows with very large numbers pay for decimal arithmetic. Beyond its 38 digits, the estimate stands.
+    Only rows with very large numbers pay for decimal arithmetic. Beyond its 38 digits, the estimate is used
+    if it is too far from a half to round wrongly, and otherwise the query fails.
     """
     sides = {f"_{side}{n}": value for n, part in enumerate(hundredths) for side, value in part._asdict().items()}
     parts = [Ratio(F.col(f"_numerator{n}"), F.col(f"_denominator{n}")) for n in range(len(hundredths))]
@@ -74,8 +75,11 @@ def with_rounded_sum(frame: DataFrame, name: str, hundredths: Sequence[Ratio]) -
         "_common": F.abs(reduce(operator.mul, (part.denominator.cast("double") for part in parts))),
     }
     pushed = F.expr("bigint(_sum + signum(_sum) * (0.5D + 0.25D / greatest(_common, 1)))")
-    exact = F.when(F.col("_size") * F.col("_common") > _SAFE_IN_DOUBLES, _rounded_in_decimals(parts))
-    result = _shifted(F.coalesce(exact, pushed), 2).cast("decimal(18,2)")
+    is_clear = F.abs(F.abs("_sum") % 1 - 0.5) > F.col("_size") / _SAFE_IN_DOUBLES + 0.25 / F.col("_common")
+    undecided = F.raise_error(f"{name} is too close to a half to be rounded exactly")
+    exact = F.coalesce(_rounded_in_decimals(parts), F.when(is_clear, pushed).otherwise(undecided))
+    is_large = F.col("_size") * F.col("_common") > _SAFE_IN_DOUBLES
+    result = _shifted(F.when(is_large, exact).otherwise(pushed), 2).cast("decimal(18,2)")
     # Behind a generator, the expression is not copied into every later filter on the result. The copies
     # would make the generated method too long for the JIT compiler.
     prepared = frame.withColumns(sides).withColumns(in_doubles)

@@ -36,13 +36,16 @@ def unlogged_churn(movements: DataFrame, churn_events: DataFrame, as_of: date) -
     """Accounts that stopped paying altogether but are reported as contraction, and why no event made it churn.
 
     The month's events may all be flagged as belonging to a returning account, an event may be dated in the
-    month before or after, or there may be none nearby. The first of these that applies is given.
+    month before or after, or there may be none nearby. The first of these that applies is given. Events of a
+    month that has a churn movement of its own are accounted for, and explain nothing else.
     """
     # Months from the event to the loss, in order of precedence.
     explanations = {0: "flagged_as_reactivation", 1: "logged_month_before", -1: "logged_month_after"}
+    logged = churn_events.select("account_id", month_of("churn_date").alias("report_month")).distinct()
     nearby = (
-        churn_events.select("account_id", "churn_date", F.posexplode(F.lit(list(explanations))))
-        .groupBy("account_id", F.add_months(month_of("churn_date"), "col").alias("report_month"))
+        logged.join(movements.where("movement_type = 'churn'"), ACCOUNT_MONTH, "left_anti")
+        .select(*ACCOUNT_MONTH, F.posexplode(F.lit(list(explanations))))
+        .groupBy("account_id", F.add_months("report_month", "col").alias("report_month"))
         .agg(F.get(F.lit(list(explanations.values())), F.min("pos")).alias("explanation"))
     )
     return (

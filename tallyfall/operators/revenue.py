@@ -45,8 +45,10 @@ def first_active_months(terms: DataFrame) -> DataFrame:
 
 def in_reported_months(changes: DataFrame, terms: DataFrame) -> DataFrame:
     """Drop the changes of a month in which the last paying accounts left: such a month has no report."""
-    running = step_levels(_of_accounts(terms), [], held=F.lit(1))
-    emptied = running.where("held = 0").selectExpr("starts as report_month")
+    # Going by the account steps lets Spark reuse the shuffle that the changes themselves come from.
+    months = mrr_steps(terms).groupBy(F.col("starts").alias("report_month")).agg(F.sum("mrr_change").alias("net"))
+    running = months.withColumn("total", F.sum("net").over(Window.orderBy("report_month")))
+    emptied = running.where("total = 0").select("report_month")
     # At most one row per calendar month.
     return changes.join(F.broadcast(emptied), "report_month", "left_anti")
 
