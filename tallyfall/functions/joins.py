@@ -1,4 +1,4 @@
-"""Joins for sides too large to broadcast: balanced under hot keys, and screened before they shuffle."""
+"""Joins that stay balanced under hot keys when neither side can be broadcast."""
 
 import math
 from collections.abc import Sequence
@@ -8,14 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfall.functions.frames import literal_frame
+from tallyfall.session import shuffle_partitions
 
 _PROBE_FRACTION = 0.02
 _SLICES_PER_PARTITION = 8
 
-# A key filter has at most this many 64-bit words, which is room for some 50 million keys.
-_MAX_FILTER_WORDS = 2**22
-_BYTES_SCREENED_PER_WORD = 256
-
 
 def lookup(
     rows: DataFrame,
@@ -37,7 +34,7 @@ def lookup(
     """
     on = list(on)
     probe = rows if probe is None else probe
-    if fits_broadcast(probe) or fits_broadcast(table):
+    if _fits_broadcast(probe) or _fits_broadcast(table):
         return rows.join(table, on, how)
     hot = hot_keys(probe, on)
     if not hot:
@@ -61,7 +58,7 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
 
     There can be no more than two such keys per shuffle partition, however many rows there are.
     """
-    partitions = rows.sparkSession._jconf.numShufflePartitions()
+    partitions = shuffle_partitions(rows.sparkSession)
     keys = rows.select(F.xxhash64(*on).alias("key")).sample(_PROBE_FRACTION, seed=0)
     counts = keys.groupBy("key").count()
     # The total rides along under a null key, and is the largest count.
@@ -72,36 +69,12 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     return {key: math.ceil(share * _SLICES_PER_PARTITION) for key, share in filled.items() if share >= 0.5}
 
 
-def screen(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split ``rows``, without shuffling them, into those that may have one of ``keys`` and those that do not.
-
-    The keys are condensed into a Bloom filter of bounded size, which is broadcast: each key sets three
-    bits of one word. More keys than the filter has room for only make the first part larger.
-    """
-    words = min(_estimated_bytes(rows) // _BYTES_SCREENED_PER_WORD + 1, _MAX_FILTER_WORDS)
-    digest = f"xxhash64({', '.join(on)})"
-    word = F.expr(f"pmod({digest}, {words})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (40, 46, 52)))
-    key_filter = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
-    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
-    return rows.join(key_filter, passes, "left_semi"), rows.join(key_filter, passes, "left_anti")
-
-
-def narrow(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Ahead of a join to ``keys``, shed most rows of a large frame that cannot match. No match is lost."""
-    return rows if fits_broadcast(rows) else screen(rows, keys, on)[0]
-
-
 def never_broadcast(expanded: DataFrame) -> DataFrame:
     """Have the next join shuffle a frame of generated rows. Spark judges it by its size before it grew."""
     return expanded.hint("merge")
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark would broadcast the frame of its own accord."""
-    return _estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def _estimated_bytes(frame: DataFrame) -> int:
-    """The size that ``explain("cost")`` shows."""
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _fits_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark would broadcast the frame of its own accord, by the size that ``explain("cost")`` shows."""
+    estimate = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()

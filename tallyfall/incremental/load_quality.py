@@ -8,33 +8,54 @@ from pyspark.sql import functions as F
 from tallyfall.functions.dates import wall_clock
 from tallyfall.functions.frames import labelled, union_all
 from tallyfall.operators.checks import ModelLookup
-from tallyfall.operators.monitoring import load_quality
+from tallyfall.operators.monitoring import first_loads, load_quality
+from tallyfall.session import in_parallel
+from tallyfall.sources.keyed_logs import KeyedLog
+from tallyfall.sources.raw import new_loads
 from tallyfall.sources.schemas import id_column
-from tallyfall.sources.tables import ACTION, UPDATE, Table
 
 # Each event feed and the table that its rows refer to.
 FEED_PARENTS = {"feature_usage": "subscriptions", "support_tickets": "accounts", "churn_events": "accounts"}
 
 
 class LoadQualityHistory:
-    """One row per feed and day of loads. Recording a day again replaces its rows."""
+    """One row per feed and day of loads. Recording a day again replaces its rows.
+
+    Repeats are recognised from a stored list of the day on which each id first came, so that a run reads
+    and shuffles only the loads of its own days.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, path, key=["source_name", "load_date"])
+        self.table = KeyedLog(spark, f"{path}/days", ["source_name", "load_date"])
+        self._first_seen = {name: KeyedLog(spark, f"{path}/ids/{name}", [id_column(name)]) for name in FEED_PARENTS}
 
     def record(self, raw: ModelLookup, first_day: date | None = None, last_day: date | None = None) -> None:
-        """Measure the days in a range, by default all. Earlier loads are read only to recognise repeats."""
-        days = []
-        for name, parent in FEED_PARENTS.items():
-            feed = raw(name)
+        """Measure the days in a range, by default all."""
+
+        def measure(name: str) -> DataFrame:
+            feed, parent = raw(name), FEED_PARENTS[name]
             if last_day:
                 feed = feed.where(F.col("loaded_at") < wall_clock(last_day + timedelta(days=1)))
-            measured = load_quality(feed, id_column(name), id_column(parent), raw(parent))
+            first_seen = self._note_new_ids(name, feed)
+            if last_day:
+                first_seen = first_seen.where(F.col("load_date") <= last_day)
             if first_day:
-                measured = measured.where(F.col("load_date") >= first_day)
-            days.append(labelled(measured, source_name=name))
-        self.table.merge(union_all(days).withColumn(ACTION, F.lit(UPDATE)))
+                feed = feed.where(F.col("loaded_at") >= wall_clock(first_day))
+                first_seen = first_seen.where(F.col("load_date") >= first_day)
+            return labelled(load_quality(feed, first_seen, id_column(parent), raw(parent)), source_name=name)
+
+        self.table.append(union_all(in_parallel(self.table.spark, measure, FEED_PARENTS)))
 
     def read(self) -> DataFrame:
         """The history."""
         return self.table.read()
+
+    def _note_new_ids(self, name: str, feed: DataFrame) -> DataFrame:
+        """Bring a feed's list of ids up to date with its loads, and return the list."""
+        listed, record_id = self._first_seen[name], id_column(name)
+        loads, loaded_through = new_loads(feed, listed.notes().get("loaded_through"))
+        ids = first_loads(loads, record_id)
+        if listed.exists():
+            ids = ids.join(listed.entries(for_keys=loads), record_id, "left_anti")
+        listed.append(ids, loaded_through=loaded_through)
+        return listed.entries()

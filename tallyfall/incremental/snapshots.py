@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfall.functions.joins import lookup, narrow
 from tallyfall.operators.history import TRACKED_COLUMNS, all_states, version_history
-from tallyfall.sources.tables import ACTION, DELETE, Table, upsert_action
+from tallyfall.sources.keyed_logs import KeyedLog
 
 
 class SubscriptionHistory:
@@ -19,8 +18,11 @@ class SubscriptionHistory:
 
     def __init__(self, spark: SparkSession, root: str, tracked: Sequence[str] = TRACKED_COLUMNS) -> None:
         self.tracked = tracked
-        self.states = Table(spark, f"{root}/states", key=["subscription_id"])
-        self.versions = Table(spark, f"{root}/versions", key=["subscription_id", "version_no"])
+        owner = ["subscription_id"]
+        self.states = KeyedLog(spark, f"{root}/states", [*owner, "update_id"], found_by=owner)
+        self.versions = KeyedLog(
+            spark, f"{root}/versions", [*owner, "version_no"], found_by=owner, present="is_current is not null"
+        )
 
     def initialize(self, subscriptions: DataFrame, updates: DataFrame) -> None:
         """Store the history of the extract and the updates so far. An existing one just takes the updates."""
@@ -31,7 +33,7 @@ class SubscriptionHistory:
 
     def apply(self, updates: DataFrame) -> None:
         """Log the updates not seen before and rework the subscriptions they concern."""
-        logged = self.states.read(for_keys=updates).where("update_id is not null")
+        logged = self.states.entries(for_keys=updates).where("update_id is not null")
         self._record(self._distinct(updates).join(logged, "update_id", "left_anti"))
 
     def read(self) -> DataFrame:
@@ -42,32 +44,25 @@ class SubscriptionHistory:
         return states.select("update_id", "subscription_id", "updated_at", *self.tracked).distinct()
 
     def _record(self, new_states: DataFrame) -> None:
-        revision = self.states.version() + 1
-        self.states.append(new_states.withColumn("revision", F.lit(revision)))
-        states = self.states.read()
+        self.states.append(new_states)
+        revision = self.states.version()
         if not self.versions.exists():
-            self.versions.replace(version_history(states, self.tracked), revision=revision)
+            self.versions.append(version_history(self.states.entries(), self.tracked), revision=revision)
             return
         # Going by revisions also picks up states that were logged just before a stop.
-        unseen = states.where(F.col("revision") > self.versions.notes()["revision"])
+        unseen = self.states.entries().where(F.col("revision") > self.versions.notes()["revision"])
         touched = unseen.select("subscription_id").distinct()
-
-        def of_touched(rows: DataFrame, spread_by: str) -> DataFrame:
-            nearby = narrow(rows, unseen, ["subscription_id"])
-            return lookup(nearby, touched, ["subscription_id"], "left_semi", spread_by=spread_by)
-
-        stored = of_touched(self.read(), "version_no")
-        wanted = version_history(of_touched(states, "update_id"), self.tracked)
-        self.versions.merge(_differences(stored, wanted, self.versions.key), revision=revision)
+        wanted = version_history(self.states.entries(for_keys=touched), self.tracked)
+        changes = _differences(self.versions.read(for_keys=touched), wanted, self.versions.key)
+        self.versions.append(changes, revision=revision)
 
 
 def _differences(stored: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
-    """The inserts, updates and deletes that turn the stored rows into the wanted ones."""
+    """The wanted rows that are not stored as they are, and a row of nulls for each key that is no longer wanted."""
     values = F.struct(*(column for column in wanted.columns if column not in key))
-    action = F.when(F.isnull("wanted"), DELETE).otherwise(upsert_action(F.isnotnull("stored")))
     return (
         wanted.select(*key, values.alias("wanted"))
         .join(stored.select(*key, values.alias("stored")), key, "full")
         .where("not wanted <=> stored")
-        .select(*key, "wanted.*", action.alias(ACTION))
+        .select(*key, "wanted.*")
     )

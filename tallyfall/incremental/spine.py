@@ -1,6 +1,7 @@
 """The monthly spine, refreshed as subscriptions change and time moves on."""
 
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from tallyfall.functions.dates import month_start
 from tallyfall.functions.frames import union_all
 from tallyfall.incremental.subscriptions import SubscriptionState
 from tallyfall.operators.spine import monthly_spine, paid_terms
-from tallyfall.sources.tables import ACTION, DELETE, INSERT, Table
+from tallyfall.sources.keyed_logs import KeyedLog
 
 
 class IncrementalSpine:
@@ -21,32 +22,32 @@ class IncrementalSpine:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.state = SubscriptionState(spark, f"{root}/subscriptions")
-        self.table = Table(spark, f"{root}/spine", partition_by="report_month", key=["subscription_id"])
+        self.table = KeyedLog(spark, f"{root}/spine", ["subscription_id"], present="report_month is not null")
 
     def initialize(self, subscriptions: DataFrame, as_of: date) -> None:
         """Store the state and the spine of the extract, unless they exist."""
         self.state.initialize(subscriptions)
         if not self.table.exists():
-            self.table.replace(monthly_spine(paid_terms(self.state.read(), as_of)), **self._progress(as_of))
+            self.table.append(_months(paid_terms(self.state.read(), as_of)), **self._progress(as_of))
 
-    def refresh(self, updates: DataFrame, as_of: date) -> None:
+    def refresh(self, updates: DataFrame, as_of: date, **notes: Any) -> None:
         """Redo the subscriptions that changed and add the new months of open ones. No spine row is read.
 
-        The spine never moves back in time, so repeating an older refresh does no harm.
+        The spine never moves back in time, so repeating an older refresh does no harm. ``notes`` go to the state.
         """
         seen = self.table.notes()
         last_as_of = date.fromisoformat(seen["as_of"])
         as_of = max(as_of, last_as_of)
-        self.state.apply(updates)
+        self.state.apply(updates, **notes)
 
         states = self.state.read()
-        has_changed = F.col("revision") > seen["revision"]
+        has_changed = F.col("stored_in") > seen["revision"]
         only_new_months = F.greatest("starts", F.lit(month_start(last_as_of, 1)))
         terms = paid_terms(states.where(has_changed | F.isnull("end_date")), as_of)
         due = terms.withColumn("starts", F.when(has_changed, F.col("starts")).otherwise(only_new_months))
-        withdrawn = states.where(has_changed).select("subscription_id", F.lit(DELETE).alias(ACTION))
-        added = monthly_spine(due).withColumn(ACTION, F.lit(INSERT))
-        self.table.merge(union_all([added, withdrawn]), **self._progress(as_of))
+        # A row without a month supersedes the old ones also where a subscription now covers none.
+        redone = states.where(has_changed).selectExpr("subscription_id", "stored_in as revision")
+        self.table.append(union_all([_months(due), redone]), **self._progress(as_of))
 
     def read(self) -> DataFrame:
         """The spine."""
@@ -54,3 +55,8 @@ class IncrementalSpine:
 
     def _progress(self, as_of: date) -> dict[str, int | str]:
         return {"revision": self.state.revision(), "as_of": as_of.isoformat()}
+
+
+def _months(terms: DataFrame) -> DataFrame:
+    """Spine rows under the revision of their state, so that months which are added later join the earlier ones."""
+    return monthly_spine(terms, "stored_in as revision")

@@ -1,44 +1,43 @@
 """The current state of every subscription, under changes that arrive late, twice or out of order."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfall.operators.history import STATE_COLUMNS, initial_states, latest_states
-from tallyfall.sources.tables import ACTION, Table, upsert_action
+from tallyfall.sources.keyed_logs import KeyedLog
 
 
 class SubscriptionState:
-    """One row per subscription, with the update it came from and the ``revision`` that stored it."""
+    """One row per subscription, with the update it came from and the revision that it was ``stored_in``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, path, key=["subscription_id"])
+        self.table = KeyedLog(spark, path, ["subscription_id"])
 
     def initialize(self, subscriptions: DataFrame) -> None:
         """Start from the extract, unless the table exists."""
         if not self.table.exists():
-            stamps = {"replaces": F.when(F.lit(False), F.struct(*STATE_COLUMNS)), "revision": F.lit(1)}
-            self.table.replace(initial_states(subscriptions).withColumns(stamps))
+            self._store(initial_states(subscriptions).withColumn("replaces", F.when(F.lit(False), F.struct("*"))))
 
-    def apply(self, updates: DataFrame) -> None:
+    def apply(self, updates: DataFrame, **notes: Any) -> None:
         """Store each subscription's last update of a batch, if it is later than the stored state."""
         stored = self.table.read(for_keys=updates).select("subscription_id", F.struct(*STATE_COLUMNS).alias("replaces"))
         is_later = F.struct("updated_at", "update_id") > F.struct("replaces.updated_at", "replaces.update_id")
-        stamps = {"revision": F.lit(self.revision() + 1), ACTION: upsert_action(F.isnotnull("replaces"))}
-        self.table.merge(
-            latest_states(updates.selectExpr(*STATE_COLUMNS))
-            .join(stored, "subscription_id", "left")
-            .where(F.isnull("replaces.update_id") | is_later)
-            .withColumns(stamps)
-        )
+        latest = latest_states(updates.selectExpr(*STATE_COLUMNS)).join(stored, "subscription_id", "left")
+        self._store(latest.where(F.isnull("replaces.update_id") | is_later), **notes)
 
     def revision(self) -> int:
         """A number that grows with every batch."""
         return self.table.version()
 
     def changed_after(self, revision: int) -> DataFrame:
-        """The current states that were stored after a revision, each with the one that it ``replaces``, if any."""
-        return self.table.read().where(F.col("revision") > revision)
+        """Every state that was stored after a revision, each with the one that it ``replaces``, if any."""
+        return self.table.entries().where(F.col("stored_in") > revision)
 
     def read(self) -> DataFrame:
         """The current states."""
         return self.table.read().drop("replaces")
+
+    def _store(self, states: DataFrame, **notes: Any) -> None:
+        self.table.append(states.withColumn("stored_in", F.lit(self.revision() + 1)), **notes)

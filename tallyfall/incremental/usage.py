@@ -1,48 +1,60 @@
 """The usage fact, maintained load by load."""
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfall.functions.joins import lookup
 from tallyfall.operators.facts import usage_fact
-from tallyfall.operators.staging import stage_feature_usage, usage_precedence
-from tallyfall.sources.tables import ACTION, Table, upsert_action
+from tallyfall.operators.staging import USAGE_COLUMNS, stage_feature_usage, usage_precedence
+from tallyfall.sources.keyed_logs import KeyedLog
+from tallyfall.sources.raw import new_loads
 
 
 class IncrementalUsageFact:
     """The stored usage fact, with the ``batch_no`` that first delivered each row's values."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, path, key=["usage_id"])
+        self.table = KeyedLog(spark, path, ["usage_id"])
 
     def advance(self, raw_usage: DataFrame, subscriptions: DataFrame, batch_no: int | None = None) -> None:
-        """Merge the raw rows that were loaded after everything merged so far, by default as the next batch.
-
-        A load must be complete before it shows in ``raw_usage``, since its time is not looked at again.
-        """
+        """Merge the raw rows that were loaded after everything merged so far, by default as the next batch."""
         progress = self.table.notes()
-        if loaded_through := progress.get("loaded_through"):
-            raw_usage = raw_usage.where(F.col("loaded_at") > F.lit(loaded_through).cast("timestamp_ntz"))
-        newest = raw_usage.agg(F.max("loaded_at").cast("string")).head()[0]
+        batch, loaded_through = new_loads(raw_usage, progress.get("loaded_through"))
         if batch_no is None:
             batch_no = progress.get("batch_no", -1) + 1
-        if newest or not progress:
-            self.merge(raw_usage, subscriptions, batch_no, loaded_through=newest)
+        if not progress or loaded_through != progress.get("loaded_through"):
+            self.merge(batch, subscriptions, batch_no, loaded_through=loaded_through)
 
-    def merge(self, raw_usage: DataFrame, subscriptions: DataFrame, batch_no: int, **notes: str | None) -> None:
+    def merge(self, raw_usage: DataFrame, subscriptions: DataFrame, batch_no: int, **notes: Any) -> None:
         """Store the records of a batch that are new or strictly beat the stored ones."""
         staged = stage_feature_usage(raw_usage)
         nothing_yet = staged.limit(0).withColumn("account_id", F.lit(""))
         stored = self.table.read(for_keys=raw_usage) if self.table.exists() else nothing_yet
-        earlier = stored.select("usage_id", F.struct(*staged.columns[1:], "account_id").alias("replaces"))
+        compared = staged.join(stored.select("usage_id", _as_replaced()), "usage_id", "left")
         wins = F.isnull("replaces") | (usage_precedence() < usage_precedence("replaces."))
-        winners = usage_fact(staged.join(earlier, "usage_id", "left").where(wins), subscriptions, raw_usage)
-        stamps = {"batch_no": F.lit(batch_no), ACTION: upsert_action(F.isnotnull("replaces"))}
-        self.table.merge(winners.withColumns(stamps), batch_no=batch_no, **notes)
-
-    def last_batch(self) -> DataFrame:
-        """The rows that the last batch stored, each with the row that it ``replaces``, if any."""
-        return self.table.read().where(F.col("batch_no") == self.table.notes()["batch_no"])
+        winners = usage_fact(compared.where(wins), subscriptions, raw_usage)
+        self.table.append(winners.withColumn("batch_no", F.lit(batch_no)), batch_no=batch_no, **notes)
+
+    def reassign(self, owners: DataFrame, **notes: Any) -> None:
+        """Give the stored usage of some subscriptions to their new ``account_id``."""
+        owners = owners.selectExpr("subscription_id", "account_id as new_account_id")
+        ids = self.table.entries().select("usage_id", "subscription_id")
+        concerned = lookup(ids, owners, ["subscription_id"], "left_semi", spread_by="usage_id")
+        stored = self.table.read(for_keys=concerned)
+        moved = lookup(stored, owners, ["subscription_id"], "inner", spread_by="usage_id", probe=concerned)
+        changes = {"replaces": _as_replaced(), "account_id": F.col("new_account_id")}
+        self.table.append(moved.where("not account_id <=> new_account_id").withColumns(changes), **notes)
+
+    def changed_after(self, revision: int) -> DataFrame:
+        """Every row that was stored after a revision of the table, each with the row that it ``replaces``, if any."""
+        return self.table.entries().where(F.col("revision") > revision)
 
     def read(self) -> DataFrame:
         """The fact."""
         return self.table.read().drop("replaces")
+
+
+def _as_replaced() -> Column:
+    return F.struct(*USAGE_COLUMNS[1:], "account_id").alias("replaces")

@@ -21,7 +21,7 @@ class UsageByDate:
 
     def replace_month(self, day: date, usage_fact: DataFrame) -> None:
         """Store the fact's rows of one day's month anew, and leave the other months as they are."""
-        self.table.replace_partition(month_start(day), _with_month(usage_fact))
+        self.table.replace_partitions([month_start(day)], _with_month(usage_fact))
 
     def read(self) -> DataFrame:
         """All rows, with their ``usage_month``."""

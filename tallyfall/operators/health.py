@@ -143,8 +143,12 @@ def score_health(signals: DataFrame, rule: ScoreRule = STANDARD_SCORE, prefix: s
 
 def health_scorecard(usage_fact: DataFrame, ticket_fact: DataFrame, rule: ScoreRule = STANDARD_SCORE) -> DataFrame:
     """Signals, score and tier for every account and month with any usage or ticket."""
-    signals = usage_signals(usage_fact).join(support_signals(ticket_fact), ACCOUNT_MONTH, "full")
-    return score_health(signals.fillna(0, list(_TOTALS)), rule)
+    return score_signals(usage_signals(usage_fact), support_signals(ticket_fact), rule)
+
+
+def score_signals(usage: DataFrame, support: DataFrame, rule: ScoreRule = STANDARD_SCORE) -> DataFrame:
+    """Scorecard rows from usage and support signals. The totals of a silent source are zero."""
+    return score_health(usage.join(support, ACCOUNT_MONTH, "full").fillna(0, list(_TOTALS)), rule)
 
 
 def rescaled_health(scorecard: DataFrame, rule: ScoreRule = RESCALED_SCORE) -> DataFrame:

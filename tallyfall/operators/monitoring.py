@@ -52,10 +52,17 @@ def freshness(
     )
 
 
-def load_quality(feed: DataFrame, record_id: str, parent_id: str, parent: DataFrame) -> DataFrame:
-    """Per day of loads: rows, rows whose id had been seen before, and rows with no or an unknown parent."""
-    loads = feed.select(record_id, parent_id, F.col("loaded_at").cast("date").alias("load_date"))
-    first_seen = loads.groupBy(record_id).agg(F.min("load_date").alias("load_date"))
+def first_loads(feed: DataFrame, record_id: str) -> DataFrame:
+    """Each id with the ``load_date`` on which it first came."""
+    return feed.groupBy(record_id).agg(F.min("loaded_at").cast("date").alias("load_date"))
+
+
+def load_quality(feed: DataFrame, first_seen: DataFrame, parent_id: str, parent: DataFrame) -> DataFrame:
+    """Per day of loads: rows, rows whose id had been seen before, and rows with no or an unknown parent.
+
+    ``first_seen`` has the ``first_loads`` that fall on the days of ``feed``.
+    """
+    loads = feed.select(parent_id, F.col("loaded_at").cast("date").alias("load_date"))
     known = parent.select(parent_id, F.lit(True).alias("is_known"))
     # Counting per parent and day first leaves a busy parent with one row per day in the join.
     by_parent = loads.groupBy(parent_id, "load_date").count().join(known, parent_id, "left")

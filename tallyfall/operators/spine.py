@@ -29,34 +29,25 @@ def is_paid() -> Column:
     return ~F.col("is_trial") & (F.col("mrr_amount") > 0)
 
 
-def paid_terms(subscriptions: DataFrame, as_of: date, max_months: int | None = None) -> DataFrame:
+def paid_terms(subscriptions: DataFrame, as_of: date) -> DataFrame:
     """Paid subscriptions with the interval of months they cover, leaving out those that cover none.
 
     The starting month counts in full and the ending month not at all. An open subscription runs through
-    the month of ``as_of``, whereas an end date is taken as it is, even if it lies later. ``max_months``
-    ends the calendar that many months after the first paid start, for data that uses far-off end dates.
+    the month of ``as_of``, whereas an end date is taken as it is, even if it lies later.
     """
     stops = F.coalesce(month_of("end_date"), F.lit(month_start(as_of, 1)))
-    if max_months is not None:
-        stops = F.least(stops, _calendar_span(subscriptions, as_of, max_months).select("stops").scalar())
     terms = subscriptions.where(is_paid()).withColumns({"starts": month_of("start_date"), "stops": stops})
     return terms.where("starts < stops")
 
 
-def monthly_spine(terms: DataFrame) -> DataFrame:
+def monthly_spine(terms: DataFrame, *more: str) -> DataFrame:
     """One row per paid term and month it covers. Each term expands by itself, without a join or shuffle."""
-    return each_month(terms).selectExpr(*SPINE_COLUMNS)
+    return each_month(terms).selectExpr(*SPINE_COLUMNS, *more)
 
 
-def month_calendar(subscriptions: DataFrame, as_of: date, max_months: int | None = None) -> DataFrame:
+def month_calendar(subscriptions: DataFrame, as_of: date) -> DataFrame:
     """Every month from the first paid start through the last paid end, taking ``as_of`` for an open end."""
-    months = each_month(_calendar_span(subscriptions, as_of, max_months), "month_start")
-    return months.select("month_start", months_from("starts", "month_start").alias("month_index"))
-
-
-def _calendar_span(subscriptions: DataFrame, as_of: date, max_months: int | None) -> DataFrame:
     starts = month_of(F.min("start_date"))
     stops = F.add_months(month_of(F.max(F.coalesce("end_date", F.lit(as_of)))), 1)
-    if max_months is not None:
-        stops = F.least(stops, F.add_months(starts, max_months))
-    return subscriptions.where(is_paid()).agg(starts.alias("starts"), stops.alias("stops"))
+    months = each_month(subscriptions.where(is_paid()).agg(starts.alias("starts"), stops.alias("stops")), "month_start")
+    return months.select("month_start", months_from("starts", "month_start").alias("month_index"))

@@ -1,30 +1,78 @@
 """Staging models: one per source, with its declared columns. No value is cleaned here."""
 
-from pyspark.sql import Column, DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfall.functions.frames import is_true
 from tallyfall.sources.schemas import RECORD_COLUMNS
 
 USAGE_COLUMNS = tuple(RECORD_COLUMNS["feature_usage"])
 
 _USAGE_TIE_BREAKERS = tuple(name for name in USAGE_COLUMNS if name not in ("usage_id", "usage_date"))
+_USAGE_ORDER = ", ".join(f"{column} nulls last" for column in ("usage_date desc", *_USAGE_TIE_BREAKERS))
+_IS_ACTIVE = "coalesce(end_date is null and not is_trial, false)"
+
+
+@dataclass(frozen=True)
+class StagingView:
+    """A source's staged ``columns`` as SQL expressions, which serve a DataFrame and a lasting view alike.
+
+    With ``rank``, only the rows for which that window expression is 1 are kept.
+    """
+
+    source: str
+    columns: dict[str, str]
+    rank: str | None = None
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The view of some raw rows."""
+        if self.rank:
+            rows = rows.withColumn("_rank", F.expr(self.rank)).where("_rank = 1")
+        return rows.selectExpr(*self._projection())
+
+    def as_sql(self, query: str) -> str:
+        """The view of the raw rows that a query gives."""
+        if self.rank:
+            query = f"select * from (select *, {self.rank} as _rank from ({query})) where _rank = 1"
+        return f"select {', '.join(self._projection())} from ({query})"
+
+    def _projection(self) -> list[str]:
+        return [name if value == name else f"{value} as {name}" for name, value in self.columns.items()]
+
+
+def _declared(source: str, **renamed: str) -> dict[str, str]:
+    return {renamed.get(name, name): name for name in RECORD_COLUMNS[source]}
+
+
+STAGING_VIEWS = {
+    "stg_accounts": StagingView(
+        "accounts", _declared("accounts", plan_tier="initial_plan_tier", seats="initial_seats")
+    ),
+    "stg_subscriptions": StagingView("subscriptions", {**_declared("subscriptions"), "is_active": _IS_ACTIVE}),
+    "stg_feature_usage": StagingView(
+        "feature_usage",
+        _declared("feature_usage"),
+        rank=f"row_number() over (partition by usage_id order by {_USAGE_ORDER})",
+    ),
+    "stg_support_tickets": StagingView("support_tickets", _declared("support_tickets")),
+    "stg_churn_events": StagingView("churn_events", _declared("churn_events")),
+}
 
 
 def stage_accounts(accounts: DataFrame) -> DataFrame:
     """Accounts, with the plan and seats at signup named apart from those of their subscriptions."""
-    at_signup = {"plan_tier": "initial_plan_tier", "seats": "initial_seats"}
-    return accounts.selectExpr(*RECORD_COLUMNS["accounts"]).withColumnsRenamed(at_signup)
+    return STAGING_VIEWS["stg_accounts"].of(accounts)
 
 
 def is_active() -> Column:
     """Whether a subscription is known to be no trial and has no end date, not even a future one."""
-    return is_true(F.col("end_date").isNull() & ~F.col("is_trial"))
+    return F.expr(_IS_ACTIVE)
 
 
 def stage_subscriptions(subscriptions: DataFrame) -> DataFrame:
     """Subscriptions with ``is_active``."""
-    return subscriptions.selectExpr(*RECORD_COLUMNS["subscriptions"]).withColumn("is_active", is_active())
+    return STAGING_VIEWS["stg_subscriptions"].of(subscriptions)
 
 
 def stage_feature_usage(usage: DataFrame) -> DataFrame:
@@ -33,9 +81,7 @@ def stage_feature_usage(usage: DataFrame) -> DataFrame:
     The other columns break ties, so that arrival order never matters. Spark applies the rank limit before
     the shuffle too, so an id that was sent a billion times travels once per task.
     """
-    precedence = [F.desc_nulls_last("usage_date"), *map(F.asc_nulls_last, _USAGE_TIE_BREAKERS)]
-    rank = F.row_number().over(Window.partitionBy("usage_id").orderBy(*precedence))
-    return usage.selectExpr(*USAGE_COLUMNS).withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    return STAGING_VIEWS["stg_feature_usage"].of(usage)
 
 
 def usage_precedence(prefix: str = "") -> Column:
@@ -47,9 +93,9 @@ def usage_precedence(prefix: str = "") -> Column:
 
 def stage_support_tickets(tickets: DataFrame) -> DataFrame:
     """Tickets, repeats included."""
-    return tickets.selectExpr(*RECORD_COLUMNS["support_tickets"])
+    return STAGING_VIEWS["stg_support_tickets"].of(tickets)
 
 
 def stage_churn_events(events: DataFrame) -> DataFrame:
     """Churn events, repeats included."""
-    return events.selectExpr(*RECORD_COLUMNS["churn_events"])
+    return STAGING_VIEWS["stg_churn_events"].of(events)

@@ -12,6 +12,8 @@ from tallyfall.plans.quality import CheckResult, QualityReport, check_model
 from tallyfall.plans.warehouse import Warehouse
 from tallyfall.session import in_parallel
 from tallyfall.sources.raw import Sources
+from tallyfall.sources.schemas import SOURCE_NAMES
+from tallyfall.sources.scratch import materialize
 
 UNCHECKED, PASSED, FAILED, SKIPPED = "published", "passed", "failed", "skipped"
 
@@ -74,28 +76,36 @@ def build(
     It is still published, for inspection, but everything downstream is skipped and keeps its old table.
     Without it, failed checks are only recorded.
 
-    With ``resume``, a table that an earlier run finished from the same inputs and ``as_of`` is kept.
-    After a change to the models themselves, build without it.
+    With ``resume``, a table that an earlier run finished from the same inputs and ``as_of`` is kept, and so are
+    the results of its checks. After a change to the models themselves, build without it.
     """
     models = Models(sources, as_of)
     inputs = {"sources": sources.fingerprint(), "as_of": as_of.isoformat()}
-    run = warehouse.start_run(**inputs)
+    run = warehouse.start_run(**inputs, source_queries={name: sources.as_sql(name) for name in SOURCE_NAMES})
     wanted, is_gated = with_ancestors(targets), max_failure_pct is not None
     outcomes: dict[str, ModelOutcome] = {}
 
+    def finished_run(name: str) -> int | None:
+        """The earlier run whose table can be kept, if any."""
+        notes = warehouse.table(name).notes() if resume and MODELS[name].layer != STAGING else {}
+        return notes["run"] if inputs.items() <= notes.items() else None
+
     def publish(spec: ModelSpec) -> ModelOutcome:
         if any(outcomes[parent].status in (FAILED, SKIPPED) for parent in spec.parents):
             return ModelOutcome(spec, SKIPPED)
-        earlier = warehouse.table(spec.name).notes() if resume and spec.layer != STAGING else {}
-        if earlier.get("inputs") == inputs:
-            written_in, rows = earlier["run"], warehouse.table(spec.name).read()
+        if written_in := finished_run(spec.name):
+            rows = warehouse.read(spec.name)
+            warehouse.register([spec.name])
         else:
-            written_in, rows = run, warehouse.publish(spec.name, models.get(spec.name), inputs=inputs, run=run)
+            written_in, rows = run, warehouse.publish(spec.name, models.get(spec.name), **inputs, run=run)
+        children = (name for name in wanted if spec.name in MODELS[name].parents)
+        if spec.is_costly and not all(map(finished_run, children)):
+            rows = materialize(rows, spec.name)
         models.pin(spec.name, rows)
         return ModelOutcome(spec, UNCHECKED, written_in, len(rows.columns))
 
     def check(outcome: ModelOutcome) -> ModelOutcome:
-        results = check_model(models, outcome.spec, check_kinds)
+        results = _recorded_checks(warehouse, models, outcome.spec, check_kinds, inputs, resume)
         blocking = tuple(result for result in results if is_gated and result.exceeds(max_failure_pct))
         return replace(outcome, status=FAILED if blocking else PASSED, checks=results, blocking=blocking)
 
@@ -115,3 +125,23 @@ def build(
     for result in report.blocking:
         log.warning("Run %d is blocked by %s", run, result)
     return report
+
+
+def _recorded_checks(
+    warehouse: Warehouse,
+    models: Models,
+    spec: ModelSpec,
+    kinds: tuple[type[Check], ...],
+    inputs: dict[str, str],
+    reuse: bool,
+) -> tuple[CheckResult, ...]:
+    """Run and record a model's checks. With ``reuse``, those recorded for the very same rows are taken instead."""
+    checks = [check for check in spec.checks if isinstance(check, kinds)]
+    subject = {**inputs, "version": warehouse.table(spec.name).version(), "checks": [check.label for check in checks]}
+    record = warehouse.check_record(spec.name)
+    number, last = record.last()
+    if reuse and last.get("subject") == subject:
+        return tuple(CheckResult(spec.name, check, *found) for check, found in zip(checks, last["counts"], strict=True))
+    results = check_model(models, spec, kinds)
+    record.add(number + 1, {"subject": subject, "counts": [(found.failures, found.row_count) for found in results]})
+    return results

@@ -27,13 +27,17 @@ PRIORITIES = ("low", "medium", "high", "urgent")
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """A published model. It is built after its ``parents`` and may read them and their ancestors."""
+    """A published model. It is built after its ``parents`` and may read them and their ancestors.
+
+    A job that reads an ``is_costly`` view more than once works from a copy of it in the shared scratch folder.
+    """
 
     name: str
     layer: str
     checks: tuple[Check, ...]
     parents: tuple[str, ...] = ()
     partition_by: str | None = None
+    is_costly: bool = False
 
     @property
     def materialization(self) -> str:
@@ -68,7 +72,7 @@ STAGING_MODELS = (
             NotNull("mrr_amount"),
         ),
     ),
-    ModelSpec("stg_feature_usage", STAGING, checks=(*_key("usage_id"), NotNull("subscription_id"))),
+    ModelSpec("stg_feature_usage", STAGING, checks=(*_key("usage_id"), NotNull("subscription_id")), is_costly=True),
     ModelSpec(
         "stg_support_tickets",
         STAGING,

@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from tallyfall.operators import accounts, facts, health, revenue, spine, staging
+from tallyfall.operators import accounts, churn_analysis, facts, health, revenue, spine, staging
 from tallyfall.plans.catalog import MODELS
 from tallyfall.sources.raw import Sources
 
@@ -102,6 +102,10 @@ class Models:
     def fct_account_health_scorecard(self) -> DataFrame:
         return health.health_scorecard(self.fct_feature_usage, self.fct_support_tickets)
 
+    @cached_property
+    def churn_root_cause(self) -> DataFrame:
+        return churn_analysis.churn_root_cause(self.stg_churn_events, self.fct_account_health_scorecard)
+
     @cached_property
     def reporting_mrr_waterfall(self) -> DataFrame:
         return revenue.mrr_waterfall(self.mrr_movements)

@@ -1,63 +1,131 @@
 """Where built models are kept: ``<root>/<layer>/<model>``, with the record of runs in ``<root>/audit``."""
 
+from collections.abc import Iterable
+from datetime import date
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfall.operators.staging import STAGING_VIEWS
 from tallyfall.plans.catalog import MODELS, STAGING
 from tallyfall.plans.models import Models
 from tallyfall.sources.folders import Journal
+from tallyfall.sources.raw import FrameSources
 from tallyfall.sources.tables import Table
 
 
 class Warehouse:
-    """The stored tables under one root folder."""
+    """The stored tables under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    Each model is offered to SQL as ``<sql_prefix>_<layer>.<model>`` as soon as it is published. Until then the
+    name shows the previous version. A warehouse without a prefix gives out no names.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, sql_prefix: str | None = "analytics") -> None:
         self.spark = spark
         self.root = root
+        self.sql_prefix = sql_prefix
+        self._runs = Journal(spark, f"{root}/audit/runs")
 
     def table(self, name: str) -> Table:
         """The table of a transform or reporting model, built or not."""
         spec = MODELS[name]
         return Table(self.spark, f"{self.root}/{spec.layer}/{name}", partition_by=spec.partition_by)
 
+    def read(self, name: str) -> DataFrame:
+        """A transform or reporting model as stored. Fails if it was never built."""
+        return self.table(name).read()
+
     def check_results(self) -> Table:
         """The results of the checks that ran last."""
         return Table(self.spark, f"{self.root}/audit/check_results")
 
+    def check_record(self, name: str) -> Journal:
+        """What the checks of one model found, each time with the inputs that it was built from."""
+        return Journal(self.spark, f"{self.root}/audit/checks/{name}")
+
     def start_run(self, **arguments: Any) -> int:
         """Record that a build begins, and return its number."""
-        runs = Journal(self.spark, f"{self.root}/audit/runs")
-        number = runs.last()[0] + 1
-        runs.add(number, arguments)
+        number = self._runs.last()[0] + 1
+        self._runs.add(number, arguments)
         return number
 
+    def last_run(self) -> dict[str, Any]:
+        """The arguments of the run that began last."""
+        return self._runs.last()[1]
+
     def publish(self, name: str, rows: DataFrame, **notes: Any) -> DataFrame:
-        """Replace a model, as a view of the session or as a table, and return it as readers now see it."""
+        """Replace a model, as a view or as a table, and return it as readers now see it."""
         if MODELS[name].layer == STAGING:
             rows.createOrReplaceTempView(name)
-            return rows
-        table = self.table(name)
-        table.replace(rows, **notes)
-        return table.read()
+        else:
+            table = self.table(name)
+            table.replace(rows, **notes)
+            rows = table.read()
+        self.register([name])
+        return rows
 
     def attach(self, models: Models) -> Models:
         """Make ``models`` take every table from this warehouse. Fails if one was never built."""
         for spec in MODELS.values():
             if spec.layer != STAGING:
-                models.pin(spec.name, self.table(spec.name).read())
+                models.pin(spec.name, self.read(spec.name))
         return models
 
-    def register(self, prefix: str = "analytics") -> None:
-        """Offer the built tables to SQL as ``<prefix>_<layer>.<model>``, at their current version."""
-        for spec in MODELS.values():
-            table = self.table(spec.name)
-            if not table.exists():
-                continue
-            folder, columns = table.parquet_folder(), table.read().dtypes
-            values = ", ".join(f"cast({name if folder else 'null'} as {kind}) as {name}" for name, kind in columns)
-            rows = f"from parquet.`{folder}`" if folder else "where false"
-            namespace = f"`{prefix}_{spec.layer}`"
-            self.spark.sql(f"create schema if not exists {namespace}")
-            self.spark.sql(f"create or replace view {namespace}.{spec.name} as select {values} {rows}")
+    def sql_name(self, name: str) -> str:
+        """The lasting name of a model."""
+        return f"{self.sql_prefix}_{MODELS[name].layer}.{name}"
+
+    def register(self, names: Iterable[str] = MODELS) -> None:
+        """Point the SQL names at what is published. A later session calls this to get them without building."""
+        for name in names if self.sql_prefix else ():
+            if query := self._definition(name):
+                view = self.sql_name(name)
+                self.spark.sql(f"create schema if not exists {view.rpartition('.')[0]}")
+                # Unlike replacing a view, altering it leaves no moment in which the name is unknown.
+                verb = "alter" if self.spark.catalog.tableExists(view) else "create"
+                self.spark.sql(f"{verb} view {view} as {query}")
+
+    def _definition(self, name: str) -> str | None:
+        """The query behind a name; none for a table that is not built, or a view of sources that SQL cannot name."""
+        if view := STAGING_VIEWS.get(name):
+            source = self.last_run().get("source_queries", {}).get(view.source)
+            return source and view.as_sql(source)
+        table = self.table(name)
+        return f"select {', '.join(self.read(name).columns)} from ({table.as_sql()})" if table.exists() else None
+
+
+def _stored(name: str) -> cached_property:
+    return cached_property(lambda models: models.warehouse.read(name))
+
+
+def _staged(name: str, kept_in: str) -> cached_property:
+    return cached_property(lambda models: models.get(kept_in).select(*STAGING_VIEWS[name].columns))
+
+
+class StoredModels(Models):
+    """The models from a warehouse's tables alone, each opened when it is first needed.
+
+    The facts keep every staged row and column, so they stand in for the staging views and no source is read.
+    """
+
+    def __init__(self, warehouse: Warehouse, as_of: date) -> None:
+        super().__init__(FrameSources({}), as_of)
+        self.warehouse = warehouse
+
+    stg_accounts = _staged("stg_accounts", "dim_accounts")
+    stg_subscriptions = _staged("stg_subscriptions", "fct_subscriptions")
+    stg_feature_usage = _staged("stg_feature_usage", "fct_feature_usage")
+    stg_support_tickets = _staged("stg_support_tickets", "fct_support_tickets")
+    stg_churn_events = _staged("stg_churn_events", "fct_churn_events")
+    dim_accounts = _stored("dim_accounts")
+    fct_subscriptions = _stored("fct_subscriptions")
+    fct_feature_usage = _stored("fct_feature_usage")
+    fct_support_tickets = _stored("fct_support_tickets")
+    fct_churn_events = _stored("fct_churn_events")
+    monthly_subscription_spine = _stored("monthly_subscription_spine")
+    fct_account_health_scorecard = _stored("fct_account_health_scorecard")
+    reporting_mrr_waterfall = _stored("reporting_mrr_waterfall")
+    reporting_mrr_summary = _stored("reporting_mrr_summary")
+    reporting_account_health_summary = _stored("reporting_account_health_summary")

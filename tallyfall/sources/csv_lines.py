@@ -80,6 +80,10 @@ class CsvLineLoader:
         """A text that changes with every load."""
         return ",".join(f"{table.path}@{table.version()}" for table in self._raw.values())
 
+    def as_sql(self, name: str) -> str | None:
+        """A query for a source's records as loaded so far, if this loader keeps that source."""
+        return self._raw[name].as_sql() if name in self._raw else None
+
     def rejected_lines(self) -> DataFrame:
         """Every line that was set aside, with its source, file, number, text and reason."""
         return self._rejected.read()

@@ -25,6 +25,14 @@ class Folder:
         """Whether a file or folder of this relative name exists."""
         return self._files.exists(self._child(name))
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether any name matches a glob pattern."""
+        return self.last_name(pattern) is not None
+
+    def uri(self, name: str = "") -> str:
+        """The full address of the folder or of a name in it, which holds in any session and working directory."""
+        return self._files.makeQualified(self._child(name)).toString()
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern."""
         found = self._files.globStatus(self._child(pattern))
@@ -68,18 +76,30 @@ class Folder:
 
 
 class Journal:
-    """Numbered JSON entries in a folder, of which the last one counts."""
+    """JSON entries in a folder, numbered from 1 without gaps, of which the last one counts."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
+        self._number, self._text = 0, "{}"
 
     def last(self) -> tuple[int, dict[str, Any]]:
-        """The number and content of the last entry; 0 and nothing for an empty journal."""
-        name = self._folder.last_name("[0-9]*.json")
-        if name is None:
-            return 0, {}
-        return int(name.removesuffix(".json")), json.loads(self._folder.read_text(name))
+        """The number and content of the last entry; 0 and nothing for an empty journal.
+
+        The folder is never listed. From the last entry seen, the search doubles its stride and then halves it.
+        """
+        number, stride = self._number, 1
+        while self._folder.has(_entry_name(number + stride)):
+            number, stride = number + stride, stride * 2
+        while stride := stride // 2:
+            number += stride * self._folder.has(_entry_name(number + stride))
+        if number != self._number:
+            self._text, self._number = self._folder.read_text(_entry_name(number)), number
+        return number, json.loads(self._text)
 
     def add(self, number: int, entry: dict[str, Any]) -> None:
-        """Record an entry under a number that is still free."""
-        self._folder.publish_text(f"{number:010d}.json", json.dumps(entry))
+        """Record an entry under the next number, unless another writer has taken it."""
+        self._folder.publish_text(_entry_name(number), json.dumps(entry))
+
+
+def _entry_name(number: int) -> str:
+    return f"{number:010d}.json"

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyfall.functions.dates import wall_clock
 from tallyfall.sources.folders import Folder
 from tallyfall.sources.schemas import RECORD_COLUMNS, SOURCE_NAMES, STORED_COLUMNS, Columns
+from tallyfall.sources.tables import Table
 
 
 class MissingColumnsError(ValueError):
@@ -28,6 +29,9 @@ class Sources(Protocol):
     def fingerprint(self) -> str:
         """A text that is the same only as long as the data is."""
 
+    def as_sql(self, name: str) -> str | None:
+        """A query that gives a raw table in any session, if there is one."""
+
 
 @dataclass(frozen=True)
 class ParquetSources:
@@ -48,6 +52,11 @@ class ParquetSources:
         count, digest = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").head()
         return f"{count}:{digest}"
 
+    def as_sql(self, name: str) -> str | None:
+        folder, file = Folder(self.spark, self.source_dir), f"{name}.parquet"
+        columns = ", ".join(_typed(STORED_COLUMNS[name]))
+        return f"select {columns} from parquet.`{folder.uri(file)}`" if folder.has(file) else None
+
 
 @dataclass(frozen=True)
 class FrameSources:
@@ -64,6 +73,29 @@ class FrameSources:
         """Never the same twice, since nothing tells whether the data behind a DataFrame has changed."""
         return uuid.uuid4().hex
 
+    def as_sql(self, name: str) -> None:
+        """None, since a DataFrame ends with its session."""
+
+
+@dataclass(frozen=True)
+class OverlaidSources:
+    """Other sources, with some raw tables taken from stored tables instead, such as the merged subscriptions."""
+
+    others: Sources
+    tables: Mapping[str, Table]
+
+    def read(self, name: str) -> DataFrame:
+        if name not in self.tables:
+            return self.others.read(name)
+        return conform(self.tables[name].read(), STORED_COLUMNS[name], name)
+
+    def fingerprint(self) -> str:
+        versions = (f"{table.path}@{table.version()}" for table in self.tables.values())
+        return ",".join([self.others.fingerprint(), *versions])
+
+    def as_sql(self, name: str) -> str | None:
+        return self.tables[name].as_sql() if name in self.tables else self.others.as_sql(name)
+
 
 def conform(frame: DataFrame, columns: Columns, description: str) -> DataFrame:
     """Bring a frame into a declared schema, or fail if it lacks a column.
@@ -75,7 +107,17 @@ def conform(frame: DataFrame, columns: Columns, description: str) -> DataFrame:
     missing = [name for name in columns if name not in found]
     if missing:
         raise MissingColumnsError(f"{description} lacks the declared column(s) {', '.join(missing)}")
-    return frame.selectExpr(*(f"cast({name} as {kind}) as {name}" for name, kind in columns.items()))
+    return frame.selectExpr(*_typed(columns))
+
+
+def new_loads(feed: DataFrame, loaded_through: str | None) -> tuple[DataFrame, str | None]:
+    """The rows loaded after a mark, and the mark to go on from next time.
+
+    A load must be complete before it shows in the feed, since its time is not looked at again.
+    """
+    if loaded_through:
+        feed = feed.where(F.col("loaded_at") > F.lit(loaded_through).cast("timestamp_ntz"))
+    return feed, feed.agg(F.max("loaded_at").cast("string")).head()[0] or loaded_through
 
 
 def split_by_arrival(feed: DataFrame, cutoffs: Sequence[date | datetime]) -> list[DataFrame]:
@@ -85,3 +127,7 @@ def split_by_arrival(feed: DataFrame, cutoffs: Sequence[date | datetime]) -> lis
         batch = feed if since is None else feed.where(F.col("loaded_at") >= wall_clock(since))
         batches.append(batch if until is None else batch.where(F.col("loaded_at") < wall_clock(until)))
     return batches
+
+
+def _typed(columns: Columns) -> list[str]:
+    return [f"cast({name} as {kind}) as {name}" for name, kind in columns.items()]

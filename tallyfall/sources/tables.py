@@ -2,11 +2,11 @@
 
 Overwriting a Parquet folder destroys the old rows before the new ones are safe. Here Spark writes every
 change to a new folder, a *segment*, and a small journal entry then names the segments that make up the
-table. A job that stops half way leaves a folder which no entry names and nobody reads. Nothing is ever
-deleted or rewritten. A table takes one writer at a time.
+table. A job that stops half way leaves a folder which no entry names and nobody reads. No file is ever
+deleted or altered. A table takes one writer at a time.
 
     <table>/journal/0000000002.json
-    <table>/data/segment=v0000000002-9f3a1c/row_action=insert/[report_month=2025-01-01/]part-*.parquet
+    <table>/data/segment=v0000000002-9f3a1c/[report_month=2025-01-01/]part-*.parquet
 """
 
 from collections.abc import Sequence
@@ -15,15 +15,12 @@ from datetime import date
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyfall.functions.joins import fits_broadcast, narrow, screen
 from tallyfall.sources.folders import Folder, Journal
 
-ACTION = "row_action"
-INSERT, UPDATE, DELETE = _ACTIONS = ("insert", "update", "delete")
+_FOLDED_AT_ONCE = 16
 
 
 class TableNotFoundError(LookupError):
@@ -31,43 +28,34 @@ class TableNotFoundError(LookupError):
 
 
 @dataclass
-class _Version:
-    """What one journal entry says."""
+class Version:
+    """What one journal entry says. Each segment comes with the number of writes that it holds."""
 
     number: int = 0
     schema: dict[str, Any] = field(default_factory=dict)
-    segments: dict[str, list[str]] = field(default_factory=dict)
-    rewritten_partitions: dict[str, str | None] = field(default_factory=dict)
+    segments: dict[str, int] = field(default_factory=dict)
+    rewritten: dict[str, str] = field(default_factory=dict)
+    buckets: int | None = None
     notes: dict[str, Any] = field(default_factory=dict)
 
-
-def upsert_action(is_stored: Column) -> Column:
-    """The ``row_action`` of a row that replaces a stored one if there is one."""
-    return F.when(is_stored, UPDATE).otherwise(INSERT)
+    def columns(self) -> StructType:
+        """The stored columns."""
+        return StructType.fromJson(self.schema).toNullable()
 
 
 class Table:
-    """A stored table, optionally partitioned by a date column, sorted within its files and merged by a key.
+    """A stored table, optionally partitioned by a date column and sorted within its files.
 
     Every write takes ``notes``: JSON values, such as how far a load got, that are committed with the rows.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        *,
-        partition_by: str | None = None,
-        sort_by: Sequence[str] = (),
-        key: Sequence[str] = (),
-        max_segments: int = 64,
+        self, spark: SparkSession, path: str, *, partition_by: str | None = None, sort_by: Sequence[str] = ()
     ) -> None:
         self.spark = spark
         self.path = str(path)
         self.partition_by = partition_by
         self.sort_by = list(sort_by)
-        self.key = list(key)
-        self.max_segments = max_segments
         self._data = Folder(spark, f"{path}/data")
         self._journal = Journal(spark, f"{path}/journal")
 
@@ -83,128 +71,95 @@ class Table:
         """The notes that go with the current rows."""
         return self._current().notes
 
-    def read(self, for_keys: DataFrame | None = None) -> DataFrame:
-        """The current rows. Later writes do not change the returned frame.
-
-        With ``for_keys``, rows with other keys may be left out, so that a join to a batch shuffles about
-        as much as the batch instead of the whole table.
-        """
-        version = self._current()
-        if not version.number:
-            raise TableNotFoundError(f"No finished table at {self.path}")
-        rows = self._scan(version, (INSERT, UPDATE))
-        for segment, value in version.rewritten_partitions.items():
-            outdated = (F.col("segment") < segment) & self._in_partition(value)
-            rows = rows.where(~outdated)
-        if for_keys is not None:
-            rows = narrow(rows, for_keys, self.key)
-        if any(action != INSERT for actions in version.segments.values() for action in actions):
-            rows = self._without_superseded(rows, self._scan(version, (UPDATE, DELETE)))
-        return rows.selectExpr(*(f"`{column['name']}`" for column in version.schema["fields"]))
+    def read(self) -> DataFrame:
+        """The current rows. Later writes do not change the returned frame."""
+        version = self._finished()
+        return self._scan(version, list(version.segments))
+
+    def as_sql(self) -> str:
+        """A query for the current rows, from which a lasting view can be made."""
+        version = self._finished()
+        types = {column.name: column.dataType.simpleString() for column in version.columns()}
+        typed = ", ".join(f"cast({name} as {kind}) as {name}" for name, kind in types.items())
+        nothing = ", ".join(f"cast(null as {kind}) as {name}" for name, kind in types.items())
+        parts = []
+        for segment in version.segments:
+            outdated = " or ".join(rows for later, rows in version.rewritten.items() if segment < later) or "false"
+            parts.append(f"select {typed} from parquet.`{self._data.uri(f'segment={segment}')}` where not ({outdated})")
+        return " union all ".join(parts) or f"select {nothing} where false"
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make these rows and notes the whole table."""
-        version = _Version(self.version(), rows.schema.jsonValue())
-        self._write(version, rows)
+        version = Version(self.version())
+        self._add_segment(version, rows)
         self._commit(version, notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add rows."""
-        self.merge(rows.withColumn(ACTION, F.lit(INSERT)), **notes)
-
-    def merge(self, changes: DataFrame, **notes: Any) -> None:
-        """Apply rows that carry a ``row_action``, writing nothing but those rows.
-
-        ``update`` and ``delete`` withdraw all rows stored so far under the same key. ``insert`` and
-        ``update`` add the row itself.
-        """
-        version = self._current()
-        if version.number:
-            self._write(version, changes)
-            self._commit(version, notes)
-        else:
-            self.replace(changes.where(F.col(ACTION) != DELETE).drop(ACTION), **notes)
-
-    def replace_partition(self, value: date | None, rows: DataFrame, **notes: Any) -> None:
-        """Replace one partition by those of ``rows`` that belong in it, leaving the others untouched."""
+        """Add rows. Once they are committed, recent segments are folded together if there are many."""
         version = self._current()
-        version.schema = version.schema or rows.schema.jsonValue()
-        text = value and value.isoformat()
-        segment = self._write(version, rows.where(self._in_partition(text)))
-        version.rewritten_partitions[segment] = text
+        self._add_segment(version, rows)
         self._commit(version, notes)
+        self._fold_recent(version)
 
-    def compact(self) -> None:
-        """Rewrite the current rows as one segment. This happens by itself beyond ``max_segments``."""
-        self.replace(self.read(), **self.notes())
-
-    def parquet_folder(self) -> str | None:
-        """The plain Parquet folder of a table that was last written whole; none if it has no rows."""
-        segments = self._current().segments
-        if len(segments) > 1:
-            raise ValueError(f"{self.path} consists of several segments; compact it first")
-        folders = self._folders(segments, (INSERT,))
-        return folders[0] if folders else None
+    def replace_partitions(self, values: Sequence[date | None], rows: DataFrame, **notes: Any) -> None:
+        """Replace some partitions by those of ``rows`` that belong in them, leaving the others untouched."""
+        version = self._current()
+        literals = (f"date '{value}'" if value else "null" for value in values)
+        inside = " or ".join(f"{self.partition_by} <=> {literal}" for literal in literals) or "false"
+        version.rewritten[self._add_segment(version, rows.where(inside))] = inside
+        self._commit(version, notes)
 
     def unused_folders(self) -> list[str]:
         """Segments of older versions and of stopped writes, for a retention job to dispose of."""
         in_use = {f"segment={segment}" for segment in self._current().segments}
         return [f"{self._data.path}/{name}" for name in self._data.names("segment=*") if name not in in_use]
 
-    def _current(self) -> _Version:
-        _, entry = self._journal.last()
-        return _Version(**entry)
-
-    def _in_partition(self, value: str | None) -> Column:
-        return F.col(self.partition_by).eqNullSafe(F.lit(value).cast("date"))
-
-    def _folders(self, segments: dict[str, list[str]], wanted: Sequence[str]) -> list[str]:
-        return [
-            f"{self._data.path}/segment={segment}/{ACTION}={action}"
-            for segment, actions in segments.items()
-            for action in actions
-            if action in wanted
-        ]
-
-    def _scan(self, version: _Version, actions: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(version.schema).add("segment", "string")
-        reader = self.spark.read.schema(schema)
-        folders = self._folders(version.segments, actions)
-        return reader.option("basePath", self._data.path).parquet(*folders) if folders else reader.parquet()
-
-    def _without_superseded(self, rows: DataFrame, withdrawals: DataFrame) -> DataFrame:
-        if not self.key:
-            raise ValueError(f"{self.path} holds merged changes; open it with its key")
-        withdrawn = withdrawals.selectExpr(*(f"{name} as _withdrawn_{name}" for name in (*self.key, "segment")))
-        same_key = (f"{name} <=> _withdrawn_{name}" for name in self.key)
-        is_superseded = F.expr(" and ".join([*same_key, "segment < _withdrawn_segment"]))
-        if fits_broadcast(withdrawn):
-            return rows.join(withdrawn, is_superseded, "left_anti")
-        suspect, untouched = screen(rows, withdrawals, self.key)
-        return untouched.union(suspect.join(withdrawn, is_superseded, "left_anti"))
-
-    def _write(self, version: _Version, rows: DataFrame) -> str:
-        """Add a segment to a version. Rows without a ``row_action`` are inserts and need no sorting by it."""
-        segment = f"v{version.number + 1:010d}-{uuid4().hex[:8]}"
-        schema = StructType.fromJson(version.schema).toNullable()
-        if ACTION in rows.columns:
-            rows, folder, layout = rows.to(schema.add(ACTION, "string")), f"segment={segment}", [ACTION]
-        else:
-            rows, folder, layout = rows.to(schema), f"segment={segment}/{ACTION}={INSERT}", []
-        if self.partition_by:
+    def _current(self) -> Version:
+        return Version(**self._journal.last()[1])
+
+    def _finished(self) -> Version:
+        version = self._current()
+        if not version.number:
+            raise TableNotFoundError(f"No finished table at {self.path}")
+        return version
+
+    def _scan(self, version: Version, segments: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(version.columns().add("segment", "string"))
+        folders = [f"{self._data.path}/segment={segment}" for segment in segments]
+        rows = reader.option("basePath", self._data.path).parquet(*folders) if folders else reader.parquet()
+        for segment, outdated in version.rewritten.items():
+            rows = rows.where(f"segment >= '{segment}' or not ({outdated})")
+        return rows.selectExpr(*(f"`{name}`" for name in version.columns().names))
+
+    def _write(self, version: Version, segment: str, rows: DataFrame) -> None:
+        layout = [self.partition_by] if self.partition_by else []
+        if layout:
             # Rebalancing gathers each partition into few files and still splits an oversized one.
-            rows = rows.hint("rebalance", self.partition_by)
-            layout.append(self.partition_by)
+            rows = rows.hint("rebalance", *layout)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*layout, *self.sort_by)
-        rows.write.parquet(f"{self._data.path}/{folder}", partitionBy=layout)
-        if actions := [a for a in _ACTIONS if self._data.last_name(f"segment={segment}/{ACTION}={a}/[^_]*")]:
-            version.segments[segment] = actions
+        rows.write.parquet(f"{self._data.path}/segment={segment}", partitionBy=layout)
+
+    def _add_segment(self, version: Version, rows: DataFrame, writes: int = 1) -> str:
+        version.schema = version.schema or rows.schema.jsonValue()
+        segment = f"v{version.number + 1:010d}-{uuid4().hex[:8]}"
+        self._write(version, segment, rows.to(version.columns()))
+        if self._data.has_match(f"segment={segment}/[^_]*"):
+            version.segments[segment] = writes
         return segment
 
-    def _commit(self, version: _Version, notes: dict[str, Any]) -> None:
+    def _commit(self, version: Version, notes: dict[str, Any]) -> None:
         version.number += 1
         version.notes.update(notes)
         self._journal.add(version.number, asdict(version))
-        if len(version.segments) > self.max_segments:
-            self.compact()
+
+    def _fold_recent(self, version: Version) -> None:
+        """Copy sixteen segments of like age into one, and so on upwards. The first segment is never among them.
+
+        So segments stay few, while a row is copied only once for every sixteenfold growth in writes.
+        """
+        recent = list(version.segments)[1:][-_FOLDED_AT_ONCE:]
+        if len(recent) == _FOLDED_AT_ONCE and version.segments[recent[0]] <= version.segments[recent[-1]]:
+            self._add_segment(version, self._scan(version, recent), sum(map(version.segments.pop, recent)))
+            self._commit(version, {})
+            self._fold_recent(version)

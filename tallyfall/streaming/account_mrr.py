@@ -7,9 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyfall.functions.frames import union_all
 from tallyfall.functions.numbers import MONEY
 from tallyfall.incremental.subscriptions import SubscriptionState
+from tallyfall.incremental.totals import RunningTotals
 from tallyfall.operators.staging import is_active
 from tallyfall.streaming.jobs import MergingJob
-from tallyfall.streaming.stores import RunningTotals
 
 
 class LiveAccountMrr(MergingJob):
@@ -25,7 +25,7 @@ class LiveAccountMrr(MergingJob):
         super().__init__(spark, landing_dir, root)
         self.subscriptions = subscriptions
         self.state = SubscriptionState(spark, f"{root}/subscriptions")
-        self.accounts = RunningTotals(spark, f"{root}/accounts", ["account_id"], derive=_in_money)
+        self.accounts = RunningTotals(spark, f"{root}/accounts", ["account_id"], present="active_subscriptions > 0")
 
     def writer(self, streams: dict[str, DataFrame]) -> DataStreamWriter:
         self.state.initialize(self.subscriptions)
@@ -41,10 +41,10 @@ class LiveAccountMrr(MergingJob):
         return self.accounts.read()
 
     def _update_totals(self) -> None:
-        """Add the state's last revision, unless done. Running at each start too keeps it at most one behind."""
+        """Add the revisions of the state that the totals have not seen."""
         changed = self.state.changed_after(self.accounts.table.notes().get("batch_id", 0))
         changes = union_all([_contributions(changed, 1), _contributions(changed.select("replaces.*"), -1)])
-        self.accounts.add(changes, self.state.revision(), drop_if=F.col("active_subscriptions") == 0)
+        self.accounts.add(changes, self.state.revision(), _in_money)
 
 
 def _contributions(states: DataFrame, sign: int) -> DataFrame:

@@ -23,6 +23,7 @@ def backfill(job: StreamJob, sources: Sources, batches: int = 3) -> DataFrame:
 
     The rows are cut into ``batches`` equal spans of ``loaded_at``. The job starts from its checkpoint for each
     span and stops again, just as it would on a schedule. A stopped backfill can simply be run again.
+    A load must be complete before it shows in a raw table, since its time is not looked at again.
     """
     feeds = [_Feed(sources.read(name), Folder(job.spark, f"{job.landing_dir}/{name}")) for name in job.feeds]
     arrivals = union_all(feed.undelivered().select("loaded_at") for feed in feeds)

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfall.functions.frames import union_all
-from tallyfall.functions.joins import lookup, narrow
+from tallyfall.functions.joins import lookup
+from tallyfall.incremental.totals import has_batch
 from tallyfall.operators.revenue import dated_cancellations
 from tallyfall.operators.support import tickets_before
-from tallyfall.sources.tables import ACTION, INSERT, UPDATE, Table
+from tallyfall.sources.keyed_logs import KeyedLog
 from tallyfall.streaming.jobs import MergingJob
-from tallyfall.streaming.stores import TicketLog, earliest_day, has_batch
+from tallyfall.streaming.stores import TicketLog, earliest_day
 
 _CHURN_DAY = ["account_id", "churn_date"]
 _TICKET_COLUMNS = ("ticket_id", "account_id", "submitted_at", "satisfaction_score", "escalation_flag")
@@ -28,13 +29,13 @@ class TicketsBeforeChurn(MergingJob):
         super().__init__(spark, landing_dir, root)
         self.lookback_days = lookback_days
         self.tickets = TicketLog(spark, f"{root}/tickets")
-        self.events = Table(spark, f"{root}/events", key=["churn_event_id"])
+        self.events = KeyedLog(spark, f"{root}/events", ["churn_event_id"])
 
     def apply(self, batch: dict[str, DataFrame], batch_id: int) -> None:
         events = dated_cancellations(batch["churn_events"]).select("churn_event_id", *_CHURN_DAY).distinct()
         new_tickets = self.tickets.record(batch["support_tickets"].select(*_TICKET_COLUMNS), batch_id)
         if not has_batch(self.events, batch_id):
-            self.events.merge(self._changes(events, new_tickets), batch_id=batch_id)
+            self.events.append(self._changes(events, new_tickets), batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """The enriched events."""
@@ -45,8 +46,8 @@ class TicketsBeforeChurn(MergingJob):
             return self._enriched(events, new_tickets)
         days = union_all([events, new_tickets.selectExpr("date(submitted_at) as churn_date")])
         oldest = earliest_day(days, "churn_date")
-        stored = self.events.read().where(F.col("churn_date") >= oldest)
-        logged = narrow(self.tickets.since(F.date_sub(oldest, self.lookback_days)), events, ["account_id"])
+        stored = self.events.read(among=F.col("churn_date") >= oldest)
+        logged = self.tickets.since(F.date_sub(oldest, self.lookback_days))
         new_events = events.join(stored, "churn_event_id", "left_anti")
         return union_all([self._enriched(new_events, logged), self._revised(stored, new_tickets)])
 
@@ -54,7 +55,7 @@ class TicketsBeforeChurn(MergingJob):
         totals = tickets_before(new_events, all_tickets, self.lookback_days)
         enriched = lookup(new_events, totals, _CHURN_DAY, spread_by="churn_event_id")
         filled = enriched.fillna(0, ["ticket_count", "escalation_count"])
-        return filled.select("churn_event_id", *totals.columns, F.lit(INSERT).alias(ACTION))
+        return filled.select("churn_event_id", *totals.columns)
 
     def _revised(self, stored: DataFrame, new_tickets: DataFrame) -> DataFrame:
         totals = tickets_before(stored, new_tickets, self.lookback_days)
@@ -66,5 +67,4 @@ class TicketsBeforeChurn(MergingJob):
             "escalation_count + added.escalation_count as escalation_count",
             "least(lowest_satisfaction, added.lowest_satisfaction) as lowest_satisfaction",
             "greatest(last_submitted_at, added.last_submitted_at) as last_submitted_at",
-            f"'{UPDATE}' as {ACTION}",
         )

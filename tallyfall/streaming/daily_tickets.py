@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfall.functions.frames import or_unknown
+from tallyfall.incremental.totals import RunningTotals, has_batch
 from tallyfall.operators.health import is_low_rating
 from tallyfall.sources.tables import Table
 from tallyfall.streaming.jobs import MergingJob
-from tallyfall.streaming.stores import RunningTotals, TicketLog, has_batch
+from tallyfall.streaming.stores import TicketLog
 
 
 class DailyTickets(MergingJob):

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from tallyfall.functions.dates import month_of
 from tallyfall.functions.frames import union_all
 from tallyfall.functions.numbers import rounded_mean
+from tallyfall.incremental.scorecard import HAS_SIGNALS, usage_changes
+from tallyfall.incremental.totals import RunningTotals
 from tallyfall.incremental.usage import IncrementalUsageFact
 from tallyfall.operators.health import score_health
 from tallyfall.operators.revenue import ACCOUNT_MONTH
 from tallyfall.streaming.jobs import MergingJob
-from tallyfall.streaming.stores import RunningTotals, TicketLog
+from tallyfall.streaming.stores import TicketLog
 
 
 class LiveScorecard(MergingJob):
@@ -26,15 +28,15 @@ class LiveScorecard(MergingJob):
         self.subscriptions = subscriptions
         self.usage = IncrementalUsageFact(spark, f"{root}/usage")
         self.tickets = TicketLog(spark, f"{root}/tickets")
-        self.scorecard = RunningTotals(spark, f"{root}/scorecard", ACCOUNT_MONTH, derive=_scored)
+        self.scorecard = RunningTotals(spark, f"{root}/scorecard", ACCOUNT_MONTH, present=HAS_SIGNALS)
 
     def apply(self, batch: dict[str, DataFrame], batch_id: int) -> None:
         self.usage.merge(batch["feature_usage"], self.subscriptions, batch_id)
-        usage, ticket_rows = self.usage.last_batch(), batch["support_tickets"]
+        usage = self.usage.changed_after(self.scorecard.table.notes().get("usage", 0))
+        ticket_rows = batch["support_tickets"]
         new_tickets = self.tickets.record(ticket_rows.select("ticket_id", "account_id", "submitted_at"), batch_id)
         changes = [
-            _usage_changes(usage, 1),
-            _usage_changes(usage.select("replaces.*"), -1),
+            usage_changes(usage).drop("beta_feature_events", "usage_seconds"),
             _ticket_changes(new_tickets, "1 as support_tickets_count"),
             _ticket_changes(
                 ticket_rows,
@@ -43,24 +45,14 @@ class LiveScorecard(MergingJob):
                 "int(satisfaction_score is not null) as rating_count",
             ),
         ]
-        is_idle = F.expr("feature_events = 0 and support_tickets_count = 0")
-        self.scorecard.add(union_all(changes).where("account_id is not null"), batch_id, drop_if=is_idle)
+        of_accounts = union_all(changes).where("account_id is not null")
+        self.scorecard.add(of_accounts, batch_id, _scored, usage=self.usage.table.version())
 
     def read(self) -> DataFrame:
         """One row per account and month with any usage or ticket."""
         return self.scorecard.read().drop("rating_total", "rating_count", "avg_satisfaction_score")
 
 
-def _usage_changes(usage: DataFrame, sign: int) -> DataFrame:
-    return usage.select(
-        "account_id",
-        month_of("usage_date").alias("report_month"),
-        F.lit(sign).alias("feature_events"),
-        (F.col("usage_count").cast("bigint") * sign).alias("total_usage_count"),
-        (F.col("error_count").cast("bigint") * sign).alias("total_error_count"),
-    )
-
-
 def _ticket_changes(tickets: DataFrame, *measures: str) -> DataFrame:
     return tickets.select("account_id", month_of("submitted_at").alias("report_month"), *map(F.expr, measures))
 

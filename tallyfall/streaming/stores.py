@@ -1,19 +1,9 @@
-"""Tables in which streaming jobs keep their memory."""
-
-from collections.abc import Callable, Sequence
+"""The log from which streaming jobs know the tickets that they have seen."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfall.functions.joins import narrow
-from tallyfall.functions.numbers import or_zero
-from tallyfall.sources.tables import ACTION, DELETE, Table, upsert_action
-
-
-def has_batch(table: Table, batch_id: int) -> bool:
-    """Whether the table already took this micro-batch, before a stop."""
-    last = table.notes().get("batch_id")
-    return last is not None and last >= batch_id
+from tallyfall.sources.keyed_logs import KeyedLog
 
 
 def earliest_day(rows: DataFrame, column: str) -> Column:
@@ -21,61 +11,20 @@ def earliest_day(rows: DataFrame, column: str) -> Column:
     return F.lit(rows.agg(F.min(column).cast("date").cast("string")).head()[0]).cast("date")
 
 
-class RunningTotals:
-    """Sums per key that take signed changes, each micro-batch exactly once.
-
-    ``derive`` adds columns that follow from the sums.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str],
-        derive: Callable[[DataFrame], DataFrame] = lambda totals: totals,
-    ) -> None:
-        self.table = Table(spark, path, key=key)
-        self.derive = derive
-
-    def add(self, changes: DataFrame, batch_id: int, drop_if: Column | None = None) -> None:
-        """Add all other columns of ``changes`` to the sums of their keys, and remove keys that meet ``drop_if``."""
-        if has_batch(self.table, batch_id):
-            return
-        key = self.table.key
-        measures = [column for column in changes.columns if column not in key]
-        net = changes.groupBy(*key).agg(*(or_zero(F.sum(name)).alias(name) for name in measures))
-        before = self.table.read(for_keys=changes) if self.table.exists() else net.limit(0)
-        stored = before.select(F.struct(*key, *measures).alias("stored"))
-        action = upsert_action(F.isnotnull("stored"))
-        totals = (
-            net.join(stored, [F.col(name).eqNullSafe(F.col(f"stored.{name}")) for name in key], "left")
-            .withColumns({name: F.expr(f"{name} + coalesce(stored.{name}, 0)") for name in measures})
-            .withColumn(ACTION, action if drop_if is None else F.when(drop_if, DELETE).otherwise(action))
-            .drop("stored")
-        )
-        self.table.merge(self.derive(totals), batch_id=batch_id)
-
-    def read(self) -> DataFrame:
-        """The current sums."""
-        return self.table.read()
-
-
 class TicketLog:
     """Every ticket seen so far, once, with the micro-batch that first brought it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, path)
+        self.table = KeyedLog(spark, path, ["ticket_id"])
 
     def record(self, tickets: DataFrame, batch_id: int) -> DataFrame:
         """Log the tickets of a batch that are new, and return them; the same ones if the batch is repeated."""
         unseen = tickets.dropDuplicates(["ticket_id"])
         if self.table.exists():
-            # A repeat has the submission time of its original.
-            recent = self.since(earliest_day(tickets, "submitted_at"))
-            unseen = unseen.join(narrow(recent, tickets, ["ticket_id"]), "ticket_id", "left_anti")
+            unseen = unseen.join(self.table.entries(for_keys=tickets), "ticket_id", "left_anti")
         self.table.append(unseen.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        return self.table.read().where(F.col("batch_id") == batch_id).drop("batch_id")
+        return self.table.entries().where(F.col("batch_id") == batch_id).select(*tickets.columns)
 
     def since(self, day: Column) -> DataFrame:
         """The logged tickets submitted on or after a day."""
-        return self.table.read().where(F.col("submitted_at") >= day.cast("timestamp_ntz"))
+        return self.table.entries().where(F.col("submitted_at") >= day.cast("timestamp_ntz"))

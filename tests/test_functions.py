@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tallyfall.functions.dates import month_start
 from tallyfall.functions.frames import literal_frame, repeat_rows
 from tallyfall.functions.intervals import cut_into_blocks, each_day, step_levels
-from tallyfall.functions.joins import lookup, screen
+from tallyfall.functions.joins import lookup
 from tallyfall.functions.medians import histogram, histogram_median
 from tallyfall.functions.numbers import Ratio, minutes, rounded_ratio, with_rounded_sum
+from tallyfall.functions.ranks import with_rank
 from tests.builders import assert_same_rows, values
 
 
@@ -108,9 +109,18 @@ def test_lookup_spreads_a_key_that_holds_a_third_of_the_rows(spark, hot_key, hot
     assert max(values(per_task, "count")) < 0.1 * 90_000
 
 
-@pytest.mark.parametrize("wanted, most_passing", [(2_000, 2_400), (300_000, 400_000)])
-def test_screening_loses_no_match_even_when_the_filter_is_full(spark, wanted, most_passing):
-    rows = spark.range(400_000).selectExpr("nullif(id, 0) as key")
-    passing, rest = screen(rows, rows.where(f"key is null or key < {wanted}"), ["key"])
-    assert passing.where(f"key is null or key < {wanted}").count() == wanted
-    assert 400_000 - rest.count() == passing.count() <= most_passing
+def test_ranks_run_on_across_ranges(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    ranked = with_rank(session.range(900).selectExpr("id", "id % 3 as team"), "place", "team", F.desc("id"))
+    assert values(ranked, "id", "place") == [(number, 300 - number // 3) for number in range(900)]
+
+
+def test_a_sum_beyond_exact_arithmetic_is_rounded_only_if_it_is_clear(spark):
+    def total(numerator):
+        parts = [Ratio(F.lit(numerator), F.lit(10**18)), *[Ratio(F.lit(-1), F.lit(9 * 10**18))] * 2]
+        return values(with_rounded_sum(spark.range(1), "total", parts), "total")
+
+    assert total(26 * 10**17) == [0.03]
+    with pytest.raises(Exception, match="too close to a half"):
+        total(25 * 10**17)

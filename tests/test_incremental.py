@@ -83,9 +83,8 @@ def test_a_spine_refresh_writes_only_what_changed(spark, tmp_path):
     spine.refresh(shortened, date(2024, 4, 15))
 
     assert values(spine.read().groupBy("subscription_id").count()) == [("ended", 12), ("open", 52), ("s", 1)]
-    rewritten = spine.read().inputFiles()
-    added = spark.read.parquet(*(name for name in rewritten if "segment=v0000000002" in name and "=insert" in name))
-    assert values(added, "subscription_id") == ["open", "s"]
+    added = spark.read.parquet(*(name for name in spine.read().inputFiles() if "segment=v0000000002" in name))
+    assert values(added.where("report_month is not null"), "subscription_id") == ["open", "s"]
 
 
 def test_a_stopped_usage_load_resumes_where_the_table_says(spark, tmp_path):

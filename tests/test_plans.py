@@ -1,10 +1,13 @@
 """What the physical plans must look like for the large tables."""
 
 import re
+from datetime import date
 
 import pytest
 
+from tallyfall.queries import changes, quality, streams, warehouse
 from tallyfall.queries.defaults import open_models
+from tests.plans import plan_text, recording_writes, shuffled_scans
 
 
 @pytest.fixture
@@ -42,3 +45,39 @@ def test_usage_is_deduplicated_before_its_only_shuffle_too(plan_of):
 
 def test_the_busy_subscription_is_salted_when_subscriptions_are_too_many_to_broadcast(plan_of):
     assert re.search(r"hashpartitioning\(subscription_id#\d+, _salt", plan_of("fct_feature_usage"))
+
+
+def test_the_summary_scans_subscriptions_twice(shuffling_spark, messy_dir):
+    summary = open_models(shuffling_spark, messy_dir).reporting_mrr_summary
+    summary.collect()
+    final = plan_text(summary).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[[^]]*start_date", final)) == 2
+
+
+@pytest.mark.parametrize("query", [warehouse.build_all_models, quality.quarantine_bad_rows])
+def test_usage_is_deduplicated_once(shuffling_spark, messy_dir, query):
+    with recording_writes(shuffling_spark) as written:
+        query(shuffling_spark, messy_dir)
+    assert len([target for target, plan in written if "WindowGroupLimit [usage_id" in plan]) == 1
+
+
+@pytest.mark.parametrize(
+    "query", [changes.merge_subscriptions, changes.incremental_usage_fact, streams.stream_health_scorecard]
+)
+def test_a_batch_is_matched_by_one_scan_and_no_shuffle_of_the_stored_side(shuffling_spark, messy_dir, query):
+    with recording_writes() as written:
+        query(shuffling_spark, messy_dir)
+    merges = [(target, plan) for target, plan in written if f"FileScan parquet {target}" in plan]
+    assert len(merges) >= 2
+    for target, plan in merges:
+        assert plan.count(f"FileScan parquet {target}") == 1
+        assert target not in shuffled_scans(plan)
+
+
+def test_recording_one_day_reads_only_its_loads(shuffling_spark, messy_dir, tmp_path):
+    day = date(2025, 7, 1)
+    quality.quality_history(shuffling_spark, messy_dir, output_dir=str(tmp_path), last_day=date(2025, 6, 30))
+    with recording_writes(shuffling_spark) as written:
+        quality.quality_history(shuffling_spark, messy_dir, output_dir=str(tmp_path), first_day=day, last_day=day)
+    scans = [scan for _, plan in written for scan in re.findall(r"FileScan parquet \[[^]]*loaded_at.*", plan)]
+    assert scans and all(re.search(r"loaded_at#\d+ >=? 2025-0[67]", scan) for scan in scans)

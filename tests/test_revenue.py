@@ -6,7 +6,6 @@ import pytest
 from tallyfall.functions.frames import literal_frame
 from tallyfall.operators.chains import subscription_chains
 from tallyfall.operators.checks import WaterfallBalances
-from tallyfall.operators.spine import month_calendar, monthly_spine, paid_terms
 from tests import example
 from tests.builders import churn, frame, models_of, subscription, values
 
@@ -74,13 +73,6 @@ def test_the_spine_has_no_limit_on_its_length(spark):
     assert models_of(spark, example.AS_OF, subscriptions=terms).monthly_subscription_spine.count() == 600
 
 
-def test_the_calendar_can_be_ended_on_request(spark):
-    terms = [subscription("first", "a", "2024-01-31"), subscription("forever", "a", "2024-03-01", "9999-12-31")]
-    subscriptions = frame(spark, "subscriptions", terms)
-    assert values(month_calendar(subscriptions, example.AS_OF, max_months=4), "month_index") == [0, 1, 2, 3]
-    assert monthly_spine(paid_terms(subscriptions, example.AS_OF, max_months=4)).count() == 4 + 2
-
-
 def test_open_subscriptions_stop_after_the_reporting_month_while_dated_ones_run_on(spark):
     terms = [subscription("open", "a", "2024-06-01"), subscription("dated", "b", "2024-06-01", "2024-09-15", 5)]
     models = models_of(spark, example.AS_OF, subscriptions=terms)

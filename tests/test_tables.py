@@ -1,14 +1,17 @@
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallyfall.functions.frames import literal_frame
-from tallyfall.sources.folders import ConcurrentWriteError, Journal
+from tallyfall.sources.folders import ConcurrentWriteError, Folder, Journal
+from tallyfall.sources.keyed_logs import KeyedLog
 from tallyfall.sources.scratch import materialize, scratch_folder
-from tallyfall.sources.tables import ACTION, DELETE, INSERT, UPDATE, Table, TableNotFoundError
+from tallyfall.sources.tables import Table, TableNotFoundError
 from tests.builders import values
 from tests.faults import stop_before_commit_of
 
@@ -19,10 +22,6 @@ def pairs(spark, *rows):
     return literal_frame(spark, rows, "id string, amount int")
 
 
-def changes(spark, *rows):
-    return literal_frame(spark, rows, f"id string, amount int, {ACTION} string")
-
-
 def dated(spark, *rows):
     return literal_frame(spark, rows, "month date, amount int")
 
@@ -53,15 +52,37 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced_from_it(spark, t
     assert len(table.unused_folders()) == 1
 
 
-@pytest.mark.parametrize("max_segments", [2, 64])
-def test_merges_insert_update_and_delete_by_key(spark, tmp_path, max_segments):
-    table = Table(spark, tmp_path, key=["id"], max_segments=max_segments)
-    table.replace(pairs(spark, ("a", 1), ("b", 2), ("c", 3), (None, 4)))
-    table.merge(changes(spark, ("a", 10, UPDATE), ("b", None, DELETE), ("d", 5, INSERT), (None, 40, UPDATE)))
-    table.merge(changes(spark, ("a", 100, UPDATE), ("b", 20, INSERT)), load=3)
-    table.merge(changes(spark))
-    assert values(table.read()) == [("a", 100), ("b", 20), ("c", 3), ("d", 5), (None, 40)]
-    assert table.notes() == {"load": 3}
+def test_the_newest_row_of_a_key_counts_also_in_sql_and_in_a_copy(spark, tmp_path):
+    def opened(name):
+        return KeyedLog(spark, tmp_path / name, ["id"], present="amount is not null")
+
+    log = opened("a log")
+    log.append(pairs(spark, ("a", 1), ("b", 2), ("c", 3), ("e", 6), (None, 4)))
+    log.append(pairs(spark, ("a", 10), ("b", None), ("d", 5), ("e", None), (None, 40)))
+    with stop_before_commit_of("a log"):
+        log.append(pairs(spark, ("c", 999)))
+    log.append(pairs(spark, ("a", 100), ("b", 20)), load=3)
+    log.append(pairs(spark))
+    shutil.copytree(tmp_path / "a log", tmp_path / "copy")
+    for rows in (log.read(), spark.sql(log.as_sql()), opened("copy").read()):
+        assert values(rows) == [("a", 100), ("b", 20), ("c", 3), ("d", 5), (None, 40)]
+    assert values(log.read(for_keys=pairs(spark, ("a", 0), ("e", 0), (None, 0)))) == [("a", 100), (None, 40)]
+    assert log.notes() == {"load": 3}
+
+
+def test_a_hundred_small_batches_leave_the_base_untouched_and_few_segments(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    log = KeyedLog(session, tmp_path, ["id"])
+    log.append(session.range(10_000).selectExpr("id", "0 as amount"))
+    base = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
+    for number in range(100):
+        log.append(literal_frame(session, [(number % 60, number)], "id bigint, amount int"))
+
+    assert log.read().selectExpr("count(*)", "sum(amount)").head() == (10_000, sum(range(40, 100)))
+    assert base == {path: path.stat().st_mtime_ns for path in base}
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) <= 10_000 + 2 * 100
+    assert len(list(tmp_path.glob("data/segment=*"))) - len(log.unused_folders()) == 1 + 6 + 4
 
 
 def test_one_partition_is_rewritten_without_touching_the_others(spark, tmp_path):
@@ -69,10 +90,10 @@ def test_one_partition_is_rewritten_without_touching_the_others(spark, tmp_path)
     table.replace(dated(spark, (JANUARY, 1), (FEBRUARY, 2), (None, 3)))
     files = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
 
-    table.replace_partition(FEBRUARY, dated(spark, (FEBRUARY, 20), (JANUARY, 99)))
+    table.replace_partitions([FEBRUARY], dated(spark, (FEBRUARY, 20), (JANUARY, 99)))
     assert values(table.read(), "amount") == [1, 3, 20]
-    table.replace_partition(None, dated(spark))
-    assert values(table.read(), "amount") == [1, 20]
+    table.replace_partitions([None], dated(spark))
+    assert values(table.read(), "amount") == values(spark.sql(table.as_sql()), "amount") == [1, 20]
     assert files == {path: path.stat().st_mtime_ns for path in files}
 
 
@@ -92,6 +113,15 @@ def test_a_journal_entry_is_never_overwritten(spark, tmp_path):
     assert journal.last() == (1, {"writer": "first"})
 
 
+def test_the_last_journal_entry_is_found_without_a_listing(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Folder, "last_name")
+    monkeypatch.delattr(Folder, "names")
+    follower = Journal(spark, str(tmp_path))
+    for number in range(1, 20):
+        follower.add(number, {"entry": number})
+        assert Journal(spark, str(tmp_path)).last() == follower.last() == (number, {"entry": number})
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     assert all(name.startswith(shared) for name in materialize(spark.range(3), "numbers").inputFiles())
