@@ -3,14 +3,17 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfall.learning.scoring import score_months
 from tallyfall.plans.build import build
 from tallyfall.plans.catalog import MODELS, STAGING_MODELS
-from tallyfall.plans.quality import check_models
+from tallyfall.plans.quality import QualityReport, check_models
+from tallyfall.plans.refresh import RefreshedWarehouse, open_warehouse
+from tallyfall.plans.review import ANALYSES, run_review
 from tallyfall.plans.warehouse import Warehouse
 from tallyfall.queries.defaults import open_models
 from tallyfall.queries.listing import all_queries
@@ -47,28 +50,44 @@ def _build(options: argparse.Namespace) -> int:
     return 0 if report.succeeded else 1
 
 
+def _refresh(options: argparse.Namespace) -> int:
+    spark = _session()
+    warehouse = RefreshedWarehouse(spark, options.warehouse_dir)
+    _print_checks(warehouse.refresh(ParquetSources(spark, options.source_dir), options.as_of, options.loaded_before))
+    return 0
+
+
 def _test(options: argparse.Namespace) -> int:
     spark = _session()
     models = open_models(spark, options.source_dir)
-    report = check_models(spark, Warehouse(spark, options.warehouse_dir).attach(models))
-    for result in report.failed:
-        print("FAILED ", result)
-    print(f"{len(report.results) - len(report.failed)} of {len(report.results)} checks passed")
+    report = check_models(spark, open_warehouse(spark, options.warehouse_dir).attach(models))
+    _print_checks(report)
     return 0 if report.passed else 1
 
 
 def _sql(options: argparse.Namespace) -> int:
     spark = _session()
-    models, warehouse = open_models(spark, options.source_dir), Warehouse(spark, options.warehouse_dir)
+    models = open_models(spark, options.source_dir)
     for spec in STAGING_MODELS:
-        warehouse.publish(spec.name, models.get(spec.name))
-    warehouse.register()
+        models.get(spec.name).createOrReplaceTempView(spec.name)
+    open_warehouse(spark, options.warehouse_dir).register()
     return _deliver(spark.sql(options.statement), options)
 
 
+def _review(options: argparse.Namespace) -> int:
+    warehouse = open_warehouse(_session(), options.warehouse_dir)
+    return _deliver(run_review(warehouse, options.output_dir, options.select), options)
+
+
+def _score(options: argparse.Namespace) -> int:
+    warehouse = open_warehouse(_session(), options.warehouse_dir)
+    months = options.months or [options.as_of]
+    return _deliver(score_months(options.model_dir, warehouse, options.as_of, months, options.output_dir), options)
+
+
 def _run(options: argparse.Namespace) -> int:
     query = all_queries()[options.query]
-    given = {name: value for name in ("as_of", "output_dir") if (value := getattr(options, name))}
+    given = {name: value for name in ("as_of", "output_dir", "warehouse_dir") if (value := getattr(options, name))}
     try:
         inspect.signature(query).bind(None, options.source_dir, **given)
     except TypeError as mismatch:
@@ -76,6 +95,12 @@ def _run(options: argparse.Namespace) -> int:
     return _deliver(query(_session(), options.source_dir, **given), options)
 
 
+def _print_checks(report: QualityReport) -> None:
+    for result in report.failed:
+        print("FAILED ", result)
+    print(f"{len(report.results) - len(report.failed)} of {len(report.results)} checks passed")
+
+
 def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
     if options.save:
         result.write.parquet(options.save)
@@ -91,28 +116,42 @@ def _session() -> SparkSession:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyfall", description="Subscription analytics on Spark.")
     commands = parser.add_subparsers(required=True)
-    listing = commands.add_parser("list", help="name and describe the queries")
-    building = commands.add_parser("build", help="build and check the warehouse")
-    testing = commands.add_parser("test", help="check a built warehouse without changing it")
-    asking = commands.add_parser("sql", help="run SQL on a built warehouse")
-    running = commands.add_parser("run", help="run one query")
-    for command, handler in {listing: _list, building: _build, testing: _test, asking: _sql, running: _run}.items():
-        command.set_defaults(command=handler)
+
+    def command(name: str, handler: Callable[[argparse.Namespace], int], purpose: str) -> argparse.ArgumentParser:
+        own = commands.add_parser(name, help=purpose)
+        own.set_defaults(command=handler)
+        return own
+
+    command("list", _list, "name and describe the queries")
+    building = command("build", _build, "build and check the warehouse")
+    refreshing = command("refresh", _refresh, "carry newly loaded rows through the warehouse")
+    testing = command("test", _test, "check a built warehouse without changing it")
+    asking = command("sql", _sql, "run SQL on a built warehouse")
+    reviewing = command("review", _review, "store the churn analyses of a built warehouse")
+    scoring = command("score", _score, "rank accounts by churn risk with a stored model")
+    running = command("run", _run, "run one query")
 
     running.add_argument("query", choices=all_queries(), metavar="query")
-    for command in (building, testing, asking, running):
-        command.add_argument("source_dir", help="folder of the raw Parquet tables")
-    for command in (building, testing, asking):
-        command.add_argument("warehouse_dir", help="folder of the built tables")
+    scoring.add_argument("model_dir", help="folder of the stored churn model")
+    for own in (building, refreshing, testing, asking, running):
+        own.add_argument("source_dir", help="folder of the raw Parquet tables")
+    for own in (building, refreshing, testing, asking, reviewing, scoring):
+        own.add_argument("warehouse_dir", help="folder of the built tables")
+    for own in (reviewing, scoring):
+        own.add_argument("output_dir", help="where the results are kept")
     asking.add_argument("statement")
 
-    building.add_argument("--as-of", type=date.fromisoformat, required=True, help="the reporting date")
+    for own in (building, refreshing, scoring, running):
+        own.add_argument("--as-of", type=date.fromisoformat, required=own is not running, help="the reporting date")
     building.add_argument("--select", nargs="+", choices=MODELS, default=MODELS, metavar="MODEL")
     building.add_argument("--max-failure-pct", type=float, help="skip what follows a model that fails more often")
     building.add_argument("--resume", action="store_true", help="keep tables built from the same inputs")
-    running.add_argument("--as-of", type=date.fromisoformat, help="the reporting date")
+    refreshing.add_argument("--loaded-before", type=date.fromisoformat, help="leave later loads to the next refresh")
+    reviewing.add_argument("--select", nargs="+", choices=ANALYSES, default=ANALYSES, metavar="ANALYSIS")
+    scoring.add_argument("--months", nargs="+", type=date.fromisoformat, metavar="DAY", help="a day of each month")
     running.add_argument("--output-dir", help="where the query keeps its tables")
-    for command in (asking, running):
-        command.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder")
-        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print otherwise")
+    running.add_argument("--warehouse-dir", help="read the tables built here instead of the raw ones")
+    for own in (asking, reviewing, scoring, running):
+        own.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder")
+        own.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print otherwise")
     return parser

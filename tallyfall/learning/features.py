@@ -16,6 +16,7 @@ LABEL = "moved_next_month"
 
 # Behaviour is measured over the month itself and over the quarter that ends with it.
 _HORIZON_MONTHS = {"month": 1, "quarter": 3}
+LONGEST_HORIZON = max(_HORIZON_MONTHS.values())
 _BEHAVIOUR = {
     "low_engagement": ("idle", "events", "uses_per_event"),
     "errors": ("errors_per_event",),

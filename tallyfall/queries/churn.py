@@ -1,4 +1,7 @@
-"""Questions about why and when revenue is lost."""
+"""Questions about why and when revenue is lost.
+
+Given ``warehouse_dir``, a query reads the tables built there instead of the raw ones.
+"""
 
 from datetime import date
 
@@ -6,77 +9,109 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfall.operators import churn_analysis, leading_signs
-from tallyfall.queries.defaults import AS_OF, open_models
+from tallyfall.plans.build import build
+from tallyfall.plans.refresh import open_warehouse
+from tallyfall.plans.review import run_review
+from tallyfall.queries.defaults import AS_OF, open_models, output_folder, output_warehouse
+from tallyfall.sources.raw import ParquetSources
 
 
-def churn_root_cause(spark: SparkSession, source_dir: str) -> DataFrame:
+def churn_root_cause(spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Each churn event beside its account's health in that month, by month and from the lowest score up."""
     # Breaking ties by the partition that a row comes from lets the sort split a large group of equal rows.
-    causes = _root_causes(spark, source_dir).withColumn("origin", F.spark_partition_id())
+    models = open_models(spark, source_dir, warehouse_dir=warehouse_dir)
+    causes = models.churn_root_cause.withColumn("origin", F.spark_partition_id())
     return causes.orderBy(*map(F.asc_nulls_last, ("report_month", "health_score", "origin"))).drop("origin")
 
 
-def churn_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+def churn_drivers(spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Each churn event labelled as low engagement, high errors, poor support or a combination."""
-    return churn_analysis.churn_drivers(_root_causes(spark, source_dir))
+    models = open_models(spark, source_dir, warehouse_dir=warehouse_dir)
+    return churn_analysis.churn_drivers(models.churn_root_cause)
 
 
-def health_vs_downside(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def health_vs_downside(
+    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """Monthly population health beside the MRR lost to churn and contraction."""
-    models = open_models(spark, source_dir, as_of)
+    models = open_models(spark, source_dir, as_of, warehouse_dir)
     population, waterfall = models.reporting_account_health_summary, models.reporting_mrr_waterfall
     return churn_analysis.health_vs_downside(population, waterfall).orderBy(F.asc_nulls_last("report_month"))
 
 
-def churn_anomalies(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def churn_anomalies(
+    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """Months whose churned MRR lies more than two standard deviations above the mean."""
-    return churn_analysis.churn_anomalies(open_models(spark, source_dir, as_of).reporting_mrr_waterfall)
+    models = open_models(spark, source_dir, as_of, warehouse_dir)
+    return churn_analysis.churn_anomalies(models.reporting_mrr_waterfall)
 
 
-def health_churn_correlation(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def health_churn_correlation(
+    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """Which health signals go with churn events, in the same month and up to three months ahead."""
-    models = open_models(spark, source_dir)
+    models = open_models(spark, source_dir, warehouse_dir=warehouse_dir)
     scorecard = models.fct_account_health_scorecard
     return churn_analysis.health_churn_correlation(scorecard, models.stg_churn_events, as_of)
 
 
-def churn_reason_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+def churn_reason_breakdown(spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Churn by industry and stated reason, with subtotals, refunds and the typical time to churn."""
-    return churn_analysis.churn_reason_breakdown(open_models(spark, source_dir).fct_churn_events)
+    models = open_models(spark, source_dir, warehouse_dir=warehouse_dir)
+    return churn_analysis.churn_reason_breakdown(models.fct_churn_events)
 
 
-def account_survival(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def account_survival(
+    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """How long accounts of each industry last until their first churn, allowing for those still there."""
-    models = open_models(spark, source_dir)
+    models = open_models(spark, source_dir, warehouse_dir=warehouse_dir)
     return churn_analysis.account_survival(models.stg_accounts, models.stg_churn_events, as_of)
 
 
-def early_warning(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def early_warning(
+    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """Paying accounts whose health was critical in the previous month, with the revenue at stake."""
-    models = open_models(spark, source_dir, as_of)
+    models = open_models(spark, source_dir, as_of, warehouse_dir)
     return leading_signs.early_warning(models.account_monthly_mrr, models.fct_account_health_scorecard)
 
 
-def contraction_insights(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def contraction_insights(
+    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """Contractions by the previous month's health, which separates support-driven from self-service ones."""
-    models = open_models(spark, source_dir, as_of)
+    models = open_models(spark, source_dir, as_of, warehouse_dir)
     return leading_signs.contraction_insights(models.mrr_movements, models.fct_account_health_scorecard)
 
 
-def expansion_validation(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def expansion_validation(
+    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """Expansions that follow a month of critical health, and whether the account churned afterwards."""
-    models = open_models(spark, source_dir, as_of)
+    models = open_models(spark, source_dir, as_of, warehouse_dir)
     return leading_signs.expansion_validation(models.mrr_movements, models.fct_account_health_scorecard)
 
 
-def churn_rate_by_health_tier(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def churn_rate_by_health_tier(
+    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """Paying accounts and MRR in each health tier, and how much of each churns the next month."""
-    models = open_models(spark, source_dir, as_of)
+    models = open_models(spark, source_dir, as_of, warehouse_dir)
     return leading_signs.churn_rate_by_health_tier(
         models.account_monthly_mrr, models.fct_account_health_scorecard, models.mrr_movements, as_of
     )
 
 
-def _root_causes(spark: SparkSession, source_dir: str) -> DataFrame:
-    models = open_models(spark, source_dir)
-    return churn_analysis.churn_root_cause(models.stg_churn_events, models.fct_account_health_scorecard)
+def churn_review_from_warehouse(
+    spark: SparkSession, source_dir: str, *, output_dir: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store the six analyses of the churn review from built tables alone, and sum each up by month.
+
+    Without ``warehouse_dir``, a warehouse is built first.
+    """
+    warehouse = open_warehouse(spark, warehouse_dir) if warehouse_dir else output_warehouse(spark, None)
+    if not warehouse_dir:
+        build(ParquetSources(spark, source_dir), warehouse, AS_OF)
+    return run_review(warehouse, output_folder(spark, output_dir))

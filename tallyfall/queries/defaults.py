@@ -1,10 +1,13 @@
 """What the queries assume when they are given nothing but a session and a source folder."""
 
 from datetime import date
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
 from tallyfall.plans.models import Models
+from tallyfall.plans.refresh import open_warehouse
+from tallyfall.plans.warehouse import StoredModels, Warehouse
 from tallyfall.sources.raw import ParquetSources
 from tallyfall.sources.scratch import scratch_folder
 
@@ -13,12 +16,21 @@ from tallyfall.sources.scratch import scratch_folder
 AS_OF = date(2025, 12, 15)
 FEED_END = date(2026, 3, 15)
 
+Kind = TypeVar("Kind", bound=Warehouse)
 
-def open_models(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> Models:
-    """The models over a folder of raw Parquet tables."""
+
+def open_models(spark: SparkSession, source_dir: str, as_of: date = AS_OF, warehouse_dir: str | None = None) -> Models:
+    """The models over a folder of raw Parquet tables or, given ``warehouse_dir``, from its built tables alone."""
+    if warehouse_dir:
+        return StoredModels(open_warehouse(spark, warehouse_dir), as_of)
     return Models(ParquetSources(spark, source_dir), as_of)
 
 
+def output_warehouse(spark: SparkSession, output_dir: str | None, kind: type[Kind] = Warehouse) -> Kind:
+    """The warehouse in the caller's folder, or else a fresh one in scratch space that takes no SQL name."""
+    return kind(spark, output_dir) if output_dir else kind(spark, output_folder(spark, None), sql_prefix=None)
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The caller's output folder, or else a fresh one in the shared scratch space."""
     return output_dir or scratch_folder(spark, "output")

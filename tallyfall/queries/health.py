@@ -1,4 +1,7 @@
-"""Questions about account health, product usage and support."""
+"""Questions about account health, product usage and support.
+
+Given ``warehouse_dir``, a query reads the tables built there instead of the raw ones.
+"""
 
 from datetime import date
 
@@ -8,58 +11,67 @@ from tallyfall.operators import health, health_trends, product, sketches, suppor
 from tallyfall.queries.defaults import AS_OF, open_models
 
 
-def monthly_usage_signals(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_usage_signals(spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Deduplicated product usage per account and month."""
-    return health.usage_signals(open_models(spark, source_dir).fct_feature_usage)
+    return health.usage_signals(open_models(spark, source_dir, warehouse_dir=warehouse_dir).fct_feature_usage)
 
 
-def monthly_support_signals(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_support_signals(spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Ticket volume, satisfaction, escalations and resolution speed per account and month."""
-    return health.support_signals(open_models(spark, source_dir).fct_support_tickets)
+    models = open_models(spark, source_dir, warehouse_dir=warehouse_dir)
+    return health.support_signals(models.fct_support_tickets)
 
 
-def score_health_rescaled(spark: SparkSession, source_dir: str) -> DataFrame:
+def score_health_rescaled(spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Health with satisfaction on its five-point scale and engagement capped, beside the standard score."""
-    return health.rescaled_health(open_models(spark, source_dir).fct_account_health_scorecard)
+    models = open_models(spark, source_dir, warehouse_dir=warehouse_dir)
+    return health.rescaled_health(models.fct_account_health_scorecard)
 
 
-def health_tier_transitions(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def health_tier_transitions(
+    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """How accounts move between health tiers from one month to the next."""
-    return health_trends.tier_transitions(open_models(spark, source_dir).fct_account_health_scorecard, as_of)
+    models = open_models(spark, source_dir, warehouse_dir=warehouse_dir)
+    return health_trends.tier_transitions(models.fct_account_health_scorecard, as_of)
 
 
-def health_by_signup_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+def health_by_signup_cohort(spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Account health by signup month and account age."""
-    models = open_models(spark, source_dir)
+    models = open_models(spark, source_dir, warehouse_dir=warehouse_dir)
     return health_trends.health_by_signup_cohort(models.fct_account_health_scorecard, models.stg_accounts)
 
 
-def account_health_trend(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def account_health_trend(
+    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each paying account's last three months of usage against the three before, to catch fading accounts."""
-    models = open_models(spark, source_dir, as_of)
+    models = open_models(spark, source_dir, as_of, warehouse_dir)
     scorecard = models.fct_account_health_scorecard
     return health_trends.account_health_trend(models.account_monthly_mrr, scorecard, as_of)
 
 
-def feature_adoption(spark: SparkSession, source_dir: str) -> DataFrame:
+def feature_adoption(spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Each feature's monthly reach among active accounts, beta use and error rate."""
-    return product.feature_adoption(open_models(spark, source_dir).fct_feature_usage)
+    models = open_models(spark, source_dir, warehouse_dir=warehouse_dir)
+    return product.feature_adoption(models.fct_feature_usage)
 
 
-def support_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+def support_by_plan(spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Support speed, escalations and satisfaction by priority and by the plan held when a ticket was raised."""
-    models = open_models(spark, source_dir)
+    models = open_models(spark, source_dir, warehouse_dir=warehouse_dir)
     return support.support_by_plan(models.stg_support_tickets, models.stg_subscriptions)
 
 
-def approx_active_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_active_accounts(spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Estimated distinct accounts per feature, in each month and over the trailing twelve."""
-    return sketches.active_accounts(open_models(spark, source_dir).fct_feature_usage)
+    models = open_models(spark, source_dir, warehouse_dir=warehouse_dir)
+    return sketches.active_accounts(models.fct_feature_usage)
 
 
-def approx_health_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_health_percentiles(spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Estimated percentiles of the health score per month and industry."""
-    models = open_models(spark, source_dir)
+    models = open_models(spark, source_dir, warehouse_dir=warehouse_dir)
     return sketches.health_percentiles(models.fct_account_health_scorecard, models.stg_accounts)
 
 

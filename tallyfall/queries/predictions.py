@@ -1,9 +1,11 @@
 """Learned models and forecasts.
 
 Predictive models are trained on the years before that of ``as_of`` and applied to that year, so their
-results can be judged on months they have not seen.
+results can be judged on months they have not seen. Given ``warehouse_dir``, a query reads the tables built
+there instead of the raw ones.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +15,20 @@ from tallyfall.functions.dates import month_start
 from tallyfall.learning import feedback, forecast, outlook, propensity, segments, themes
 from tallyfall.learning.features import LABEL, account_features, with_label
 from tallyfall.learning.logistic import LogisticModel
+from tallyfall.learning.scoring import churn_scores, score_months
 from tallyfall.operators.health import rescaled_health
 from tallyfall.operators.revenue import ACCOUNT_MONTH
+from tallyfall.plans.build import build
 from tallyfall.plans.models import Models
-from tallyfall.queries.defaults import AS_OF, open_models, output_folder
+from tallyfall.plans.refresh import open_warehouse
+from tallyfall.plans.warehouse import StoredModels
+from tallyfall.queries.defaults import AS_OF, open_models, output_folder, output_warehouse
+from tallyfall.sources.raw import ParquetSources
 from tallyfall.sources.scratch import materialize
 from tallyfall.sources.tables import Table
 
+_SCORECARD = "fct_account_health_scorecard"
+
 
 def churn_prediction(
     spark: SparkSession,
@@ -28,21 +37,57 @@ def churn_prediction(
     output_dir: str | None = None,
     as_of: date = AS_OF,
     refit: bool = True,
+    months: Sequence[date] = (),
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Each paying account's risk of churning next month, beside what happened.
+    """Each paying account's risk of churning next month, beside what happened if that is known yet.
 
-    The fitted model is stored under ``output_dir``. With ``refit=False`` the stored one is used.
+    The fitted model is stored under ``output_dir``. With ``refit=False`` the stored one is used. By default,
+    the ``months`` scored are those of this year whose outcome is known or, if there are none, the newest three.
     """
-    examples = _examples(open_models(spark, source_dir, as_of), "churn")
-    model = _churn_model(examples, output_dir, as_of, refit)
-    return _held_out(examples, as_of).select(
-        *ACCOUNT_MONTH, F.col(LABEL).alias("churned_next_month"), model.probability().alias("churn_probability")
-    )
+    models = open_models(spark, source_dir, as_of, warehouse_dir)
+    columns = [*ACCOUNT_MONTH, "churned_next_month", "churn_probability"]
+    if refit and not warehouse_dir:
+        # Both fitting and scoring read the scorecard.
+        models.pin(_SCORECARD, materialize(models.get(_SCORECARD), "scorecard"))
+    stored = Table(spark, _churn_model_dir(output_folder(spark, output_dir)))
+    if refit:
+        _fit_churn_model(models, stored)
+    settled = [date(as_of.year, month, 1) for month in range(1, as_of.month - 1)]
+    return churn_scores(models, LogisticModel.load(stored), months or settled or _newest(as_of)).select(*columns)
 
 
-def expansion_propensity(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def score_with_stored_model(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    output_dir: str | None = None,
+    fitted_on: date = AS_OF,
+    as_of: date = date(2026, 1, 15),
+    months: Sequence[date] = (),
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Rank the paying accounts of some months, by default the newest three, with the stored churn model.
+
+    Without ``warehouse_dir`` the tables needed are built first, and if ``output_dir`` has no model yet, one is
+    fitted as on the day ``fitted_on``.
+    """
+    root = output_folder(spark, output_dir)
+    warehouse = open_warehouse(spark, warehouse_dir) if warehouse_dir else output_warehouse(spark, None)
+    if not warehouse_dir:
+        needed = [_SCORECARD, "fct_subscriptions", "fct_churn_events"]
+        build(ParquetSources(spark, source_dir), warehouse, as_of, targets=needed, check_kinds=())
+    stored = Table(spark, _churn_model_dir(root))
+    if not stored.exists():
+        _fit_churn_model(StoredModels(warehouse, fitted_on), stored)
+    return score_months(stored.path, warehouse, as_of, months or _newest(as_of), f"{root}/churn_scores")
+
+
+def expansion_propensity(
+    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each paying account's chance of expanding next month, beside its health tier and what happened."""
-    examples = _examples(open_models(spark, source_dir, as_of), "expansion")
+    examples = _examples(open_models(spark, source_dir, as_of, warehouse_dir), "expansion")
     model = propensity.fit_propensity(examples, _new_year(as_of))
     return _held_out(examples, as_of).select(
         *ACCOUNT_MONTH,
@@ -59,37 +104,46 @@ def churn_risk_explanations(
     output_dir: str | None = None,
     as_of: date = AS_OF,
     refit: bool = True,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """For each account paying in the last complete month: its churn risk and the share of each cause in it.
 
     The model is that of ``churn_prediction``, and is stored and reused in the same way.
     """
-    examples = _examples(open_models(spark, source_dir, as_of), "churn")
-    model = _churn_model(examples, output_dir, as_of, refit)
-    return propensity.explain_risk(examples.where(F.col("report_month") == _last_complete_month(as_of)), model)
+    examples = _examples(open_models(spark, source_dir, as_of, warehouse_dir), "churn")
+    stored = Table(spark, _churn_model_dir(output_folder(spark, output_dir)))
+    if refit:
+        propensity.fit_propensity(examples, _new_year(as_of)).save(stored)
+    latest = examples.where(F.col("report_month") == _last_complete_month(as_of))
+    return propensity.explain_risk(latest, LogisticModel.load(stored))
 
 
-def health_weight_fit(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def health_weight_fit(
+    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """How strongly each of the four health terms predicts churn, as a test of the score's hand-set weights."""
-    models = open_models(spark, source_dir, as_of)
+    models = open_models(spark, source_dir, as_of, warehouse_dir)
     terms = rescaled_health(models.fct_account_health_scorecard)
     return propensity.health_weight_fit(
         terms, models.account_monthly_mrr, models.mrr_movements, _last_complete_month(as_of)
     )
 
 
-def health_tier_outlook(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def health_tier_outlook(
+    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """How likely an account in each health tier is to be in each tier, or to have lapsed, within two years."""
-    models = open_models(spark, source_dir, as_of)
+    models = open_models(spark, source_dir, as_of, warehouse_dir)
     transitions = outlook.state_transitions(
         models.account_monthly_mrr, models.fct_account_health_scorecard, _last_complete_month(as_of)
     )
     return outlook.tier_outlook(transitions)
 
 
-def risk_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+def risk_segments(spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Accounts in five behavioural segments by engagement, reliability and support experience."""
-    return segments.risk_segments(rescaled_health(open_models(spark, source_dir).fct_account_health_scorecard))
+    models = open_models(spark, source_dir, warehouse_dir=warehouse_dir)
+    return segments.risk_segments(rescaled_health(models.fct_account_health_scorecard))
 
 
 def churn_reason_from_feedback(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
@@ -97,17 +151,24 @@ def churn_reason_from_feedback(spark: SparkSession, source_dir: str, *, as_of: d
     return feedback.reasons_from_feedback(open_models(spark, source_dir).raw("churn_events"), _new_year(as_of))
 
 
-def feedback_themes(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """The phrases that recur in churn feedback, with the lost MRR behind each."""
-    models = open_models(spark, source_dir, as_of)
+def feedback_themes(
+    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The subjects that recur in churn feedback, with the lost MRR behind each."""
+    models = open_models(spark, source_dir, as_of, warehouse_dir)
     return themes.feedback_themes(models.stg_churn_events, models.mrr_movements)
 
 
 def mrr_forecast(
-    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, horizon_months: int = 6
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    as_of: date = AS_OF,
+    horizon_months: int = 6,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """MRR per industry in the last complete months, as forecast from the months before and as it turned out."""
-    models = open_models(spark, source_dir, as_of)
+    models = open_models(spark, source_dir, as_of, warehouse_dir)
     series = materialize(forecast.industry_mrr(models.paid_terms, models.stg_accounts), "industry-mrr")
     return forecast.backtest(series, month_start(_last_complete_month(as_of), -horizon_months), horizon_months)
 
@@ -118,12 +179,16 @@ def _examples(models: Models, movement_type: str) -> DataFrame:
     return materialize(with_label(features, models.mrr_movements, movement_type), "examples")
 
 
-def _churn_model(examples: DataFrame, output_dir: str | None, as_of: date, refit: bool) -> LogisticModel:
-    spark = examples.sparkSession
-    stored = Table(spark, f"{output_folder(spark, output_dir)}/models/churn")
-    if refit:
-        propensity.fit_propensity(examples, _new_year(as_of)).save(stored)
-    return LogisticModel.load(stored)
+def _churn_model_dir(root: str) -> str:
+    return f"{root}/models/churn"
+
+
+def _fit_churn_model(models: Models, stored: Table) -> None:
+    propensity.fit_propensity(_examples(models, "churn"), _new_year(models.as_of)).save(stored)
+
+
+def _newest(as_of: date) -> list[date]:
+    return [month_start(as_of, -back) for back in (2, 1, 0)]
 
 
 def _held_out(examples: DataFrame, as_of: date) -> DataFrame:

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from tallyfall.functions.frames import labelled, union_all
 from tallyfall.incremental.load_quality import LoadQualityHistory
 from tallyfall.operators import checks, monitoring
+from tallyfall.operators.date_ranges import date_offences
 from tallyfall.operators.quarantine import quarantine_summary
 from tallyfall.plans.build import build
 from tallyfall.plans.catalog import STAGING_MODELS, ModelSpec
 from tallyfall.plans.quality import check_models, quarantine_model
-from tallyfall.plans.warehouse import Warehouse
-from tallyfall.queries.defaults import AS_OF, open_models, output_folder
+from tallyfall.plans.refresh import open_warehouse
+from tallyfall.queries.defaults import AS_OF, open_models, output_folder, output_warehouse
 from tallyfall.session import in_parallel
 from tallyfall.sources.schemas import RECORD_COLUMNS, id_column
 
@@ -45,11 +46,10 @@ def quality_report(
 ) -> DataFrame:
     """The failures of all 49 checks, on the tables in ``warehouse_dir`` as they are or else on a fresh build."""
     models = open_models(spark, source_dir, as_of)
-    warehouse = Warehouse(spark, output_folder(spark, warehouse_dir))
     if warehouse_dir:
-        report = check_models(spark, warehouse.attach(models))
+        report = check_models(spark, open_warehouse(spark, warehouse_dir).attach(models))
     else:
-        report = build(models.sources, warehouse, as_of).quality
+        report = build(models.sources, output_warehouse(spark, None), as_of).quality
     log.info("%d of %d checks failed", len(report.failed), len(report.results))
     return report.to_frame(spark)
 
@@ -121,6 +121,12 @@ def check_no_negative_mrr(spark: SparkSession, source_dir: str, *, as_of: date =
     )
 
 
+def check_date_ranges(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """End dates that stretch the reports, and records dated outside the life of their subscription or account."""
+    models = open_models(spark, source_dir)
+    return date_offences(models.get, as_of, models.raw("feature_usage"))
+
+
 def source_freshness(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """The age of each raw source's newest record, as pass, warn or error."""
     models = open_models(spark, source_dir)

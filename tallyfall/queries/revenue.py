@@ -1,83 +1,122 @@
-"""Questions about recurring revenue."""
+"""Questions about recurring revenue.
+
+Given ``warehouse_dir``, a query reads the tables built there instead of the raw ones.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfall.operators import accounts, chains, daily, drilldowns, growth, restatements, retention, revenue, spine
+from tallyfall.operators import (
+    accounts,
+    billing,
+    chains,
+    daily,
+    drilldowns,
+    growth,
+    restatements,
+    retention,
+    revenue,
+    spine,
+)
 from tallyfall.queries.defaults import AS_OF, open_models
 
 
-def account_subscription_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+def account_subscription_rollup(spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Each account's subscription counts, summed MRR, first and latest start, tier and plan changes."""
-    return accounts.subscription_rollup(open_models(spark, source_dir).stg_subscriptions)
+    models = open_models(spark, source_dir, warehouse_dir=warehouse_dir)
+    return accounts.subscription_rollup(models.stg_subscriptions)
 
 
-def account_churn_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+def account_churn_rollup(spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Each account's churn events: count, last date, reactivation, reasons and refunds."""
-    return accounts.churn_rollup(open_models(spark, source_dir).stg_churn_events)
+    return accounts.churn_rollup(open_models(spark, source_dir, warehouse_dir=warehouse_dir).stg_churn_events)
 
 
-def month_calendar(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def month_calendar(
+    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """The reporting months that span all paid subscriptions, without gaps."""
-    return spine.month_calendar(open_models(spark, source_dir).stg_subscriptions, as_of)
+    models = open_models(spark, source_dir, warehouse_dir=warehouse_dir)
+    return spine.month_calendar(models.stg_subscriptions, as_of)
 
 
-def account_monthly_mrr(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def account_monthly_mrr(
+    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each account's MRR in every month in which it pays."""
-    return open_models(spark, source_dir, as_of).account_monthly_mrr
+    return open_models(spark, source_dir, as_of, warehouse_dir).account_monthly_mrr
 
 
-def first_active_month(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def first_active_month(
+    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """The month in which each account first paid."""
-    return revenue.first_active_months(open_models(spark, source_dir, as_of).paid_terms)
+    return revenue.first_active_months(open_models(spark, source_dir, as_of, warehouse_dir).paid_terms)
 
 
-def churn_months(spark: SparkSession, source_dir: str) -> DataFrame:
+def churn_months(spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """The accounts and months with a churn event, each once, so that repeats cannot inflate churn."""
-    return revenue.churn_months(open_models(spark, source_dir).stg_churn_events)
+    return revenue.churn_months(open_models(spark, source_dir, warehouse_dir=warehouse_dir).stg_churn_events)
 
 
-def mrr_period_over_period(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def mrr_period_over_period(
+    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each account's MRR beside that of the previous calendar month."""
-    return revenue.period_over_period(open_models(spark, source_dir, as_of).paid_terms)
+    return revenue.period_over_period(open_models(spark, source_dir, as_of, warehouse_dir).paid_terms)
 
 
-def mrr_movements(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def mrr_movements(
+    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """Every change in an account's monthly MRR, labelled with its movement type."""
-    return open_models(spark, source_dir, as_of).mrr_movements
+    return open_models(spark, source_dir, as_of, warehouse_dir).mrr_movements
 
 
-def monthly_ending_mrr(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def monthly_ending_mrr(
+    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """Total MRR and paying accounts of each month."""
-    return open_models(spark, source_dir, as_of).monthly_ending_mrr
+    return open_models(spark, source_dir, as_of, warehouse_dir).monthly_ending_mrr
 
 
-def cohort_retention(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def cohort_retention(
+    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """The share of accounts and of MRR that remains of each cohort of newly paying accounts, month by month."""
-    return retention.cohort_retention(open_models(spark, source_dir, as_of).paid_terms, as_of)
+    return retention.cohort_retention(open_models(spark, source_dir, as_of, warehouse_dir).paid_terms, as_of)
 
 
-def net_revenue_retention(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def net_revenue_retention(
+    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """Net and gross revenue retention over twelve months, for every month."""
-    return retention.revenue_retention(open_models(spark, source_dir, as_of).account_monthly_mrr, as_of)
+    models = open_models(spark, source_dir, as_of, warehouse_dir)
+    return retention.revenue_retention(models.account_monthly_mrr, as_of)
 
 
-def waterfall_by_segment(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def waterfall_by_segment(
+    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """The MRR waterfall by industry, country, referral source and initial plan."""
-    models = open_models(spark, source_dir, as_of)
+    models = open_models(spark, source_dir, as_of, warehouse_dir)
     return drilldowns.waterfall_by_segment(models.mrr_movements, models.stg_accounts)
 
 
-def subscription_movements(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def subscription_movements(
+    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """The subscription starts and stops behind each account's net monthly movement."""
-    models = open_models(spark, source_dir, as_of)
+    models = open_models(spark, source_dir, as_of, warehouse_dir)
     return drilldowns.subscription_movements(models.paid_terms, models.mrr_movements)
 
 
-def top_mrr_movers(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def top_mrr_movers(
+    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """The ten accounts with the largest changes in each month and movement type."""
-    models = open_models(spark, source_dir, as_of)
+    models = open_models(spark, source_dir, as_of, warehouse_dir)
     return drilldowns.top_movers(models.mrr_movements, models.stg_accounts)
 
 
@@ -87,39 +126,60 @@ def restate_after_late_churn(spark: SparkSession, source_dir: str, *, as_of: dat
     return restatements.late_churn_restatement(models.mrr_movements, models.raw("churn_events"))
 
 
-def unlogged_churn(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def unlogged_churn(
+    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """Accounts that left but count as contraction, because their churn event is missing, misdated or flagged."""
-    models = open_models(spark, source_dir, as_of)
+    models = open_models(spark, source_dir, as_of, warehouse_dir)
     return restatements.unlogged_churn(models.mrr_movements, models.stg_churn_events, as_of)
 
 
-def seat_price_split(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def seat_price_split(
+    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """How much of each month's change among continuing accounts comes from seats, and how much from price."""
-    return drilldowns.seat_price_split(open_models(spark, source_dir, as_of).paid_terms, as_of)
+    return drilldowns.seat_price_split(open_models(spark, source_dir, as_of, warehouse_dir).paid_terms, as_of)
 
 
-def unit_economics(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def unit_economics(
+    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """MRR per account, lapse rate, quick ratio and lifetime value for every month."""
-    models = open_models(spark, source_dir, as_of)
+    models = open_models(spark, source_dir, as_of, warehouse_dir)
     return growth.unit_economics(models.mrr_movements, models.monthly_ending_mrr, as_of)
 
 
-def trial_conversion(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def trial_conversion(
+    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """How many trial accounts start paying within 60 days, by month and referral source."""
-    models = open_models(spark, source_dir)
+    models = open_models(spark, source_dir, warehouse_dir=warehouse_dir)
     return growth.trial_conversion(models.stg_subscriptions, models.stg_accounts, as_of)
 
 
-def daily_mrr(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def deferred_revenue(
+    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Billings, recognised revenue and the deferred revenue of annual prepayments, month by month."""
+    return billing.deferred_revenue(open_models(spark, source_dir, as_of, warehouse_dir).paid_terms, as_of)
+
+
+def daily_mrr(
+    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """MRR, paying accounts, and started and ended MRR for every day."""
-    return daily.daily_mrr(open_models(spark, source_dir).stg_subscriptions, as_of)
+    return daily.daily_mrr(open_models(spark, source_dir, warehouse_dir=warehouse_dir).stg_subscriptions, as_of)
 
 
-def subscription_overlaps(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def subscription_overlaps(
+    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """How far each account's paid subscriptions overlap, which tells add-ons and double billing from renewals."""
-    return daily.subscription_overlaps(open_models(spark, source_dir).stg_subscriptions, as_of)
+    models = open_models(spark, source_dir, warehouse_dir=warehouse_dir)
+    return daily.subscription_overlaps(models.stg_subscriptions, as_of)
 
 
-def subscription_chains(spark: SparkSession, source_dir: str) -> DataFrame:
+def subscription_chains(spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Each subscription traced through conversions, renewals and plan changes to the start of its chain."""
-    return chains.subscription_chains(open_models(spark, source_dir).stg_subscriptions)
+    models = open_models(spark, source_dir, warehouse_dir=warehouse_dir)
+    return chains.subscription_chains(models.stg_subscriptions)

@@ -1,19 +1,21 @@
 """Building the warehouse, as a whole or one model at a time."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfall.functions.frames import literal_frame
+from tallyfall.functions.frames import labelled, literal_frame, union_all
 from tallyfall.incremental.usage_by_date import UsageByDate
 from tallyfall.operators.monitoring import profile_columns
 from tallyfall.operators.product import usage_by_month
+from tallyfall.operators.revenue import MOVEMENT_TYPES
 from tallyfall.plans.build import BuildReport, build
 from tallyfall.plans.catalog import STAGING_MODELS
+from tallyfall.plans.refresh import RefreshedWarehouse
 from tallyfall.plans.warehouse import Warehouse
-from tallyfall.queries.defaults import AS_OF, open_models, output_folder
+from tallyfall.queries.defaults import AS_OF, FEED_END, open_models, output_folder, output_warehouse
 from tallyfall.session import in_parallel
 from tallyfall.sources.raw import ParquetSources
 
@@ -22,7 +24,7 @@ def build_all_models(
     spark: SparkSession, source_dir: str, *, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Rebuild and check all fifteen models, and describe each as published. Failed checks stop nothing."""
-    report = build(ParquetSources(spark, source_dir), Warehouse(spark, output_folder(spark, output_dir)), as_of)
+    report = build(ParquetSources(spark, source_dir), output_warehouse(spark, output_dir), as_of)
     rows = [
         (name, model.spec.layer, model.spec.materialization, model.row_count, model.column_count)
         for name, model in report.outcomes.items()
@@ -43,7 +45,7 @@ def build_gated_by_checks(
     root = output_folder(spark, output_dir)
 
     def build_with(percent: int) -> BuildReport:
-        warehouse = Warehouse(spark, f"{root}/max_failure_pct_{percent}")
+        warehouse = Warehouse(spark, f"{root}/max_failure_pct_{percent}", sql_prefix=None)
         return build(ParquetSources(spark, source_dir), warehouse, as_of, max_failure_pct=percent)
 
     rows = [
@@ -66,6 +68,28 @@ def resume_build(spark: SparkSession, source_dir: str, *, output_dir: str, as_of
     return literal_frame(spark, rows, "model_name string, written_in_run int, row_count bigint")
 
 
+def refresh_warehouse(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    output_dir: str | None = None,
+    cutoffs: Sequence[date] = (date(2025, 11, 1), date(2026, 2, 1)),
+    as_of: date = FEED_END,
+) -> DataFrame:
+    """Refresh all ten tables on the eve of each cutoff and finally at ``as_of``, and show the reports after each."""
+    warehouse = output_warehouse(spark, output_dir, RefreshedWarehouse)
+    amounts = [f"{kind}_mrr" for kind in ("beginning", *MOVEMENT_TYPES, "ending")]
+    counts = [f"{group}_accounts" for group in ("total", "healthy", "at_risk", "critical")]
+    reports = []
+    for run_no, cutoff in enumerate([*cutoffs, None], start=1):
+        warehouse.refresh(ParquetSources(spark, source_dir), cutoff - timedelta(days=1) if cutoff else as_of, cutoff)
+        revenue = warehouse.read("reporting_mrr_summary").select("report_month", "active_accounts", *amounts)
+        health = warehouse.read("reporting_account_health_summary")
+        health = health.select("report_month", *counts, "avg_health_score", "median_health_score")
+        reports.append(labelled(revenue.join(health, "report_month", "full"), run_no=run_no))
+    return union_all(reports)
+
+
 def publish_staging_views(spark: SparkSession, source_dir: str) -> DataFrame:
     """Make the five staging views available to SQL by name, and profile every column of them."""
     models = open_models(spark, source_dir)
@@ -183,5 +207,5 @@ def _store(
     name: str, spark: SparkSession, source_dir: str, output_dir: str | None, as_of: date = AS_OF
 ) -> DataFrame:
     """Compute one model straight from the sources, replace its table and read that back."""
-    warehouse = Warehouse(spark, output_folder(spark, output_dir))
+    warehouse = output_warehouse(spark, output_dir)
     return warehouse.publish(name, open_models(spark, source_dir, as_of).get(name))

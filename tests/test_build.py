@@ -7,16 +7,19 @@ import pytest
 
 from tallyfall.cli import main
 from tallyfall.operators import quarantine
+from tallyfall.plans import build as building
 from tallyfall.plans.build import FAILED, PASSED, SKIPPED, build
 from tallyfall.plans.catalog import BUILD_STAGES, MODELS, STAGING_MODELS
+from tallyfall.plans.inventory import describe_sql_names
+from tallyfall.plans.review import run_review
 from tallyfall.plans.warehouse import Warehouse
-from tallyfall.queries import quality
+from tallyfall.queries import churn, quality
 from tallyfall.queries import warehouse as warehouse_queries
 from tallyfall.queries.defaults import open_models
 from tallyfall.sources.raw import ParquetSources
-from tallyfall.sources.tables import Table
+from tallyfall.sources.tables import Table, TableNotFoundError
 from tests import example
-from tests.builders import assert_same_rows, models_of, ticket, values, write_sources
+from tests.builders import assert_same_rows, models_of, subscription, ticket, values, write_sources
 from tests.faults import stop_before_commit_of
 
 TABLES = [name for name, spec in MODELS.items() if spec.materialization == "table"]
@@ -79,7 +82,7 @@ def test_views_and_tables_can_be_joined_in_sql(built, sources, tmp_path, spark):
 
 def test_a_table_without_rows_is_offered_to_sql_with_its_columns(spark, empty_dir, tmp_path):
     spine = warehouse_queries.monthly_subscription_spine(spark, empty_dir, output_dir=str(tmp_path))
-    Warehouse(spark, str(tmp_path)).register("blank")
+    Warehouse(spark, str(tmp_path), sql_prefix="blank").register()
     assert_same_rows(spark.table("blank_transform.monthly_subscription_spine"), spine)
 
 
@@ -156,3 +159,59 @@ def test_one_month_of_usage_is_rewritten_alone(spark, sources, empty_dir, tmp_pa
         spark, empty_dir, output_dir=str(tmp_path), only_month=date(2024, 2, 9)
     )
     assert values(months, "usage_month", "total_usage_count") == [("2024-01-01", 49), ("2024-03-01", 20)]
+
+
+def test_a_resumed_build_does_not_check_finished_models_again(spark, sources, tmp_path, monkeypatch):
+    def resumed():
+        warehouse = Warehouse(spark, str(tmp_path), sql_prefix=None)
+        return build(ParquetSources(spark, sources), warehouse, example.AS_OF, targets=["dim_accounts"], resume=True)
+
+    first = resumed()
+    monkeypatch.delattr(building, "check_model")
+    assert resumed().quality == first.quality
+
+
+def test_sql_names_follow_each_finished_table(spark, sources, tmp_path):
+    def shown(prefix):
+        names = describe_sql_names(Warehouse(spark, warehouse.root, prefix))
+        return {name.partition(".")[2]: figures for name, *figures in values(names)}
+
+    warehouse = Warehouse(spark, str(tmp_path / "out"), sql_prefix="served")
+    build(ParquetSources(spark, sources), warehouse, example.AS_OF, check_kinds=())
+    before = shown("served")
+    one_plan = {**example.TABLES, "subscriptions": [subscription("only", "acc1", "2024-05-01", mrr_amount=7)]}
+    changed = ParquetSources(spark, write_sources(tmp_path / "in", **one_plan))
+    with stop_before_commit_of("reporting_mrr_summary"):
+        build(changed, warehouse, example.AS_OF, check_kinds=())
+    half_way = shown("served")
+    assert half_way["stg_subscriptions"] == [1, 7, None]
+    assert half_way["monthly_subscription_spine"] == [2, 14, "2024-06-01"]
+    assert half_way["reporting_mrr_summary"] == before["reporting_mrr_summary"]
+
+    build(changed, warehouse, example.AS_OF, check_kinds=(), resume=True)
+    for name in TABLES:
+        for folder in warehouse.table(name).unused_folders():
+            shutil.rmtree(folder)
+    Warehouse(spark, warehouse.root, sql_prefix="later").register()
+    assert shown("served") == shown("later") == {**half_way, "reporting_mrr_summary": [1, 7, "2024-05-01"]}
+    for spec in STAGING_MODELS:
+        assert_same_rows(spark.table(warehouse.sql_name(spec.name)), spark.table(spec.name))
+
+
+@pytest.mark.parametrize("query", [churn.churn_root_cause, churn.churn_reason_breakdown])
+def test_analyses_of_a_warehouse_need_no_source(spark, sources, built, query):
+    assert_same_rows(query(spark, "no/such/folder", warehouse_dir=built.root), query(spark, sources))
+
+
+def test_the_review_replaces_its_tables_and_needs_a_built_warehouse(spark, built, tmp_path):
+    for _ in range(2):
+        assert main(["review", built.root, str(tmp_path), "--select", "churn_drivers"]) == 0
+    assert values(Table(spark, tmp_path / "churn_drivers").read(), "churn_event_id") == ["chn1", "chn2", "chn4"]
+    assert main(["run", "early_warning", "no/such/folder", "--warehouse-dir", built.root]) == 0
+    with pytest.raises(TableNotFoundError):
+        run_review(Warehouse(spark, str(tmp_path / "nothing")), str(tmp_path))
+
+
+def test_scoring_needs_a_model(built, tmp_path):
+    with pytest.raises(TableNotFoundError, match="no-model"):
+        main(["score", str(tmp_path / "no-model"), built.root, str(tmp_path), "--as-of", "2024-06-15"])

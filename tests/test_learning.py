@@ -1,5 +1,6 @@
 """Learned models, judged on data they have not seen or against a plain solution. Feedback texts are made up."""
 
+import re
 from datetime import date
 
 import numpy as np
@@ -19,6 +20,7 @@ from tallyfall.learning.themes import NO_THEME, feedback_themes
 from tallyfall.operators.health import TERMS
 from tallyfall.queries import predictions
 from tallyfall.queries.definitions import definition
+from tallyfall.sources.tables import Table
 from tests.builders import assert_same_rows, churn, frame, models_of, subscription, values
 from tests.duck import assert_matches_sql, connect
 from tests.messy import messy_tables
@@ -59,6 +61,34 @@ def test_the_stored_churn_model_scores_like_the_fitted_one(spark, messy_dir, tmp
     assert_same_rows(predictions.churn_prediction(spark, messy_dir, output_dir=str(tmp_path), refit=False), fitted)
 
 
+def test_the_stored_churn_model_scores_later_months(spark, messy_dir, tmp_path):
+    predictions.churn_prediction(spark, messy_dir, output_dir=str(tmp_path))
+    later = {"output_dir": str(tmp_path), "as_of": date(2026, 1, 15)}
+    scored = predictions.churn_prediction(spark, messy_dir, refit=False, **later)
+    assert values(scored.select("report_month", F.isnull("churned_next_month")).distinct()) == [
+        ("2025-11-01", False),
+        ("2025-12-01", True),
+        ("2026-01-01", True),
+    ]
+    assert_same_rows(predictions.score_with_stored_model(spark, messy_dir, **later).select(scored.columns), scored)
+
+    stored = Table(spark, tmp_path / "churn_scores")
+    before = stored.read()
+    december = predictions.score_with_stored_model(spark, messy_dir, months=[date(2025, 12, 9)], **later)
+    assert_same_rows(december, before.where("report_month = '2025-12-01'"))
+    assert_same_rows(stored.read(), before)
+    assert Table(spark, tmp_path / "models" / "churn").version() == 1
+
+
+def test_the_newest_months_are_ranked_by_a_useful_risk(spark, large):
+    rows = predictions.score_with_stored_model(spark, large).toPandas()
+    for _, month in rows.groupby("report_month"):
+        ordered = month.sort_values(["churn_probability", "account_id"], ascending=[False, True])
+        assert ordered["risk_rank"].tolist() == list(range(1, len(month) + 1))
+    november = rows[rows["report_month"] == date(2025, 11, 1)]
+    assert_predicts(november["churned_next_month"].astype(bool), november["churn_probability"], 0.55)
+
+
 def test_expansion_is_predicted_on_unseen_months(spark, small):
     scored = predictions.expansion_propensity(spark, small)
     label = "(next_movement = 'expansion') IS TRUE AS expanded_next_month"
@@ -194,22 +224,72 @@ def test_reasons_depend_on_the_whole_text_in_any_script_and_case(spark):
     assert predicted == asked
 
 
-def test_themes_are_the_recurring_phrases_and_share_out_the_loss(spark):
-    subjects = ["night sync", "mobile app", "help desk", "audit trail"]
-    complaints = ["kept crashing", "costs too much", "felt dated", "never worked"]
-    texts = [f"In short: {s} {c}. Sent by phone" for s in subjects for c in complaints] + ["nothing to add"]
-    events = [churn(text, text, "2024-03-05", feedback_text=text, reason_code="Features") for text in texts]
+def test_a_rare_language_is_learned_beside_a_huge_vocabulary(spark):
+    common = [" ".join(f"w{number}" for number in range(first, first + 30_000)) for first in (0, 30_000)]
+    taught = [*((text, "pricing") for text in common * 2), ("enginn svarar", "support"), ("of dýrt", "budget")]
+    events = [churn(str(n), "a", None, feedback_text=text, reason_code=code) for n, (text, code) in enumerate(taught)]
+    events.append(churn("asked", "a", None, feedback_text="Enginn svarar okkur"))
+    result = reasons_from_feedback(frame(spark, "churn_events", events), date(2025, 1, 1))
+    assert values(result.where("not is_training"), "predicted_reason") == ["support"]
+
+
+def test_freely_worded_complaints_fall_into_readable_themes_that_share_out_the_loss(spark):
+    about_price = [
+        "The price is too high for a small team.",
+        "Your prices went up again this year",
+        "Too expensive compared with what we actually use.",
+        "We cannot justify the cost at this price.",
+        "Pricing per seat makes it expensive as we grow.",
+        "Honestly, the new price was a shock. Sent from my phone",
+        "It costs more than our budget allows.",
+        "Found a cheaper tool at half the price.",
+        "The renewal was far too expensive.",
+        "Cost is the only reason we are leaving.",
+    ]
+    about_support = [
+        "Support never answered our questions.",
+        "We waited two weeks for support to reply.",
+        "Your support team was rude.",
+        "No support on weekends, which is when we work.",
+        "Support closed our tickets without solving anything. Sent from my phone",
+        "I could not reach a human in support.",
+        "Slow replies from support made us give up.",
+        "The support staff did not know the product.",
+        "Every ticket to support got a canned answer.",
+        "Poor support during onboarding.",
+    ]
+    losses = {**dict.fromkeys(about_price, 100), **dict.fromkeys(about_support, 10), "👎": 1}
     models = models_of(
         spark,
         subscriptions=[
             subscription("stays", "stays", "2024-01-01"),
-            *(subscription(text, text, "2024-01-01", "2024-03-05") for text in texts),
+            *(subscription(text, text, "2024-01-01", "2024-03-05", amount) for text, amount in losses.items()),
         ],
-        churn_events=events * 2,
+        churn_events=[churn(text, text, "2024-03-05", feedback_text=text) for text in losses] * 2,
     )
-    themes = feedback_themes(models.stg_churn_events, models.mrr_movements)
-    expected = [(NO_THEME, 1, 100, "features"), *((phrase, 4, 200, "features") for phrase in subjects + complaints)]
-    assert values(themes, "theme", "event_count", "lost_mrr", "top_reason_code") == sorted(expected)
+    themes = values(feedback_themes(models.stg_churn_events, models.mrr_movements), "theme", "event_count", "lost_mrr")
+    assert [(theme.split(", ")[0], events, lost) for theme, events, lost in themes] == [
+        (NO_THEME, 1, 1),
+        ("price", 10, 1000),
+        ("support", 10, 100),
+    ]
+
+
+def test_themes_of_the_sample_are_named_by_whole_words(spark, small):
+    themes = predictions.feedback_themes(spark, small)
+    with connect(small) as connection:
+        feedback = connection.sql("SELECT string_agg(lower(feedback_text), ' ') FROM churn_events").fetchall()[0][0]
+    for word in {word for theme in values(themes, "theme") if theme != NO_THEME for word in theme.split(", ")}:
+        assert re.search(rf"(?<![a-z]){re.escape(word)}(?![a-z])", feedback)
+    lost = f"""
+        SELECT -sum(mrr_change) AS lost_mrr FROM ({definition("mrr_movements")}) SEMI JOIN (
+            SELECT account_id, date_trunc('month', churn_date) AS report_month
+            FROM churn_events WHERE regexp_matches(feedback_text, '\\S')
+        ) USING (account_id, report_month)
+        WHERE mrr_change < 0
+    """
+    with connect(small) as connection:
+        assert sum(values(themes, "lost_mrr")) == pytest.approx(float(connection.sql(lost).fetchall()[0][0]), abs=0.1)
 
 
 @pytest.mark.parametrize("size, max_error", [("small", 0.15), ("large", 0.065)])

@@ -7,6 +7,7 @@ import pytest
 from tallyfall.queries.definitions import definition
 from tallyfall.queries.listing import all_queries
 from tests.duck import assert_matches_sql
+from tests.plans import plan_text, recording_writes, slow_operators
 
 # Resuming needs a warehouse to resume, and is tested with the build.
 QUERIES = {name: query for name, query in all_queries().items() if name != "resume_build"}
@@ -22,7 +23,7 @@ ROWS_WITHOUT_DATA = {
     "source_freshness": 5,
 }
 
-# Queries whose result SQL does not state. They are judged in test_loading, test_sketches and test_learning.
+# Queries whose result SQL does not state. Each is judged by tests of its own.
 WITHOUT_DEFINITION = {
     "load_csv_sources",
     "csv_to_mrr_summary",
@@ -36,11 +37,11 @@ WITHOUT_DEFINITION = {
     "feedback_themes",
     "health_weight_fit",
     "mrr_forecast",
+    "refresh_warehouse",
     "risk_segments",
+    "score_with_stored_model",
 }
 
-SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
-
 
 @pytest.fixture(scope="module")
 def runs(request, spark, shuffling_spark, data_dir, messy_dir, empty_dir):
@@ -58,16 +59,14 @@ def runs(request, spark, shuffling_spark, data_dir, messy_dir, empty_dir):
 
     selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
     cases = [(spark, str(data_dir / "sf0.001")), (shuffling_spark, messy_dir), (spark, empty_dir)]
-    with ThreadPoolExecutor(max_workers=8) as pool:
+    with recording_writes(shuffling_spark) as written, ThreadPoolExecutor(max_workers=8) as pool:
         yield {name: [pool.submit(run, name, *case) for case in cases] for name in selected}
         pool.shutdown(cancel_futures=True)
+    assert not {target: found for target, plan in written if (found := slow_operators(plan))}
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query(name, runs, capsys):
+def test_query(name, runs):
     on_sample, on_messy, on_empty = (run.result() for run in runs[name])
     assert on_sample.dtypes == on_messy.dtypes == on_empty.dtypes
-
-    on_messy.explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    assert not slow_operators(plan_text(on_messy))
