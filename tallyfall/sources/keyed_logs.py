@@ -40,9 +40,15 @@ class KeyedLog(Table):
         super().append(self._stamped(rows), **notes)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
-        """Start over with these rows. Given the table's own rows, this sheds old versions and sets the buckets anew."""
         super().replace(self._stamped(rows), **notes)
 
+    def compact(self) -> None:
+        """Rewrite the table without superseded rows, in as many buckets as the session has shuffle partitions.
+
+        No job does this by itself. Call it between runs, once the tables that follow this one have caught up.
+        """
+        self.replace(self._newest(self.entries()).drop("key_hash"), **self.notes())
+
     def entries(self, for_keys: DataFrame | None = None) -> DataFrame:
         """All rows that were appended, with their ``revision``. With ``for_keys``, other keys may be left out."""
         rows = super().read()
@@ -56,15 +62,18 @@ class KeyedLog(Table):
     def read(self, for_keys: DataFrame | None = None, among: Column | None = None) -> DataFrame:
         """The newest rows of each key, or the newest ``among`` the entries that meet a condition."""
         rows = self.entries(for_keys) if among is None else self.entries(for_keys).where(among)
-        if len(self._current().segments) > 1:
-            rows = rows.withColumn("recency", F.expr(self._recency)).where("recency = 1")
-        return rows.where(self._present).drop("key_hash", "revision", "recency")
+        return self._newest(rows).where(self._present).drop("key_hash", "revision")
 
     def as_sql(self) -> str:
         version = self._finished()
         ranked = f"select *, {self._recency} as recency from ({self._select(version, list(version.segments))})"
         return f"select * except (key_hash, revision, recency) from ({ranked}) where recency = 1 and ({self._present})"
 
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        if len(self._current().segments) < 2:
+            return rows
+        return rows.withColumn("recency", F.expr(self._recency)).where("recency = 1").drop("recency")
+
     def _stamped(self, rows: DataFrame) -> DataFrame:
         if "revision" not in rows.columns:
             rows = rows.withColumn("revision", F.lit(self.version() + 1))

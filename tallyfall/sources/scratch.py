@@ -21,7 +21,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = _folder_of_this_process().name
     return f"{shared.rstrip('/')}/tallyfall-{context.applicationId}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -64,7 +64,10 @@ def test_the_newest_row_of_a_key_counts_also_in_sql_and_in_a_copy(spark, tmp_pat
     log.append(pairs(spark, ("a", 100), ("b", 20)), load=3)
     log.append(pairs(spark))
     shutil.copytree(tmp_path / "a log", tmp_path / "copy")
-    for rows in (log.read(), spark.sql(log.as_sql()), opened("copy").read()):
+    copied = opened("copy").read()
+    opened("copy").compact()
+    assert opened("copy").entries().count() == 6
+    for rows in (log.read(), spark.sql(log.as_sql()), copied, opened("copy").read()):
         assert values(rows) == [("a", 100), ("b", 20), ("c", 3), ("d", 5), (None, 40)]
     assert values(log.read(for_keys=pairs(spark, ("a", 0), ("e", 0), (None, 0)))) == [("a", 100), (None, 40)]
     assert log.notes() == {"load": 3}
