@@ -37,7 +37,9 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
 
 
-def annotate(docs: DataFrame, compute: Callable[..., Columns], ddl: str, *more: Column) -> DataFrame:
+def annotate(
+    docs: DataFrame, compute: Callable[..., Columns], ddl: str, *more: Column, chunk_bytes: int = _CHUNK_BYTES
+) -> DataFrame:
     """Add the columns that ``compute`` gives for each chunk of texts, and the matching chunks of ``more``.
 
     The other columns never leave the JVM. Those named like a new column are replaced.
@@ -47,7 +49,7 @@ def annotate(docs: DataFrame, compute: Callable[..., Columns], ddl: str, *more:
 
     @F.arrow_udf(schema)
     def annotations(*columns: pa.Array) -> pa.Array:
-        parts = (compute(*(column[rows] for column in columns)) for rows in chunks_of(columns[0]))
+        parts = (compute(*(column[rows] for column in columns)) for rows in chunks_of(columns[0], chunk_bytes))
         return pa.concat_arrays([_record_batch(part, arrow_schema).to_struct_array() for part in parts])
 
     ship_package(docs.sparkSession)
@@ -76,9 +78,11 @@ def chunks_of(values: pa.Array, chunk_bytes: int = _CHUNK_BYTES) -> list[slice]:
     return [slice(first, end) for first, end in pairwise([*firsts.tolist(), len(values)])]
 
 
-def in_chunks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+def in_chunks(
+    batches: Iterable[pa.RecordBatch], column: str, chunk_bytes: int = _CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold a bounded amount of one string column."""
-    return (batch[rows] for batch in batches for rows in chunks_of(batch[column]))
+    return (batch[rows] for batch in batches for rows in chunks_of(batch[column], chunk_bytes))
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

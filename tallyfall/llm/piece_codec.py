@@ -1,8 +1,9 @@
 """SentencePiece encoding and decoding with the ``tokenizers`` library as the backend."""
 
-from array import array
 from functools import cached_property
+from operator import eq
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -12,12 +13,12 @@ from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
 from tallyfall.llm.batches import Columns, annotate, ship_package
 from tallyfall.llm.piece_model import MARKER, PieceModel, PieceType, read_model
-from tallyfall.llm.word_cache import WordCache, id_lists
+from tallyfall.llm.word_cache import LOOKUP_BYTES, WordCache, ids_per_text, limit_tokenizer_threads
 
 _DECODED_AT_ONCE = 256
 
 
-def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, *, threads: int = 2) -> DataFrame:
     """Add each text's ``ids`` and ``n_tokens``, and two checks of them.
 
     ``parity`` says that the backend gave the ids of the ``sentencepiece`` library for every word; where it
@@ -25,23 +26,24 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     unless the model normalises it or the text holds the model's space marker. No begin or end token is
     added, and the spelling of a special token is ordinary text. A null or empty text has no ids.
 
-    Batches are encoded and decoded on as many threads as ``RAYON_NUM_THREADS`` allows on the executors.
+    Each task encodes and decodes its batches on ``threads`` threads, unless its host sets ``RAYON_NUM_THREADS``.
     """
-    codec = docs.sparkSession.sparkContext.broadcast(PieceCodec(read_model(model_path)))
+    codec = docs.sparkSession.sparkContext.broadcast(PieceCodec(read_model(model_path), threads))
 
     def encoded(texts: pa.Array) -> Columns:
-        ids, parity = codec.value.encode(texts.to_pylist())
+        ids, parity = codec.value.encode(texts)
         return ids, ids.value_lengths(), parity, pc.equal(codec.value.decode(ids), texts)
 
-    return annotate(docs, encoded, "ids array<int>, n_tokens long, parity boolean, round_trip boolean")
+    columns = "ids array<int>, n_tokens long, parity boolean, round_trip boolean"
+    return annotate(docs, encoded, columns, chunk_bytes=LOOKUP_BYTES)
 
 
-def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
+def decode_pieces(encoded: DataFrame, model_path: str, *, threads: int = 2) -> DataFrame:
     """Add the ``text`` that each row's ``ids`` stand for.
 
     Control tokens, nulls and ids outside the vocabulary stand for nothing, and a null list for an empty text.
     """
-    codec = encoded.sparkSession.sparkContext.broadcast(PieceCodec(read_model(model_path)))
+    codec = encoded.sparkSession.sparkContext.broadcast(PieceCodec(read_model(model_path), threads))
 
     @F.arrow_udf("string")
     def decoded(ids: pa.Array) -> pa.Array:
@@ -78,15 +80,15 @@ def rebuild_tokenizer(model: PieceModel) -> Tokenizer:
 class PieceCodec:
     """Encodes and decodes batches. It travels as the model file and unfolds where it is used."""
 
-    def __init__(self, content: bytes) -> None:
-        self._content = content
-        self._has_corrected = False
+    def __init__(self, content: bytes, threads: int = 2) -> None:
+        self._content, self._threads = content, threads
 
-    def encode(self, texts: list[str]) -> tuple[pa.ListArray, list[bool]]:
+    def encode(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
         """The ids of each text, and whether the backend and the ``sentencepiece`` library agreed on them."""
-        encoded = [list(ids) for ids in self._ids.look_up([self._model.words(text) for text in texts])]
-        parity = [not (self._has_corrected and _Corrected in map(type, words)) for words in encoded]
-        return id_lists([b"".join(words) for words in encoded]), parity
+        words = self._model.words(texts)
+        ids, agreed = self._ids.look_up(words.flatten()).flatten()
+        parity = np.logical_and.reduceat(agreed.to_numpy(zero_copy_only=False), words.offsets.to_numpy()[:-1])
+        return ids_per_text(words, ids), parity
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
@@ -105,6 +107,7 @@ class PieceCodec:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        limit_tokenizer_threads(self._threads)
         return rebuild_tokenizer(self._model)
 
     @cached_property
@@ -116,21 +119,16 @@ class PieceCodec:
         return frozenset(at for at, piece in enumerate(self._model.pieces) if piece.type == PieceType.CONTROL)
 
     @cached_property
-    def _ids(self) -> WordCache[bytes]:
+    def _ids(self) -> WordCache:
         return WordCache(self._encode_words)
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_words(self, words: list[str]) -> pa.StructArray:
         found = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         expected = self._library.encode(words, num_threads=1)
-        self._has_corrected |= found != expected
-        return [
-            array("i", ids).tobytes() if ids == right else _Corrected(array("i", right))
-            for ids, right in zip(found, expected, strict=True)
-        ]
-
-
-class _Corrected(bytes):
-    """The library's ids for a word on which the backend disagreed with it."""
+        agreed = np.fromiter(map(eq, found, expected), bool)
+        for word in np.flatnonzero(~agreed):
+            found[word] = expected[word]
+        return pa.StructArray.from_arrays([pa.array(found, pa.list_(pa.int32())), agreed], ["ids", "agreed"])
 
 
 def _spellings(model: PieceModel) -> list[str]:

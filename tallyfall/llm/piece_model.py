@@ -1,16 +1,20 @@
 """What a SentencePiece model file says about splitting and normalising text."""
 
-import re
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
+from tallyfall.llm.hashing import flat_bytes
+
 # The character that stands for a space inside pieces.
 MARKER = "▁"
 
 PieceType = ModelProto.SentencePiece
 
-_SINGLE_SPACE = re.compile(f"(?<=[^ {MARKER}]) (?=[^ {MARKER}])")
+_NOT_UTF8 = b"\xff"
 
 
 def read_model(path: str) -> bytes:
@@ -37,13 +41,18 @@ class PieceModel:
             and not any(MARKER in piece.piece.lstrip(MARKER) for piece in self.pieces)
         )
 
-    def words(self, text: str) -> list[str]:
-        """Parts of a text whose encodings, one after the other, are the encoding of the whole.
+    def words(self, texts: pa.Array) -> pa.ListArray:
+        """Parts of each text whose encodings, one after the other, are the encoding of the whole.
 
-        The text is cut at single spaces, for which the marker in front of each part makes up. If a piece
+        A text is cut at single spaces, for which the marker in front of each part makes up. If a piece
         of this model could reach across such a cut, the text stays whole.
         """
-        if not self._words_stand_alone:
-            return [text]
-        words = text.split(" ")
-        return words if all(words) and MARKER not in text else _SINGLE_SPACE.split(text)
+        data, bounds = flat_bytes(texts)
+        spaces, marker = data == ord(" "), MARKER.encode()
+        cuts = spaces & bool(self._words_stand_alone)
+        cuts[1:] &= ~spaces[:-1] & (data[:-1] != marker[-1])
+        cuts[:-1] &= ~spaces[1:] & (data[1:] != marker[0])
+        filled = np.diff(bounds) > 0
+        cuts[bounds[:-1][filled]] = cuts[bounds[1:][filled] - 1] = False
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data | cuts * np.uint8(ord(_NOT_UTF8)))]
+        return pc.split_pattern(pa.Array.from_buffers(pa.large_binary(), len(texts), buffers), _NOT_UTF8)

@@ -55,7 +55,7 @@ def token_files(
         return pa.array([zlib.crc32(row.astype("<u4")) for row in ids.to_numpy(zero_copy_only=False)], pa.int64())
 
     path = output_dir or scratch_folder(spark, "token-files")
-    encoder = TextEncoder(vocabulary_path(WORD_TOKENIZER, tokenizer_dir), end_id=1, drops_whitespace=True)
+    encoder = TextEncoder(vocabulary_path(WORD_TOKENIZER, tokenizer_dir), end_id=1, splits_words=True)
     write_token_files(_documents(spark, corpus_dir), path, encoder)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", checksums("ids").alias("ids_crc32"))
 

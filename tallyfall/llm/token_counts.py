@@ -4,13 +4,14 @@ import re
 from functools import cached_property
 from heapq import heapify, heappop, heappush
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tallyfall.llm.batches import Columns, annotate
 from tallyfall.llm.piece_model import MARKER, PieceModel, PieceType, read_model
-from tallyfall.llm.word_cache import WordCache
+from tallyfall.llm.word_cache import LOOKUP_BYTES, WordCache
 
 _SPACES = re.compile(" +")
 
@@ -26,9 +27,9 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     counter = docs.sparkSession.sparkContext.broadcast(MergeCounter(content))
 
     def counts(texts: pa.Array) -> Columns:
-        return pc.binary_length(texts), counter.value.count(texts.to_pylist())
+        return pc.binary_length(texts), counter.value.count(texts)
 
-    return annotate(docs, counts, "n_bytes long, n_tokens long")
+    return annotate(docs, counts, "n_bytes long, n_tokens long", chunk_bytes=LOOKUP_BYTES)
 
 
 def count_merges(symbols: str, ranks: dict[str, int]) -> int:
@@ -64,16 +65,18 @@ class MergeCounter:
     def __init__(self, content: bytes) -> None:
         self._content = content
 
-    def count(self, texts: list[str]) -> list[int]:
+    def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
-        return [sum(counts) for counts in self._counts.look_up([self._model.words(text) for text in texts])]
+        words = self._model.words(texts)
+        counts = self._counts.look_up(words.flatten()).to_numpy()
+        return np.add.reduceat(counts, words.offsets.to_numpy()[:-1], dtype=np.int64)
 
     @cached_property
     def _model(self) -> PieceModel:
         return PieceModel(self._content)
 
     @cached_property
-    def _counts(self) -> WordCache[int]:
+    def _counts(self) -> WordCache:
         return WordCache(self._count_words)
 
     @cached_property
@@ -87,12 +90,13 @@ class MergeCounter:
     def _alphabet(self) -> frozenset[str]:
         return frozenset(piece for piece in self._ranks if len(piece) == 1)
 
-    def _count_words(self, words: list[str]) -> list[int]:
+    def _count_words(self, words: list[str]) -> pa.Array:
         if self._model.normaliser.remove_extra_whitespaces:
             words = [_SPACES.sub(" ", word).lstrip(" ").rstrip(" " + MARKER) for word in words]
         prefix = MARKER if self._model.normaliser.add_dummy_prefix else ""
         marked = [word and prefix + word.replace(" ", MARKER) for word in words]
-        return [self._initial_symbols(symbols) - count_merges(symbols, self._ranks) for symbols in marked]
+        counts = [self._initial_symbols(symbols) - count_merges(symbols, self._ranks) for symbols in marked]
+        return pa.array(counts, pa.int32())
 
     def _initial_symbols(self, symbols: str) -> int:
         """One per character of the model's alphabet, and one per byte of any other."""

@@ -1,38 +1,51 @@
 """Doing the work for a word once, however often it comes back."""
 
-from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, filterfalse
-from typing import Generic, TypeVar
+import os
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-Value = TypeVar("Value")
+# Each lookup passes over the whole cache, so texts should come in chunks of about this size.
+LOOKUP_BYTES = 6 * 2**20
 
-# About what a string, its value and their place in a dictionary take, besides their content.
-_ENTRY_BYTES = 140
+_COMPUTED_AT_ONCE = 4096
 
 
-class WordCache(Generic[Value]):
-    """Values of words, computed in batches. It starts afresh whenever it has outgrown ``max_bytes``."""
+class WordCache:
+    """Values of words, kept in two Arrow arrays. Beyond ``max_bytes``, only the words of the last lookup stay."""
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[Value]], max_bytes: int = 160 * 2**20) -> None:
+    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = 64 * 2**20) -> None:
         self._compute, self._max_bytes = compute, max_bytes
-        self._values: dict[str, Value] = {}
-        self._bytes = 0
-
-    def look_up(self, texts: list[list[str]]) -> list[Iterator[Value]]:
-        """For each list of words, their values in order. Use them up before the next call."""
-        if self._bytes > self._max_bytes:
-            self._values, self._bytes = {}, 0
-        missing = list(set(filterfalse(self._values.__contains__, chain.from_iterable(texts))))
-        if missing:
-            self._values.update(zip(missing, self._compute(missing), strict=True))
-            self._bytes += _ENTRY_BYTES * len(missing) + 3 * sum(map(len, missing))
-        return [map(self._values.__getitem__, words) for words in texts]
-
-
-def id_lists(packed: list[bytes]) -> pa.ListArray:
-    """Strings of 32-bit token ids as an Arrow column of lists."""
-    offsets = np.cumsum([0, *map(len, packed)]) // 4
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(packed), np.int32))
+        self._words, self._values = pa.array([], pa.binary()), compute([])
+
+    def look_up(self, words: pa.Array) -> pa.Array:
+        """The value of each word. Only distinct words that are not known yet ever become Python objects."""
+        coded = words.cast(pa.binary()).dictionary_encode()
+        places = pc.index_in(self._words, value_set=coded.dictionary)
+        rows = np.full(len(coded.dictionary), -1)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+
+        new = coded.dictionary.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(new))
+        blocks = (new[first : first + _COMPUTED_AT_ONCE] for first in range(0, len(new), _COMPUTED_AT_ONCE))
+        computed = (self._compute(block.cast(pa.string()).to_pylist()) for block in blocks)
+        self._words, self._values = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._values, *computed])
+
+        values = self._values.take(rows)
+        if self._words.nbytes + self._values.nbytes > self._max_bytes:
+            self._words, self._values = coded.dictionary, values
+        return values.take(coded.indices)
+
+
+def ids_per_text(words: pa.ListArray, ids_per_word: pa.ListArray) -> pa.ListArray:
+    """Join the token ids of each text's words."""
+    return pa.ListArray.from_arrays(ids_per_word.offsets.take(words.offsets), ids_per_word.values)
+
+
+def limit_tokenizer_threads(threads: int) -> None:
+    """Keep ``tokenizers`` from taking all cores of the host in every task. Its pool is sized once per process."""
+    os.environ["TOKENIZERS_PARALLELISM"] = str(threads > 1).lower()
+    if threads > 1:
+        os.environ.setdefault("RAYON_NUM_THREADS", str(threads))

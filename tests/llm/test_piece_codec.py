@@ -57,8 +57,8 @@ def test_a_unigram_model_is_rebuilt_from_its_scores():
     @MANY_TEXTS
     @given(st.text("abc  é\n<s>", max_size=30))
     def check(text):
-        ids, parity = codec.encode([text])
-        assert (ids.to_pylist(), parity) == ([library.encode(text)], [True])
+        ids, parity = codec.encode(pa.array([text]))
+        assert (ids.to_pylist(), parity.tolist()) == ([library.encode(text)], [True])
         assert codec.decode(ids).to_pylist() == [library.decode(library.encode(text))]
 
     check()
@@ -67,9 +67,9 @@ def test_a_unigram_model_is_rebuilt_from_its_scores():
 def test_a_word_without_parity_is_flagged_and_gets_the_librarys_ids():
     content = unigram_model().SerializeToString()
     texts = ["abc <0x41>", "abc"]
-    ids, parity = PieceCodec(content).encode(texts)
+    ids, parity = PieceCodec(content).encode(pa.array(texts))
     assert ids == pa.array(SentencePieceProcessor(model_proto=content).encode(texts), ids.type)
-    assert parity == [False, True]
+    assert parity.tolist() == [False, True]
 
 
 def test_decoding_skips_what_stands_for_no_text(spark, piece_library):

@@ -1,3 +1,4 @@
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -36,7 +37,7 @@ def test_any_text_under_any_whitespace_setting(prefix, squeeze):
     @settings(max_examples=300, deadline=None, database=None, derandomize=True)
     @given(st.text() | st.text("  ▁the\n.é\U0001f9ec", max_size=60))
     def check(text):
-        assert counter.count([text]) == [len(library.encode(text))]
+        assert counter.count(pa.array([text])).tolist() == [len(library.encode(text))]
 
     check()
 
@@ -50,9 +51,9 @@ def test_results_replace_clashing_columns_and_broken_utf8_is_mended(spark):
 
 def test_the_word_cache_computes_a_word_once_until_it_is_full():
     asked = []
-    cache = WordCache(lambda words: [asked.append(word) or len(word) for word in words], max_bytes=400)
-    assert [list(values) for values in cache.look_up([["a", "bb", "a"], []])] == [[1, 2, 1], []]
-    cache.look_up([["bb", "ccc"]])
-    assert sorted(asked) == ["a", "bb", "ccc"]
-    assert list(cache.look_up([["a"]])[0]) == [1]
-    assert asked.count("a") == 2
+    cache = WordCache(lambda words: asked.extend(words) or pa.array(map(len, words), pa.int32()), max_bytes=25)
+    assert cache.look_up(pa.array(["a", "bb", "a"])).to_pylist() == [1, 2, 1]
+    assert cache.look_up(pa.array(["bb", "ccc"])).to_pylist() == [2, 3]
+    assert asked == ["a", "bb", "ccc"]
+    assert cache.look_up(pa.array(["ccc", "a"])).to_pylist() == [3, 1]
+    assert asked == ["a", "bb", "ccc", "a"]

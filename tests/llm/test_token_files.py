@@ -2,6 +2,7 @@ import struct
 import zlib
 from itertools import accumulate
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -29,10 +30,16 @@ def test_the_files_hold_the_librarys_ids_in_order_of_doc_id(spark, mixed_dir, mi
     assert order == sorted(order)
 
 
+@pytest.mark.parametrize("text", ["Plain words, déjà, and 12 others!!", "İstanbul falls apart in lower case."])
+def test_words_are_told_apart_whatever_they_hold(text):
+    encoder = TextEncoder(queries.vocabulary_path(queries.WORD_TOKENIZER), end_id=1, splits_words=True)
+    assert encoder.encode(pa.array([text, ""])).to_pylist() == library_ids(queries.WORD_TOKENIZER, [text, ""], 1)
+
+
 def test_a_tokenizer_that_keeps_whitespace_gets_whole_texts():
     texts = [text or "" for text in ODD_TEXTS]
     encoder = TextEncoder(queries.vocabulary_path("byte_bpe_50k.json"), end_id=50256)
-    assert encoder.encode(texts).to_pylist() == library_ids("byte_bpe_50k.json", texts, 50256)
+    assert encoder.encode(pa.array(texts)).to_pylist() == library_ids("byte_bpe_50k.json", texts, 50256)
 
 
 @pytest.mark.parametrize("encoding, stored_as", [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
@@ -41,7 +48,7 @@ def test_shards_are_encoded_and_cut_as_asked_and_can_be_read_in_part(spark, tmp_
     session.conf.set("spark.sql.shuffle.partitions", 3)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     texts = [prose(seed, 100) for seed in range(300)]
-    encoder = TextEncoder(queries.vocabulary_path(queries.WORD_TOKENIZER), end_id=1, drops_whitespace=True)
+    encoder = TextEncoder(queries.vocabulary_path(queries.WORD_TOKENIZER), end_id=1, splits_words=True)
     layout = Layout(encoding, row_group_bytes=16_000, page_bytes=4_000, page_rows=8)
     write_token_files(documents(session, reversed(list(enumerate(texts)))), str(tmp_path), encoder, layout)
 
