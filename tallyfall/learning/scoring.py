@@ -17,22 +17,23 @@ from tallyfall.sources.scratch import materialize
 from tallyfall.sources.tables import Table
 
 
-def churn_scores(models: Models, model: LogisticModel, months: Sequence[date]) -> DataFrame:
-    """Each paying account's risk in the months of the given days, from only the signals that those months need.
-
-    ``churned_next_month`` is null until the following month is over.
-    """
-    months = sorted(map(month_start, months))
+def churn_examples(models: Models, months: Sequence[date]) -> DataFrame:
+    """The labelled features of some months, from only the signals that those months need."""
     month = F.col("report_month")
-    needed = month.between(month_start(months[0], 1 - LONGEST_HORIZON), months[-1])
+    needed = month.between(month_start(min(months), 1 - LONGEST_HORIZON), max(months))
     features = account_features(
         models.account_monthly_mrr.where(month.isin(months)), models.fct_account_health_scorecard.where(needed)
     )
-    return with_label(features, models.mrr_movements, "churn").select(
+    return with_label(features, models.mrr_movements, "churn")
+
+
+def churn_scores(examples: DataFrame, model: LogisticModel, as_of: date) -> DataFrame:
+    """Each example's risk, and ``churned_next_month``, which is null until the following month is over."""
+    return examples.select(
         *ACCOUNT_MONTH,
         "mrr",
         model.probability().alias("churn_probability"),
-        F.when(month < month_start(models.as_of, -1), F.col(LABEL)).alias("churned_next_month"),
+        F.when(F.col("report_month") < month_start(as_of, -1), F.col(LABEL)).alias("churned_next_month"),
     )
 
 
@@ -45,7 +46,8 @@ def score_months(
     """
     months = [month_start(month) for month in months]
     model = LogisticModel.load(Table(warehouse.spark, model_dir))
-    scores = materialize(churn_scores(StoredModels(warehouse, as_of), model, months), "churn-scores")
+    examples = churn_examples(StoredModels(warehouse, as_of), months)
+    scores = materialize(churn_scores(examples, model, as_of), "churn-scores")
     ranked = with_rank(scores, "risk_rank", "report_month", F.desc("churn_probability"), F.asc("account_id"))
     columns = [*ACCOUNT_MONTH, "mrr", "churn_probability", "risk_rank", "churned_next_month"]
     stored = Table(warehouse.spark, scores_dir, partition_by="report_month")

@@ -15,7 +15,7 @@ from tallyfall.functions.dates import month_start
 from tallyfall.learning import feedback, forecast, outlook, propensity, segments, themes
 from tallyfall.learning.features import LABEL, account_features, with_label
 from tallyfall.learning.logistic import LogisticModel
-from tallyfall.learning.scoring import churn_scores, score_months
+from tallyfall.learning.scoring import churn_examples, churn_scores, score_months
 from tallyfall.operators.health import rescaled_health
 from tallyfall.operators.revenue import ACCOUNT_MONTH
 from tallyfall.plans.build import build
@@ -46,15 +46,12 @@ def churn_prediction(
     the ``months`` scored are those of this year whose outcome is known or, if there are none, the newest three.
     """
     models = open_models(spark, source_dir, as_of, warehouse_dir)
-    columns = [*ACCOUNT_MONTH, "churned_next_month", "churn_probability"]
-    if refit and not warehouse_dir:
-        # Both fitting and scoring read the scorecard.
-        models.pin(_SCORECARD, materialize(models.get(_SCORECARD), "scorecard"))
-    stored = Table(spark, _churn_model_dir(output_folder(spark, output_dir)))
-    if refit:
-        _fit_churn_model(models, stored)
     settled = [date(as_of.year, month, 1) for month in range(1, as_of.month - 1)]
-    return churn_scores(models, LogisticModel.load(stored), months or settled or _newest(as_of)).select(*columns)
+    months = [month_start(day) for day in months] or settled or _newest(as_of)
+    stored = Table(spark, _churn_model_dir(output_folder(spark, output_dir)))
+    examples = _churn_examples(models, months, stored if refit else None)
+    scores = churn_scores(examples, LogisticModel.load(stored), as_of)
+    return scores.select(*ACCOUNT_MONTH, "churned_next_month", "churn_probability")
 
 
 def score_with_stored_model(
@@ -110,12 +107,10 @@ def churn_risk_explanations(
 
     The model is that of ``churn_prediction``, and is stored and reused in the same way.
     """
-    examples = _examples(open_models(spark, source_dir, as_of, warehouse_dir), "churn")
+    models = open_models(spark, source_dir, as_of, warehouse_dir)
     stored = Table(spark, _churn_model_dir(output_folder(spark, output_dir)))
-    if refit:
-        propensity.fit_propensity(examples, _new_year(as_of)).save(stored)
-    latest = examples.where(F.col("report_month") == _last_complete_month(as_of))
-    return propensity.explain_risk(latest, LogisticModel.load(stored))
+    examples = _churn_examples(models, [_last_complete_month(as_of)], stored if refit else None)
+    return propensity.explain_risk(examples, LogisticModel.load(stored))
 
 
 def health_weight_fit(
@@ -183,8 +178,18 @@ def _churn_model_dir(root: str) -> str:
     return f"{root}/models/churn"
 
 
-def _fit_churn_model(models: Models, stored: Table) -> None:
-    propensity.fit_propensity(_examples(models, "churn"), _new_year(models.as_of)).save(stored)
+def _fit_churn_model(models: Models, stored: Table) -> DataFrame:
+    """Store a newly fitted model, and return the examples of all months."""
+    examples = _examples(models, "churn")
+    propensity.fit_propensity(examples, _new_year(models.as_of)).save(stored)
+    return examples
+
+
+def _churn_examples(models: Models, months: list[date], refit_into: Table | None) -> DataFrame:
+    """The examples of some months. All of history is worked through only if the model is to be fitted anew."""
+    if refit_into is None:
+        return churn_examples(models, months)
+    return _fit_churn_model(models, refit_into).where(F.col("report_month").isin(months))
 
 
 def _newest(as_of: date) -> list[date]:

@@ -7,7 +7,6 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfall.session import shuffle_partitions
 from tallyfall.sources.tables import Table, Version
 
 _SLICES = 32
@@ -18,7 +17,7 @@ class KeyedLog(Table):
 
     The files are bucketed by a hash of the key, so all versions of a key are in one bucket. Finding a batch's
     keys shuffles only the batch, and choosing the newest versions shuffles nothing. There are as many buckets
-    as the session had shuffle partitions at the first write.
+    as ``spark.sql.shuffle.partitions`` said at the first write or, if that was not set, as there were cores.
 
     ``present`` is an SQL condition without which a key's newest row is not shown. ``found_by`` names a part
     of the key by which batches look rows up; the rows of each of its values are spread over several buckets.
@@ -86,7 +85,8 @@ class KeyedLog(Table):
         return self.spark.sql(self._select(version, segments))
 
     def _write(self, version: Version, segment: str, rows: DataFrame) -> None:
-        version.buckets = version.buckets or shuffle_partitions(self.spark)
+        partitions = self.spark.conf.get("spark.sql.shuffle.partitions", None)
+        version.buckets = version.buckets or int(partitions or self.spark.sparkContext.defaultParallelism)
         one_task_per_bucket = rows.repartition(version.buckets, "key_hash")
         one_task_per_bucket.withColumn("segment", F.lit(segment)).write.insertInto(self._declare(version, []))
 
