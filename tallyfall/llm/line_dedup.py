@@ -200,7 +200,8 @@ def _strip(docs: DataFrame, surplus: DataFrame, settings: LineSettings) -> DataF
     # Longer than any column of the documents, so that these names are free.
     owner, keys = (name + "_" * max(map(len, docs.columns)) for name in ("owner", "keys"))
     per_doc = materialize(surplus.groupBy("doc_id").agg(F.collect_set("key")).toDF(owner, keys), "surplus-lines")
-    joined = docs.join(per_doc, F.col("doc_id") == F.col(owner), "left")
+    # Never broadcast: the same few keys compress so well that the stored size says little. Hashing spares a sort.
+    joined = docs.join(per_doc.hint("shuffle_hash"), F.col("doc_id") == F.col(owner), "left")
     return annotate(joined, stripped, "text string, n_lines long, n_dropped long", F.col(keys)).drop(owner, keys)
 
 
