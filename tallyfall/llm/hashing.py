@@ -11,7 +11,7 @@ _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 
 _MODULUS = 2**64
-_KEPT_POWERS = 2**22
+_KEPT_POWERS = 2**21
 
 
 class PrefixHashes:
