@@ -28,6 +28,7 @@ from tallyfall.functions.frames import literal_frame
 from tallyfall.functions.joins import lookup
 from tallyfall.llm.batches import Columns, annotate, id_and_text, in_chunks, map_batches, ship_package
 from tallyfall.llm.cuckoo import CuckooFilter
+from tallyfall.session import shuffle_partitions
 from tallyfall.sources.folders import Folder
 from tallyfall.sources.scratch import materialize
 
@@ -42,11 +43,11 @@ _MAX_PROBES_PER_GROUP = 500_000
 
 @dataclass(frozen=True)
 class LineSettings:
-    """When a line is common, and over how many filters the keys are spread. Allow a shard per million common keys."""
+    """When a line is common, and over how many filters the keys are spread: by default, one per shuffle partition."""
 
     min_chars: int = 40
     min_docs: int = 5
-    shards: int = 256
+    shards: int | None = None
 
     def key(self, line: bytes) -> bytes | None:
         """The digest of a line's key, unless the key has fewer than ``min_chars`` code points."""
@@ -71,7 +72,8 @@ class LineIndex:
 
     @classmethod
     def empty(cls, spark: SparkSession, settings: LineSettings = LineSettings()) -> Self:
-        """An index of no documents."""
+        """An index of no documents. Its number of shards is fixed from here on."""
+        settings = replace(settings, shards=settings.shards or shuffle_partitions(spark))
         return cls(settings, **{name: literal_frame(spark, [], ddl).limit(0) for name, ddl in _TABLES.items()})
 
     @classmethod
@@ -91,8 +93,10 @@ class LineIndex:
 
     def insert(self, docs: DataFrame) -> Self:
         """Take in documents. Inserting one again changes nothing; to replace its text, delete it first."""
-        new = _references(docs, self.settings).distinct().join(self.references, ["key", "doc_id"], "left_anti")
-        return self.add(materialize(new, "line-references"))
+        offered = materialize(_references(docs, self.settings).distinct(), "line-references")
+        # This way round, Spark can broadcast a small batch and leave the index where it lies.
+        known = self.references.join(offered, ["key", "doc_id"], "left_semi")
+        return self.add(materialize(offered.join(known, ["key", "doc_id"], "left_anti"), "line-references"))
 
     def add(self, references: DataFrame) -> Self:
         """Take in distinct rows ``(key, doc_id)`` that the index does not have yet."""

@@ -2,23 +2,10 @@ import pytest
 
 import corpus_pipeline
 from tallyfall.llm import queries
+from tallyfall.llm.__main__ import QUERIES, main
 from tallyfall.sources.scratch import materialize
 from tests.llm.corpus import ODD_DOCUMENTS, prose, write_corpus
 
-QUERIES = [
-    queries.token_counts,
-    queries.token_files,
-    queries.quality_rules,
-    queries.personal_data,
-    queries.decontamination,
-    queries.line_dedup,
-    queries.sentencepiece,
-    queries.simhash_groups,
-    queries.substring_dedup,
-    queries.quality_scores,
-    corpus_pipeline.run,
-]
-
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, piece_library):
     item, footer, article = prose(200, 30), prose(201, 12), prose(202, 3000)
@@ -50,6 +37,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, piece_libr
     assert sorted(row.ids for row in encoded) == sorted(piece_library.encode(row.text) for row in clean)
 
 
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path, [], items=[(0, prose(0, 20))])).collect() == []
+
+
+def test_a_query_runs_from_the_command_line(spark, tmp_path):
+    main(["token_counts", write_corpus(tmp_path, [(7, "Hello")]), str(tmp_path / "counts")])
+    assert spark.read.parquet(str(tmp_path / "counts")).collect() == [(7, 5, 1, False)]
