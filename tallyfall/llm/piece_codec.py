@@ -13,7 +13,7 @@ from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
 from tallyfall.llm.batches import Columns, annotate, ship_package
 from tallyfall.llm.piece_model import MARKER, PieceModel, PieceType, read_model
-from tallyfall.llm.word_cache import LOOKUP_BYTES, WordCache, ids_per_text, limit_tokenizer_threads
+from tallyfall.llm.word_cache import LOOKUP_BYTES, WordCache, as_strings, ids_per_text, limit_tokenizer_threads
 
 _DECODED_AT_ONCE = 256
 
@@ -122,7 +122,8 @@ class PieceCodec:
     def _ids(self) -> WordCache:
         return WordCache(self._encode_words)
 
-    def _encode_words(self, words: list[str]) -> pa.StructArray:
+    def _encode_words(self, new: pa.Array) -> pa.StructArray:
+        words = as_strings(new)
         found = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         expected = self._library.encode(words, num_threads=1)
         agreed = np.fromiter(map(eq, found, expected), bool)

@@ -5,11 +5,14 @@ Vocabulary files come from ``tokenizer_dir``, or else from the folder named by `
 
 import os
 import zlib
+from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfall.llm.batches import Columns, map_batches
 from tallyfall.llm.decontamination import flag_contaminated
 from tallyfall.llm.line_dedup import deduplicate_lines
 from tallyfall.llm.personal_data import find_personal_data
@@ -19,8 +22,9 @@ from tallyfall.llm.quality_classifier import fit_quality_model, score_quality, w
 from tallyfall.llm.quality_rules import MAX_REPEAT_PERCENT, MIN_WORDS, judge_quality
 from tallyfall.llm.simhash import near_duplicate_groups
 from tallyfall.llm.substring_dedup import remove_repeated_strings
+from tallyfall.llm.text_encoders import WordEncoder
 from tallyfall.llm.token_counts import count_tokens
-from tallyfall.llm.token_files import TextEncoder, read_token_files, write_token_files
+from tallyfall.llm.token_files import read_token_files, write_token_files
 from tallyfall.sources.scratch import materialize, scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -50,14 +54,16 @@ def token_files(
 ) -> DataFrame:
     """Write the corpus as token files, and read back each document's place, length and checksum."""
 
-    @F.arrow_udf("long")
-    def checksums(ids: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(row.astype("<u4")) for row in ids.to_numpy(zero_copy_only=False)], pa.int64())
+    def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for *figures, ids in (batch.columns for batch in batches):
+            values = ids.values.to_numpy().astype("<i4", copy=False)
+            yield *figures, [zlib.crc32(values[start:end]) for start, end in pairwise(ids.offsets.to_pylist())]
 
     path = output_dir or scratch_folder(spark, "token-files")
-    encoder = TextEncoder(vocabulary_path(WORD_TOKENIZER, tokenizer_dir), end_id=1, splits_words=True)
+    encoder = WordEncoder(vocabulary_path(WORD_TOKENIZER, tokenizer_dir), end_id=1)
     write_token_files(_documents(spark, corpus_dir), path, encoder)
-    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", checksums("ids").alias("ids_crc32"))
+    columns = "doc_id long, start long, n_tokens long, ids_crc32 long"
+    return map_batches(read_token_files(spark, path), checksums, columns)
 
 
 def quality_rules(spark: SparkSession, corpus_dir: str) -> DataFrame:

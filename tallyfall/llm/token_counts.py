@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tallyfall.llm.batches import Columns, annotate
 from tallyfall.llm.piece_model import MARKER, PieceModel, PieceType, read_model
-from tallyfall.llm.word_cache import LOOKUP_BYTES, WordCache
+from tallyfall.llm.word_cache import LOOKUP_BYTES, WordCache, as_strings
 
 _SPACES = re.compile(" +")
 
@@ -90,7 +90,8 @@ class MergeCounter:
     def _alphabet(self) -> frozenset[str]:
         return frozenset(piece for piece in self._ranks if len(piece) == 1)
 
-    def _count_words(self, words: list[str]) -> pa.Array:
+    def _count_words(self, new: pa.Array) -> pa.Array:
+        words = as_strings(new)
         if self._model.normaliser.remove_extra_whitespaces:
             words = [_SPACES.sub(" ", word).lstrip(" ").rstrip(" " + MARKER) for word in words]
         prefix = MARKER if self._model.normaliser.add_dummy_prefix else ""

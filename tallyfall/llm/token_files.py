@@ -8,23 +8,18 @@ The ids are a list column beside small metadata columns. Reading only metadata t
 filter on ``doc_id`` skips row groups by their statistics and pages by the page indexes.
 """
 
-import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import compress
-from pathlib import Path
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tallyfall.llm.batches import Columns, id_and_text, in_chunks, map_batches
-from tallyfall.llm.word_cache import LOOKUP_BYTES, WordCache, ids_per_text, limit_tokenizer_threads
+from tallyfall.llm.text_encoders import TextEncoder
+from tallyfall.llm.word_cache import LOOKUP_BYTES
 
 _TOKEN_COLUMNS = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 _SHARD_COLUMNS = "shard int, n_docs long, n_tokens long, first_doc_id long, last_doc_id long, start long"
@@ -46,6 +41,8 @@ class Layout:
             "parquet.writer.version": "v2",
             "parquet.enable.dictionary": False,
             "parquet.enable.dictionary#ids.list.element": self.encoding == "dictionary",
+            "parquet.column.statistics.enabled#ids.list.element": False,
+            "parquet.size.statistics.enabled": False,
             "parquet.block.size": self.row_group_bytes,
             "parquet.page.size": self.page_bytes,
             "parquet.page.row.count.limit": self.page_rows,
@@ -53,66 +50,6 @@ class Layout:
         }
 
 
-class TextEncoder:
-    """A ``tokenizers`` file, applied without special tokens, truncation or padding, plus a closing id.
-
-    Set ``splits_words`` for a tokenizer that ends a word at punctuation and at white space, of which it keeps
-    none. Each distinct word is then encoded once, which gives the same ids several times faster.
-    """
-
-    def __init__(self, tokenizer_path: str, end_id: int, *, splits_words: bool = False) -> None:
-        self._definition = Path(tokenizer_path).read_text(encoding="utf-8")
-        self._end_id = end_id
-        self._splits_words = splits_words
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text, followed by the closing id."""
-        numbers = np.arange(len(texts) + 1, dtype=np.int32)
-        parts = pc.ascii_split_whitespace(texts) if self._splits_words else pa.ListArray.from_arrays(numbers, texts)
-        ids = ids_per_text(parts, self._ids.look_up(parts.flatten()))
-        bounds = ids.offsets.to_numpy()
-        return pa.ListArray.from_arrays(bounds + numbers, np.insert(ids.values.to_numpy(), bounds[1:], self._end_id))
-
-    @cached_property
-    def _ids(self) -> WordCache:
-        return WordCache(self._encode_together if self._splits_words else self._encode_each)
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        limit_tokenizer_threads(1)
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    def _encode_each(self, texts: list[str]) -> pa.ListArray:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
-
-    def _encode_together(self, words: list[str]) -> pa.ListArray:
-        """Halve the cost by encoding plain words as one text, and cutting its ids at the marks that end words.
-
-        Each word has at least its expected marks, so if the total is as expected, each has exactly those.
-        """
-        expected = np.fromiter(map(_least_word_ends, words), np.int64)
-        plain = expected > 0
-        ids = self._encode_each([" ".join(compress(words, plain))]).values
-        ends = np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1
-        if len(ends) != expected.sum():
-            return self._encode_each(words)
-        bounds = np.append(0, ends[np.cumsum(expected[plain]) - 1]).astype(np.int32)
-        both = [pa.ListArray.from_arrays(bounds, ids), self._encode_each(list(compress(words, ~plain)))]
-        return pa.concat_arrays(both).take(np.argsort(np.argsort(~plain, kind="stable")))
-
-    @cached_property
-    def _ends_word(self) -> np.ndarray:
-        """For each id, whether its token carries the model's mark for the end of a word."""
-        suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
-        marked = np.zeros(max(vocabulary.values()) + 1, bool)
-        marked[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
-        return marked
-
-
 def write_token_files(docs: DataFrame, path: str, encoder: TextEncoder, layout: Layout = Layout()) -> None:
     """Encode all documents and write them as a new data set at ``path``.
 
@@ -173,11 +110,3 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
 
 def _read_tokens(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_TOKEN_COLUMNS).parquet(f"{path}/tokens")
-
-
-def _least_word_ends(word: str) -> int:
-    """One for letters alone, two for letters with punctuation after them, and zero for anything less plain."""
-    if word.isalpha():
-        return 1
-    letters = word.rstrip(string.punctuation)
-    return 2 if letters.isalpha() and letters[-1].isascii() else 0

@@ -16,12 +16,12 @@ _COMPUTED_AT_ONCE = 4096
 class WordCache:
     """Values of words, kept in two Arrow arrays. Beyond ``max_bytes``, only the words of the last lookup stay."""
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = 64 * 2**20) -> None:
+    def __init__(self, compute: Callable[[pa.StringArray], pa.Array], max_bytes: int = 48 * 2**20) -> None:
         self._compute, self._max_bytes = compute, max_bytes
-        self._words, self._values = pa.array([], pa.binary()), compute([])
+        self._words, self._values = pa.array([], pa.binary()), compute(pa.array([], pa.string()))
 
     def look_up(self, words: pa.Array) -> pa.Array:
-        """The value of each word. Only distinct words that are not known yet ever become Python objects."""
+        """The value of each word. Only distinct words that are not known yet are computed."""
         coded = words.cast(pa.binary()).dictionary_encode()
         places = pc.index_in(self._words, value_set=coded.dictionary)
         rows = np.full(len(coded.dictionary), -1)
@@ -30,15 +30,22 @@ class WordCache:
         new = coded.dictionary.filter(rows < 0)
         rows[rows < 0] = len(self._words) + np.arange(len(new))
         blocks = (new[first : first + _COMPUTED_AT_ONCE] for first in range(0, len(new), _COMPUTED_AT_ONCE))
-        computed = (self._compute(block.cast(pa.string()).to_pylist()) for block in blocks)
+        computed = (self._compute(block.cast(pa.string())) for block in blocks)
         self._words, self._values = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._values, *computed])
 
         values = self._values.take(rows)
         if self._words.nbytes + self._values.nbytes > self._max_bytes:
             self._words, self._values = coded.dictionary, values
+        # The cache has just moved to larger arrays, and the allocator would hold on to the old ones.
+        pa.default_memory_pool().release_unused()
         return values.take(coded.indices)
 
 
+def as_strings(words: pa.Array) -> list[str]:
+    """Arrow strings as Python's. Going through numpy is several times faster than ``to_pylist``."""
+    return words.to_numpy(zero_copy_only=False).tolist()
+
+
 def ids_per_text(words: pa.ListArray, ids_per_word: pa.ListArray) -> pa.ListArray:
     """Join the token ids of each text's words."""
     return pa.ListArray.from_arrays(ids_per_word.offsets.take(words.offsets), ids_per_word.values)

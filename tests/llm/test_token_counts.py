@@ -1,4 +1,5 @@
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -51,7 +52,7 @@ def test_results_replace_clashing_columns_and_broken_utf8_is_mended(spark):
 
 def test_the_word_cache_computes_a_word_once_until_it_is_full():
     asked = []
-    cache = WordCache(lambda words: asked.extend(words) or pa.array(map(len, words), pa.int32()), max_bytes=25)
+    cache = WordCache(lambda words: asked.extend(words.to_pylist()) or pc.binary_length(words), max_bytes=25)
     assert cache.look_up(pa.array(["a", "bb", "a"])).to_pylist() == [1, 2, 1]
     assert cache.look_up(pa.array(["bb", "ccc"])).to_pylist() == [2, 3]
     assert asked == ["a", "bb", "ccc"]

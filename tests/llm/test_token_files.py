@@ -5,10 +5,13 @@ from itertools import accumulate
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tallyfall.llm import queries
-from tallyfall.llm.token_files import Layout, TextEncoder, read_shards, read_token_files, write_token_files
+from tallyfall.llm.text_encoders import TextEncoder, WordEncoder
+from tallyfall.llm.token_files import Layout, read_shards, read_token_files, write_token_files
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 
@@ -30,16 +33,24 @@ def test_the_files_hold_the_librarys_ids_in_order_of_doc_id(spark, mixed_dir, mi
     assert order == sorted(order)
 
 
-@pytest.mark.parametrize("text", ["Plain words, déjà, and 12 others!!", "İstanbul falls apart in lower case."])
-def test_words_are_told_apart_whatever_they_hold(text):
-    encoder = TextEncoder(queries.vocabulary_path(queries.WORD_TOKENIZER), end_id=1, splits_words=True)
-    assert encoder.encode(pa.array([text, ""])).to_pylist() == library_ids(queries.WORD_TOKENIZER, [text, ""], 1)
+def test_encoding_word_by_word_changes_no_id():
+    path = queries.vocabulary_path(queries.WORD_TOKENIZER)
+    by_word, whole = WordEncoder(path, end_id=1), TextEncoder(path, end_id=1)
+
+    @settings(max_examples=300, deadline=None, database=None, derandomize=True)
+    @given(st.lists(st.text() | st.text("aJsÉßİ\u030c.,!'1  \n\x1c\xa0", max_size=40), min_size=1, max_size=4))
+    def check(texts):
+        assert by_word.encode(pa.array(texts)) == whole.encode(pa.array(texts))
+
+    check()
 
 
 def test_a_tokenizer_that_keeps_whitespace_gets_whole_texts():
     texts = [text or "" for text in ODD_TEXTS]
     encoder = TextEncoder(queries.vocabulary_path("byte_bpe_50k.json"), end_id=50256)
     assert encoder.encode(pa.array(texts)).to_pylist() == library_ids("byte_bpe_50k.json", texts, 50256)
+    with pytest.raises(ValueError, match="word by word"):
+        WordEncoder(queries.vocabulary_path("byte_bpe_50k.json"), end_id=50256)
 
 
 @pytest.mark.parametrize("encoding, stored_as", [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
@@ -48,7 +59,7 @@ def test_shards_are_encoded_and_cut_as_asked_and_can_be_read_in_part(spark, tmp_
     session.conf.set("spark.sql.shuffle.partitions", 3)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     texts = [prose(seed, 100) for seed in range(300)]
-    encoder = TextEncoder(queries.vocabulary_path(queries.WORD_TOKENIZER), end_id=1, splits_words=True)
+    encoder = WordEncoder(queries.vocabulary_path(queries.WORD_TOKENIZER), end_id=1)
     layout = Layout(encoding, row_group_bytes=16_000, page_bytes=4_000, page_rows=8)
     write_token_files(documents(session, reversed(list(enumerate(texts)))), str(tmp_path), encoder, layout)
 
