@@ -84,8 +84,8 @@ class Warehouse:
                 view = self.sql_name(name)
                 self.spark.sql(f"create schema if not exists {view.rpartition('.')[0]}")
                 # Unlike replacing a view, altering it leaves no moment in which the name is unknown.
-                verb = "alter" if self.spark.catalog.tableExists(view) else "create"
-                self.spark.sql(f"{verb} view {view} as {query}")
+                command = "alter view" if self.spark.catalog.tableExists(view) else "create view if not exists"
+                self.spark.sql(f"{command} {view} as {query}")
 
     def _definition(self, name: str) -> str | None:
         """The query behind a name; none for a table that is not built, or a view of sources that SQL cannot name."""

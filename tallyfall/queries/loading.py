@@ -5,8 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfall.plans.revenue_job import run_revenue_job
-from tallyfall.plans.warehouse import Warehouse
-from tallyfall.queries.defaults import AS_OF, output_folder
+from tallyfall.queries.defaults import AS_OF, output_folder, output_warehouse
 from tallyfall.session import in_parallel
 from tallyfall.sources.csv_folders import export_csv, load_csv
 from tallyfall.sources.csv_lines import CsvLineLoader
@@ -27,7 +26,7 @@ def csv_to_mrr_summary(
     spark: SparkSession, source_dir: str, *, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Go from CSV lines to a stored and checked monthly MRR summary."""
-    warehouse = Warehouse(spark, output_folder(spark, output_dir))
+    warehouse = output_warehouse(spark, output_dir)
     run_revenue_job(ParquetSources(spark, source_dir).read("csv_lines"), warehouse, as_of)
     return warehouse.table("reporting_mrr_summary").read().orderBy("report_month")
 

@@ -11,6 +11,7 @@ from tallyfall.functions.frames import cached, union_all
 from tallyfall.sources.schemas import STORED_COLUMNS, ddl
 
 # By default, Spark passes over a file that is dated a week before the newest one, as a restored file may be.
+# The price of taking it is that Spark remembers the name of every file, so land few large files.
 _ANY_AGE = "36500d"
 
 
