@@ -31,10 +31,10 @@ _ENDING = "(?<=[a-z]{3})(?:ing|ed|es|e|(?<!s)s)$"
 
 _STOP_WORD_LANGUAGES = ("english", "french", "german", "spanish")
 
-# English words that Spark's list lacks and that say nothing about a subject.
+# English words that Spark's list lacks and that say nothing about a subject, and the usual non-answers.
 _FILLERS = (
     "also always anyway could even ever every far fyi get got honestly kept many may much never one please quite "
-    "really simply sorry still thanks us way went"
+    "really simply sorry still thanks us way went without comment n/a none nothing null"
 )
 
 _EVENTS_PER_SQUARED_THEME = 5

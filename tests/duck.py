@@ -1,16 +1,16 @@
 """Comparing Spark results with SQL run by DuckDB."""
 
+from pathlib import Path
+
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
-from tallyfall.sources.schemas import STORED_COLUMNS
-
 
 def connect(source_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect(config={"threads": 1})
-    for name in STORED_COLUMNS:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{source_dir}/{name}.parquet'")
+    for path in Path(source_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return connection
 
 
