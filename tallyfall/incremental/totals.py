@@ -6,7 +6,6 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfall.functions.frames import union_all
 from tallyfall.functions.numbers import or_zero
 from tallyfall.sources.keyed_logs import KeyedLog
 from tallyfall.sources.tables import Table
@@ -36,12 +35,9 @@ class RunningTotals:
             return
         key = self.table.key
         measures = [column for column in changes.columns if column not in key]
-        amounts = [changes.withColumn("is_changed", F.lit(True))]
         if self.table.exists():
-            amounts.append(self.table.read(for_keys=changes).select(*changes.columns))
-        sums = (or_zero(F.sum(name)).alias(name) for name in measures)
-        totals = union_all(amounts).groupBy(*key).agg(*sums, F.bool_or("is_changed").alias("is_changed"))
-        totals = totals.where("is_changed").drop("is_changed")
+            changes = changes.union(self.table.read(for_keys=changes).select(*changes.columns))
+        totals = changes.groupBy(*key).agg(*(or_zero(F.sum(name)).alias(name) for name in measures))
         self.table.append(derive(totals), batch_id=batch_id, **notes)
 
     def read(self) -> DataFrame:

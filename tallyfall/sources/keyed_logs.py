@@ -49,14 +49,17 @@ class KeyedLog(Table):
         self.replace(self._newest(self.entries()).drop("key_hash"), **self.notes())
 
     def entries(self, for_keys: DataFrame | None = None) -> DataFrame:
-        """All rows that were appended, with their ``revision``. With ``for_keys``, other keys may be left out."""
+        """All rows that were appended, with their ``revision``. Given ``for_keys``, only those of its keys."""
         rows = super().read()
         if for_keys is None:
             return rows
         sliced = for_keys.select(*self._found_by, F.expr(f"explode(sequence(0, {self._slices - 1})) as slice"))
-        wanted = sliced.select(self._key_hash(F.col("slice"))).distinct()
-        by_bucket = wanted.repartition(self._current().buckets, "key_hash").hint("shuffle_hash")
-        return rows.join(by_bucket, "key_hash", "left_semi")
+        key = F.struct(*self._found_by)
+        wanted = sliced.select(self._key_hash(F.col("slice")).alias("wanted_hash"), F.array(key).alias("wanted"))
+        by_bucket = wanted.distinct().repartition(self._current().buckets, "wanted_hash").hint("shuffle_hash")
+        # The keys are not compared by an equality, on which Spark would shuffle the stored rows after all.
+        is_wanted = (F.col("key_hash") == F.col("wanted_hash")) & F.array_contains("wanted", key)
+        return rows.join(by_bucket, is_wanted, "left_semi")
 
     def read(self, for_keys: DataFrame | None = None, among: Column | None = None) -> DataFrame:
         """The newest rows of each key, or the newest ``among`` the entries that meet a condition."""
