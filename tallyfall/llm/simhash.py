@@ -58,10 +58,13 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """The row that leads each group of near duplicates, unchanged, and once even if it is repeated."""
     groups = near_duplicate_groups(docs, shingle_words=shingle_words, max_distance=max_distance)
-    leaders = groups.where("leads").select(F.struct("doc_id", "text_hash").alias("identity"))
-    identity = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
-    rows = docs.select(identity.alias("identity"), F.struct("*").alias("row")).join(leaders, "identity", "left_semi")
-    copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
+    # Plain keys that are never null let the window use the join's partitioning, so texts are shuffled only once.
+    identity = {"has_id": F.isnotnull("doc_id"), "id": F.coalesce(F.col("doc_id").cast("long"), F.lit(0))}
+    key = [*identity, "text_hash"]
+    leaders = groups.where("leads").withColumns(identity).select(*key).distinct()
+    rows = docs.select("doc_id", F.xxhash64(whole_text()).alias("text_hash"), F.struct("*").alias("row"))
+    rows = rows.withColumns(identity).join(leaders.hint("shuffle_hash"), key)
+    copy = F.row_number().over(Window.partitionBy(*key).orderBy("id"))
     return rows.withColumn("copy", copy).where("copy = 1").select("row.*")
 
 

@@ -74,3 +74,8 @@ def test_one_row_of_each_group_stays(spark):
     text, other, lone = prose(1, 3000), prose(2, 50), prose(3, 50)
     rows = [(5, text + " more"), (3, text), (None, text), (7, other), (7, other), (8, None), (9, " "), (None, lone)]
     assert_same_rows(drop_near_duplicates(documents(spark, rows)), [(3, text), (7, other), (8, None), (None, lone)])
+
+
+def test_dropping_shuffles_the_texts_once(shuffling_spark, mixed_dir, capsys):
+    drop_near_duplicates(queries.read_table(shuffling_spark, mixed_dir, "documents")).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\brow#", capsys.readouterr().out)) == 1
