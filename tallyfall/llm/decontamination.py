@@ -7,8 +7,8 @@ partitioned by their number of shingles, here in powers of two. For each pair of
 overlap that reaches the threshold decides how many signature slots are compared.
 
 Signatures use one permutation: the leading bits of a shingle's hash pick a slot, and each slot keeps its least
-hash. One sort thus gives a text's signatures of every length. Pairs that agree in a slot are verified on
-their words, so nothing is ever reported wrongly.
+hash. One sort thus gives a text's signatures of every length. Pairs that agree in a slot are verified, first
+on all their hashes and then on their words, so nothing is ever reported wrongly.
 """
 
 import math
@@ -129,8 +129,13 @@ class _Signatures:
         self.bits = np.zeros(len(keys), np.int8)
         self.bits[1:] = np.maximum(_HASH_BITS + 1 - _bit_lengths(keys[1:] ^ keys[:-1]), 0)
         self.sizes = np.bincount(self.owners, minlength=len(texts))
+        self.sizes_with_repeats = np.maximum(np.diff(words_before) - width + 1, 0)
         self.partitions = _bit_lengths(np.maximum(self.sizes - 1, 0))
 
+    def hashes_of(self, position: int) -> np.ndarray:
+        """All hashes of one text."""
+        return self.hashes[slice(*np.searchsorted(self.owners, [position, position + 1]))]
+
 
 class _ItemIndex:
     """The signatures of items whose shingles have the same number of words, ordered by hash."""
@@ -140,12 +145,17 @@ class _ItemIndex:
         signed = _Signatures(texts, width)
         order = np.argsort(signed.hashes)
         self._hashes, self._items, self._bits = signed.hashes[order], signed.owners[order], signed.bits[order]
-        self._partitions = signed.partitions
+        self._partitions, self._sizes = signed.partitions, signed.sizes
+        self._sizes_with_repeats = signed.sizes_with_repeats
 
     def matches(self, texts: list[bytes]) -> Iterator[tuple[int, int | None, float]]:
         """The position of a text, the id of an item that it contains, and the exact containment."""
-        for position, candidates in self._candidates(_Signatures(texts, self._width)):
-            wanted = {item: set(self._shingles(self._texts[item])) for item in candidates}
+        signed = _Signatures(texts, self._width)
+        for position, candidates in self._candidates(signed):
+            likely = self._within_reach(candidates, signed.hashes_of(position))
+            if not len(likely):
+                continue
+            wanted = {item: set(self._shingles(self._texts[item])) for item in likely}
             present = set().union(*wanted.values()).intersection(self._shingles(texts[position]))
             for item, shingles in wanted.items():
                 if (containment := len(shingles & present) / len(shingles)) >= self._search.threshold:
@@ -173,7 +183,18 @@ class _ItemIndex:
             compared = self._slot_bits[docs.partitions[position], self._partitions[items]]
             agree = np.maximum(np.repeat(docs.bits[slots[own]], counts[own]), self._bits[entries]) <= compared
             if agree.any():
-                yield position, np.unique(items[agree])
+                yield position, np.flatnonzero(np.bincount(items[agree]))
+
+    def _within_reach(self, items: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """The items that a document with these hashes can contain, since each missing hash is a missing shingle.
+
+        Items are often made from one template, so that a single stock phrase makes thousands of them candidates.
+        """
+        firsts = np.searchsorted(self._hashes, hashes)
+        entries = ranges(firsts, np.searchsorted(self._hashes, hashes, "right") - firsts)
+        missing = self._sizes[items] - np.bincount(self._items[entries], minlength=len(self._ids))[items]
+        most = self._sizes_with_repeats[items]
+        return items[(most - missing) / most >= self._search.threshold]
 
     def _shingles(self, text: bytes) -> Iterator[tuple[bytes, ...]]:
         return word_windows(text.split(), self._width)

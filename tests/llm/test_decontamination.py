@@ -57,6 +57,17 @@ def test_partial_leaks_are_found_for_all_sizes_and_across_blocks(spark):
     assert_same_rows(found.drop("text_hash"), expected)
 
 
+def test_a_phrase_that_all_items_share_is_no_leak(spark):
+    template = "Which of the following statements is true"
+    items = [(item_id, f"{template} {prose(item_id, 20)}") for item_id in range(300)]
+    items += [(300, f"{template} " * 6), (301, f"{template} or false")]
+    rows = [(doc_id, f"{prose(1000 + doc_id, 40)} {template}") for doc_id in range(30)]
+    rows += [(30, items[7][1]), (31, f"{template} " * 2), (32, f"{template} or not")]
+    expected = list(all_pairs(rows, items))
+    assert sorted(expected) == [(30, 7, 1.0), (31, 300, 1.0), (32, 301, 0.8)]
+    assert_same_rows(find_leaks(documents(spark, rows), benchmark(spark, items)).drop("text_hash"), expected)
+
+
 def test_only_the_leaking_row_of_an_id_goes(spark):
     item, clean = prose(7, 20), prose(8, 20)
     rows = [(1, item), (1, clean), (None, item), (None, clean), (2, None), (3, clean), (3, clean)]
