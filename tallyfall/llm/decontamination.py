@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tallyfall.functions.frames import literal_frame, union_all
 from tallyfall.llm.batches import Columns, id_and_text, in_chunks, map_batches, ranges, starts_run, whole_text
-from tallyfall.llm.hashing import GOLDEN, PrefixHashes, mixed
+from tallyfall.llm.hashing import GOLDEN, mixed, span_hashes
 from tallyfall.llm.text_signals import word_windows
 from tallyfall.sources.scratch import materialize
 
@@ -111,7 +111,7 @@ class _Signatures:
         data = np.frombuffer(b" ".join([b"", *texts, b""]), np.uint8)
         edges = np.flatnonzero(np.diff(data != 32)) + 1
         starts, ends = edges[::2], edges[1::2]
-        words = PrefixHashes(data).of(starts, ends)
+        words = span_hashes(data, starts, ends)
         words_before = np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)]))
         text_of_word = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(words_before))
 

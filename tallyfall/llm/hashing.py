@@ -12,6 +12,7 @@ _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 
 _MODULUS = 2**64
 _KEPT_POWERS = 2**21
+_SPANS_AT_ONCE = 2**13
 
 
 class PrefixHashes:
@@ -29,6 +30,16 @@ class PrefixHashes:
         return mixed((self.sums[ends] - self.sums[starts]) * shifts[starts])
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hashes of ascending substrings, taken a block at a time, since prefix hashes far outweigh their bytes."""
+    hashes = np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), _SPANS_AT_ONCE):
+        block = slice(first, first + _SPANS_AT_ONCE)
+        origin = starts[first]
+        hashes[block] = PrefixHashes(data[origin : ends[block][-1]]).of(starts[block] - origin, ends[block] - origin)
+    return hashes
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, in place, so that every bit depends on all others."""
     values ^= values >> 30

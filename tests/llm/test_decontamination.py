@@ -68,6 +68,13 @@ def test_a_phrase_that_all_items_share_is_no_leak(spark):
     assert_same_rows(find_leaks(documents(spark, rows), benchmark(spark, items)).drop("text_hash"), expected)
 
 
+def test_items_are_found_all_along_a_very_long_text(spark):
+    words = prose(5, 40_000).split()
+    items = [(first, " ".join(words[first : first + 50])) for first in range(0, len(words), 50)]
+    found = find_leaks(documents(spark, [(1, " ".join(words))]), benchmark(spark, items))
+    assert_same_rows(found.drop("text_hash"), [(1, item_id, 1.0) for item_id, _ in items])
+
+
 def test_only_the_leaking_row_of_an_id_goes(spark):
     item, clean = prose(7, 20), prose(8, 20)
     rows = [(1, item), (1, clean), (None, item), (None, clean), (2, None), (3, clean), (3, clean)]
