@@ -4,9 +4,11 @@ import string
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import islice
+from itertools import compress, islice
 from operator import eq
 
+import numpy as np
+
 _WHITESPACE = b" \t\n\x0b\x0c\r"
 _SYMBOLS = b"#*$%&|<>"
 _NEITHER_LETTER_NOR_DIGIT = string.punctuation.encode()
@@ -60,13 +62,19 @@ class Text:
 
     @cached_property
     def n_repeat_words(self) -> int:
-        """Words inside a run of five that occurs more than once, its first occurrence included."""
-        windows = list(word_windows(self.words, 5))
-        if len(set(windows)) == len(windows):
+        """Words inside a run of five that occurs more than once, its first occurrence included.
+
+        Only runs that share their hash with another are held and compared, which keeps long texts cheap.
+        """
+        hashes = np.fromiter(map(hash, word_windows(self.words, 5)), np.int64)
+        ordered = np.sort(hashes)
+        shared = ordered[1:][ordered[1:] == ordered[:-1]]
+        if not len(shared):
             return 0
-        occurrences = Counter(windows)
+        suspect = (shared.take(np.searchsorted(shared, hashes), mode="clip") == hashes).tobytes()
+        occurrences = Counter(compress(word_windows(self.words, 5), suspect))
         covered = end = 0
-        for start, window in enumerate(windows):
+        for start, window in compress(enumerate(word_windows(self.words, 5)), suspect):
             if occurrences[window] > 1:
                 covered += start + 5 - max(start, end)
                 end = start + 5

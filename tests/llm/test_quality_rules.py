@@ -1,8 +1,12 @@
 import re
 from collections import Counter
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from tallyfall.llm import queries
 from tallyfall.llm.quality_rules import RULES, Estimate, Rule, apply_cascade, cheapest_first, estimate_rules
+from tallyfall.llm.text_signals import Text
 from tests.llm.corpus import assert_same_rows, documents, prose
 
 
@@ -23,6 +27,12 @@ def test_measures_match_their_plain_definition(spark, mixed_dir, mixed_documents
     assert result.where("base_failed AND kept").isEmpty()
 
 
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from("ab"), max_size=40).map(" ".join))
+def test_overlapping_repeats_count_each_word_once(text):
+    assert Text(text).n_repeat_words == plain_measures(text)[4]
+
+
 def test_each_rule_rejects_its_kind_of_junk_in_any_order(spark):
     words = prose(1, 100).split()
     # Deliberately spoiled texts, made up for the test.
