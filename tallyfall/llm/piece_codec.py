@@ -16,6 +16,7 @@ from tallyfall.llm.piece_model import MARKER, PieceModel, PieceType, read_model
 from tallyfall.llm.word_cache import LOOKUP_BYTES, WordCache, as_strings, ids_per_text, limit_tokenizer_threads
 
 _DECODED_AT_ONCE = 256
+_REPLACEMENT = "\ufffd"
 
 
 def encode_pieces(docs: DataFrame, model_path: str, *, threads: int = 2) -> DataFrame:
@@ -42,6 +43,7 @@ def decode_pieces(encoded: DataFrame, model_path: str, *, threads: int = 2) -> D
     """Add the ``text`` that each row's ``ids`` stand for.
 
     Control tokens, nulls and ids outside the vocabulary stand for nothing, and a null list for an empty text.
+    Where a list was cut inside a character, each of its remaining bytes becomes U+FFFD.
     """
     codec = encoded.sparkSession.sparkContext.broadcast(PieceCodec(read_model(model_path), threads))
 
@@ -98,9 +100,15 @@ class PieceCodec:
             lists = [row.tolist() for row in rows.to_numpy(zero_copy_only=False)]
             if self._control_ids.intersection(rows.flatten().unique().to_pylist()):
                 lists = [[token for token in row if token not in self._control_ids] for row in lists]
-            texts += self._tokenizer.decode_batch(lists, skip_special_tokens=False)
+            decoded = zip(lists, self._tokenizer.decode_batch(lists, skip_special_tokens=False), strict=True)
+            texts += (self._decode_broken(row) if _REPLACEMENT in text else text for row, text in decoded)
         return pa.array(texts, pa.string())
 
+    def _decode_broken(self, ids: list[int]) -> str:
+        """For one stray byte the backend gives up a whole run of byte tokens, while the library saves the rest."""
+        size = self._library.get_piece_size()
+        return self._library.decode([token for token in ids if token < size])
+
     @cached_property
     def _model(self) -> PieceModel:
         return PieceModel(self._content)

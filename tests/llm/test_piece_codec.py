@@ -2,7 +2,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from tallyfall.functions.frames import literal_frame
@@ -64,6 +64,37 @@ def test_a_unigram_model_is_rebuilt_from_its_scores():
     check()
 
 
+@pytest.mark.parametrize("squeezes_spaces", [True, False])
+@pytest.mark.parametrize("byte_fallback", [True, False])
+def test_a_character_map_is_rebuilt(squeezes_spaces, byte_fallback):
+    proto, nfkc = unigram_model(), SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
+    proto.normalizer_spec.precompiled_charsmap = ModelProto.FromString(nfkc).normalizer_spec.precompiled_charsmap
+    proto.normalizer_spec.remove_extra_whitespaces, proto.trainer_spec.byte_fallback = squeezes_spaces, byte_fallback
+    if not byte_fallback:
+        del proto.pieces[3:259]
+    content = proto.SerializeToString()
+    codec, library = PieceCodec(content), SentencePieceProcessor(model_proto=content)
+    ids, parity = codec.encode(pa.array(["ａｂｃ\u3000cab"]))
+    assert (ids.to_pylist(), parity.tolist()) == ([library.encode("abc cab")], [True])
+
+    @MANY_TEXTS
+    @given(st.text("abc  ａｂ\t\n\xa0\u3000\u200b\u0301´ﬁ①é▁\x01", max_size=12))
+    def check(text):
+        ids, _ = codec.encode(pa.array([text]))
+        assert ids.to_pylist() == [library.encode(text)]
+        assert codec.decode(ids).to_pylist() == [library.decode(library.encode(text))]
+
+    check()
+
+
+def test_every_window_of_ids_decodes_as_in_the_library(piece_library):
+    ids = piece_library.encode("a\n\U0001f9ec\U00020000 and \ufffd\t\U0001f9ec")
+    windows = [ids[first:end] for end in range(len(ids) + 1) for first in range(end)]
+    codec = PieceCodec(read_model(queries.vocabulary_path(queries.PIECE_MODEL)))
+    decoded = codec.decode(pa.array([[*window, 99_999] for window in windows], pa.list_(pa.int32())))
+    assert decoded.to_pylist() == piece_library.decode(windows)
+
+
 def test_a_word_without_parity_is_flagged_and_gets_the_librarys_ids():
     content = unigram_model().SerializeToString()
     texts = ["abc <0x41>", "abc"]
