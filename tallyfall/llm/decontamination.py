@@ -78,7 +78,12 @@ def find_leaks(
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
-    """Each row's ``doc_id``, whether it is ``contaminated``, by which ``items``, and their greatest ``containment``."""
+    """Each row's ``doc_id``, whether it is ``contaminated``, by which ``items``, and their greatest ``containment``.
+
+    Null and empty texts are clean, as are all texts if the benchmark is empty. Long texts are searched whole.
+    Repeated rows each get their result, a repeated item is listed once, and an item without an id contaminates
+    without being listed. Other columns are left out.
+    """
     leaks = (
         find_leaks(docs, benchmark, search)
         .groupBy(F.struct("doc_id", "text_hash").alias("identity"))
@@ -94,7 +99,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Se
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
-    """The rows of ``docs`` that contain no item, unchanged."""
+    """The rows that :func:`flag_contaminated` finds clean, with all their columns and as often as they came."""
     leaks = find_leaks(docs, benchmark, search)
     same_row = docs["doc_id"].eqNullSafe(leaks["doc_id"]) & (F.xxhash64(whole_text()) == leaks["text_hash"])
     return docs.join(leaks, same_row, "left_anti")

@@ -122,7 +122,8 @@ class LineIndex:
         """Strip ``text`` of the common lines that another document keeps, and add ``n_lines`` and ``n_dropped``.
 
         A null or empty text is one empty line and comes back empty. Rows that share an id count as one
-        document. Rows without an id are not counted and lose nothing.
+        document. Rows without an id are not counted and lose nothing. Lines of any length are compared whole.
+        Every row comes back with its other columns, except those named like the two new ones.
         """
         references = materialize(_references(docs, self.settings), "line-references")
         return _strip(docs, self.surplus(references), self.settings)

@@ -79,7 +79,8 @@ def find_personal_data(docs: DataFrame, *, min_chance: float = 0.7) -> DataFrame
 
     A span is a ``kind`` with a ``start`` and an exclusive ``end`` in code points. Spans are ordered by kind,
     as in :data:`KINDS`, and then by position; they may overlap but never repeat. A null or empty text has
-    none. Repeated rows each get their result, and other columns are left out.
+    none, and a long one is searched whole. Repeated rows each get their result, no rows give no rows, and
+    other columns are left out.
     """
     proposed = materialize(propose_spans(docs), "proposed-spans")
     return accept_spans(proposed, fit_span_classifier(proposed), min_chance)

@@ -25,7 +25,8 @@ def encode_pieces(docs: DataFrame, model_path: str, *, threads: int = 2) -> Data
     ``parity`` says that the backend gave the ids of the ``sentencepiece`` library for every word; where it
     did not, the library's ids are used. ``round_trip`` says that the ids decode to the text, which they do
     unless the model normalises it or the text holds the model's space marker. No begin or end token is
-    added, and the spelling of a special token is ordinary text. A null or empty text has no ids.
+    added, and the spelling of a special token is ordinary text. A null or empty text has no ids, a long one
+    is never truncated, and repeated rows are each encoded. Columns named like the new ones are replaced.
 
     Each task encodes and decodes its batches on ``threads`` threads, unless its host sets ``RAYON_NUM_THREADS``.
     """

@@ -72,7 +72,11 @@ def fit_quality_model(
 
 
 def score_quality(featured: DataFrame, model: AdditiveModel) -> DataFrame:
-    """Add ``score``, the chance from 0 to 1 that a document with these ``features`` is of good quality."""
+    """Add ``score``, the chance from 0 to 1 that a document with these ``features`` is of good quality.
+
+    Every row gets one, also for a null, empty or very long text, and equal texts get the same. An earlier
+    ``score`` is replaced, and no rows give no rows.
+    """
 
     @F.arrow_udf("double")
     def scores(features: pa.Array) -> pa.Array:

@@ -51,7 +51,12 @@ RULES = (
 def judge_quality(
     docs: DataFrame, rules: Sequence[Rule] = RULES, *, measures: Sequence[str] = (), sample_size: int = 2000
 ) -> DataFrame:
-    """Order the rules for these documents by a sample of about ``sample_size``, and apply them to all."""
+    """Order the rules for these documents by a sample of about ``sample_size``, and apply them to all.
+
+    Each row, repeated or not, is judged by its whole text; null and empty texts are too short to be kept. The
+    columns of :func:`apply_cascade` replace any of the same name, and no rows give no rows. Where several rules
+    object, ``rejected_by`` depends on the measured order, but ``kept`` never does.
+    """
     return apply_cascade(docs, cheapest_first(estimate_rules(docs, rules, sample_size)), measures)
 
 

@@ -39,7 +39,8 @@ def near_duplicate_groups(
     that links reach. Texts without words, null ones too, have fingerprint zero and link like any other.
     Rows that share an id are judged each by its own text, and ``text_hash`` breaks their tie for the lead.
     A row without an id links others, but leads only where no row has one. ``max_list`` bounds the work in a
-    task and has no effect on the result.
+    task and has no effect on the result. Long texts are hashed whole, other columns are left out, and no rows
+    give no rows.
     """
     fingerprints = with_fingerprints(id_and_text(docs), shingle_words)
     rows = materialize(fingerprints.select("doc_id", F.xxhash64("text").alias("text_hash"), "fingerprint"), "simhash")

@@ -20,7 +20,8 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens``, the length of each text under a SentencePiece byte-pair model.
 
     No begin or end token is counted, and the spelling of a special token is ordinary text. A null or empty
-    text has no tokens. Rows are counted where they lie, each on its own, so nothing is shuffled.
+    text has no tokens, and a long one is counted whole. Rows are counted where they lie, each on its own
+    even if repeated, so nothing is shuffled. Columns with the two new names are replaced.
     """
     content = read_model(model_path)
     _require_plain_merging(PieceModel(content))

@@ -54,7 +54,8 @@ def write_token_files(docs: DataFrame, path: str, encoder: TextEncoder, layout:
     """Encode all documents and write them as a new data set at ``path``.
 
     A null or empty text is just the closing id. Rows without an id come first; rows that share an id are all
-    written, in an order fixed by their texts. Other columns are not stored.
+    written, in an order fixed by their texts. A long text stays one row, other columns are not stored, and
+    no documents make a data set that reads back empty.
     """
     spark = docs.sparkSession
     shared_encoder = spark.sparkContext.broadcast(encoder)
