@@ -1,7 +1,9 @@
 """From raw documents to token ids: drop junk, shared lines, near duplicates and benchmark leaks, then encode.
 
 A stage takes the session, the documents that its predecessor kept, and the folder of the corpus tables.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever these are named. Every stage reads whole
+texts, lets nulls in other columns pass, and gives no rows for no rows. A repeated row is treated alike each
+time, until the near-duplicate stage keeps it once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
