@@ -1,14 +1,15 @@
-"""Billings against recognised revenue: the prepayments that the MRR reports do not show."""
+"""Prepayments and renewals, neither of which the MRR reports show."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfall.functions.dates import month_start, months_from
+from tallyfall.functions.dates import month_of, month_start, months_from
 from tallyfall.functions.frames import union_all
 from tallyfall.functions.intervals import each_month
 from tallyfall.functions.numbers import MONEY, money_sum
+from tallyfall.operators.spine import is_paid
 
 _FLOWS = ("billed", "recognised", "released")
 
@@ -56,3 +57,32 @@ def deferred_revenue(terms: DataFrame, as_of: date) -> DataFrame:
             closing.cast(MONEY).alias("closing_deferred"),
         )
     )
+
+
+def renewal_rates(subscriptions: DataFrame, as_of: date) -> DataFrame:
+    """For each month in which paid terms ended, up to ``as_of``: how much of their MRR went on in a new term.
+
+    Retention rates are flattered by revenue that was not up for renewal; this rate counts only what was. All
+    terms of an account that end on one day make one renewal, which is won if a paid term starts that day, so
+    a change of plan counts too. MRR beyond what was due is uplift and does not raise the rate. Terms that
+    have no account or cover no day are left out.
+    """
+    covers_a_day = F.coalesce(F.col("start_date") < F.col("end_date"), F.isnotnull("start_date"))
+    edges = subscriptions.where(is_paid() & F.isnotnull("account_id") & covers_a_day).selectExpr(
+        "account_id", "stack(2, end_date, mrr_amount, null, start_date, null, mrr_amount) as (day, due, started)"
+    )
+    renewals = (
+        edges.where(F.col("day") <= as_of)
+        .groupBy("account_id", "day")
+        .agg(money_sum("due").alias("due"), money_sum("started").alias("started"))
+        .where(F.col("due") > 0)
+    )
+    renewed = F.least("due", "started")
+    months = renewals.groupBy(month_of("day").alias("report_month")).agg(
+        F.count("*").alias("renewals_due"),
+        F.count_if(F.col("started") > 0).alias("renewals_won"),
+        money_sum("due").alias("due_mrr"),
+        money_sum(renewed).alias("renewed_mrr"),
+        money_sum(F.col("started") - renewed).alias("uplift_mrr"),
+    )
+    return months.withColumn("renewal_rate", F.col("renewed_mrr").cast("double") / F.col("due_mrr"))

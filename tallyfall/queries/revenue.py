@@ -164,6 +164,13 @@ def deferred_revenue(
     return billing.deferred_revenue(open_models(spark, source_dir, as_of, warehouse_dir).paid_terms, as_of)
 
 
+def renewal_rates(
+    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
+    """How much of the MRR that came up for renewal in each month was renewed, and with what uplift."""
+    return billing.renewal_rates(open_models(spark, source_dir, warehouse_dir=warehouse_dir).stg_subscriptions, as_of)
+
+
 def daily_mrr(
     spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
 ) -> DataFrame:

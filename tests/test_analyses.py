@@ -189,6 +189,25 @@ def test_an_annual_prepayment_is_earned_month_by_month_and_released_at_the_end(s
     ]
 
 
+def test_a_renewal_counts_up_to_what_was_due_and_only_on_the_day(spark):
+    terms = [
+        subscription("plan", "grows", "2024-01-01", "2024-03-01", 100),
+        subscription("add-on", "grows", "2024-02-01", "2024-03-01", 20),
+        subscription("larger", "grows", "2024-03-01", "2024-05-16", 150),
+        subscription("first", "shrinks", "2024-01-01", "2024-03-10", 50),
+        subscription("smaller", "shrinks", "2024-03-10", "2024-05-15", 30),
+        subscription("trial", "shrinks", "2024-05-15", is_trial=True),
+        subscription("lapsed", "pauses", "2024-01-01", "2024-03-20", 30),
+        subscription("void", "pauses", "2024-03-20", "2024-03-20"),
+        subscription("day late", "pauses", "2024-03-21"),
+        subscription("ownerless", None, "2024-01-01", "2024-04-01"),
+    ]
+    assert values(billing.renewal_rates(frame(spark, "subscriptions", terms), MAY)) == [
+        ("2024-03-01", 3, 2, 200, 150, 30, 0.75),
+        ("2024-05-01", 1, 0, 30, 0, 0, 0),
+    ]
+
+
 def test_dates_outside_a_life_are_reported_once_and_equal_dates_pass(spark):
     models = models_of(
         spark,
