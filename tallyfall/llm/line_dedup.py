@@ -11,6 +11,7 @@ The index never alters the documents. It has three tables, in which a key is the
 
 Lines are screened by the filters, at a few bytes per common key, and only those that pass meet the counts. The
 counts in turn say exactly when a key enters or leaves its filter, which is what makes deleting from one safe.
+They also let the filters be rebuilt in more shards as the corpus grows, so that each stays small.
 """
 
 import json
@@ -43,11 +44,16 @@ _MAX_PROBES_PER_GROUP = 500_000
 
 @dataclass(frozen=True)
 class LineSettings:
-    """When a line is common, and over how many filters the keys are spread: by default, one per shuffle partition."""
+    """When a line is common, and how the common keys are spread over filters, which has no effect on results.
+
+    An index starts with ``shards`` filters, by default one per shuffle partition, and takes more whenever they
+    would average over ``keys_per_shard`` keys. At the default, a filter takes a megabyte or two.
+    """
 
     min_chars: int = 40
     min_docs: int = 5
     shards: int | None = None
+    keys_per_shard: int = 250_000
 
     def key(self, line: bytes) -> bytes | None:
         """The digest of a line's key, unless the key has fewer than ``min_chars`` code points."""
@@ -63,16 +69,21 @@ def deduplicate_lines(docs: DataFrame, settings: LineSettings = LineSettings())
 
 @dataclass(frozen=True)
 class LineIndex:
-    """The lines of a corpus. Changes give a new index and write only the rows and filters that they touch."""
+    """The lines of a corpus, of whose keys ``n_common`` are common.
+
+    Changes give a new index and write only the rows and filters that they touch. All filters are rebuilt at
+    most once for each doubling of the common keys.
+    """
 
     settings: LineSettings
     references: DataFrame
     counts: DataFrame
     filters: DataFrame
+    n_common: int = 0
 
     @classmethod
     def empty(cls, spark: SparkSession, settings: LineSettings = LineSettings()) -> Self:
-        """An index of no documents. Its number of shards is fixed from here on."""
+        """An index of no documents."""
         settings = replace(settings, shards=settings.shards or shuffle_partitions(spark))
         return cls(settings, **{name: literal_frame(spark, [], ddl).limit(0) for name, ddl in _TABLES.items()})
 
@@ -81,7 +92,8 @@ class LineIndex:
         """The index saved at ``path``."""
         settings = LineSettings(**json.loads(Folder(spark, path).read_text(_SETTINGS_FILE)))
         tables = {name: spark.read.schema(ddl).parquet(f"{path}/{name}") for name, ddl in _TABLES.items()}
-        return cls(settings, **tables)
+        index = cls(settings, **tables)
+        return replace(index, n_common=index._common_keys().count())
 
     def save(self, path: str) -> Self:
         """Write the index, with all its changes folded in, to a new folder and go on from there."""
@@ -131,10 +143,12 @@ class LineIndex:
     def surplus(self, references: DataFrame) -> DataFrame:
         """Those rows ``(key, doc_id)`` whose key is common and kept by another document."""
         suspects = materialize(self._screen(references), "line-suspects")
-        common = self.counts.where(F.col("n_docs") >= self.settings.min_docs).select("key", "keeper")
-        confirmed = lookup(suspects, common, ["key"], "inner", spread_by="doc_id")
+        confirmed = lookup(suspects, self._common_keys().select("key", "keeper"), ["key"], "inner", spread_by="doc_id")
         return confirmed.where(F.col("doc_id") != F.col("keeper")).select("key", "doc_id")
 
+    def _common_keys(self) -> DataFrame:
+        return self.counts.where(F.col("n_docs") >= self.settings.min_docs)
+
     def _screen(self, references: DataFrame) -> DataFrame:
         """The references that pass their shard's filter. A crowded shard is probed in slices, each with a copy."""
         probes = references.withColumns(self._placement())
@@ -157,14 +171,25 @@ class LineIndex:
 
         is_common = F.col("n_docs") >= self.settings.min_docs
         was_common = F.col("n_docs") - F.col("change") >= self.settings.min_docs
+        gained = changes.select(F.count_if(is_common) - F.count_if(was_common)).head()[0]
+        changed = replace(self, references=references, counts=counts, n_common=self.n_common + gained)
+        if changed.n_common > self.settings.shards * self.settings.keys_per_shard:
+            return changed._resharded()
+
         updated = self._updated_filters(changes.where(is_common != was_common), self.filters)
         overflowed = updated.where(F.isnull("content")).select("shard")
         if not overflowed.isEmpty():
-            members = counts.where(is_common).withColumns(self._placement()).join(F.broadcast(overflowed), "shard")
+            members = changed._common_keys().withColumns(self._placement()).join(F.broadcast(overflowed), "shard")
             rebuilt = self._updated_filters(members, self.filters.limit(0))
             updated = updated.where(F.isnotnull("content")).unionByName(rebuilt)
         filters = self.filters.join(F.broadcast(updated.select("shard")), "shard", "left_anti").unionByName(updated)
-        return replace(self, references=references, counts=counts, filters=filters)
+        return replace(changed, filters=filters)
+
+    def _resharded(self) -> Self:
+        """The index with new filters, in enough shards for its common keys to double."""
+        shards = math.ceil(2 * self.n_common / self.settings.keys_per_shard)
+        wider = replace(self, settings=replace(self.settings, shards=shards))
+        return replace(wider, filters=wider._updated_filters(self._common_keys(), self.filters.limit(0)))
 
     def _updated_filters(self, crossing: DataFrame, filters: DataFrame) -> DataFrame:
         """The filters of the shards in which keys cross the threshold, with null for one that overflows."""

@@ -63,6 +63,21 @@ def test_insertions_and_deletions_equal_a_fresh_start(shuffling_spark, tmp_path)
     assert emptied.counts.isEmpty() and not any(any(row.content) for row in emptied.filters.collect())
 
 
+def test_a_growing_index_takes_more_shards_and_stays_reversible(spark, tmp_path):
+    rows = [(doc_id, "\n".join(prose(10 * (doc_id // 2) + line, 12) for line in range(10))) for doc_id in range(24)]
+    settings = LineSettings(min_docs=2, shards=1, keys_per_shard=20)
+    small = LineIndex.empty(spark, settings).insert(documents(spark, rows[:4]))
+    assert (small.n_common, small.settings.shards) == (20, 1)
+
+    grown = small.insert(documents(spark, rows[4:])).save(str(tmp_path / "index"))
+    assert (grown.n_common, grown.settings.shards) == (120, 12)
+    assert max(len(row.content) for row in grown.filters.collect()) <= len(small.filters.head().content)
+
+    reduced = grown.delete(documents(spark, rows[:3]))
+    assert reduced.n_common == 100
+    assert_same_rows(reduced.deduplicate(documents(spark, rows[3:])), plainly_stripped(rows[3:], 2))
+
+
 def test_the_filter_keeps_its_members_and_forgets_deleted_ones():
     kept, deleted, strangers = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, (3, 5000))
     members = CuckooFilter.of(kept)
