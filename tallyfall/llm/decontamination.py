@@ -15,6 +15,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -58,20 +59,29 @@ class Search:
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, search: Search = Search(), *, block_bytes: int = 4 * 2**20
+    docs: DataFrame,
+    benchmark: DataFrame,
+    search: Search = Search(),
+    *,
+    block_bytes: int = 4 * 2**20,
+    blocks_per_scan: int = 8,
 ) -> DataFrame:
     """Rows ``(doc_id, text_hash, item_id, containment)`` for the items of ``benchmark`` that documents contain.
 
     Words are runs of letters and digits, in lower case. An item with too few words for a shingle must occur
     whole, and a text without words, null or not, matches nothing. ``text_hash`` tells apart rows that share
-    an id or have none. The items are indexed in blocks of about ``block_bytes``, which bounds the broadcast;
-    each block is held against all documents where they lie.
+    an id or have none. The items are indexed in blocks of about ``block_bytes``. One scan of the documents
+    holds them, where they lie, against ``blocks_per_scan`` blocks, which bounds the broadcast. Neither number
+    affects the result.
     """
+    if blocks_per_scan < 1:
+        raise ValueError("blocks_per_scan must be at least 1")
     spark, texts = docs.sparkSession, id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
     found = [literal_frame(spark, [], _MATCH_COLUMNS).limit(0)]
-    for block in _blocks(items.toLocalIterator(), block_bytes):
-        indexes = spark.sparkContext.broadcast(_indexes(block, search))
+    indexed = (_indexes(block, search) for block in _blocks(items.toLocalIterator(), block_bytes))
+    while together := list(islice(indexed, blocks_per_scan)):
+        indexes = spark.sparkContext.broadcast(list(chain.from_iterable(together)))
         found.append(materialize(map_batches(texts, partial(_matches, indexes), _MATCH_COLUMNS), "leaks"))
         indexes.destroy()
     return union_all(found).distinct()
@@ -146,16 +156,15 @@ class _ItemIndex:
     """The signatures of items whose shingles have the same number of words, ordered by hash."""
 
     def __init__(self, ids: list[int | None], texts: list[bytes], width: int, search: Search) -> None:
-        self._ids, self._texts, self._width, self._search = ids, texts, width, search
+        self._ids, self._texts, self.width, self._search = ids, texts, width, search
         signed = _Signatures(texts, width)
         order = np.argsort(signed.hashes)
         self._hashes, self._items, self._bits = signed.hashes[order], signed.owners[order], signed.bits[order]
         self._partitions, self._sizes = signed.partitions, signed.sizes
         self._sizes_with_repeats = signed.sizes_with_repeats
 
-    def matches(self, texts: list[bytes]) -> Iterator[tuple[int, int | None, float]]:
+    def matches(self, texts: list[bytes], signed: _Signatures) -> Iterator[tuple[int, int | None, float]]:
         """The position of a text, the id of an item that it contains, and the exact containment."""
-        signed = _Signatures(texts, self._width)
         for position, candidates in self._candidates(signed):
             likely = self._within_reach(candidates, signed.hashes_of(position))
             if not len(likely):
@@ -202,7 +211,7 @@ class _ItemIndex:
         return items[(most - missing) / most >= self._search.threshold]
 
     def _shingles(self, text: bytes) -> Iterator[tuple[bytes, ...]]:
-        return word_windows(text.split(), self._width)
+        return word_windows(text.split(), self.width)
 
 
 def _blocks(items: Iterable[Row], block_bytes: int) -> Iterator[list[Row]]:
@@ -229,12 +238,20 @@ def _indexes(items: list[Row], search: Search) -> list[_ItemIndex]:
 
 def _matches(indexes: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for chunk in in_chunks(batches, "text"):
-        texts = _normalised(chunk["text"])
-        if found := [match for index in indexes.value for match in index.matches(texts)]:
+        if found := list(_contained_items(_normalised(chunk["text"]), indexes.value)):
             positions, item_ids, containments = zip(*found, strict=True)
             yield *chunk.select(["doc_id", "text_hash"]).take(list(positions)).columns, item_ids, containments
 
 
+def _contained_items(texts: list[bytes], indexes: list[_ItemIndex]) -> Iterator[tuple[int, int | None, float]]:
+    """The matches in all indexes. Texts are signed once for each shingle width, however many blocks have it."""
+    for width in {index.width for index in indexes}:
+        signed = _Signatures(texts, width)
+        for index in indexes:
+            if index.width == width:
+                yield from index.matches(texts, signed)
+
+
 def _normalised(texts: pa.Array) -> list[bytes]:
     """In lower case, with a space for everything but letters and digits."""
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " ")

@@ -57,6 +57,14 @@ def test_partial_leaks_are_found_for_all_sizes_and_across_blocks(spark):
     assert_same_rows(found.drop("text_hash"), expected)
 
 
+def test_several_blocks_share_one_scan_of_the_documents(spark):
+    items = [(item_id, prose(item_id, 3 if item_id % 3 == 0 else 20)) for item_id in range(10)]
+    rows = [(item_id, f"{prose(100 + item_id, 30)} {text}") for item_id, text in items]
+    found = find_leaks(documents(spark, rows), benchmark(spark, items), block_bytes=1, blocks_per_scan=4)
+    assert_same_rows(found.drop("text_hash"), all_pairs(rows, items))
+    assert len({path.rpartition("/")[0] for path in found.inputFiles()}) == 3
+
+
 def test_a_phrase_that_all_items_share_is_no_leak(spark):
     template = "Which of the following statements is true"
     items = [(item_id, f"{template} {prose(item_id, 20)}") for item_id in range(300)]
