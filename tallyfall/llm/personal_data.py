@@ -14,10 +14,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfall.llm.batches import id_and_text
+from tallyfall.llm.batches import id_and_text, whole_text
 from tallyfall.llm.label_model import fit_soft_labels, weigh_votes
 from tallyfall.llm.personal_kinds import CANDIDATES, IMPERSONAL_CUES, KINDS, RULES, Candidate, Rule, any_of
-from tallyfall.llm.regex_spans import Match, matches, without_repeats
+from tallyfall.llm.regex_spans import Match, matches, replaced, without_repeats
 from tallyfall.sources.scratch import materialize
 
 # Every match of every kind has one of these characters.
@@ -86,28 +86,26 @@ def find_personal_data(docs: DataFrame, *, min_chance: float = 0.7) -> DataFrame
     return accept_spans(proposed, fit_span_classifier(proposed), min_chance)
 
 
-def propose_spans(docs: DataFrame) -> DataFrame:
-    """Each row's ``doc_id``, the spans that rules make ``certain``, and ``candidates`` with their evidence."""
+def redact_personal_data(docs: DataFrame, *, min_chance: float = 0.7) -> DataFrame:
+    """Every row with a placeholder such as ``<EMAIL>`` in its ``text`` for each span of :func:`find_personal_data`.
 
-    def found(finders: tuple[Rule | Candidate, ...], describe: Callable[..., Column]) -> Column:
-        text = F.col("text")
-        each = [if_hinted(finder.hint, matches(text, finder.pattern, partial(describe, finder))) for finder in finders]
-        return if_hinted(_ANY_HINT, F.array_compact(F.concat(*each)))
-
-    def if_hinted(hint: str, spans: Column) -> Column:
-        return F.when(F.col("text").rlike(hint), spans).otherwise(F.array())
-
-    def if_valid(rule: Rule, match: Match) -> Column:
-        return F.when(rule.valid(match.value), F.struct(*_span(rule.kind, match)))
+    Overlapping spans go together, under the kind of the one that starts first. A null text comes back empty,
+    and a long one is redacted whole. Other columns and repeated rows stay as they are, and no rows give no rows.
+    The texts are read twice, to learn and to redact, so that they need not be shuffled to meet their spans.
+    """
+    spans = _accepted(*_proposals(), fit_span_classifier(propose_spans(docs)), min_chance)
+    ordered = F.sort_array(
+        F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in ("start", "kind", "end"))))
+    )
+    placeholders = F.lit([f"<{kind.upper()}>" for kind in KINDS])
+    redacted = replaced(F.col("text"), ordered, lambda span: placeholders[span["kind"]])
+    return docs.withColumn("text", whole_text()).withColumn("text", redacted)
 
-    def with_evidence(candidate: Candidate, match: Match) -> Column:
-        votes = [labeler(candidate, match) for labeler in LABELERS.values()]
-        traits = [trait(match).cast("int") for trait in TRAITS.values()]
-        return F.struct(*_span(candidate.kind, match), F.array(*votes, *traits).alias("evidence"))
 
-    return id_and_text(docs).select(
-        "doc_id", found(RULES, if_valid).alias("certain"), found(CANDIDATES, with_evidence).alias("candidates")
-    )
+def propose_spans(docs: DataFrame) -> DataFrame:
+    """Each row's ``doc_id``, the spans that rules make ``certain``, and ``candidates`` with their evidence."""
+    certain, candidates = _proposals()
+    return id_and_text(docs).select("doc_id", certain.alias("certain"), candidates.alias("candidates"))
 
 
 def fit_span_classifier(proposed: DataFrame) -> SpanClassifier:
@@ -128,12 +126,38 @@ def accept_spans(proposed: DataFrame, classifier: SpanClassifier, min_chance: fl
     def named(spans: Column) -> Column:
         return F.transform(spans, lambda span: span.withField("kind", F.lit(list(KINDS))[span["kind"]]))
 
-    accepted = F.filter("candidates", lambda candidate: classifier.chance(candidate) >= min_chance)
-    ordered = F.sort_array(F.concat("certain", F.transform(accepted, lambda span: span.dropFields("evidence"))))
+    ordered = F.sort_array(_accepted(F.col("certain"), F.col("candidates"), classifier, min_chance))
     return proposed.select(
         "doc_id", named(F.col("certain")).alias("rule_spans"), named(without_repeats(ordered)).alias("spans")
     )
 
 
+def _proposals() -> tuple[Column, Column]:
+    """The spans of ``text`` that rules make certain, and its candidates with their evidence."""
+
+    def found(finders: tuple[Rule | Candidate, ...], describe: Callable[..., Column]) -> Column:
+        text = F.col("text")
+        each = [if_hinted(finder.hint, matches(text, finder.pattern, partial(describe, finder))) for finder in finders]
+        return if_hinted(_ANY_HINT, F.array_compact(F.concat(*each)))
+
+    def if_hinted(hint: str, spans: Column) -> Column:
+        return F.when(F.col("text").rlike(hint), spans).otherwise(F.array())
+
+    def if_valid(rule: Rule, match: Match) -> Column:
+        return F.when(rule.valid(match.value), F.struct(*_span(rule.kind, match)))
+
+    def with_evidence(candidate: Candidate, match: Match) -> Column:
+        votes = [labeler(candidate, match) for labeler in LABELERS.values()]
+        traits = [trait(match).cast("int") for trait in TRAITS.values()]
+        return F.struct(*_span(candidate.kind, match), F.array(*votes, *traits).alias("evidence"))
+
+    return found(RULES, if_valid), found(CANDIDATES, with_evidence)
+
+
+def _accepted(certain: Column, candidates: Column, classifier: SpanClassifier, min_chance: float) -> Column:
+    likely = F.filter(candidates, lambda candidate: classifier.chance(candidate) >= min_chance)
+    return F.concat(certain, F.transform(likely, lambda span: span.dropFields("evidence")))
+
+
 def _span(kind: str, match: Match) -> list[Column]:
     return [F.lit(KINDS.index(kind)).alias("kind"), match.start.alias("start"), match.end.alias("end")]

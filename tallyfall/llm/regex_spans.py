@@ -1,6 +1,7 @@
-"""The matches of a regular expression with their positions and surroundings, in Spark SQL functions alone."""
+"""Locating the matches of a regular expression and replacing spans of a text, in Spark SQL functions alone."""
 
 from collections.abc import Callable
+from operator import add
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -30,7 +31,7 @@ def matches(text: Column, pattern: str, describe: Callable[[Match], Column]) ->
 
         strides = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
         return bind(
-            bind(strides, _running_sums), lambda ends: F.transform(values, lambda value, at: described(value, at, ends))
+            _running(add, strides), lambda ends: F.transform(values, lambda value, at: described(value, at, ends))
         )
 
     def if_any(values: Column) -> Column:
@@ -40,6 +41,32 @@ def matches(text: Column, pattern: str, describe: Callable[[Match], Column]) ->
     return bind(F.regexp_extract_all(text, F.lit(pattern), 0), if_any)
 
 
+def replaced(text: Column, spans: Column, placeholder: Callable[[Column], Column]) -> Column:
+    """The text with a placeholder for each span. Spans come ordered by ``start``; of overlapping ones, the first's."""
+
+    def rebuilt(ordered: Column, reaches: Column, characters: Column) -> Column:
+        # A substring would count code points from the beginning of the text again for every span.
+        def between(start: Column, end: Column) -> Column:
+            kept = F.transform(F.sequence(start, end - 1), lambda at: characters[at])
+            return F.when(start < end, F.array_join(kept, "")).otherwise("")
+
+        def through(span: Column, at: Column) -> Column:
+            covered = F.coalesce(F.get(reaches, at - 1), F.lit(0))
+            return F.when(span["start"] >= covered, F.concat(between(covered, span["start"]), placeholder(span)))
+
+        rest = between(F.element_at(reaches, -1), F.size(characters))
+        return F.concat(F.array_join(F.transform(ordered, through), ""), rest)
+
+    def if_any(ordered: Column) -> Column:
+        changed = bind(
+            _running(F.greatest, ordered["end"]),
+            lambda reaches: bind(F.split(text, ""), lambda characters: rebuilt(ordered, reaches, characters)),
+        )
+        return F.when(F.size(ordered) > 0, changed).otherwise(text)
+
+    return bind(spans, if_any)
+
+
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once. Spark would otherwise repeat it for every element of an array that refers to it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
@@ -50,11 +77,11 @@ def without_repeats(ordered: Column) -> Column:
     return bind(ordered, lambda own: F.filter(own, lambda element, at: ~element.eqNullSafe(F.get(own, at - 1))))
 
 
-def _running_sums(numbers: Column) -> Column:
-    """Prefix sums by doubling, which takes n log n steps where appending to an array would take n squared."""
+def _running(combine: Callable[[Column, Column], Column], numbers: Column) -> Column:
+    """Prefix sums or maxima by doubling, which takes n log n steps where appending to an array would take n squared."""
 
     def doubled(sums: Column, level: Column) -> Column:
         reach = F.pow(2, level).cast("int")
-        return F.transform(sums, lambda total, at: total + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(sums, lambda total, at: combine(total, F.coalesce(F.get(sums, at - reach), F.lit(0))))
 
-    return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(numbers)).cast("int")), numbers, doubled)
+    return bind(numbers, lambda own: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(own)).cast("int")), own, doubled))

@@ -7,7 +7,7 @@ from tallyfall.functions.frames import literal_frame
 from tallyfall.llm import queries
 from tallyfall.llm.decontamination import drop_contaminated, flag_contaminated
 from tallyfall.llm.line_dedup import deduplicate_lines
-from tallyfall.llm.personal_data import find_personal_data
+from tallyfall.llm.personal_data import find_personal_data, redact_personal_data
 from tallyfall.llm.piece_codec import encode_pieces
 from tallyfall.llm.quality_classifier import fit_quality_model, score_quality, with_features
 from tallyfall.llm.quality_rules import judge_quality
@@ -47,6 +47,7 @@ OPERATORS = {
     "token files": token_files,
     "quality rules": lambda docs: judge_quality(docs).drop("rejected_by"),
     "personal data": find_personal_data,
+    "redaction": redact_personal_data,
     "flag leaks": lambda docs: flag_contaminated(docs, items(docs)),
     "drop leaks": lambda docs: drop_contaminated(docs, items(docs)),
     "line dedup": deduplicate_lines,

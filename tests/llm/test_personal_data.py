@@ -9,8 +9,8 @@ import pytest
 
 from tallyfall.llm import queries
 from tallyfall.llm.label_model import fit_soft_labels, weigh_votes
-from tallyfall.llm.personal_data import find_personal_data
-from tests.llm.corpus import documents, prose, write_corpus
+from tallyfall.llm.personal_data import find_personal_data, redact_personal_data
+from tests.llm.corpus import assert_same_rows, documents, prose, write_corpus
 
 
 def digits(value):
@@ -80,6 +80,23 @@ def test_long_runs_and_many_matches_exhaust_neither_stack_nor_time(spark):
     assert found[4].rule_spans[-1] == ("email", 159_992, 159_999)
 
 
+def test_redaction_replaces_every_span_and_nothing_else(spark):
+    cases = {
+        "\U0001f600 é ann@example.org\nor +1 (415) 555-0134!": "\U0001f600 é <EMAIL>\nor <PHONE>!",
+        "write to ann [at] example [dot] org today": "write to <EMAIL> today",
+        "to a8.8.8.8b9.9.9.9c@example.org now": "to <EMAIL> now",
+        "8.8.8.8+14155550134": "<IP><PHONE>",
+        "ü ab@c.de " * 5000: "ü <EMAIL> " * 5000,
+        prose(1, 200): prose(1, 200),
+        "": "",
+        None: "",
+    }
+    rows = [*enumerate(cases), *[(None, "ann@example.org")] * 2]
+    expected = [*enumerate(cases.values()), *[(None, "<EMAIL>")] * 2]
+    assert_same_rows(redact_personal_data(documents(spark, rows)), expected)
+    assert redact_personal_data(documents(spark, [])).isEmpty()
+
+
 def test_no_python_runs_on_the_executors(spark, mixed_dir):
     session = spark.newSession()
     with pytest.MonkeyPatch.context() as patch:
