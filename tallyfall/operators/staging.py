@@ -5,7 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfall.functions.repeats import split_repeats
 from tallyfall.sources.schemas import RECORD_COLUMNS
+from tallyfall.sources.scratch import materialize
 
 USAGE_COLUMNS = tuple(RECORD_COLUMNS["feature_usage"])
 
@@ -16,31 +18,46 @@ _IS_ACTIVE = "coalesce(end_date is null and not is_trial, false)"
 
 @dataclass(frozen=True)
 class StagingView:
-    """A source's staged ``columns`` as SQL expressions, which serve a DataFrame and a lasting view alike.
-
-    With ``rank``, only the rows for which that window expression is 1 are kept.
-    """
+    """A source's staged ``columns`` as SQL expressions, which serve a DataFrame and a lasting view alike."""
 
     source: str
     columns: dict[str, str]
-    rank: str | None = None
 
     def of(self, rows: DataFrame) -> DataFrame:
         """The view of some raw rows."""
-        if self.rank:
-            rows = rows.withColumn("_rank", F.expr(self.rank)).where("_rank = 1")
         return rows.selectExpr(*self._projection())
 
+    def settled(self, rows: DataFrame) -> DataFrame:
+        """The same view with any costly work done now, so that reading it takes a scan and no shuffle."""
+        return self.of(rows)
+
     def as_sql(self, query: str) -> str:
         """The view of the raw rows that a query gives."""
-        if self.rank:
-            query = f"select * from (select *, {self.rank} as _rank from ({query})) where _rank = 1"
         return f"select {', '.join(self._projection())} from ({query})"
 
     def _projection(self) -> list[str]:
         return [name if value == name else f"{value} as {name}" for name, value in self.columns.items()]
 
 
+class _UsageView(StagingView):
+    """The view that keeps one delivery of each usage record."""
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        return stage_feature_usage(rows)
+
+    def settled(self, rows: DataFrame) -> DataFrame:
+        """A record's only delivery is the valid one and stays where it is. The winners of the rest are stored."""
+        single, contested = split_repeats(rows.select(*USAGE_COLUMNS), "usage_id")
+        return single.unionByName(materialize(self.of(contested), "valid-deliveries"))
+
+    def as_sql(self, query: str) -> str:
+        """An aggregate, of which a query that only counts needs just the ids. A window needs every column."""
+        records = f"select usage_id, min({_precedence()}) as valid from ({query}) group by usage_id"
+        others = ", ".join(f"valid.value_{n} as {name}" for n, name in enumerate(_USAGE_TIE_BREAKERS, start=1))
+        day = "date_from_unix_date(-valid.value_0) as usage_date"
+        return super().as_sql(f"select usage_id, {day}, {others} from ({records})")
+
+
 def _declared(source: str, **renamed: str) -> dict[str, str]:
     return {renamed.get(name, name): name for name in RECORD_COLUMNS[source]}
 
@@ -50,11 +67,7 @@ STAGING_VIEWS = {
         "accounts", _declared("accounts", plan_tier="initial_plan_tier", seats="initial_seats")
     ),
     "stg_subscriptions": StagingView("subscriptions", {**_declared("subscriptions"), "is_active": _IS_ACTIVE}),
-    "stg_feature_usage": StagingView(
-        "feature_usage",
-        _declared("feature_usage"),
-        rank=f"row_number() over (partition by usage_id order by {_USAGE_ORDER})",
-    ),
+    "stg_feature_usage": _UsageView("feature_usage", _declared("feature_usage")),
     "stg_support_tickets": StagingView("support_tickets", _declared("support_tickets")),
     "stg_churn_events": StagingView("churn_events", _declared("churn_events")),
 }
@@ -75,20 +88,25 @@ def stage_subscriptions(subscriptions: DataFrame) -> DataFrame:
     return STAGING_VIEWS["stg_subscriptions"].of(subscriptions)
 
 
-def stage_feature_usage(usage: DataFrame) -> DataFrame:
-    """The valid delivery of each usage record: the one with the latest date.
+def stage_feature_usage(usage: DataFrame, *more: str) -> DataFrame:
+    """The valid delivery of each usage record: the one with the latest date. It keeps any ``more`` columns.
 
     The other columns break ties, so that arrival order never matters. Spark applies the rank limit before
     the shuffle too, so an id that was sent a billion times travels once per task.
     """
-    return STAGING_VIEWS["stg_feature_usage"].of(usage)
+    ranked = usage.withColumn("_rank", F.expr(f"row_number() over (partition by usage_id order by {_USAGE_ORDER})"))
+    return ranked.where("_rank = 1").select(*USAGE_COLUMNS, *more)
 
 
 def usage_precedence(prefix: str = "") -> Column:
     """The order of ``stage_feature_usage`` as one comparable value: the smallest delivery is the valid one."""
+    return F.expr(_precedence(prefix))
+
+
+def _precedence(prefix: str = "") -> str:
     values = [f"-unix_date({prefix}usage_date)", *(prefix + name for name in _USAGE_TIE_BREAKERS)]
     parts = (f"{value} is null as missing_{n}, {value} as value_{n}" for n, value in enumerate(values))
-    return F.expr(f"struct({', '.join(parts)})")
+    return f"struct({', '.join(parts)})"
 
 
 def stage_support_tickets(tickets: DataFrame) -> DataFrame:

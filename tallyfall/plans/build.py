@@ -13,7 +13,6 @@ from tallyfall.plans.warehouse import Warehouse
 from tallyfall.session import in_parallel
 from tallyfall.sources.raw import Sources
 from tallyfall.sources.schemas import SOURCE_NAMES
-from tallyfall.sources.scratch import materialize
 
 UNCHECKED, PASSED, FAILED, SKIPPED = "published", "passed", "failed", "skipped"
 
@@ -98,10 +97,10 @@ def build(
             warehouse.register([spec.name])
         else:
             written_in, rows = run, warehouse.publish(spec.name, models.get(spec.name), **inputs, run=run)
+        models.pin(spec.name, rows)
         children = (name for name in wanted if spec.name in MODELS[name].parents)
         if spec.is_costly and not all(map(finished_run, children)):
-            rows = materialize(rows, spec.name)
-        models.pin(spec.name, rows)
+            models.settle(spec.name)
         return ModelOutcome(spec, UNCHECKED, written_in, len(rows.columns))
 
     def check(outcome: ModelOutcome) -> ModelOutcome:

@@ -29,7 +29,7 @@ PRIORITIES = ("low", "medium", "high", "urgent")
 class ModelSpec:
     """A published model. It is built after its ``parents`` and may read them and their ancestors.
 
-    A job that reads an ``is_costly`` view more than once works from a copy of it in the shared scratch folder.
+    A job that reads an ``is_costly`` view more than once settles it first; see ``Models.settle``.
     """
 
     name: str

@@ -21,6 +21,7 @@ class Models:
         self.sources = sources
         self.as_of = as_of
         self._raw: dict[str, DataFrame] = {}
+        self._settled: set[str] = set()
 
     def raw(self, name: str) -> DataFrame:
         """A raw table."""
@@ -36,6 +37,13 @@ class Models:
         """From now on, take a published model from ``stored``."""
         setattr(self, MODELS[name].name, stored)
 
+    def settle(self, name: str) -> None:
+        """Do the work of a costly view once, for all that read it from now on. Other models are left as they are."""
+        if MODELS[name].is_costly and name not in self._settled:
+            view = staging.STAGING_VIEWS[name]
+            self.pin(name, view.settled(self.raw(view.source)))
+            self._settled.add(name)
+
     @cached_property
     def stg_accounts(self) -> DataFrame:
         return staging.stage_accounts(self.raw("accounts"))

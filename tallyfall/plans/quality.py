@@ -74,9 +74,8 @@ def check_models(spark: SparkSession, models: Models, names: Iterable[str] = MOD
 
 def quarantine_model(models: Models, spec: ModelSpec, root: str) -> DataFrame:
     """Split a staging view into ``<root>/clean/<name>`` and ``<root>/quarantine/<name>``; return the latter."""
+    models.settle(spec.name)
     view, raw = models.get(spec.name), models.raw(spec.name.removeprefix("stg_"))
-    if spec.is_costly:
-        view = materialize(view, spec.name)
     clean, set_aside = (Table(view.sparkSession, f"{root}/{part}/{spec.name}") for part in ("clean", "quarantine"))
     offenders = materialize(quarantine.offending_rows(view, spec.checks, models.get, raw), "offenders")
     set_aside.replace(quarantine.quarantined_rows(offenders))

@@ -20,6 +20,9 @@ from pyspark.sql.types import StructType
 
 from tallyfall.sources.folders import Folder, Journal
 
+# Opaque ids make up most of the large tables, and Spark's default, Snappy, hardly shrinks them.
+COMPRESSION = "zstd"
+
 _FOLDED_AT_ONCE = 16
 
 
@@ -138,7 +141,7 @@ class Table:
             rows = rows.hint("rebalance", *layout)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*layout, *self.sort_by)
-        rows.write.parquet(f"{self._data.path}/segment={segment}", partitionBy=layout)
+        rows.write.parquet(f"{self._data.path}/segment={segment}", partitionBy=layout, compression=COMPRESSION)
 
     def _add_segment(self, version: Version, rows: DataFrame, writes: int = 1) -> str:
         version.schema = version.schema or rows.schema.jsonValue()
