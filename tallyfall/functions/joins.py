@@ -74,6 +74,12 @@ def never_broadcast(expanded: DataFrame) -> DataFrame:
     return expanded.hint("merge")
 
 
+def input_bytes(frame: DataFrame) -> int:
+    """The size of everything that a frame reads, as ``explain("cost")`` shows it."""
+    scans = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(scans.apply(number).stats().sizeInBytes())) for number in range(scans.size()))
+
+
 def _fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark would broadcast the frame of its own accord, by the size that ``explain("cost")`` shows."""
     estimate = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -6,6 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfall.functions.frames import labelled
 from tallyfall.functions.numbers import or_zero
 from tallyfall.sources.keyed_logs import KeyedLog
 from tallyfall.sources.tables import Table
@@ -21,7 +22,7 @@ class RunningTotals:
     """Sums per key that take signed changes, each batch exactly once. Only keys that are ``present`` are shown."""
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], present: str = "true") -> None:
-        self.table = KeyedLog(spark, path, key, present=present)
+        self.table = KeyedLog(spark, path, key, present=present, by_key=True)
 
     def add(
         self,
@@ -35,10 +36,12 @@ class RunningTotals:
             return
         key = self.table.key
         measures = [column for column in changes.columns if column not in key]
+        parts = labelled(changes, _is_new=True)
         if self.table.exists():
-            changes = changes.union(self.table.read(for_keys=changes).select(*changes.columns))
-        totals = changes.groupBy(*key).agg(*(or_zero(F.sum(name)).alias(name) for name in measures))
-        self.table.append(derive(totals), batch_id=batch_id, **notes)
+            parts = parts.union(labelled(self.table.read(for_keys=changes).select(*changes.columns), _is_new=False))
+        sums = (or_zero(F.sum(name)).alias(name) for name in measures)
+        totals = parts.groupBy(*key).agg(*sums, F.bool_or("_is_new").alias("_is_new"))
+        self.table.append(derive(totals.where("_is_new").drop("_is_new")), batch_id=batch_id, **notes)
 
     def read(self) -> DataFrame:
         """The current sums."""

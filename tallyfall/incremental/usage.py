@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfall.functions.joins import lookup
-from tallyfall.operators.facts import usage_fact
+from tallyfall.operators.facts import usage_fact, with_minutes
 from tallyfall.operators.staging import USAGE_COLUMNS, stage_feature_usage, usage_precedence
 from tallyfall.sources.keyed_logs import KeyedLog
 from tallyfall.sources.raw import new_loads
@@ -16,7 +16,7 @@ class IncrementalUsageFact:
     """The stored usage fact, with the ``batch_no`` that first delivered each row's values."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedLog(spark, path, ["usage_id"])
+        self.table = KeyedLog(spark, path, ["usage_id"], by_key=True)
 
     def advance(self, raw_usage: DataFrame, subscriptions: DataFrame, batch_no: int | None = None) -> None:
         """Merge the raw rows that were loaded after everything merged so far, by default as the next batch."""
@@ -29,12 +29,18 @@ class IncrementalUsageFact:
 
     def merge(self, raw_usage: DataFrame, subscriptions: DataFrame, batch_no: int, **notes: Any) -> None:
         """Store the records of a batch that are new or strictly beat the stored ones."""
-        staged = stage_feature_usage(raw_usage)
-        nothing_yet = staged.limit(0).withColumn("account_id", F.lit(""))
+        # Accounts are looked up first, so that the shuffle which brings an id's deliveries together also takes them
+        # to its bucket. A subscription's accounts travel as a list, lest a repeated one pass for a repeated delivery.
+        owners = subscriptions.where("subscription_id is not null").groupBy("subscription_id")
+        owners = owners.agg(F.collect_list(F.struct("account_id"))["account_id"].alias("account_id"))
+        deliveries = usage_fact(raw_usage.select(*USAGE_COLUMNS), owners, raw_usage)
+        staged = with_minutes(stage_feature_usage(deliveries, "account_id"))
+        nothing_yet = raw_usage.limit(0).withColumn("account_id", F.lit(""))
         stored = self.table.read(for_keys=raw_usage) if self.table.exists() else nothing_yet
         compared = staged.join(stored.select("usage_id", _as_replaced()), "usage_id", "left")
         wins = F.isnull("replaces") | (usage_precedence() < usage_precedence("replaces."))
-        winners = usage_fact(compared.where(wins), subscriptions, raw_usage)
+        winners = compared.where(wins).select(*deliveries.columns, "replaces")
+        winners = winners.withColumn("account_id", F.explode_outer("account_id"))
         self.table.append(winners.withColumn("batch_no", F.lit(batch_no)), batch_no=batch_no, **notes)
 
     def reassign(self, owners: DataFrame, **notes: Any) -> None:

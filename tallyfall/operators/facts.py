@@ -43,7 +43,12 @@ def usage_fact(usage: DataFrame, subscriptions: DataFrame, raw_usage: DataFrame
     """
     enriched = _with_parent(usage, subscriptions.select("subscription_id", "account_id"), raw_usage)
     order = _insert_after(enriched.columns, "usage_duration_secs", ["usage_duration_mins"])
-    return enriched.withColumn("usage_duration_mins", minutes(F.col("usage_duration_secs"))).selectExpr(*order)
+    return with_minutes(enriched).selectExpr(*order)
+
+
+def with_minutes(usage: DataFrame) -> DataFrame:
+    """Add each usage record's duration in minutes."""
+    return usage.withColumn("usage_duration_mins", minutes(F.col("usage_duration_secs")))
 
 
 def ticket_fact(tickets: DataFrame) -> DataFrame:

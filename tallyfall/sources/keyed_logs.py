@@ -7,9 +7,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfall.sources.tables import Table, Version
+from tallyfall.functions.joins import input_bytes
+from tallyfall.session import shuffle_partitions
+from tallyfall.sources.tables import COMPRESSION, Table, Version
 
 _SLICES = 32
+_SMALL_INPUT_BYTES = 32 << 20
 
 
 class KeyedLog(Table):
@@ -17,21 +20,35 @@ class KeyedLog(Table):
 
     The files are bucketed by a hash of the key, so all versions of a key are in one bucket. Finding a batch's
     keys shuffles only the batch, and choosing the newest versions shuffles nothing. There are as many buckets
-    as ``spark.sql.shuffle.partitions`` said at the first write or, if that was not set, as there were cores.
+    as ``spark.sql.shuffle.partitions`` said at the first write. If that was not set and the write read little,
+    there is only one for each core.
 
     ``present`` is an SQL condition without which a key's newest row is not shown. ``found_by`` names a part
     of the key by which batches look rows up; the rows of each of its values are spread over several buckets.
+
+    With ``by_key``, the files are bucketed by the key's own columns instead of a stored hash. Then grouping the
+    table by its key shuffles nothing, and rows that were just grouped by it reach their buckets without another
+    shuffle. In return, a lookup cannot tell which keys with a null in them are wanted, and gives them all.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], *, present: str = "true", found_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        *,
+        present: str = "true",
+        found_by: Sequence[str] = (),
+        by_key: bool = False,
     ) -> None:
+        if by_key and found_by:
+            raise ValueError("A table that is bucketed by its whole key cannot be searched by a part of it")
         super().__init__(spark, path)
         self.key = list(key)
         self._present = present
         self._found_by = list(found_by or key)
         self._slices = _SLICES if found_by else 1
-        self._recency = f"rank() over (partition by key_hash, {', '.join(key)} order by revision desc)"
+        self._by_key = by_key
         self._declared: dict[str, set[str]] = {}
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
@@ -53,6 +70,11 @@ class KeyedLog(Table):
         rows = super().read()
         if for_keys is None:
             return rows
+        if self._bucketed_by(self._current()) == self.key:
+            wanted = for_keys.select(*self.key).distinct().repartition(self._current().buckets, *self.key)
+            marked = rows.join(wanted.withColumn("wanted", F.lit(True)).hint("shuffle_hash"), self.key, "left")
+            is_incomplete = " or ".join(f"{column} is null" for column in self.key)
+            return marked.where(f"wanted or {is_incomplete}").select(*rows.columns)
         sliced = for_keys.select(*self._found_by, F.expr(f"explode(sequence(0, {self._slices - 1})) as slice"))
         key = F.struct(*self._found_by)
         wanted = sliced.select(self._key_hash(F.col("slice")).alias("wanted_hash"), F.array(key).alias("wanted"))
@@ -68,13 +90,24 @@ class KeyedLog(Table):
 
     def as_sql(self) -> str:
         version = self._finished()
-        ranked = f"select *, {self._recency} as recency from ({self._select(version, list(version.segments))})"
-        return f"select * except (key_hash, revision, recency) from ({ranked}) where recency = 1 and ({self._present})"
+        ranked = f"select *, {self._recency(version)} as recency from ({self._select(version, list(version.segments))})"
+        shown = ", ".join(f"`{name}`" for name in version.columns().names if name not in ("key_hash", "revision"))
+        return f"select {shown} from ({ranked}) where recency = 1 and ({self._present})"
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        if len(self._current().segments) < 2:
+        version = self._current()
+        if len(version.segments) < 2:
             return rows
-        return rows.withColumn("recency", F.expr(self._recency)).where("recency = 1").drop("recency")
+        return rows.withColumn("recency", F.expr(self._recency(version))).where("recency = 1").drop("recency")
+
+    def _recency(self, version: Version) -> str:
+        columns = dict.fromkeys([*self._bucketed_by(version), *self.key])
+        return f"rank() over (partition by {', '.join(columns)} order by revision desc)"
+
+    def _bucketed_by(self, version: Version) -> list[str]:
+        """A table keeps the layout of its first write until it is replaced."""
+        by_key = "key_hash" not in version.columns().names if version.schema else self._by_key
+        return self.key if by_key else ["key_hash"]
 
     def _stamped(self, rows: DataFrame) -> DataFrame:
         if "revision" not in rows.columns:
@@ -87,10 +120,19 @@ class KeyedLog(Table):
     def _scan(self, version: Version, segments: Sequence[str]) -> DataFrame:
         return self.spark.sql(self._select(version, segments))
 
+    def _add_segment(self, version: Version, rows: DataFrame, writes: int = 1) -> str:
+        stored = rows.drop("key_hash") if self._bucketed_by(version) == self.key else rows
+        return super()._add_segment(version, stored, writes)
+
+    def _bucket_count(self, first_rows: DataFrame) -> int:
+        if partitions := self.spark.conf.get("spark.sql.shuffle.partitions", None):
+            return int(partitions)
+        cores = self.spark.sparkContext.defaultParallelism
+        return cores if input_bytes(first_rows) <= _SMALL_INPUT_BYTES else max(cores, shuffle_partitions(self.spark))
+
     def _write(self, version: Version, segment: str, rows: DataFrame) -> None:
-        partitions = self.spark.conf.get("spark.sql.shuffle.partitions", None)
-        version.buckets = version.buckets or int(partitions or self.spark.sparkContext.defaultParallelism)
-        one_task_per_bucket = rows.repartition(version.buckets, "key_hash")
+        version.buckets = version.buckets or self._bucket_count(rows)
+        one_task_per_bucket = rows.repartition(version.buckets, *self._bucketed_by(version))
         one_task_per_bucket.withColumn("segment", F.lit(segment)).write.insertInto(self._declare(version, []))
 
     def _select(self, version: Version, segments: Sequence[str]) -> str:
@@ -106,7 +148,9 @@ class KeyedLog(Table):
             quoted = location.replace("'", "\\'")
             self.spark.sql(
                 f"create table if not exists {name} ({columns.toDDL()}, segment string) using parquet"
-                f" partitioned by (segment) clustered by (key_hash) into {version.buckets} buckets location '{quoted}'"
+                f" options (compression '{COMPRESSION}')"
+                f" partitioned by (segment) clustered by ({', '.join(self._bucketed_by(version))})"
+                f" into {version.buckets} buckets location '{quoted}'"
             )
         declared = self._declared.setdefault(name, set())
         if new := " ".join(f"partition (segment = '{segment}')" for segment in segments if segment not in declared):

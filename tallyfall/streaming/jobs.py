@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyfall.functions.frames import cached, union_all
+from tallyfall.functions.frames import union_all
 from tallyfall.sources.schemas import STORED_COLUMNS, ddl
 
 # By default, Spark passes over a file that is dated a week before the newest one, as a restored file may be.
@@ -66,5 +66,5 @@ class MergingJob(StreamJob):
         return side_by_side.writeStream.foreachBatch(self._apply_mixed)
 
     def _apply_mixed(self, mixed: DataFrame, batch_id: int) -> None:
-        with cached(mixed):
-            self.apply({feed: mixed.where(F.isnotnull(feed)).select(f"{feed}.*") for feed in self.feeds}, batch_id)
+        # Each use reads the batch's files again. Cached, its structs would take several times their size.
+        self.apply({feed: mixed.where(F.isnotnull(feed)).select(f"{feed}.*") for feed in self.feeds}, batch_id)
