@@ -54,12 +54,15 @@ class IncrementalScorecard:
         new_tickets = ticket_fact.where(F.col("revision") > seen.get("tickets", 0)).select(*ACCOUNT_MONTH)
         changes = union_all([usage_changes(usage.changed_after(seen.get("usage", 0))), new_tickets])
         net = changes.where("account_id is not null").groupBy(*ACCOUNT_MONTH).sum(*_USAGE_TOTALS)
-        net = materialize(net.toDF(*ACCOUNT_MONTH, *_USAGE_TOTALS), "scorecard-changes")
-        concerned = lookup(ticket_fact, net, ACCOUNT_MONTH, "left_semi", spread_by="ticket_id")
+        net, concerned = net.toDF(*ACCOUNT_MONTH, *_USAGE_TOTALS), ticket_fact
+        # The first time, all tickets are new and there is nothing to pick out.
+        if seen:
+            net = materialize(net, "scorecard-changes")
+            concerned = lookup(ticket_fact, net, ACCOUNT_MONTH, "left_semi", spread_by="ticket_id")
 
         def scored(totals: DataFrame) -> DataFrame:
             with_minutes = totals.withColumn("total_usage_duration_mins", minutes(F.col("usage_seconds")))
-            return score_signals(with_minutes, support_signals(concerned))
+            return score_signals(with_minutes, support_signals(concerned), how="left")
 
         self._totals.add(net, sum(reached.values()), scored, **reached)
 

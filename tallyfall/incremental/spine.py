@@ -22,7 +22,9 @@ class IncrementalSpine:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.state = SubscriptionState(spark, f"{root}/subscriptions")
-        self.table = KeyedLog(spark, f"{root}/spine", ["subscription_id"], present="report_month is not null")
+        self.table = KeyedLog(
+            spark, f"{root}/spine", ["subscription_id"], present="report_month is not null", by_key=True
+        )
 
     def initialize(self, subscriptions: DataFrame, as_of: date) -> None:
         """Store the state and the spine of the extract, unless they exist."""

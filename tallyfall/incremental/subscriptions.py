@@ -13,7 +13,7 @@ class SubscriptionState:
     """One row per subscription, with the update it came from and the revision that it was ``stored_in``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedLog(spark, path, ["subscription_id"])
+        self.table = KeyedLog(spark, path, ["subscription_id"], by_key=True)
 
     def initialize(self, subscriptions: DataFrame) -> None:
         """Start from the extract, unless the table exists."""

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from decimal import Decimal
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -146,9 +147,14 @@ def health_scorecard(usage_fact: DataFrame, ticket_fact: DataFrame, rule: ScoreR
     return score_signals(usage_signals(usage_fact), support_signals(ticket_fact), rule)
 
 
-def score_signals(usage: DataFrame, support: DataFrame, rule: ScoreRule = STANDARD_SCORE) -> DataFrame:
-    """Scorecard rows from usage and support signals. The totals of a silent source are zero."""
-    return score_health(usage.join(support, ACCOUNT_MONTH, "full").fillna(0, list(_TOTALS)), rule)
+def score_signals(
+    usage: DataFrame, support: DataFrame, rule: ScoreRule = STANDARD_SCORE, how: Literal["full", "left"] = "full"
+) -> DataFrame:
+    """Scorecard rows from usage and support signals. The totals of a silent source are zero.
+
+    If ``usage`` has a row for every account-month, a ``left`` join gives the same rows and keeps its partitioning.
+    """
+    return score_health(usage.join(support, ACCOUNT_MONTH, how).fillna(0, list(_TOTALS)), rule)
 
 
 def rescaled_health(scorecard: DataFrame, rule: ScoreRule = RESCALED_SCORE) -> DataFrame:

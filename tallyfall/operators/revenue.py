@@ -3,6 +3,8 @@
 An account's MRR changes only where one of its subscriptions starts or stops. Movements are therefore
 worked out from those two points of each term (see ``spine.paid_terms``) and not from every month it
 covers, so that shuffles carry at most two rows per subscription however long it lasts.
+
+A caller that already has the ``mrr_steps`` of the terms passes them as ``steps``, which saves those shuffles.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,9 +34,9 @@ def mrr_steps(terms: DataFrame) -> DataFrame:
     )
 
 
-def account_monthly_mrr(terms: DataFrame) -> DataFrame:
+def account_monthly_mrr(terms: DataFrame, steps: DataFrame | None = None) -> DataFrame:
     """One row per account and month in which it pays, with concurrent subscriptions summed."""
-    months = each_month(mrr_steps(terms).where("mrr > 0"))
+    months = each_month(_steps_of(terms, steps).where("mrr > 0"))
     return months.select(*ACCOUNT_MONTH, "mrr", "subscription_count", "first_active_month")
 
 
@@ -43,10 +45,11 @@ def first_active_months(terms: DataFrame) -> DataFrame:
     return _of_accounts(terms).groupBy("account_id").agg(F.min("starts").alias("first_active_month"))
 
 
-def in_reported_months(changes: DataFrame, terms: DataFrame) -> DataFrame:
+def in_reported_months(changes: DataFrame, terms: DataFrame, steps: DataFrame | None = None) -> DataFrame:
     """Drop the changes of a month in which the last paying accounts left: such a month has no report."""
     # Going by the account steps lets Spark reuse the shuffle that the changes themselves come from.
-    months = mrr_steps(terms).groupBy(F.col("starts").alias("report_month")).agg(F.sum("mrr_change").alias("net"))
+    steps = _steps_of(terms, steps)
+    months = steps.groupBy(F.col("starts").alias("report_month")).agg(F.sum("mrr_change").alias("net"))
     running = months.withColumn("total", F.sum("net").over(Window.orderBy("report_month")))
     emptied = running.where("total = 0").select("report_month")
     # At most one row per calendar month.
@@ -79,14 +82,14 @@ def churn_months(churn_events: DataFrame) -> DataFrame:
     return dated_cancellations(churn_events).groupBy(*ACCOUNT_MONTH).agg(events)
 
 
-def mrr_movements(terms: DataFrame, churn_events: DataFrame) -> DataFrame:
+def mrr_movements(terms: DataFrame, churn_events: DataFrame, steps: DataFrame | None = None) -> DataFrame:
     """Every change in an account's monthly MRR, with its movement type.
 
     Churn is driven by events: any fall in a month with a churn event is ``churn``, and any other fall is
     ``contraction``, even down to zero. A rise is ``new`` in the account's first month, ``reactivation``
     after a gap, and otherwise ``expansion``.
     """
-    changes = mrr_steps(terms).where("mrr_change != 0").withColumnRenamed("starts", "report_month")
+    changes = _steps_of(terms, steps).where("mrr_change != 0").withColumnRenamed("starts", "report_month")
     logged = churn_months(churn_events).select(*ACCOUNT_MONTH, F.lit(True).alias("is_logged"))
     fall = F.when(F.col("is_logged"), "churn").otherwise("contraction")
     rise = (
@@ -95,7 +98,7 @@ def mrr_movements(terms: DataFrame, churn_events: DataFrame) -> DataFrame:
         .otherwise("new")
     )
     return (
-        in_reported_months(changes, terms)
+        in_reported_months(changes, terms, steps)
         .join(logged, ACCOUNT_MONTH, "left")
         .select(
             *ACCOUNT_MONTH,
@@ -119,7 +122,7 @@ def movement_mrr(movement_type: str) -> Column:
     return money_sum(_of_type(movement_type, "mrr_change")).alias(f"{movement_type}_mrr")
 
 
-def monthly_ending_mrr(spine: DataFrame, terms: DataFrame) -> DataFrame:
+def monthly_ending_mrr(spine: DataFrame, terms: DataFrame, steps: DataFrame | None = None) -> DataFrame:
     """Total MRR and paying accounts of each month.
 
     The total is summed from the rows of the spine and shares no arithmetic with the movements, which is
@@ -127,7 +130,7 @@ def monthly_ending_mrr(spine: DataFrame, terms: DataFrame) -> DataFrame:
     overlap, so no distinct count over the spine is needed.
     """
     amounts = _of_accounts(spine).select("report_month", "mrr_amount")
-    spans = mrr_steps(terms).where("mrr > 0").groupBy("starts", "stops").agg(F.count("*").alias("accounts"))
+    spans = _steps_of(terms, steps).where("mrr > 0").groupBy("starts", "stops").agg(F.count("*").alias("accounts"))
     return (
         union_all([amounts, each_month(spans).select("report_month", "accounts")])
         .groupBy("report_month")
@@ -165,6 +168,10 @@ def mrr_summary(waterfall: DataFrame, ending_mrr: DataFrame) -> DataFrame:
     )
 
 
+def _steps_of(terms: DataFrame, known: DataFrame | None) -> DataFrame:
+    return mrr_steps(terms) if known is None else known
+
+
 def _of_accounts(rows: DataFrame) -> DataFrame:
     return rows.where("account_id is not null")
 

@@ -78,7 +78,7 @@ def build(
     With ``resume``, a table that an earlier run finished from the same inputs and ``as_of`` is kept, and so are
     the results of its checks. After a change to the models themselves, build without it.
     """
-    models = Models(sources, as_of)
+    models = Models(sources, as_of, store_shared=True)
     inputs = {"sources": sources.fingerprint(), "as_of": as_of.isoformat()}
     run = warehouse.start_run(**inputs, source_queries={name: sources.as_sql(name) for name in SOURCE_NAMES})
     wanted, is_gated = with_ancestors(targets), max_failure_pct is not None

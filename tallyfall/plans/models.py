@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from tallyfall.operators import accounts, churn_analysis, facts, health, revenue, spine, staging
 from tallyfall.plans.catalog import MODELS
 from tallyfall.sources.raw import Sources
+from tallyfall.sources.scratch import materialize
 
 
 class Models:
@@ -15,11 +16,15 @@ class Models:
 
     Only the sources that a requested model needs are opened. Once a model is ``pin``-ned to its stored
     table, models that are first requested afterwards read that table instead of recomputing it.
+
+    A job that writes several models sets ``store_shared``. Small results that they share and that take large
+    shuffles are then worked out when first requested, and kept in the scratch folder.
     """
 
-    def __init__(self, sources: Sources, as_of: date) -> None:
+    def __init__(self, sources: Sources, as_of: date, *, store_shared: bool = False) -> None:
         self.sources = sources
         self.as_of = as_of
+        self._store_shared = store_shared
         self._raw: dict[str, DataFrame] = {}
         self._settled: set[str] = set()
 
@@ -94,17 +99,21 @@ class Models:
     def monthly_subscription_spine(self) -> DataFrame:
         return spine.monthly_spine(self.paid_terms)
 
+    @cached_property
+    def mrr_steps(self) -> DataFrame:
+        return self._shared(revenue.mrr_steps(self.paid_terms), "mrr-steps")
+
     @cached_property
     def account_monthly_mrr(self) -> DataFrame:
-        return revenue.account_monthly_mrr(self.paid_terms)
+        return revenue.account_monthly_mrr(self.paid_terms, self.mrr_steps)
 
     @cached_property
     def mrr_movements(self) -> DataFrame:
-        return revenue.mrr_movements(self.paid_terms, self.stg_churn_events)
+        return revenue.mrr_movements(self.paid_terms, self.stg_churn_events, self.mrr_steps)
 
     @cached_property
     def monthly_ending_mrr(self) -> DataFrame:
-        return revenue.monthly_ending_mrr(self.monthly_subscription_spine, self.paid_terms)
+        return revenue.monthly_ending_mrr(self.monthly_subscription_spine, self.paid_terms, self.mrr_steps)
 
     @cached_property
     def fct_account_health_scorecard(self) -> DataFrame:
@@ -125,3 +134,6 @@ class Models:
     @cached_property
     def reporting_account_health_summary(self) -> DataFrame:
         return health.health_summary(self.fct_account_health_scorecard)
+
+    def _shared(self, frame: DataFrame, purpose: str) -> DataFrame:
+        return materialize(frame, purpose) if self._store_shared else frame

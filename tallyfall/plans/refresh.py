@@ -134,7 +134,7 @@ class RefreshedWarehouse(Warehouse):
             "support_tickets": self._tickets.read(),
             "churn_events": self._churn_events.read(),
         }
-        models = Models(FrameSources(taken), as_of)
+        models = Models(FrameSources(taken), as_of, store_shared=True)
         models.pin("stg_feature_usage", self._usage.read().select(*staging.USAGE_COLUMNS))
         for name in self._maintained:
             models.pin(name, self.read(name))

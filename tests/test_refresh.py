@@ -1,5 +1,6 @@
 """After every refresh, also a stopped or repeated one, all ten tables must equal a full build."""
 
+import re
 from datetime import date
 
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tallyfall.sources.raw import FrameSources, ParquetSources
 from tallyfall.sources.schemas import SOURCE_NAMES
 from tests.builders import assert_same_rows, subscription, update, usage, values, write_sources
 from tests.faults import stop_before_commit_of
+from tests.plans import recording_writes
 from tests.test_build import TABLES
 
 
@@ -57,3 +59,16 @@ def test_usage_follows_its_subscription_and_nothing_else_is_rescored(spark, tmp_
     assert values(warehouse.read("fct_account_health_scorecard"), "account_id") == ["b", "c", "d"]
     rescored = warehouse.table("fct_account_health_scorecard").entries().where("revision > 1")
     assert values(rescored, "account_id") == ["a", "b", "d"]
+
+
+def test_a_refresh_repeats_no_large_shuffle(shuffling_spark, messy_dir, tmp_path):
+    warehouse = RefreshedWarehouse(shuffling_spark, str(tmp_path), sql_prefix=None)
+    with recording_writes(shuffling_spark) as written:
+        warehouse.refresh(ParquetSources(shuffling_spark, messy_dir), date(2026, 3, 15))
+
+    def targets(pattern):
+        return [target for target, plan in written if re.search(pattern, plan)]
+
+    assert "counts" not in targets(r"Exchange hashpartitioning\(usage_id")
+    assert not targets(r"Exchange hashpartitioning\(key_hash")
+    assert len(targets(r"Window .*sum\(mrr_change")) == 1
