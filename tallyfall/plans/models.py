@@ -121,7 +121,8 @@ class Models:
 
     @cached_property
     def churn_root_cause(self) -> DataFrame:
-        return churn_analysis.churn_root_cause(self.stg_churn_events, self.fct_account_health_scorecard)
+        causes = churn_analysis.churn_root_cause(self.stg_churn_events, self.fct_account_health_scorecard)
+        return self._shared(causes, "root-causes")
 
     @cached_property
     def reporting_mrr_waterfall(self) -> DataFrame:

@@ -56,13 +56,13 @@ ANALYSES = {
 def run_review(warehouse: Warehouse, output_dir: str, names: Iterable[str] = ANALYSES) -> DataFrame:
     """Replace the table ``<output_dir>/<name>`` of each named analysis, and sum them up by month.
 
-    The reporting date is that of the warehouse. The warehouse is only read, and nothing is written if it
+    The reporting date is that of the warehouse. The warehouse is only read, and no analysis is written if it
     lacks a table that one of the analyses needs.
     """
     as_of = warehouse.table("fct_subscriptions").notes().get("as_of") or warehouse.last_run().get("as_of")
     if not as_of:
         raise TableNotFoundError(f"No warehouse has been built at {warehouse.root}")
-    models = StoredModels(warehouse, date.fromisoformat(as_of))
+    models = StoredModels(warehouse, date.fromisoformat(as_of), store_shared=True)
     results = {name: ANALYSES[name].compute(models) for name in names}
 
     def store(name: str) -> DataFrame:

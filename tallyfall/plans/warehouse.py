@@ -110,8 +110,8 @@ class StoredModels(Models):
     The facts keep every staged row and column, so they stand in for the staging views and no source is read.
     """
 
-    def __init__(self, warehouse: Warehouse, as_of: date) -> None:
-        super().__init__(FrameSources({}), as_of)
+    def __init__(self, warehouse: Warehouse, as_of: date, *, store_shared: bool = False) -> None:
+        super().__init__(FrameSources({}), as_of, store_shared=store_shared)
         self.warehouse = warehouse
 
     stg_accounts = _staged("stg_accounts", "dim_accounts")
