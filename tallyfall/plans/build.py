@@ -141,6 +141,8 @@ def _recorded_checks(
     number, last = record.last()
     if reuse and last.get("subject") == subject:
         return tuple(CheckResult(spec.name, check, *found) for check, found in zip(checks, last["counts"], strict=True))
+    if checks:
+        models.settle(spec.name)
     results = check_model(models, spec, kinds)
     record.add(number + 1, {"subject": subject, "counts": [(found.failures, found.row_count) for found in results]})
     return results

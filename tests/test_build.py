@@ -21,6 +21,7 @@ from tallyfall.sources.tables import Table, TableNotFoundError
 from tests import example
 from tests.builders import assert_same_rows, models_of, subscription, ticket, values, write_sources
 from tests.faults import stop_before_commit_of
+from tests.plans import recording_writes
 
 TABLES = [name for name, spec in MODELS.items() if spec.materialization == "table"]
 SCORECARD = "fct_account_health_scorecard"
@@ -215,3 +216,13 @@ def test_the_review_replaces_its_tables_and_needs_a_built_warehouse(spark, built
 def test_scoring_needs_a_model(built, tmp_path):
     with pytest.raises(TableNotFoundError, match="no-model"):
         main(["score", str(tmp_path / "no-model"), built.root, str(tmp_path), "--as-of", "2024-06-15"])
+
+
+def test_checks_left_over_by_a_stop_do_not_rank_all_usage_again(spark, sources, tmp_path):
+    arguments = ParquetSources(spark, sources), Warehouse(spark, str(tmp_path), sql_prefix=None), example.AS_OF
+    with stop_before_commit_of(SCORECARD):
+        build(*arguments, targets=[SCORECARD], resume=True)
+    with recording_writes(spark) as written:
+        outcomes = build(*arguments, targets=[SCORECARD], resume=True).outcomes
+    assert outcomes["stg_feature_usage"].row_count == outcomes["fct_feature_usage"].row_count > 0
+    assert "counts" not in [target for target, plan in written if "WindowGroupLimit [usage_id" in plan]
