@@ -37,6 +37,7 @@ class ModelSpec:
     checks: tuple[Check, ...]
     parents: tuple[str, ...] = ()
     partition_by: str | None = None
+    gather_by: str | None = None
     is_costly: bool = False
 
     @property
@@ -118,6 +119,8 @@ _FACTS = (
         checks=(NotNull("subscription_id"), NotNull("report_month"), NoNegativeMrr()),
         parents=("stg_subscriptions",),
         partition_by="report_month",
+        # A subscription's months differ in one value, so they compress well as long as they travel together.
+        gather_by="year(report_month)",
     ),
 )
 

@@ -31,7 +31,8 @@ class Warehouse:
     def table(self, name: str) -> Table:
         """The table of a transform or reporting model, built or not."""
         spec = MODELS[name]
-        return Table(self.spark, f"{self.root}/{spec.layer}/{name}", partition_by=spec.partition_by)
+        path = f"{self.root}/{spec.layer}/{name}"
+        return Table(self.spark, path, partition_by=spec.partition_by, gather_by=spec.gather_by)
 
     def read(self, name: str) -> DataFrame:
         """A transform or reporting model as stored. Fails if it was never built."""

@@ -16,6 +16,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyfall.sources.folders import Folder, Journal
@@ -49,15 +50,25 @@ class Version:
 class Table:
     """A stored table, optionally partitioned by a date column and sorted within its files.
 
+    A write gathers the rows of each partition, or those of each value of ``gather_by``: an SQL expression
+    of the partition column that puts several partitions into the hands of the same tasks.
+
     Every write takes ``notes``: JSON values, such as how far a load got, that are committed with the rows.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, *, partition_by: str | None = None, sort_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        *,
+        partition_by: str | None = None,
+        gather_by: str | None = None,
+        sort_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = str(path)
         self.partition_by = partition_by
+        self.gather_by = gather_by
         self.sort_by = list(sort_by)
         self._data = Folder(spark, f"{path}/data")
         self._journal = Journal(spark, f"{path}/journal")
@@ -136,8 +147,10 @@ class Table:
 
     def _write(self, version: Version, segment: str, rows: DataFrame) -> None:
         layout = [self.partition_by] if self.partition_by else []
-        if layout:
-            # Rebalancing gathers each partition into few files and still splits an oversized one.
+        # Rebalancing gathers each partition into few files and still splits an oversized one.
+        if self.gather_by:
+            rows = rows.withColumn("_group", F.expr(self.gather_by)).hint("rebalance", "_group").drop("_group")
+        elif layout:
             rows = rows.hint("rebalance", *layout)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*layout, *self.sort_by)

@@ -81,3 +81,11 @@ def test_recording_one_day_reads_only_its_loads(shuffling_spark, messy_dir, tmp_
         quality.quality_history(shuffling_spark, messy_dir, output_dir=str(tmp_path), first_day=day, last_day=day)
     scans = [scan for _, plan in written for scan in re.findall(r"FileScan parquet \[[^]]*loaded_at.*", plan)]
     assert scans and all(re.search(r"loaded_at#\d+ >=? 2025-0[67]", scan) for scan in scans)
+
+
+def test_the_months_of_a_year_travel_together_to_their_own_folders(shuffling_spark, messy_dir, tmp_path):
+    with recording_writes(shuffling_spark) as written:
+        spine = warehouse.monthly_subscription_spine(shuffling_spark, messy_dir, output_dir=str(tmp_path))
+    [(_, plan)] = written
+    assert re.search(r"Exchange hashpartitioning\(_group.*\n.*year\(report_month#\d+\) AS _group", plan)
+    assert len(list(tmp_path.rglob("report_month=*/*.parquet"))) == spine.select("report_month").distinct().count()
