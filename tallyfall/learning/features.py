@@ -34,8 +34,8 @@ CAUSES = {
 FEATURES = ["size", "subscriptions", "tenure", *(name for names in CAUSES.values() for name in names)]
 
 
-def account_features(account_mrr: DataFrame, scorecard: DataFrame) -> DataFrame:
-    """One row per paying account and month, with ``mrr``, ``health_tier`` and the ``FEATURES``.
+def account_features(account_mrr: DataFrame, scorecard: DataFrame, *more: str) -> DataFrame:
+    """One row per paying account and month, with ``mrr``, ``health_tier``, the ``FEATURES`` and any ``more`` columns.
 
     Every window ends at the row's own month, so nothing later can leak into it.
     """
@@ -57,6 +57,7 @@ def account_features(account_mrr: DataFrame, scorecard: DataFrame) -> DataFrame:
             _damped(F.col("subscription_count")).alias("subscriptions"),
             _damped(months_from("first_active_month", "report_month")).alias("tenure"),
             *behaviour,
+            *more,
         )
         .where("mrr is not null")
     )
@@ -68,6 +69,13 @@ def with_label(features: DataFrame, movements: DataFrame, movement_type: str) ->
     return labelled.withColumn(LABEL, F.isnotnull("next_change")).drop("next_change")
 
 
+def labelled_features(
+    account_mrr: DataFrame, scorecard: DataFrame, movements: DataFrame, movement_type: str
+) -> DataFrame:
+    """The account features with their label. It is joined first, so that the wide feature rows are never shuffled."""
+    return account_features(with_label(account_mrr, movements, movement_type), scorecard, LABEL)
+
+
 def _behaviour(horizon: WindowSpec) -> dict[str, Column]:
     def total(signal: str) -> Column:
         return F.sum(signal).over(horizon)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyfall.functions.dates import month_start
 from tallyfall.functions.ranks import with_rank
-from tallyfall.learning.features import LABEL, LONGEST_HORIZON, account_features, with_label
+from tallyfall.learning.features import LABEL, LONGEST_HORIZON, labelled_features
 from tallyfall.learning.logistic import LogisticModel
 from tallyfall.operators.revenue import ACCOUNT_MONTH
 from tallyfall.plans.models import Models
@@ -21,10 +21,8 @@ def churn_examples(models: Models, months: Sequence[date]) -> DataFrame:
     """The labelled features of some months, from only the signals that those months need."""
     month = F.col("report_month")
     needed = month.between(month_start(min(months), 1 - LONGEST_HORIZON), max(months))
-    features = account_features(
-        models.account_monthly_mrr.where(month.isin(months)), models.fct_account_health_scorecard.where(needed)
-    )
-    return with_label(features, models.mrr_movements, "churn")
+    paying = models.account_monthly_mrr.where(month.isin(months))
+    return labelled_features(paying, models.fct_account_health_scorecard.where(needed), models.mrr_movements, "churn")
 
 
 def churn_scores(examples: DataFrame, model: LogisticModel, as_of: date) -> DataFrame:

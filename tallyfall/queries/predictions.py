@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyfall.functions.dates import month_start
 from tallyfall.learning import feedback, forecast, outlook, propensity, segments, themes
-from tallyfall.learning.features import LABEL, account_features, with_label
+from tallyfall.learning.features import LABEL, labelled_features
 from tallyfall.learning.logistic import LogisticModel
 from tallyfall.learning.scoring import churn_examples, churn_scores, score_months
 from tallyfall.operators.health import rescaled_health
@@ -170,8 +170,8 @@ def mrr_forecast(
 
 def _examples(models: Models, movement_type: str) -> DataFrame:
     """Labelled features, stored once because both training and scoring read them."""
-    features = account_features(models.account_monthly_mrr, models.fct_account_health_scorecard)
-    return materialize(with_label(features, models.mrr_movements, movement_type), "examples")
+    paying, scorecard = models.account_monthly_mrr, models.fct_account_health_scorecard
+    return materialize(labelled_features(paying, scorecard, models.mrr_movements, movement_type), "examples")
 
 
 def _churn_model_dir(root: str) -> str:
